@@ -22,6 +22,5 @@ def all_matches(rules: Mapping[Any, Column]) -> Column:
 
 
 def mapped(key: Column, values: Mapping[Any, Any]) -> Column:
-    """Look ``key`` up in a small constant mapping; null if it is not there."""
-    pairs = [F.lit(item) for pair in values.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), key)
+    """The constant or column that a small mapping holds for ``key``; null if there is none."""
+    return F.coalesce(*(F.when(key == name, value) for name, value in values.items()))

@@ -112,7 +112,7 @@ def access_review(
 
 
 def export_figures(exports: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
-    """Per exported table and format, figures that change if a row, a null or a character is lost."""
+    """Per table and format, figures that change if an export loses a row, null or character."""
     return union_all(
         rows.agg(
             F.lit(table).alias("dataset"),

@@ -22,6 +22,7 @@ USER_COLUMNS = """
 GRANT_COLUMNS = """
     id seq user_id asset_id access_type granted_at expires_at granted_by purpose metadata
 """.split()
+SCORING_COLUMNS = ("metric_count", "previous_level")
 
 
 def user_writes(access_writes: DataFrame) -> DataFrame:
@@ -43,10 +44,21 @@ def rejected(writes: DataFrame) -> DataFrame:
 
 
 def upsert_by_id(writes: DataFrame) -> DataFrame:
-    """Assets or grants: the write with the greatest ``seq`` replaces all others of its id."""
+    """The write with the greatest ``seq`` replaces all others of its id."""
     return latest_per_key(writes, ["id"], "seq")
 
 
+def asset_rows(writes: DataFrame) -> DataFrame:
+    """Asset writes in their stored form, which has ``SCORING_COLUMNS`` for ``score_assets``."""
+    unscored = (F.lit(0).cast("long"), F.col("quality_level"))
+    return writes.withColumns(dict(zip(SCORING_COLUMNS, unscored, strict=True)))
+
+
+def upsert_assets(assets: DataFrame) -> DataFrame:
+    """Like ``upsert_by_id``, but a write that comes again does not undo its own scoring."""
+    return latest_per_key(assets, ["id"], F.struct("seq", "metric_count"))
+
+
 def upsert_users(writes: DataFrame) -> DataFrame:
     """Users, where a write evicts any row with the same id or the same email.
 
@@ -90,16 +102,20 @@ def upsert_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def asset_scores(metrics: DataFrame) -> DataFrame:
-    """Per asset ``id``, the number of its current metrics and their mean, ``score``."""
+    """Per asset ``id``, the number of its current ``metrics`` and their mean, ``score``."""
     return metrics.groupBy(F.col("asset_id").alias("id")).agg(
-        F.count("*").alias("metric_count"), F.avg("metric_value").alias("score")
+        F.count("*").alias("metrics"), F.avg("metric_value").alias("score")
     )
 
 
 def score_assets(assets: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
-    """Give each measured asset its new score and level. The others stay as they are."""
+    """Give each measured asset its new score and level. The others stay as they are.
+
+    ``previous_level`` keeps the level that the asset's writer claimed.
+    """
     score = F.col("score")
     changes = {
+        "metric_count": F.col("metrics"),
         "quality_score": score,
         "quality_level": quality_level(score),
         "updated_at": F.lit(to_utc(as_of).isoformat()),

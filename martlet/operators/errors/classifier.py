@@ -39,12 +39,13 @@ def classifier_evaluation(classified: DataFrame) -> DataFrame:
     return classified.where(given.isNotNull()).agg(
         F.count("*").alias("held_out_rows"),
         F.avg((F.col("predicted_category") == given).cast("int")).alias("model_accuracy"),
-        F.avg((error_category(F.col("message")) == given).cast("int")).alias("keyword_accuracy"),
+        F.avg((error_category(F.lower("message")) == given).cast("int")).alias("keyword_accuracy"),
     )
 
 
 def _with_words(events: DataFrame) -> DataFrame:
     """Add the words of the whole message, without numbers, and the error type as one more."""
-    text = F.lower(F.coalesce("message", F.lit("")))
+    # In lower case, 'ß' and the 'SS' of a shouted message would stay different words.
+    text = F.upper(F.coalesce("message", F.lit("")))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
     return events.withColumn("words", F.array_append(words, F.concat(F.lit("type:"), "error_type")))

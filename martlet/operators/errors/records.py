@@ -12,6 +12,7 @@ from martlet.functions.times import moment, stamp, to_utc
 from martlet.operators.keyed import latest_per_key
 
 SEVERITIES = ("low", "medium", "high", "critical")
+SERIOUS = ["high", "critical"]
 
 # Exception classes by severity. Names must match exactly; every other class is low.
 SEVERITY_TYPES = {
@@ -33,9 +34,14 @@ CATEGORY_KEYWORDS = {
 }
 CATEGORIES = (*CATEGORY_KEYWORDS, "system", "business_logic")
 
+PATTERN_KEY = ["category", "error_type"]
 RETENTION_DAYS = 30
 
-_RESOLUTION_TYPES = {"resolution": "string", "resolved_at": "timestamp_ntz", "assigned_to": "string"}
+_RESOLUTION_TYPES = {
+    "resolution": "string",
+    "resolved_at": "timestamp_ntz",
+    "assigned_to": "string",
+}
 
 
 def error_severity(error_type: Column) -> Column:
@@ -43,9 +49,8 @@ def error_severity(error_type: Column) -> Column:
     return first_match(rules, "low")
 
 
-def error_category(message: Column) -> Column:
-    """The first category with a keyword anywhere in the message: 'bad metadata' is data_quality."""
-    text = F.lower(message)
+def error_category(text: Column) -> Column:
+    """The first category with a keyword in a lower-cased message: 'metadata' is data_quality."""
     rules = {
         category: reduce(or_, map(text.contains, keywords))
         for category, keywords in CATEGORY_KEYWORDS.items()
@@ -61,18 +66,19 @@ def error_records(events: DataFrame) -> DataFrame:
     """
     classes = {
         "severity": F.coalesce("severity", error_severity(F.col("error_type"))),
-        "category": F.coalesce("category", error_category(F.col("message"))),
+        "category": F.coalesce("category", error_category(F.col("_text"))),
     }
     derived = {
         "error_id": F.concat_ws("_", F.lit("ERR"), stamp(F.col("ts")), "event_id"),
-        "pattern_key": F.concat_ws("_", "category", "error_type"),
+        "pattern_key": F.concat_ws("_", *PATTERN_KEY),
         "component": F.col("context.component"),
         "operation": F.col("context.operation"),
         "user_id": F.col("context.user_id"),
         **{name: F.lit(None).cast(data_type) for name, data_type in _RESOLUTION_TYPES.items()},
         "requests": F.lit(0).cast("long"),
     }
-    return events.withColumns(classes).withColumns(derived).dropDuplicates(["event_id"])
+    classified = events.withColumn("_text", F.lower("message")).withColumns(classes).drop("_text")
+    return classified.withColumns(derived).dropDuplicates(["event_id"])
 
 
 def retention_cutoff(as_of: datetime, days: int = RETENTION_DAYS) -> datetime:
@@ -86,14 +92,14 @@ def is_retained(as_of: datetime, days: int = RETENTION_DAYS) -> Column:
 
 def retention_summary(patterns: DataFrame, kept: DataFrame) -> DataFrame:
     """Per pattern, how many of all its occurrences are still among the ``kept`` records."""
-    counts = kept.groupBy("category", "error_type").agg(
+    counts = kept.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("kept"), F.min("ts").alias("oldest_kept")
     )
-    purged = F.col("occurrences") - F.col("kept")
     return (
-        patterns.join(counts, ["category", "error_type"], "left")
+        patterns.join(counts, PATTERN_KEY, "left")
         .fillna({"kept": 0})
-        .select("category", "error_type", "occurrences", "kept", purged.alias("purged"), "oldest_kept")
+        .withColumn("purged", F.col("occurrences") - F.col("kept"))
+        .select(*PATTERN_KEY, "occurrences", "kept", "purged", "oldest_kept")
     )
 
 

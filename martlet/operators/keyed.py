@@ -24,11 +24,28 @@ def latest_per_key(
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to a ``table`` with one row per key.
 
-    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
-    a shuffle. A table that was just aggregated on the key needs no shuffle and would prevent the
-    split, so it is rebalanced first. That also measures it: Spark broadcasts it if it is small.
+    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits a hot key
+    over many tasks, but only if both sides come straight from a shuffle, and a table that was just
+    aggregated on the key would get none. Its key is therefore recomputed, to the same value.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash ``rows`` over all shuffle tasks, ahead of work that costs much per row.
+
+    Adaptive execution sizes tasks by bytes and would merge narrow rows into a few slow tasks.
+    A window or aggregation on the same keys needs no further shuffle.
+    """
+    return rows.repartition(shuffle_tasks(rows), *keys)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every elementary directed cycle of a graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from martlet.operators.keyed import lookup
 from martlet.operators.lineage.reach import all_paths, reverse
 from martlet.sources.scratch import RollingCheckpoint, checkpoint_table
 
-# By default the search may hold this many paths at once, plus as many per edge on a cycle.
+# By default the search may follow this many paths at once, and more per edge on a cycle.
 _BASE_PATHS = 5_000_000
 _PATHS_PER_EDGE = 1_000
 _MAX_HOPS_PER_PASS = 8
@@ -31,16 +33,14 @@ def simple_cycles(links: DataFrame, max_paths: int | None = None) -> DataFrame:
     paths = edges.where("source < target").selectExpr(
         "source AS start_node", "array(source) AS visited", "target AS head"
     )
-    is_open = F.col("head") != F.col("start_node")
     open_paths = count
     while open_paths:
         # Take as many hops as stay within the budget even if every path branches fully.
         for hop in range(_MAX_HOPS_PER_PASS):
             if hop == 0 or open_paths * fanout ** (hop + 1) <= budget:
                 paths = _advance(paths, edges)
-        paths = state.save(paths)
-        held, open_paths = paths.agg(F.count("*"), F.count_if(is_open)).first()
-        if open_paths and held > budget:
+        paths, open_paths = state.save_and_count(paths, "head != start_node")
+        if open_paths > budget:
             raise TooManyCyclesError(
                 f"listing all cycles takes more than {budget:,} paths; raise max_paths, "
                 "or break up the most tangled part of the graph"
@@ -61,16 +61,18 @@ def _edges_on_cycles(links: DataFrame) -> DataFrame:
 
 
 def _trim(edges: DataFrame) -> DataFrame:
-    """Peel off edges that nothing leads into or out of, for as long as that removes many."""
+    """Peel off edges that nothing leads into or out of, for as long as that halves them."""
     state = RollingCheckpoint(edges.sparkSession)
-    size = edges.count()
+    size = math.inf
     while True:
-        through = edges.select("source").distinct().intersect(edges.select("target").distinct())
+        ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+        sides = ends.groupBy("node").agg(F.expr("min(leaves) != max(leaves) AS both_sides"))
+        through = sides.where("both_sides").select("node")
         for end in ("source", "target"):
             edges = lookup(edges, through.toDF(end), end, "left_semi")
-        edges = state.save(edges.select("source", "target"))
-        before, size = size, edges.count()
-        if size == 0 or size > 0.7 * before:
+        before = size
+        edges, size = state.save_and_count(edges.select("source", "target"))
+        if size == 0 or size > before / 2:
             return edges
 
 

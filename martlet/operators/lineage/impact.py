@@ -24,27 +24,40 @@ def ancestors(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
 
 def upstream_nodes(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
     """Each root's ancestors with their type, and whether they are origins that nothing feeds."""
-    fed = graph.links.select(F.col("target").alias("name"), F.lit(False).alias("is_origin"))
-    details = graph.nodes.join(fed.distinct(), "name", "left").fillna({"is_origin": True})
-    return lookup(ancestors(graph, roots), details.withColumnRenamed("name", "node"), "node").select(
-        "root",
-        F.col("node").alias("ancestor"),
-        "hops",
-        F.col("node_type").alias("ancestor_type"),
-        "is_origin",
+    fed = graph.links.selectExpr("target AS node", "false AS is_origin").distinct()
+    types = graph.nodes.selectExpr("name AS node", "node_type AS ancestor_type")
+    details = types.join(fed, "node", "left").fillna({"is_origin": True})
+    return lookup(ancestors(graph, roots), details, "node").selectExpr(
+        "root", "node AS ancestor", "hops", "ancestor_type", "is_origin"
     )
 
 
 def downstream_edges(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
     """``(root, source_name, target_name, hops)``: the edges out of a root and its descendants."""
-    return _onward_edges(graph.links, roots).toDF("root", "source_name", "target_name", "hops")
+    edges = _onward_edges(descendants(graph, roots), graph.links, roots)
+    return edges.toDF("root", "source_name", "target_name", "hops")
 
 
-def upstream_edges(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
-    """``(root, source_name, target_name, hops)``: the edges into a root and its ancestors."""
-    return _onward_edges(reverse(graph.links), roots).selectExpr(
-        "root", "target AS source_name", "source AS target_name", "hops"
-    )
+def subgraphs(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
+    """Everything on either side of each root, as ``(root, side, kind, name, target_name, hops)``.
+
+    ``kind`` is node or edge; an edge leads from ``name`` to ``target_name``. A root that is no node
+    gets a single row of kind ``not_found``.
+    """
+    above, below = _both_sides(graph, roots)
+    backward = _onward_edges(above, reverse(graph.links), roots)
+    forward = _onward_edges(below, graph.links, roots)
+    parts = {
+        ("upstream", "node"): above.toDF("root", "name", "hops"),
+        ("upstream", "edge"): backward.toDF("root", "target_name", "name", "hops"),
+        ("downstream", "node"): below.toDF("root", "name", "hops"),
+        ("downstream", "edge"): forward.toDF("root", "name", "target_name", "hops"),
+        (None, "not_found"): _asked(graph, roots).where("NOT found").selectExpr("node AS root"),
+    }
+    return union_all(
+        rows.withColumns({"side": F.lit(side), "kind": F.lit(kind)})
+        for (side, kind), rows in parts.items()
+    ).select("root", "side", "kind", "name", "target_name", "hops")
 
 
 def full_lineage(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
@@ -52,18 +65,13 @@ def full_lineage(graph: LineageGraph, roots: DataFrame | None = None) -> DataFra
 
     Nodes on a cycle through the root lie on both sides and count twice in ``total_nodes``.
     """
-    below = descendants(graph, roots)
-    known = graph.names().withColumn("found", F.lit(True))
-    if roots is None:
-        above, asked = below.toDF("node", "root", "hops"), known
-    else:
-        above, asked = ancestors(graph, roots), roots.toDF("node").distinct().join(known, "node", "left")
+    above, below = _both_sides(graph, roots)
     return (
-        asked.join(_side_sizes(above, reverse(graph.links), "upstream"), "node", "left")
+        _asked(graph, roots)
+        .join(_side_sizes(above, reverse(graph.links), "upstream"), "node", "left")
         .join(_side_sizes(below, graph.links, "downstream"), "node", "left")
         .fillna(0)
-        .fillna(False)
-        .withColumn("total_nodes", F.col("upstream_nodes") + F.col("downstream_nodes") + 1)
+        .withColumn("total_nodes", F.expr("upstream_nodes + downstream_nodes + int(found)"))
     )
 
 
@@ -96,6 +104,7 @@ def impact_analysis(roots: DataFrame, nodes: DataFrame, transformations: DataFra
         transformations.select("root", "transformation"),
     ]
     affected = F.count("node")
+    level = first_match({"high": affected > 5, "medium": affected > 2}, "low")
     return (
         union_all(involved)
         .groupBy("root")
@@ -103,7 +112,7 @@ def impact_analysis(roots: DataFrame, nodes: DataFrame, transformations: DataFra
             affected.alias("affected_nodes"),
             F.count_distinct("owner").alias("affected_owners"),
             F.count("transformation").alias("affected_transformations"),
-            first_match({"high": affected > 5, "medium": affected > 2}, "low").alias("impact_level"),
+            level.alias("impact_level"),
         )
         .withColumnRenamed("root", "node")
     )
@@ -155,11 +164,28 @@ def _reached(links: DataFrame, roots: DataFrame | None) -> DataFrame:
     return paths.selectExpr("source AS root", "target AS node", "hops")
 
 
-def _onward_edges(links: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _asked(graph: LineageGraph, roots: DataFrame | None) -> DataFrame:
+    """``(node, found)`` for each distinct root."""
+    known = graph.names().withColumn("found", F.lit(True))
+    if roots is None:
+        return known
+    return roots.toDF("node").distinct().join(known, "node", "left").fillna(False)
+
+
+def _both_sides(graph: LineageGraph, roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Ancestors and descendants. For all nodes they are the same pairs, searched only once."""
+    below = descendants(graph, roots)
+    if roots is None:
+        return below.selectExpr("node AS root", "root AS node", "hops"), below
+    return ancestors(graph, roots), below
+
+
+def _onward_edges(reached: DataFrame, links: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``(root, source, target, hops)``: the links out of each root and of what it has reached."""
     own = links
     if roots is not None:
         own = lookup(links, roots.toDF("source").distinct(), "source", "left_semi")
-    further = _reached(links, roots).toDF("root", "source", "hops").join(links, "source")
+    further = reached.toDF("root", "source", "hops").join(links, "source")
     return own.selectExpr("source AS root", "source", "target", "1 AS hops").unionByName(
         further.selectExpr("root", "source", "target", "hops + 1 AS hops")
     )
@@ -168,7 +194,9 @@ def _onward_edges(links: DataFrame, roots: DataFrame | None) -> DataFrame:
 def _side_sizes(reached: DataFrame, links: DataFrame, side: str) -> DataFrame:
     """Per node, how many others it reaches, and how many ``links`` start in it or in those."""
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("edges"))
-    rows = union_all([lookup(reached, degrees, "node"), degrees.toDF("root", "edges")])
-    return rows.groupBy(F.col("root")).agg(
-        F.count("node").alias(f"{side}_nodes"), F.sum("edges").alias(f"{side}_edges")
-    ).withColumnRenamed("root", "node")
+    return (
+        union_all([lookup(reached, degrees, "node"), degrees.toDF("root", "edges")])
+        .groupBy("root")
+        .agg(F.count("node").alias(f"{side}_nodes"), F.sum("edges").alias(f"{side}_edges"))
+        .withColumnRenamed("root", "node")
+    )

@@ -15,7 +15,7 @@ from martlet.operators.lineage.graph import (
     transformation_writes,
 )
 from martlet.sources.landed import conform
-from martlet.sources.scratch import RollingCheckpoint
+from martlet.sources.scratch import RollingCheckpoint, checkpoint_table
 
 # The two template calls that declare a dependency: {{ ref('x') }} and {{ source('a', 'b') }}.
 REF_PATTERN = r"""\{\{\s*ref\(['"]([^'"]+)['"]\)\s*\}\}"""
@@ -90,22 +90,21 @@ def build_levels(models: DataFrame) -> DataFrame:
     The state holds bounds "``model`` comes at least ``gap`` waves after ``parent``", where a null
     parent stands for the start. A model whose only bound is on the start has its level.
     """
-    names = models.select(F.col("model_name").alias("model"))
-    declared = models.selectExpr("model_name AS model", "explode(dependencies) AS parent")
-    parents = lookup(declared, names.toDF("parent"), "parent", "left_semi")
+    declared = checkpoint_table(models.selectExpr("model_name AS model", "dependencies"))
+    names = declared.select("model")
+    parents = declared.selectExpr("model", "explode(dependencies) AS parent").join(
+        names.toDF("parent"), "parent", "left_semi"
+    )
 
     state = RollingCheckpoint(models.sparkSession)
-    bounds = state.save(
-        union_all([parents.selectExpr("*", "1L AS gap"), names.selectExpr("*", "0L AS gap")])
-    )
+    bounds = union_all([parents.selectExpr("*", "1L AS gap"), names.selectExpr("*", "0L AS gap")])
     before = None
     while True:
-        bounds = state.save(_bypass_parents(bounds))
-        waiting = bounds.where("parent IS NOT NULL").select("model").distinct().count()
-        # Outside cycles some waiting model always has only settled parents, and settles next.
-        if waiting in (0, before):
+        bounds, waits = state.save_and_count(bounds, "parent IS NOT NULL")
+        # Outside cycles some waiting model always has only settled parents, and stops waiting.
+        if waits in (0, before):
             break
-        before = waiting
+        bounds, before = _bypass_parents(bounds), waits
 
     blocked = F.count("parent") > 0
     levels = bounds.groupBy("model").agg(

@@ -4,16 +4,16 @@ Each pass of a loop is written to the shared checkpoint folder, so that a lost e
 pass at most. No loop has a depth limit.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.keyed import lookup, union_all
-from martlet.sources.scratch import RollingCheckpoint
+from martlet.sources.scratch import RollingCheckpoint, checkpoint_table
 
-# Edges followed between two checkpoints. What is known so far is shuffled only once per pass.
-HOPS_PER_PASS = 4
+# Edges followed between two checkpoints. Most paths are short, so the first pass is kept brief
+# and the later ones, which carry few rows, go further.
+_FIRST_PASS_HOPS = 4
+_LATER_PASS_HOPS = 10
 
 # Paths are joined to paths only while that yields at most this many rows per known path.
 _DOUBLING_FANOUT = 8
@@ -23,7 +23,7 @@ _SKETCH_BITS = 11
 
 
 def reverse(links: DataFrame) -> DataFrame:
-    return links.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    return links.selectExpr("target AS source", "source AS target")
 
 
 def all_paths(links: DataFrame) -> DataFrame:
@@ -31,95 +31,109 @@ def all_paths(links: DataFrame) -> DataFrame:
 
     Joining the longest known paths to all known ones doubles the depth, so a chain takes
     logarithmically many passes. Where many paths meet in the same nodes that join would explode,
-    so it is sized first, and the pass follows single edges instead.
+    so it is sized first, and the search then goes on edge by edge.
     """
     state = RollingCheckpoint(links.sparkSession)
-    steps = _steps(links)
-    paths, depth = steps, 1
+    paths, depth = _steps(links), 1
     while True:
-        longest = paths.where(F.col("hops") == depth)
         joined, known = _doubling_size(paths, depth)
         if not joined:
             return paths
-        if joined <= _DOUBLING_FANOUT * known:
-            found, depth = _extend(longest, paths), 2 * depth
-        else:
-            found, depth = _walk(longest, steps), depth + HOPS_PER_PASS
-        paths = state.save(_shortest(paths.unionByName(found)))
+        if joined > _DOUBLING_FANOUT * known:
+            return _breadth_first(links, paths, depth, state)
+        longer = (
+            paths.where(f"hops = {depth}")
+            .selectExpr("source", "target AS via")
+            .join(paths.selectExpr("source AS via", "target", f"hops + {depth} AS hops"), "via")
+        )
+        paths, depth = state.save(_shortest(paths, longer)), 2 * depth
 
 
 def paths_from(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The rows of ``all_paths`` that start in the one-column table ``roots``, and no other work."""
-    state = RollingCheckpoint(links.sparkSession)
-    steps = _steps(links)
-    paths, depth = lookup(steps, roots.toDF("source").distinct(), "source", "left_semi"), 1
-    while True:
-        found = _walk(paths.where(F.col("hops") == depth), steps)
-        paths, depth = state.save(_shortest(paths.unionByName(found))), depth + HOPS_PER_PASS
-        if paths.where(F.col("hops") == depth).isEmpty():
-            return paths
+    first = lookup(_steps(links), roots.toDF("source").distinct(), "source", "left_semi")
+    return _breadth_first(links, first, 1, RollingCheckpoint(links.sparkSession))
 
 
 def estimate_reach(links: DataFrame) -> DataFrame:
     """``(node, direct_targets, estimated_reach)`` for the nodes that lead to another.
 
     Instead of listing pairs, each node holds a fixed-size sketch of itself and what it reaches,
-    and hands it upstream whenever it changes (Boldi, Rosa and Vigna, HyperANF, 2011).
+    and merges in its targets' sketches until none changes (Boldi, Rosa and Vigna, HyperANF, 2011).
+    It also hears from the farthest descendant that it knows of. That distance doubles with each
+    pass, so news travels up a long chain in logarithmically many.
     """
     state = RollingCheckpoint(links.sparkSession)
-    steps = _steps(links).select(F.col("source").alias("upstream"), F.col("target").alias("node"))
+    steps = _steps(links).selectExpr("source AS node", "target AS below", "1D AS gap")
     union = F.theta_union_agg("sketch", _SKETCH_BITS)
-
-    def hand_upstream(sketches: DataFrame) -> DataFrame:
-        received = lookup(steps, sketches, "node", "inner")
-        return received.groupBy(F.col("upstream").alias("node")).agg(union.alias("sketch"))
-
-    members = steps.select("upstream", F.explode(F.array("upstream", "node")).alias("member"))
-    sketches = state.save(
-        members.groupBy(F.col("upstream").alias("node")).agg(
+    sketches = (
+        steps.withColumn("member", F.explode(F.array("node", "below")))
+        .groupBy("node")
+        .agg(
             F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS).alias("sketch"),
-            F.count_if(F.col("member") != F.col("upstream")).alias("direct_targets"),
+            F.expr("count_if(member != node) AS direct_targets"),
+            F.expr("max(below) AS farthest"),
+            F.expr("max(gap) AS distance"),
             F.lit(True).alias("changed"),
         )
     )
-    while not (news := sketches.where("changed").select("node", "sketch")).isEmpty():
-        merged = (
-            union_all([sketches.withColumn("before", F.col("sketch")), _hops(news, hand_upstream)])
+    while True:
+        sketches, changed = state.save_and_count(sketches, "changed")
+        if not changed:
+            estimate = F.greatest(F.theta_sketch_estimate("sketch") - 1, "direct_targets")
+            return sketches.select("node", "direct_targets", estimate.alias("estimated_reach"))
+        jumps = sketches.where("distance > 1").select("node", "farthest", "distance")
+        news = sketches.where("changed").withColumnRenamed("node", "below")
+        heard = (
+            steps.union(jumps)
+            .join(news, "below")
+            .selectExpr("node", "sketch", "farthest", "gap + distance AS distance")
+        )
+        sketches = (
+            union_all([sketches.withColumn("before", F.col("sketch")), heard])
             .groupBy("node")
-            .agg(union.alias("sketch"), *(F.max(c).alias(c) for c in ("direct_targets", "before")))
+            .agg(
+                union.alias("sketch"),
+                F.expr("max(direct_targets) AS direct_targets"),
+                F.expr("max_by(farthest, distance) AS farthest"),
+                F.expr("max(distance) AS distance"),
+                (union != F.max("before")).alias("changed"),
+            )
         )
-        sketches = state.save(merged.withColumn("changed", F.expr("sketch != before")).drop("before"))
-    estimate = F.greatest(F.theta_sketch_estimate("sketch") - 1, "direct_targets")
-    return sketches.select("node", "direct_targets", estimate.alias("estimated_reach"))
 
 
 def _steps(links: DataFrame) -> DataFrame:
-    return links.where(F.col("source") != F.col("target")).withColumn("hops", F.lit(1))
+    return links.where("source != target").selectExpr("source", "target", "1 AS hops")
 
 
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+def _shortest(paths: DataFrame, more: DataFrame) -> DataFrame:
+    both = paths.unionByName(more.where("source != target").select(*paths.columns))
+    return both.groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    return (
-        paths.selectExpr("source", "target AS via", "hops AS hops_before")
-        .join(onward.selectExpr("source AS via", "target", "hops"), "via")
-        .where("source != target")
-        .selectExpr("source", "target", "hops_before + hops AS hops")
-    )
-
-
-def _walk(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    return _hops(paths, lambda level: _shortest(_extend(level, steps)))
-
+def _breadth_first(
+    links: DataFrame, paths: DataFrame, depth: int, state: RollingCheckpoint
+) -> DataFrame:
+    """Complete ``paths``, which holds every wanted shortest path of up to ``depth`` hops.
 
-def _hops(start: DataFrame, hop: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``hop`` makes of ``start``, of those rows, and so on for one pass."""
-    levels = [hop(start)]
-    while len(levels) < HOPS_PER_PASS:
-        levels.append(hop(levels[-1]))
-    return union_all(levels)
+    A move either follows an edge or stays put. Paths that were just found take both kinds and
+    older ones only stay, so one join and one aggregation advance a whole pass by a hop.
+    """
+    stays = links.selectExpr("target AS source", "target", "0 AS hops").distinct()
+    moves = checkpoint_table(_steps(links).union(stays).toDF("via", "next", "length"))
+    while True:
+        found = paths.where(f"hops = {depth}").withColumn("is_new", F.lit(True))
+        hops = _FIRST_PASS_HOPS if depth == 1 else _LATER_PASS_HOPS
+        for _ in range(hops):
+            found = (
+                found.join(moves, F.expr("target = via AND (is_new OR length = 0)"))
+                .groupBy("source", F.expr("next AS target"))
+                .agg(F.expr("min(hops + length) AS hops"), F.expr("min(length) = 1 AS is_new"))
+            )
+        depth += hops
+        paths, frontier = state.save_and_count(_shortest(paths, found), f"hops = {depth}")
+        if not frontier:
+            return paths
 
 
 def _doubling_size(paths: DataFrame, depth: int) -> tuple[float | None, int | None]:
@@ -127,5 +141,7 @@ def _doubling_size(paths: DataFrame, depth: int) -> tuple[float | None, int | No
     ends = paths.selectExpr(
         f"stack(2, source, 1, 0, target, 0, int(hops = {depth})) AS (node, leaving, arriving)"
     )
-    per_node = ends.groupBy("node").agg(F.sum("leaving").alias("out"), F.sum("arriving").alias("into"))
-    return per_node.agg(F.sum(F.col("into").cast("double") * F.col("out")), F.sum("out")).first()
+    per_node = ends.groupBy("node").agg(
+        F.expr("sum(leaving) AS known"), F.expr("double(sum(arriving)) * sum(leaving) AS joined")
+    )
+    return per_node.agg(F.sum("joined"), F.sum("known")).first()

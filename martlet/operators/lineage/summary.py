@@ -11,7 +11,9 @@ from martlet.operators.reports import breakdown, report_items, section_total
 
 def node_degrees(graph: LineageGraph) -> DataFrame:
     """All nodes with ``in_degree``, ``out_degree`` and ``connections``; a self-loop adds two."""
-    ends = graph.edges.selectExpr("stack(2, source_name, true, target_name, false) AS (node, leaves)")
+    ends = graph.edges.selectExpr(
+        "stack(2, source_name, true, target_name, false) AS (node, leaves)"
+    )
     degrees = ends.groupBy("node").agg(
         F.count_if(~F.col("leaves")).alias("in_degree"),
         F.count_if("leaves").alias("out_degree"),

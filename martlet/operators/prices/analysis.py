@@ -34,9 +34,10 @@ def performance_metrics(bars: DataFrame) -> DataFrame:
     The week spans the last five bars and needs a sixth before them; the "month" spans all the
     given bars. A change that lacks its earlier bar is 0.
     """
+    week_start = DAILY.earlier("close_price", _WEEK_BARS - 1)
     earlier = {
         "_day": DAILY.earlier("close_price"),
-        "_week": F.when(DAILY.position() > _WEEK_BARS, DAILY.earlier("close_price", _WEEK_BARS - 1)),
+        "_week": F.when(DAILY.position() > _WEEK_BARS, week_start),
     }
     latest = latest_per_key(
         bars.withColumns(earlier),

@@ -11,13 +11,13 @@ from martlet.functions.labels import all_matches
 from martlet.functions.numbers import finite
 from martlet.functions.times import to_utc
 from martlet.operators.keyed import latest_per_key
-from martlet.operators.series import Series
+from martlet.operators.series import BLOCK_ROWS, Series, long_keys
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "adjusted_close")
 BAR_KEY = ("symbol", "bar_date")
 
-# Current bars have one row per symbol and day. However many rows a symbol has in the feed, the
-# calendar bounds its series, so plain windows are safe.
+# Current bars have one row per symbol and day. However many rows a symbol has in the feed, its
+# series is no longer than the days that it spans.
 DAILY = Series(("symbol",), ("bar_date",))
 
 # Trailing periods by name, in days or in months.
@@ -55,6 +55,12 @@ def current_bars(raw: DataFrame) -> DataFrame:
     return latest_per_key(usable_bars(raw), BAR_KEY, "load_seq")
 
 
+def long_histories(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> list[str]:
+    """The symbols whose current bars may be too many for one task."""
+    days = F.datediff(F.max("bar_date"), F.min("bar_date")) + 1
+    return long_keys(raw, "symbol", block_rows, at_most=days)
+
+
 def consolidate_history(bars: DataFrame) -> DataFrame:
     """Keep the bar that landed last for each day, and add up the ``versions`` it stands for."""
     latest = latest_per_key(bars, BAR_KEY, "load_seq", versions=F.sum("versions"))

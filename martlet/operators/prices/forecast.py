@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.numbers import finite
-from martlet.operators.prices.bars import DAILY
+from martlet.operators.prices.bars import BAR_KEY, DAILY, current_bars, long_histories
 from martlet.operators.prices.indicators import returns
+from martlet.operators.series import BLOCK_ROWS, Series, over_series
 
 HORIZON = 10
 MIN_HISTORY = 20
@@ -46,32 +47,33 @@ class VolatilityModel:
         return F.greatest(sum(terms, F.lit(self.intercept)), F.lit(0.0)) ** 2
 
 
-def forecast_examples(bars: DataFrame) -> DataFrame:
+def forecast_examples(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per current bar with enough history: its features, and the volatility that followed.
 
     ``known_on`` is the day on which ``realized_volatility`` became known; null until then.
     """
+    bars = current_bars(raw).select(*BAR_KEY, "close_price")
+    long = long_histories(raw, block_rows)
+    measured = over_series(bars, DAILY, _with_features, long, max(LOOKBACKS), HORIZON, block_rows)
+    eligible = measured.where("_eligible")
+    return eligible.select(*BAR_KEY, *_FEATURES, "known_on", "realized_volatility")
+
+
+def _with_features(bars: DataFrame, series: Series) -> DataFrame:
     change = F.col("_change")
     move = F.when(change.isNotNull(), F.least(F.abs(change), F.lit(_LARGEST_MOVE)))
-    features = [
-        F.sqrt(F.avg(move).over(DAILY.trailing(length))).alias(name)
+    measures = {
+        name: F.sqrt(F.avg(move).over(series.trailing(length)))
         for name, length in zip(_FEATURES, LOOKBACKS, strict=True)
-    ]
-    known_on = F.lead("bar_date", HORIZON).over(DAILY.window)
-    ahead = F.stddev_samp(change).over(DAILY.window.rowsBetween(1, HORIZON))
-    return (
-        bars.withColumns({"_change": returns(DAILY), "_position": DAILY.position()})
-        .select(
-            "symbol",
-            "bar_date",
-            "_position",
-            *features,
-            known_on.alias("known_on"),
-            F.when(known_on.isNotNull(), ahead).alias("realized_volatility"),
-        )
-        .where(F.col("_position") > MIN_HISTORY)
-        .drop("_position")
-    )
+    }
+    ahead = F.stddev_samp(change).over(series.window.rowsBetween(1, HORIZON))
+    measures["realized_volatility"] = F.when(F.isnotnull("known_on"), ahead)
+    steps = {
+        "_change": returns(series),
+        "_eligible": series.position() > MIN_HISTORY,
+        "known_on": F.lead("bar_date", HORIZON).over(series.window),
+    }
+    return bars.withColumns(steps).withColumns(measures)
 
 
 def train_volatility_model(examples: DataFrame, before: date) -> VolatilityModel:

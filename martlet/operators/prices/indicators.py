@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.numbers import percent_of
+from martlet.operators.keyed import spread
 from martlet.operators.prices.bars import DAILY
 from martlet.operators.prices.staging import MEAN_LENGTHS, bollinger
-from martlet.operators.series import Series, ewm
+from martlet.operators.series import Series, ewm, ewm_memory
 
 INDICATOR_COLUMNS = """
     ma_5 ma_20 ma_50 rsi bb_middle bb_upper bb_lower macd macd_signal macd_histogram volume_ma
@@ -14,7 +15,10 @@ INDICATOR_COLUMNS = """
 """.split()
 
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
+
+# How many rows back the alert indicators reach, and the exponential means.
 ALERT_LOOKBACK = 20
+MACD_LOOKBACK = ewm_memory(SLOW_SPAN)
 
 
 def sma(series: Series, length: int) -> Column:
@@ -65,7 +69,7 @@ def macd(
     """Add both exponential means, their difference ``macd``, its signal line and histogram."""
     line = F.col(f"ewm_{fast}") - F.col(f"ewm_{slow}")
     means = {f"ewm_{span}": (F.col(price), span) for span in (fast, slow)}
-    return ewm(rows, series, {**means, "macd_signal": (line, signal)}).select(
+    return ewm(rows, series, means, {"macd_signal": (line, signal)}).select(
         *rows.columns,
         *means,
         line.alias("macd"),
@@ -75,7 +79,7 @@ def macd(
 
 
 def alert_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Add the indicators that the alert rules read. They reach ``ALERT_LOOKBACK`` bars back."""
+    """Add the indicators that the alert rules read."""
     difference = F.col("close_price") - series.earlier("close_price")
     steps = {"price_change": returns(series), "volume_ma": volume_mean(series), "_step": difference}
     measures = {
@@ -93,11 +97,12 @@ def technical_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """
     windows = {f"ma_{length}": sma(series, length) for length in MEAN_LENGTHS}
     windows |= {"_deviation": close_deviation(series), "price_change_5d": returns(series, 5)}
-    rolling = alert_indicators(bars.withColumns(windows), series)
+    smoothed = macd(spread(bars, *series.keys), series)
+    rolling = alert_indicators(smoothed.withColumns(windows), series)
     # Adding up equal closes can leave their mean a last digit off, outside a band of no width.
     deviation = F.col("_deviation")
     middle = F.when(deviation == 0, F.col("close_price")).otherwise(F.col("ma_20"))
-    banded = macd(rolling, series).withColumns({"ma_20": middle, **bollinger(middle, deviation)})
+    banded = rolling.withColumns({"ma_20": middle, **bollinger(middle, deviation)})
     return banded.select(*bars.columns, *INDICATOR_COLUMNS)
 
 

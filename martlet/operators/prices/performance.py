@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martlet.functions import signals
 from martlet.functions.numbers import denoised, percent_change
 from martlet.operators.prices.staging import LANDED
-from martlet.operators.series import BLOCK_ROWS, Series, over_series
+from martlet.operators.series import BLOCK_ROWS, Series, long_keys, over_series
+from martlet.sources.scratch import checkpoint_table
 
 LAGS = (1, 5, 20)
 
@@ -52,9 +53,12 @@ def ma_flags(staged: DataFrame) -> DataFrame:
 
 def fct_price_performance(staged: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The fact: lagged changes, classes and signals. It reuses the staging model's shuffle."""
-    changes = over_series(
-        staged.select(*_CARRIED_COLUMNS), LANDED, price_changes, max(LAGS), block_rows
-    )
+    carried = staged.select(*_CARRIED_COLUMNS)
+    long = long_keys(carried, "symbol", block_rows)
+    if long:
+        # Cutting series into blocks reads them more than once, and the model may be a view.
+        carried = checkpoint_table(carried)
+    changes = over_series(carried, LANDED, price_changes, long, max(LAGS), block_rows=block_rows)
     day = denoised(F.col("price_change_1d_percent"))
     trend, rsi = F.col("trend_direction"), F.col("rsi_14")
     significance = signals.volume_significance(F.col("volume"), F.col("volume_ma_20"))

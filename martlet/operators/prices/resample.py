@@ -47,7 +47,7 @@ def tick_bars(ticks: DataFrame, minutes: int) -> DataFrame:
 def resample_ticks(
     ticks: DataFrame, intervals: Sequence[str] = tuple(INTRADAY_INTERVALS)
 ) -> DataFrame:
-    """Bars at several intervals. Trades are read once, into the finest bars that all are made of."""
+    """Bars at several intervals, all rolled up from the finest bars that they have in common."""
     _require_intervals(intervals, _MINUTES)
     finest = tick_bars(ticks, math.gcd(*(_MINUTES[name] for name in intervals)))
     finest = finest.withColumnRenamed("bucket_start", "start")

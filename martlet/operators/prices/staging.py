@@ -10,7 +10,7 @@ from martlet.functions import signals
 from martlet.functions.numbers import percent_of
 from martlet.functions.times import moment
 from martlet.operators.prices.bars import usable_bars
-from martlet.operators.series import BLOCK_ROWS, Series, over_series
+from martlet.operators.series import BLOCK_ROWS, Series, long_keys, over_series
 
 # Days that landed twice stay in the model, so nothing bounds the length of this series.
 LANDED = Series(("symbol",), ("trading_date", "load_seq"))
@@ -79,7 +79,10 @@ def volume_profile(volume: Column, mean: Column) -> dict[str, Column]:
 
 def stg_prices(raw: DataFrame, as_of: datetime, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The staging model. All windows share one shuffle and one sort."""
-    staged = over_series(clean_bars(raw), LANDED, _indicators, max(MEAN_LENGTHS) - 1, block_rows)
+    bars = clean_bars(raw)
+    long = long_keys(bars, "symbol", block_rows)
+    lookback = max(MEAN_LENGTHS) - 1
+    staged = over_series(bars, LANDED, _indicators, long, lookback, block_rows=block_rows)
     return staged.select(*STAGING_COLUMNS, moment(as_of).alias("processed_at"))
 
 

@@ -1,12 +1,20 @@
 """Indicators on trades and on intraday bars, where one symbol's series can be enormous."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.times import micros_between
 from martlet.operators.prices.bars import is_valid_price
-from martlet.operators.prices.indicators import ALERT_LOOKBACK, SLOW_SPAN, alert_indicators, macd
+from martlet.operators.prices.indicators import (
+    ALERT_LOOKBACK,
+    MACD_LOOKBACK,
+    alert_indicators,
+    macd,
+)
 from martlet.operators.prices.resample import tick_bars
-from martlet.operators.series import BLOCK_ROWS, Series, ewm_memory, long_keys, over_series
+from martlet.operators.series import BLOCK_ROWS, Series, long_keys, over_series
 
 TRADES = Series(("symbol",), ("ts", "tick_id"))
 INTRADAY = Series(("symbol",), ("bucket_start",))
@@ -21,14 +29,8 @@ def trade_macd(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exponential means and MACD at every valid trade, never restarting overnight."""
     ticks = valid_ticks(raw).select("tick_id", "symbol", "ts", "price")
     busy = long_keys(raw, "symbol", block_rows)
-    return over_series(
-        ticks,
-        TRADES,
-        lambda rows, series: macd(rows, series, "price"),
-        ewm_memory(SLOW_SPAN),
-        block_rows,
-        busy,
-    )
+    of_price = partial(macd, price="price")
+    return over_series(ticks, TRADES, of_price, busy, MACD_LOOKBACK, block_rows=block_rows)
 
 
 def intraday_indicators(
@@ -36,6 +38,8 @@ def intraday_indicators(
 ) -> DataFrame:
     """Bars of ``minutes`` minutes with the indicators that the alert rules read."""
     bars = tick_bars(valid_ticks(raw), minutes)
-    buckets = tick_bars(raw, minutes).select("symbol")
-    busy = long_keys(buckets, "symbol", block_rows)
-    return over_series(bars, INTRADAY, alert_indicators, ALERT_LOOKBACK, block_rows, busy)
+    buckets = F.ceil(micros_between(F.min("ts"), F.max("ts")) / (minutes * 60_000_000)) + 1
+    busy = long_keys(raw, "symbol", block_rows, at_most=buckets)
+    return over_series(
+        bars, INTRADAY, alert_indicators, busy, ALERT_LOOKBACK, block_rows=block_rows
+    )

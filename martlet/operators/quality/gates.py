@@ -22,7 +22,7 @@ _CANNOT_RUN = (KeyError, FileNotFoundError, PySparkException, Py4JJavaError)
 
 
 def with_freshness(rows: DataFrame, as_of: datetime, max_delay_hours: int) -> DataFrame:
-    """Judge column ``latest_date``: add ``hours_old``, ``is_fresh`` and PASS, FAIL or ERROR."""
+    """From ``latest_date``, add ``hours_old``, ``is_fresh`` and PASS, FAIL or ERROR."""
     hours_old = hour_boundaries(F.col("latest_date").cast("timestamp_ntz"), moment(as_of))
     is_fresh = hours_old <= max_delay_hours
     return rows.withColumns(

@@ -51,12 +51,11 @@ class ValueRule(Rule):
         """The rows of ``counts`` whose ``bad_value`` really is bad."""
 
     def failures(self) -> Column:
-        """The aggregate over the violations that is reported as the number of failures."""
-        return F.count("*")
+        """How many failures a violation stands for."""
+        return F.lit(1)
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        values = rows.select(F.col(self.column).alias("bad_value")).dropna()
-        return self.offending(values.groupBy("bad_value").agg(F.count("*").alias("row_count")))
+        return self.offending(_value_counts(rows.select(self.column)))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -142,8 +141,16 @@ class Relationship(ValueRule):
         return _absent_from(counts, self.parent.select(self.field))
 
     def failures(self) -> Column:
-        return F.zeroifnull(F.sum("row_count"))
+        return F.col("row_count")
+
+
+def _value_counts(column: DataFrame) -> DataFrame:
+    """Rules that count the same column share this shuffle."""
+    values = column.toDF("bad_value").where(F.isnotnull("bad_value"))
+    return values.groupBy("bad_value").agg(F.count("*").alias("row_count"))
 
 
 def _absent_from(counts: DataFrame, known: DataFrame) -> DataFrame:
-    return counts.join(known.toDF("bad_value").distinct(), "bad_value", "left_anti")
+    # Not an anti join: Spark may move that below the count, and shuffle a hot value whole.
+    matches = _value_counts(known).toDF("bad_value", "known")
+    return counts.join(matches, "bad_value", "left").where(F.isnull("known")).drop("known")

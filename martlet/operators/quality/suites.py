@@ -1,6 +1,6 @@
 """Running lists of rules: test results, suite statistics, samples and row-level flags."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,71 +12,59 @@ from martlet.operators.quality.rules import AcceptedRange, NotNull, RowRule, Rul
 
 Suite = tuple[DataFrame, Sequence[Rule]]
 
+_LABELS = ("table_name", "position", "test", "column_name", "severity")
+_COUNTS = ("element_count", "missing_count", "tested_rows", "failing_rows", "failures")
 _HASH_RANGE = 2**63
 
 
-def run_tests(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One result per rule, with its counts and a ``status`` of pass, warn or fail.
+def run_suites(suites: Mapping[str, Suite]) -> DataFrame:
+    """One result per table and rule, with its counts and a ``status`` of pass, warn or fail.
 
-    All row rules share one scan; each value rule adds a scan of its own column. A rule on a
+    A table's row rules share one scan; each value rule adds a scan of its own column. A rule on a
     column that the table lacks is broken and has null counts, and the others still run.
     """
-    if not rules:
-        raise ValueError("a suite needs at least one rule")
-    measures = [_row_measures(rows, position, rule) for position, rule in enumerate(rules)]
-    parts = [rows.agg(F.array(*measures).alias("rules")).select(F.inline("rules"))]
-    parts += [
-        rule.violations(rows).agg(
-            F.lit(position).alias("position"),
-            F.zeroifnull(F.sum("row_count")).alias("failing_rows"),
-            rule.failures().alias("failures"),
-        )
-        for position, rule in enumerate(rules)
-        if isinstance(rule, ValueRule) and rule.column in rows.columns
-    ]
-    results = union_all(parts)
-    if len(parts) > 1:
-        results = results.groupBy("position").agg(*(F.max(c).alias(c) for c in results.columns[1:]))
+    parts = [part for name, suite in suites.items() for part in _measures(name, *suite)]
+    totals = union_all(parts).groupBy(*_LABELS).agg(*(F.sum(c).alias(c) for c in _COUNTS))
     status = first_match(
         {"pass": F.col("failures") == 0, "warn": F.col("severity") == "warn"}, "fail"
     )
-    return results.withColumn("status", status).drop("position")
-
-
-def _row_measures(rows: DataFrame, position: int, rule: Rule) -> Column:
-    present = rule.column in rows.columns
-    unknown = F.expr("CAST(NULL AS BIGINT)")
-    total = F.count("*")
-    filled = F.count(rule.column) if present else unknown
-    failing = F.count_if(rule.broken()) if present and isinstance(rule, RowRule) else unknown
-    return F.struct(
-        F.lit(position).alias("position"),
-        F.lit(rule.name).alias("test"),
-        F.lit(rule.column).alias("column_name"),
-        F.lit(rule.severity).alias("severity"),
-        total.alias("element_count"),
-        (total - filled).alias("missing_count"),
-        (total if isinstance(rule, NotNull) else filled).alias("tested_rows"),
-        failing.alias("failing_rows"),
-        failing.alias("failures"),
-    )
+    return totals.withColumn("status", status).drop("position")
 
 
-def run_suites(suites: Mapping[str, Suite]) -> DataFrame:
-    """The results of ``run_tests`` for several tables, led by ``table_name``."""
-    return union_all(
-        run_tests(rows, rules).select(F.lit(name).alias("table_name"), "*")
-        for name, (rows, rules) in suites.items()
-    )
+def run_tests(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The results of ``run_suites`` for a single table."""
+    return run_suites({"table": (rows, rules)}).drop("table_name")
+
+
+def _measures(table: str, rows: DataFrame, rules: Sequence[Rule]) -> Iterator[DataFrame]:
+    """Rows of ``_LABELS`` and some of ``_COUNTS``, which add up to each rule's result."""
+    if not rules:
+        raise ValueError(f"the suite of {table} has no rules")
+    total, summaries = F.count("*"), []
+    for position, rule in enumerate(rules):
+        labels = _named(_LABELS, table, position, rule.name, rule.column, rule.severity)
+        filled = failing = F.lit(None).cast("long")
+        if rule.column in rows.columns:
+            filled = F.count(rule.column)
+            failing = F.count_if(rule.broken()) if isinstance(rule, RowRule) else F.lit(0)
+            if isinstance(rule, ValueRule):
+                counts = _named(("failing_rows", "failures"), F.col("row_count"), rule.failures())
+                yield rule.violations(rows).select(*labels, *counts)
+        tested = total if isinstance(rule, NotNull) else filled
+        counts = _named(_COUNTS, total, total - filled, tested, failing, failing)
+        summaries.append(F.struct(*labels, *counts))
+    yield rows.agg(F.array(*summaries).alias("rules")).select(F.inline("rules"))
+
+
+def _named(names: Sequence[str], *values: Column | str | int) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in zip(names, values, strict=True)]
 
 
 def suite_violations(suites: Mapping[str, Suite]) -> DataFrame:
     """Every violation of every rule, as JSON. A filter on ``test`` skips the other rules' work."""
     return union_all(
         rule.violations(rows).select(
-            F.lit(name).alias("table_name"),
-            F.lit(rule.name).alias("test"),
-            F.lit(rule.column).alias("column_name"),
+            *_named(("table_name", "test", "column_name"), name, rule.name, rule.column),
             F.to_json(F.struct("*")).alias("violation"),
         )
         for name, (rows, rules) in suites.items()

@@ -44,7 +44,7 @@ def paged_documents(
     detail = F.struct(*(column for column in details.columns if column != key))
     sizes = details.groupBy(key).agg(F.ceil(F.count("*") / page_rows).alias("pages"))
     pages = (
-        lookup(details, sizes, key, "inner")
+        lookup(details, sizes, key)
         .groupBy(key, (F.pmod(F.xxhash64(detail), "pages") + 1).alias("page"), "pages")
         .agg(F.sort_array(F.collect_list(detail)).alias(name))
     )

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martlet.operators.keyed import lookup, shuffle_tasks, spread, union_all
 from martlet.sources.scratch import checkpoint_table
 
 BLOCK_ROWS = 20_000
@@ -48,48 +49,53 @@ class Series:
         return F.row_number().over(self.window)
 
 
-def long_keys(rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> list:
-    """The keys with more rows than a block, and than one shuffle task's fair share.
+def long_keys(
+    rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS, at_most: Column | None = None
+) -> list:
+    """The keys whose series is longer than a block, and than one shuffle task's fair share.
 
-    By that definition there are fewer of them than shuffle tasks. Only ``key`` is scanned.
+    By that definition there are fewer of them than shuffle tasks. A series has as many rows as its
+    key has here, unless the aggregate ``at_most`` bounds it further.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    largest = counts.where(F.col("count") > block_rows).orderBy(F.desc("count")).take(tasks)
-    if not largest:
+    length = F.count("*") if at_most is None else F.least(F.count("*"), at_most)
+    lengths = rows.where(F.isnotnull(key)).groupBy(key).agg(length.alias("length"))
+    tasks = shuffle_tasks(rows)
+    longest = lengths.where(F.col("length") > block_rows).orderBy(F.desc("length")).take(tasks)
+    if not longest:
         return []
-    fair_share = rows.count() / tasks
-    return [value for value, count in largest if count > fair_share]
+    fair_share = lengths.agg(F.sum("length")).first()[0] / tasks
+    return [value for value, length in longest if length > fair_share]
 
 
 def over_series(
     rows: DataFrame,
     series: Series,
     compute: Callable[[DataFrame, Series], DataFrame],
+    long: Sequence,
     lookback: int,
+    lookahead: int = 0,
     block_rows: int = BLOCK_ROWS,
-    long: Sequence | None = None,
 ) -> DataFrame:
-    """Apply ``compute``, which looks at most ``lookback`` rows back, to every series.
+    """Apply ``compute``, which looks a bounded number of rows back and ahead, to every series.
 
-    Long series are cut into blocks of consecutive rows. Each block is computed as a series of its
-    own, behind copies of the ``lookback`` rows that precede it, and the copies are dropped
-    afterwards. Where ``rows`` is costly to read, pass ``long_keys`` of a cheaper table as ``long``.
+    The series of the ``long`` keys are cut into blocks of consecutive rows. Each block is computed
+    as a series of its own, between copies of the neighbouring rows that it needs to see, and the
+    copies are dropped afterwards.
     """
-    if long is None:
-        long = long_keys(rows, series.keys[0], block_rows)
     if not long:
-        return compute(rows, series)
+        return compute(spread(rows, *series.keys), series)
     short, numbered = _split_off(rows, series, long)
-    size = max(block_rows, lookback)
-    own_block = F.expr(f"_position div {size}")
-    blocks = F.sequence(own_block, F.expr(f"(_position + {lookback}) div {size}"))
-    cut = numbered.withColumn("_block", F.explode(blocks))
-    computed = compute(
-        cut.unionByName(short, allowMissingColumns=True),
-        Series((*series.keys, "_block"), series.order),
-    )
-    return computed.where(F.col("_block").eqNullSafe(own_block)).drop("_block", "_position")
+    size = max(block_rows, lookback + lookahead)
+
+    def block_of(offset: int) -> Column:
+        return F.expr(f"greatest(_position + {offset}, 0) div {size}")
+
+    needed_by = F.sequence(block_of(-lookahead), block_of(lookback))
+    cut = union_all([numbered.withColumn("_block", F.explode(needed_by)), short])
+    blocks = Series((*series.keys, "_block"), series.order)
+    computed = compute(spread(cut, *blocks.keys), blocks)
+    is_own = F.isnull("_position") | (F.col("_block") == block_of(0))
+    return computed.where(is_own).drop("_block", "_position")
 
 
 def with_row_number(
@@ -102,7 +108,7 @@ def with_row_number(
     short, numbered = _split_off(rows, series, long)
     starts = numbered.groupBy(*series.keys).agg(F.min("_position").alias("_start"))
     return (
-        numbered.join(starts.hint("rebalance"), list(series.keys))
+        lookup(numbered, starts, list(series.keys))
         .select(*rows.columns, (F.col("_position") - F.col("_start") + 1).alias(name))
         .unionByName(short.withColumn(name, series.position()))
     )
@@ -132,37 +138,43 @@ def _split_off(rows: DataFrame, series: Series, long: Sequence) -> tuple[DataFra
     return rows.where(~is_long), numbered
 
 
-def ewm(rows: DataFrame, series: Series, means: Mapping[str, tuple[Column, int]]) -> DataFrame:
+def ewm(rows: DataFrame, series: Series, *stages: Mapping[str, tuple[Column, int]]) -> DataFrame:
     """Add exponentially weighted means, given as ``name: (non-null value, span)``.
 
     Each is the mean of all values so far, where the one ``j`` rows back weighs ``decay ** j``.
-    A value may refer to the means named before it.
+    A value may refer to the means of an earlier stage.
 
     Giving row ``i`` the weight ``decay ** -i`` turns the recurrence into a running sum, which a
     window can do. Those weights would overflow, so the sum starts anew in every stretch of
     ``ewm_memory(span)`` rows and takes over the total of the stretch before.
     """
-    columns = [*rows.columns, *means]
-    rows = rows.withColumn("_index", series.position() - 1)
-    for name, (value, span) in means.items():
-        length = ewm_memory(span)
-        decay = F.lit(_decay(span))
-        stretch = f"_stretch_{length}"
-        if stretch not in rows.columns:
-            rows = rows.withColumn(stretch, F.expr(f"_index div {length}"))
-        # Both windows ask for the same row order, so Spark sorts once for all of them.
-        within = Series((*series.keys, stretch), series.order).so_far()
-        across = Series(series.keys, (stretch, *series.order)).window.rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        step = F.col("_index") % length
-        weight = F.pow(decay, -step) * _FIRST_WEIGHT
-        rows = rows.withColumn("_sum", F.sum(value * weight).over(within) / weight)
-        carried = F.last(F.when(step == length - 1, F.col("_sum")), ignorenulls=True).over(across)
-        total = F.col("_sum") + F.zeroifnull(carried) * F.pow(decay, step + 1)
-        total_weight = (1 - F.pow(decay, F.col("_index") + 1)) / (1 - decay)
-        rows = rows.withColumn(name, total / total_weight)
-    return rows.select(*columns)
+    lengths = {ewm_memory(span) for means in stages for _, span in means.values()}
+    stretches = {f"_stretch_{length}": F.expr(f"_index div {length}") for length in lengths}
+    rows = rows.withColumn("_index", series.position() - 1).withColumns(stretches)
+    for means in stages:
+        rows = rows.withColumns(
+            {name: _stretch_sum(series, value, span) for name, (value, span) in means.items()}
+        ).withColumns({name: _mean(series, F.col(name), span) for name, (_, span) in means.items()})
+    return rows.drop("_index", *stretches)
+
+
+def _stretch_sum(series: Series, value: Column, span: int) -> Column:
+    """The weighted sum of the values so far in the row's own stretch."""
+    length = ewm_memory(span)
+    weight = F.expr(f"pow({_decay(span)}D, -(_index % {length})) * {_FIRST_WEIGHT}D")
+    within = Series((*series.keys, f"_stretch_{length}"), series.order)
+    return F.sum(value * weight).over(within.so_far()) / weight
+
+
+def _mean(series: Series, stretch_sum: Column, span: int) -> Column:
+    """Add what is left of the stretch before, and divide by the sum of all weights."""
+    length, decay = ewm_memory(span), f"{_decay(span)}D"
+    # The same row order as within stretches, so Spark does not sort again.
+    across = Series(series.keys, (f"_stretch_{length}", *series.order)).window
+    closing = F.when(F.expr(f"(_index + 1) % {length} = 0"), stretch_sum)
+    carried = F.last(closing, True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    total = stretch_sum + F.zeroifnull(carried * F.expr(f"pow({decay}, _index % {length} + 1)"))
+    return total / F.expr(f"(1 - pow({decay}, _index + 1)) / (1 - {decay})")
 
 
 def ewm_memory(span: int) -> int:

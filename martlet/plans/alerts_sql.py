@@ -1,5 +1,8 @@
 """What the alert jobs return, bodies and payloads aside, in DuckDB SQL over the landed tables."""
 
+from martlet.plans.errors_sql import ERROR_NOTIFICATIONS
+from martlet.plans.quality_sql import QUALITY_RUN_ALERTS
+
 _ALERTS = """
 valid AS (
     SELECT DISTINCT *,
@@ -73,3 +76,19 @@ SELECT event_id, ts, 'pipeline_failure' AS alert_type, 'high' AS severity, dag_i
     task_id || ' stopped: ' || coalesce(error_message, '(no message)') AS message
 FROM failures WHERE dag_id IS NOT NULL AND task_id IS NOT NULL
 """
+
+MONITOR_ALERT_DISPATCH = f"""
+WITH raised AS (
+    SELECT 'quality:' || run_id AS alert_id, ts, severity FROM ({QUALITY_RUN_ALERTS})
+    UNION ALL SELECT 'task:' || event_id, ts, severity FROM ({TASK_FAILURE_ALERTS})
+    UNION ALL SELECT 'error:' || event_id, ts, severity FROM ({ERROR_NOTIFICATIONS})
+),
+routes(severity, channel, recipients) AS (
+    SELECT unnest(['low', 'medium', 'high', 'critical']), 'slack', NULL
+    UNION ALL SELECT unnest(['low', 'medium', 'high', 'critical']), 'teams', NULL
+    UNION ALL SELECT unnest(['high', 'critical']), 'pagerduty', NULL
+    UNION ALL VALUES ('medium', 'email', 'desk@ops.example'), ('high', 'email', 'lead@ops.example'),
+        ('critical', 'email', 'lead@ops.example, oncall@ops.example')
+)
+SELECT alert_id, channel, ts, severity, recipients FROM raised JOIN routes USING (severity)
+"""

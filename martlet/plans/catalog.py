@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlet.functions.times import run_stamp
 from martlet.operators.catalog import reviews, writes
@@ -21,9 +21,10 @@ def catalog_asset_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Insert or replace assets by id in table ``catalog_assets``."""
-    log = source_scan(spark, source_dir, "asset_writes")
+    log = writes.asset_rows(source_scan(spark, source_dir, "asset_writes"))
     warehouse = Warehouse(spark, target_dir)
-    return _apply_named_writes(warehouse, "catalog_assets", log, writes.upsert_by_id, batches)
+    assets = _apply_named_writes(warehouse, "catalog_assets", log, writes.upsert_assets, batches)
+    return assets.drop(*writes.SCORING_COLUMNS)
 
 
 def catalog_user_upsert(
@@ -61,20 +62,21 @@ def catalog_asset_scoring(
     *,
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
-    """Store the assets with the score and level of their newest metrics; return the changes."""
-    catalog = _catalog(spark, source_dir)
-    scores = writes.asset_scores(catalog.metrics)
-    scored = writes.score_assets(catalog.assets, scores, as_of)
-    stored = Warehouse(spark, target_dir).table("catalog_assets").replace(scored)
-    return (
-        stored.join(catalog.assets.selectExpr("id", "quality_level AS previous_level"), "id")
-        .join(scores, "id", "left")
-        .select(
-            "id",
-            "name",
-            F.zeroifnull("metric_count").alias("metric_count"),
-            *("quality_score", "quality_level", "previous_level", "updated_at"),
-        )
+    """Bring table ``catalog_assets`` up to date, and score each asset by its newest metrics."""
+    log = writes.asset_rows(source_scan(spark, source_dir, "asset_writes"))
+    metrics = writes.current_metrics(source_scan(spark, source_dir, "metric_updates"))
+    assets = Warehouse(spark, target_dir).table("catalog_assets")
+    assets.merge(writes.accepted(log), writes.upsert_assets)
+    assets.update(writes.asset_scores(metrics), partial(writes.score_assets, as_of=as_of))
+    assets.release()
+    return assets.read().select(
+        "id",
+        "name",
+        "metric_count",
+        "quality_score",
+        "quality_level",
+        "previous_level",
+        "updated_at",
     )
 
 

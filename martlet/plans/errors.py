@@ -1,7 +1,7 @@
 """Jobs on the error log."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from martlet.operators.alerts.raising import ALERT_COLUMNS, notification_alerts,
 from martlet.operators.errors import classifier, impact, patterns, records
 from martlet.operators.errors.rates import HOURLY_THRESHOLDS, rate_breaches
 from martlet.operators.errors.templates import message_templates
-from martlet.operators.keyed import lookup, union_all
+from martlet.operators.keyed import lookup, spread, union_all
 from martlet.plans import defaults
 from martlet.session import run_together
 from martlet.sources.files import Folder
@@ -34,20 +34,25 @@ def error_log_ingest(
     Run again on a log that has grown, it adds only what is new. Returns one row per event.
     """
     warehouse = Warehouse(spark, target_dir)
-    errors = _records(spark, source_dir)
+    errors = checkpoint_table(_records(spark, source_dir))
     retained = records.is_retained(as_of)
 
+    def store_records() -> None:
+        stored = record_table(warehouse)
+        stored.append_new(errors.where(retained), ["event_id"])
+        purge_records(stored, as_of)
+
     def store_alerts() -> None:
         due = (
             notification_alerts(patterns.notified_records(errors)),
-            threshold_alerts(rate_breaches(errors, thresholds)),
+            threshold_alerts(spread(rate_breaches(errors, thresholds), "event_id")),
         )
         alerts = union_all(rows.select(*ALERT_COLUMNS) for rows in due)
         warehouse.table("error_alerts").append_new(alerts, ["alert_id"])
 
     run_together(
         spark,
-        lambda: record_table(warehouse).append_new(errors.where(retained), ["event_id"]),
+        store_records,
         lambda: warehouse.table("error_patterns").replace(patterns.pattern_summary(errors)),
         store_alerts,
     )
@@ -80,15 +85,7 @@ def error_statistics(
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Save the dashboard figures and the top patterns as a JSON report; return the figures."""
-    errors = _records(spark, source_dir)
-    lists = {
-        "statistics": patterns.statistics(errors, as_of),
-        "top_patterns": patterns.top_patterns(patterns.pattern_summary(errors)),
-    }
-    document = union_all(rows.select(F.struct("*").alias(name)) for name, rows in lists.items()).agg(
-        moment(as_of).alias("generated_at"),
-        *(F.sort_array(F.collect_list(name)).alias(name) for name in lists),
-    )
+    document = patterns.statistics_report(_records(spark, source_dir), as_of)
     saved = Warehouse(spark, target_dir).save_report(document, f"errors/{run_stamp(as_of)}")
     return saved.select(F.inline("statistics"))
 
@@ -107,9 +104,17 @@ def error_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
     """A system alert for each error that is serious or whose pattern keeps repeating."""
     alerts = notification_alerts(patterns.notified_records(_records(spark, source_dir)))
     return alerts.select(
-        *("event_id", "ts", "alert_type", "severity", "category", "reason", "title"),
+        "event_id",
+        "ts",
+        "alert_type",
+        "severity",
+        "category",
+        "reason",
+        "title",
         F.col("error_message").alias("message"),
-        *("component", "operation", "stack_excerpt"),
+        "component",
+        "operation",
+        "stack_excerpt",
     )
 
 
@@ -141,7 +146,13 @@ def error_resolution_merge(
     record_table(warehouse).append_new(_records(spark, source_dir), ["event_id"])
     resolved = apply_resolutions(warehouse, source_scan(spark, source_dir, "error_resolutions"))
     return resolved.select(
-        *("event_id", "ts", "error_type", "resolution", "resolved_at", "assigned_to", "requests"),
+        "event_id",
+        "ts",
+        "error_type",
+        "resolution",
+        "resolved_at",
+        "assigned_to",
+        "requests",
         (F.col("requests") > 0).alias("is_resolved"),
     )
 
@@ -153,8 +164,8 @@ def error_affected_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def error_resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of errors resolved, and the time that took, per severity and component."""
-    requests = source_scan(spark, source_dir, "error_resolutions")
-    return impact.resolution_times(_records(spark, source_dir), records.winning_resolutions(requests))
+    outcomes = records.winning_resolutions(source_scan(spark, source_dir, "error_resolutions"))
+    return impact.resolution_times(_records(spark, source_dir), outcomes)
 
 
 def error_message_templates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,11 +216,12 @@ def record_table(warehouse: Warehouse) -> Table:
 
 
 def purge_records(stored: Table, as_of: datetime, days: int = records.RETENTION_DAYS) -> None:
-    """Drop expired records. Whole days go unread; only the day of the cutoff is rewritten."""
-    cutoff_day = records.retention_cutoff(as_of, days).date().isoformat()
-    expiring = [day for day in stored.parts() if day <= cutoff_day]
+    """Drop expired records. Only the last day that has any is read; earlier days go unread."""
+    last_expired = records.retention_cutoff(as_of, days) - timedelta(microseconds=1)
+    last_day = last_expired.date().isoformat()
+    expiring = [day for day in stored.parts() if day <= last_day]
     if expiring:
-        rest_of_day = stored.read([cutoff_day]).where(records.is_retained(as_of, days))
+        rest_of_day = stored.read([last_day]).where(records.is_retained(as_of, days))
         stored.replace_parts(expiring, rest_of_day)
         stored.release()
 

@@ -31,10 +31,17 @@ def lineage_node_upsert(
     log = writes.node_writes(source_scan(spark, source_dir, "lineage_writes"))
     table = Warehouse(spark, target_dir).table("lineage_nodes")
     return apply_log(table, log, writes.upsert_nodes, batches).select(
-        *("name", "node_type", "schema_name", "table_name", "description", "owner"),
-        *("created_at", "updated_at"),
+        "name",
+        "node_type",
+        "schema_name",
+        "table_name",
+        "description",
+        "owner",
+        "created_at",
+        "updated_at",
         F.size("column_specs").alias("column_count"),
-        *("tags", "metadata"),
+        "tags",
+        "metadata",
     )
 
 
@@ -163,11 +170,19 @@ def lineage_full(
     """How many tables and edges lie on either side of each node.
 
     For chosen ``nodes``, column ``found`` tells whether each name is a node at all.
+    ``lineage_subgraphs`` lists what is counted here.
     """
     sizes = impact.full_lineage(_graph(spark, source_dir), _roots(spark, nodes))
     return sizes.drop("found") if nodes is None else sizes
 
 
+def lineage_subgraphs(
+    spark: SparkSession, source_dir: str, *, nodes: Sequence[str] | None = None
+) -> DataFrame:
+    """The nodes and edges upstream and downstream of each node, with their distance."""
+    return impact.subgraphs(_graph(spark, source_dir), _roots(spark, nodes))
+
+
 def lineage_impact_analysis(
     spark: SparkSession,
     source_dir: str,

@@ -120,6 +120,17 @@ WITH RECURSIVE {_REACH}
 SELECT root, source_name, target_name, hops + 1 AS hops FROM reach JOIN edges ON node = source_name
 """
 
+LINEAGE_SUBGRAPHS = f"""
+WITH RECURSIVE {_REACH}
+SELECT root, 'downstream' AS side, 'node' AS kind, node AS name, NULL AS target_name, hops
+FROM reach WHERE hops > 0
+UNION ALL SELECT node, 'upstream', 'node', root, NULL, hops FROM reach WHERE hops > 0
+UNION ALL SELECT root, 'downstream', 'edge', source_name, target_name, hops + 1
+FROM reach JOIN edges ON node = source_name
+UNION ALL SELECT node, 'upstream', 'edge', source_name, target_name, hops + 1
+FROM reach JOIN edges ON root = target_name
+"""
+
 LINEAGE_FULL = f"""
 WITH RECURSIVE {_REACH}, sides AS (
     SELECT name AS node,

@@ -1,6 +1,6 @@
 """Jobs of the market monitor."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,10 @@ from martlet.operators.alerts.raising import market_alerts
 from martlet.operators.alerts.routing import Routing, outbox_messages
 from martlet.operators.prices import analysis, forecast, indicators, resample, snapshots, ticks
 from martlet.operators.prices.anomalies import DEFAULT_THRESHOLDS, AlertThresholds, detect_anomalies
-from martlet.operators.prices.bars import BAR_KEY, bars_scan, current_bars
+from martlet.operators.prices.bars import BAR_KEY, DAILY, bars_scan, current_bars, long_histories
+from martlet.operators.prices.indicators import ALERT_LOOKBACK, MACD_LOOKBACK
 from martlet.operators.prices.profiles import current_profiles
+from martlet.operators.series import Series, over_series
 from martlet.plans import defaults
 from martlet.session import run_together
 from martlet.sources.landed import source_scan
@@ -25,15 +27,14 @@ PERIOD = "3mo"
 
 def technical_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monitor's fifteen indicators on every bar of every symbol's whole history."""
-    bars = _all_bars(spark, source_dir).select(*BAR_KEY, "close_price", "volume")
-    return indicators.technical_indicators(bars)
+    return _over_history(spark, source_dir, indicators.technical_indicators, MACD_LOOKBACK)
 
 
 def market_anomaly_backfill(
     spark: SparkSession, source_dir: str, *, thresholds: AlertThresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The alerts that each bar in history would have raised."""
-    measured = indicators.alert_indicators(_all_bars(spark, source_dir))
+    measured = _over_history(spark, source_dir, indicators.alert_indicators, ALERT_LOOKBACK)
     return detect_anomalies(measured, BAR_KEY, thresholds)
 
 
@@ -64,7 +65,8 @@ def market_recommendations(
     spark: SparkSession, source_dir: str, *, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """The technical summary of each symbol's latest bar, and the advice that follows from it."""
-    return _analysis(spark, source_dir, as_of).select("symbol", *analysis.TECHNICAL_COLUMNS, "advice")
+    symbols = _analysis(spark, source_dir, as_of)
+    return symbols.select("symbol", *analysis.TECHNICAL_COLUMNS, "advice")
 
 
 def market_overall_summary(
@@ -113,7 +115,7 @@ def market_monitoring_run(
         saved = warehouse.save_report(documents, _report_name(as_of, "symbols"))
         summary = analysis.overall_summary(saved.select("performance.*", "anomalies"))
         alerts = market_alerts(analysis.latest_anomalies(saved), as_of)
-        outbox = warehouse.table("market_alert_outbox", part_of=F.col("ts").cast("date"))
+        outbox = warehouse.table("market_alert_outbox")
         run_together(
             spark,
             lambda: warehouse.save_report(summary, _report_name(as_of, "summary")),
@@ -123,7 +125,14 @@ def market_monitoring_run(
 
     _, alerts = run_together(spark, save_snapshots, report_and_alert)
     return alerts.select(
-        "symbol", "alert_kind", "bar_date", "alert_type", "severity", "value", "threshold", "message"
+        "symbol",
+        "alert_kind",
+        "bar_date",
+        "alert_type",
+        "severity",
+        "value",
+        "threshold",
+        "message",
     )
 
 
@@ -213,7 +222,8 @@ def volatility_forecast(
 
     The model is saved with its held-out error as report ``volatility_model``.
     """
-    examples = checkpoint_table(forecast.forecast_examples(_all_bars(spark, source_dir)))
+    raw = source_scan(spark, source_dir, "raw_bars")
+    examples = checkpoint_table(forecast.forecast_examples(raw))
     model = forecast.train_volatility_model(examples, forecast_from)
     forecasts = examples.where(F.col("bar_date") >= forecast_from).select(
         *BAR_KEY, "realized_volatility", model.predict().alias("predicted_volatility")
@@ -232,6 +242,17 @@ def _all_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_bars(source_scan(spark, source_dir, "raw_bars"))
 
 
+def _over_history(
+    spark: SparkSession,
+    source_dir: str,
+    compute: Callable[[DataFrame, Series], DataFrame],
+    lookback: int,
+) -> DataFrame:
+    raw = source_scan(spark, source_dir, "raw_bars")
+    bars = current_bars(raw).select(*BAR_KEY, "close_price", "volume")
+    return over_series(bars, DAILY, compute, long_histories(raw), lookback)
+
+
 def _analysis(
     spark: SparkSession, source_dir: str, as_of: datetime, symbols: Sequence[str] | None = None
 ) -> DataFrame:

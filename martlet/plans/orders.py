@@ -106,7 +106,8 @@ def order_mart_tests(
     """Run the nine data tests of the order mart, and keep the violations for follow-up."""
     orders, lines = _staged(spark, source_dir)
     fact = checkpoint_table(models.fct_orders_from_lines(orders, lines))
-    suites = order_suites({"stg_orders": orders, "stg_line_items": lines, "fct_orders": fact}, as_of)
+    tables = {"stg_orders": orders, "stg_line_items": lines, "fct_orders": fact}
+    suites = order_suites(tables, as_of)
     results = store_test_results(
         Warehouse(spark, target_dir), "order_test", suites, strict, keep_violations=True
     )

@@ -74,8 +74,10 @@ def price_source_quarantine(
     rules: Sequence[Rule] | None = None,
 ) -> DataFrame:
     """Split the feed into a clean table and a quarantine. Returns each rule that a row breaks."""
-    checked, rules = price_suites(spark, source_dir, rules)["raw_bars"]
-    flagged = with_broken_rules(checked, rules)
+    raw = source_scan(spark, source_dir, "raw_bars")
+    checked = bars.finite_prices(raw.withColumn("as_landed", F.struct("*")))
+    flagged = with_broken_rules(checked, rules or _feed_rules(spark, source_dir))
+    flagged = flagged.select("as_landed.*", "broken_rules")
     is_clean = F.size("broken_rules") == 0
     warehouse = Warehouse(spark, target_dir)
     clean = flagged.where(is_clean).drop("broken_rules")
@@ -153,8 +155,8 @@ def price_history_merge(
 
 
 def merge_price_batch(warehouse: Warehouse, raw: DataFrame, batch_id: str) -> None:
-    """Upsert landed bars into ``price_history``, once, rewriting only the months they touch."""
-    history = warehouse.table("price_history", part_of=F.trunc("bar_date", "month"))
+    """Upsert landed bars into ``price_history``, once, rewriting only the quarters they touch."""
+    history = warehouse.table("price_history", part_of=F.trunc("bar_date", "quarter"))
     usable = bars.usable_bars(raw).withColumn("versions", F.lit(1))
     run_together(
         warehouse.spark,
@@ -167,7 +169,9 @@ def publish_price_models(
     warehouse: Warehouse, source_dir: str, as_of: datetime, kind: str
 ) -> dict[str, DataFrame]:
     """Publish the staging model, then the fact from its published form."""
-    staged = price_staging_model(warehouse.spark, source_dir, warehouse.root, as_of=as_of, kind=kind)
+    staged = price_staging_model(
+        warehouse.spark, source_dir, warehouse.root, as_of=as_of, kind=kind
+    )
     fact = warehouse.materialize(fct_price_performance(staged), "fct_price_performance", kind)
     return {"stg_prices": staged, "fct_price_performance": fact}
 
@@ -176,6 +180,9 @@ def price_suites(
     spark: SparkSession, source_dir: str, rules: Sequence[Rule] | None = None
 ) -> dict[str, Suite]:
     """The data tests of the price feed, for which a non-finite price is a missing one."""
-    if rules is None:
-        rules = feed_quality.feed_rules(source_scan(spark, source_dir, "company_info"))
-    return {"raw_bars": (bars.finite_prices(source_scan(spark, source_dir, "raw_bars")), rules)}
+    checked = bars.finite_prices(source_scan(spark, source_dir, "raw_bars"))
+    return {"raw_bars": (checked, rules or _feed_rules(spark, source_dir))}
+
+
+def _feed_rules(spark: SparkSession, source_dir: str) -> list[Rule]:
+    return feed_quality.feed_rules(source_scan(spark, source_dir, "company_info"))

@@ -42,7 +42,14 @@ def quality_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_run_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One alert per run that lists its failed checks."""
     return quality_alerts(_results(spark, source_dir)).select(
-        "run_id", "ts", "alert_type", "severity", "failure_count", "failed_checks", "title", "message"
+        "run_id",
+        "ts",
+        "alert_type",
+        "severity",
+        "failure_count",
+        "failed_checks",
+        "title",
+        "message",
     )
 
 

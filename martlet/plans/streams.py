@@ -10,11 +10,9 @@ from martlet.sources.warehouse import Warehouse
 from martlet.streaming import alerts, catalog, errors, prices
 from martlet.streaming.runner import replay
 
-DELIVERIES = 3
-
 
 def stream_error_patterns(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Keep the error pattern table current from a stream of errors."""
     warehouse = Warehouse(spark, target_dir)
@@ -23,7 +21,7 @@ def stream_error_patterns(
 
 
 def stream_error_notifications(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Decide as each error arrives whether it is serious or repeated enough to notify."""
     warehouse = Warehouse(spark, target_dir)
@@ -32,7 +30,7 @@ def stream_error_notifications(
 
 
 def stream_error_rates(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Keep hourly error counts per severity, and flag the hours that reach a threshold."""
     warehouse = Warehouse(spark, target_dir)
@@ -41,7 +39,7 @@ def stream_error_rates(
 
 
 def stream_price_alerts(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Raise price, volume, RSI and volatility alerts on daily bars as they land."""
     warehouse = Warehouse(spark, target_dir)
@@ -50,7 +48,7 @@ def stream_price_alerts(
 
 
 def stream_tick_bars(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Keep five-minute bars from a stream of trades, corrected when late trades arrive."""
     warehouse = Warehouse(spark, target_dir)
@@ -62,7 +60,8 @@ def stream_alert_outbox(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    deliveries: int = DELIVERIES,
+    *,
+    deliveries: int = 3,
     routing: Routing = defaults.ROUTING,
 ) -> DataFrame:
     """Route alerts into the outbox as they arrive, exactly once per alert and channel."""
@@ -73,7 +72,7 @@ def stream_alert_outbox(
 
 
 def stream_catalog_assets(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Keep the stored assets current from a stream of writes."""
     warehouse = Warehouse(spark, target_dir)

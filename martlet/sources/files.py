@@ -17,9 +17,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def uri(self) -> str:
-        """The folder in the absolute, escaped form in which Spark reports its input files."""
-        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().toString()
+    def uri_path(self) -> str:
+        """The absolute path as it stands, escaped, in the URIs of Spark's input files."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().getRawPath()
 
     def new_name(self, label: str) -> str:
         """A name that nothing has yet, for a subfolder that the caller is about to write."""

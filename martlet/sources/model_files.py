@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from martlet.sources.files import Folder
 
+_SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
+
 
 def read_model_folder(spark: SparkSession, models_dir: str) -> DataFrame:
     """The ``.sql`` files at any depth below ``models_dir``, as ``(file_path, sql_text)``.
@@ -12,11 +14,12 @@ def read_model_folder(spark: SparkSession, models_dir: str) -> DataFrame:
     Paths are relative to the folder. Spark's file listing leaves out files of zero bytes, and
     files and folders whose name starts with a dot or an underscore.
     """
-    prefix = len(Folder(spark, models_dir).uri().rstrip("/")) + 1
+    prefix = len(Folder(spark, models_dir).uri_path().rstrip("/")) + 1
     files = spark.read.text(
         models_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.sql"
     )
-    escaped = F.substr("_metadata.file_path", F.lit(prefix + 1))
+    absolute = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    escaped = F.substr(absolute, F.lit(prefix + 1))
     # In a path, unlike in a web form, a plus sign is not an escaped space.
     relative = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return files.select(relative.alias("file_path"), F.col("value").alias("sql_text"))

@@ -6,7 +6,8 @@ true size, so that Spark broadcasts it only when it really is small.
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.sources.files import Folder
 
@@ -47,3 +48,9 @@ class RollingCheckpoint:
             self._folder.discard(self._current)
         self._current = name
         return self._spark.read.schema(rows.schema).parquet(self._folder.path(name))
+
+    def save_and_count(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Like ``save``, and count the rows that meet a SQL condition while they are written."""
+        seen = Observation()
+        saved = self.save(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+        return saved, seen.get["rows"]

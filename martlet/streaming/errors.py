@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martlet.operators.errors.patterns import (
-    PATTERN_KEY,
-    QUIET_OCCURRENCES,
-    notify_reason,
-    pattern_summary,
-)
+from martlet.operators.errors.patterns import QUIET_OCCURRENCES, notify_reason, pattern_summary
 from martlet.operators.errors.rates import HOURLY_THRESHOLDS, hourly_windows
-from martlet.operators.errors.records import error_records
+from martlet.operators.errors.records import PATTERN_KEY, error_records
 from martlet.operators.keyed import lookup
 from martlet.operators.series import Series, with_row_number
 from martlet.sources.warehouse import Warehouse

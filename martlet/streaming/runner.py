@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from martlet.operators.keyed import rising_batches
@@ -15,6 +15,13 @@ from martlet.sources.warehouse import Table, Warehouse
 
 Monitor = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -28,6 +35,8 @@ def for_each_batch(
     The batch of a ``stateful`` stream must be read exactly once and to its end, or its state is
     not committed. It is therefore written down first, and ``handle`` may read it as it likes.
     """
+    if stateful:
+        _keep_state_on_disk(stream.sparkSession)
     latest = RollingCheckpoint(warehouse.spark)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
@@ -90,3 +99,10 @@ def replay(
     for delivery, (draft, _) in drafts.items():
         landing.publish(draft, delivery)
         catch_up()
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Spark's default store holds all state on the heap. A session's own choice is respected."""
+    for key, value in _STATE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -86,6 +86,7 @@ def raw_bars(rng):
                 close = max(close + rng.choice([-12, -3, -0.25, 0, 0.5, 3, 12]), 20.0)
             for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
                 day = NOW - timedelta(days=back)
+                fetched = day + timedelta(hours=rng.choice([0, 11, 12, 16]))
                 prices = {"open": close - rng.random() + 0.5, "high": close + 1, "low": close - 1}
                 prices["close"] = close if symbol == "FLAT.X" else close + rng.choice([0, 0.25])
                 row = {f"{name}_price": _mostly(rng, p, BAD_NUMBERS) for name, p in prices.items()}
@@ -94,9 +95,7 @@ def raw_bars(rng):
                     "bar_date": _mostly(rng, day.date(), [None, date(1969, 12, 30)]),
                     "adjusted_close": _mostly(rng, close / 3, BAD_NUMBERS),
                     "volume": _mostly(rng, rng.choice([0, 10, 10, 20, 90]), [None, -1]),
-                    "data_fetched_at": _mostly(
-                        rng, day + timedelta(hours=rng.choice([0, 11, 12, 16])), [None, CLOCK_CHANGE]
-                    ),
+                    "data_fetched_at": _mostly(rng, fetched, [None, CLOCK_CHANGE]),
                 }
                 rows.append((back - _mostly(rng, 0, [5]), row))
     rows.sort(key=lambda landed: -landed[0])

@@ -5,6 +5,8 @@ import pytest
 
 from martlet.session import build_session
 from martlet.sources.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables
+from tests.helpers import land
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,29 @@ def data_dir() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def source_dir(request) -> str:
+    """Each of the three source folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,17 +1,22 @@
 """Building small landed tables, and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martlet.sources.files import Folder
 from martlet.sources.landed import SCHEMAS
 
 
@@ -76,6 +81,33 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> None:
+    """``result`` has the rows that ``statement`` gives, in the columns that it states."""
+    columns, expected = run_sql(source_dir, statement)
+    assert_same_rows(result.select(*columns).collect(), expected)
+
+
+class Stopped(RuntimeError):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stop_at_commit(table: str, number: int = 1, committed: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or after, the ``number``-th commit of a table."""
+    commit, seen = Folder.write_new, itertools.count(1)
+
+    def stopping(folder: Folder, name: str, text: str) -> None:
+        stop = folder.root.endswith(f"/{table}") and next(seen) == number
+        if committed or not stop:
+            commit(folder, name, text)
+        if stop:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(Folder, "write_new", stopping):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def _struct(schema: str) -> StructType:
     return StructType.fromDDL(SCHEMAS.get(schema, schema))
 

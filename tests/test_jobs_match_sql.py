@@ -7,8 +7,7 @@ import pytest
 
 from martlet import plans
 from martlet.plans.registry import all_jobs
-from tests.awkward_tables import awkward_tables
-from tests.helpers import assert_same_rows, land, run_sql
+from tests.helpers import assert_same_rows, run_sql
 
 STATEMENTS = {
     name.lower(): statement
@@ -33,14 +32,6 @@ WITHOUT_STATEMENT = {
 FREE_TEXT = {"body", "details", "message", "payload"}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def source_dir(request, spark, data_dir, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(data_dir / "sf0.01")
-    tables = awkward_tables() if request.param == "awkward" else {}
-    return land(tmp_path_factory.mktemp(request.param), **tables)
-
-
 def test_no_job_goes_unchecked():
     assert set(all_jobs()) - set(STATEMENTS) == WITHOUT_STATEMENT
 
