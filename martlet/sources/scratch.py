@@ -44,8 +44,7 @@ class RollingCheckpoint:
         """Write ``rows`` and return them. The state saved before can no longer be read."""
         name = self._folder.new_name("martlet-step")
         rows.write.parquet(self._folder.path(name))
-        if self._current:
-            self._folder.discard(self._current)
+        self.discard()
         self._current = name
         return self._spark.read.schema(rows.schema).parquet(self._folder.path(name))
 
@@ -54,3 +53,9 @@ class RollingCheckpoint:
         seen = Observation()
         saved = self.save(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
         return saved, seen.get["rows"]
+
+    def discard(self) -> None:
+        """Delete the state that was saved last."""
+        if self._current:
+            self._folder.discard(self._current)
+            self._current = None

@@ -22,6 +22,7 @@ def watch_assets(writes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         return latest_per_key(rows, ["id"], "seq", writes=F.sum("writes"))
 
     def handle(batch: DataFrame, batch_id: str) -> None:
+        assets.release()
         run_together(
             warehouse.spark,
             lambda: assets.merge(accepted(batch).withColumn("writes", F.lit(1)), upsert, batch_id),

@@ -61,6 +61,7 @@ def watch_notifications(
         due = numbered.select("event_id", "ts", "pattern_key", "severity", count, reason)
         notifications.append(due.where(F.isnotnull("reason")), batch_id)
         counts.merge(records.select(*keys, F.lit(1).alias("seen")), total, batch_id)
+        counts.release()
 
     records = error_records(events).select("event_id", "ts", "severity", *keys)
     return for_each_batch(records, warehouse, NOTIFICATIONS, handle)

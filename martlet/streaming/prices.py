@@ -39,6 +39,7 @@ def watch_bars(
         alerts.append(detect_anomalies(fresh, BAR_KEY, limits), batch_id)
         needed = F.lead("bar_date", ALERT_LOOKBACK).over(DAILY.window).isNull()
         recent.replace(bars.withColumn("needed", needed).where("needed").select(*landed.columns))
+        recent.release()
 
     stream = usable_bars(raw).select(*BAR_KEY, "load_seq", "close_price", "volume")
     return for_each_batch(stream, warehouse, PRICE_ALERTS, handle, stateful=False)

@@ -37,10 +37,11 @@ def for_each_batch(
     """
     if stateful:
         _keep_state_on_disk(stream.sparkSession)
-    latest = RollingCheckpoint(warehouse.spark)
+    written = RollingCheckpoint(warehouse.spark)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        handle(latest.save(batch) if stateful else batch, f"{name}:{epoch}")
+        handle(written.save(batch) if stateful else batch, f"{name}:{epoch}")
+        written.discard()
 
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -49,12 +50,16 @@ def for_each_batch(
 def keep_current(
     aggregate: DataFrame, warehouse: Warehouse, name: str, table: Table, keys: Sequence[str]
 ) -> DataStreamWriter:
-    """Mirror a streaming aggregate in ``table``, rewriting only the parts whose rows changed."""
+    """Mirror a streaming aggregate in ``table``, rewriting only the parts whose rows changed.
+
+    What a batch replaces stays readable until the next one begins.
+    """
 
     def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
 
     def handle(changed: DataFrame, _batch_id: str) -> None:
+        table.release()
         if table.exists():
             table.update(changed, overwrite)
         else:

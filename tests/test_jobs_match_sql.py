@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,16 +31,35 @@ WITHOUT_STATEMENT = {
 }
 
 FREE_TEXT = {"body", "details", "message", "payload"}
+SOURCES = ("sample", "awkward", "empty")
 
 
-def test_no_job_goes_unchecked():
-    assert set(all_jobs()) - set(STATEMENTS) == WITHOUT_STATEMENT
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The comparisons that this session selected, started a few at a time to save waiting."""
+    selected = [
+        (item.callspec.params["job"], item.callspec.params["source"])
+        for item in request.session.items
+        if item.originalname == "test_job_matches_its_statement"
+    ]
+    folders = {source: request.getfixturevalue(f"{source}_dir") for _, source in selected}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(job, src): pool.submit(compare, spark, job, folders[src]) for job, src in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", sorted(STATEMENTS))
-def test_job_matches_its_statement(spark, source_dir, job):
+def compare(spark, job, source_dir):
     result = all_jobs()[job](spark, source_dir)
     columns, expected = run_sql(source_dir, STATEMENTS[job])
-
     assert [c for c in result.columns if c in columns or c not in FREE_TEXT] == columns
     assert_same_rows(result.select(*columns).collect(), expected)
+
+
+def test_no_job_goes_unchecked():
+    assert set(all_jobs()) - set(STATEMENTS) == WITHOUT_STATEMENT
+
+
+@pytest.mark.parametrize("job", sorted(STATEMENTS))
+@pytest.mark.parametrize("source", SOURCES)
+def test_job_matches_its_statement(outcomes, source, job):
+    outcomes[job, source].result()
