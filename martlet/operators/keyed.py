@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.session import shuffle_tasks
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: str | Column, **aggregates: Column
@@ -32,20 +34,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle starts out with."""
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all shuffle tasks, ahead of work that costs much per row.
 
     Adaptive execution sizes tasks by bytes and would merge narrow rows into a few slow tasks.
     A window or aggregation on the same keys needs no further shuffle.
     """
-    return rows.repartition(shuffle_tasks(rows), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

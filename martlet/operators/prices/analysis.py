@@ -17,6 +17,7 @@ from martlet.functions.times import moment
 from martlet.operators.keyed import latest_per_key
 from martlet.operators.prices.anomalies import DEFAULT_THRESHOLDS, AlertThresholds, anomaly_list
 from martlet.operators.prices.bars import DAILY
+from martlet.operators.prices.indicators import INDICATOR_COLUMNS
 from martlet.operators.prices.profiles import NOT_AVAILABLE
 
 PERFORMANCE_COLUMNS = """
@@ -92,8 +93,12 @@ def recommendations(limits: AlertThresholds = DEFAULT_THRESHOLDS) -> Column:
 
 
 def analyse(indicators: DataFrame, limits: AlertThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One flat row per symbol: performance, technical summary, risk, anomalies and advice."""
-    return technical_summary(performance_metrics(indicators)).withColumns(
+    """One flat row per symbol: performance, technical summary, risk, anomalies and advice.
+
+    An indicator that the bars lack reads as 0 in the summary and raises no alert.
+    """
+    lacking = {name: F.lit(0.0) for name in INDICATOR_COLUMNS if name not in indicators.columns}
+    return technical_summary(performance_metrics(indicators).withColumns(lacking)).withColumns(
         {
             "risk_level": volatility_level(F.col("volatility")),
             "anomalies": anomaly_list(indicators.columns, limits),

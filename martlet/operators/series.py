@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martlet.operators.keyed import lookup, shuffle_tasks, spread, union_all
+from martlet.operators.keyed import lookup, spread, union_all
+from martlet.session import shuffle_tasks
 from martlet.sources.scratch import checkpoint_table
 
 BLOCK_ROWS = 20_000
@@ -59,7 +60,7 @@ def long_keys(
     """
     length = F.count("*") if at_most is None else F.least(F.count("*"), at_most)
     lengths = rows.where(F.isnotnull(key)).groupBy(key).agg(length.alias("length"))
-    tasks = shuffle_tasks(rows)
+    tasks = shuffle_tasks(rows.sparkSession)
     longest = lengths.where(F.col("length") > block_rows).orderBy(F.desc("length")).take(tasks)
     if not longest:
         return []

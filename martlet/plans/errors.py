@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martlet.functions.times import moment, run_stamp
 from martlet.operators.alerts.raising import ALERT_COLUMNS, notification_alerts, threshold_alerts
 from martlet.operators.errors import classifier, impact, patterns, records
-from martlet.operators.errors.rates import HOURLY_THRESHOLDS, rate_breaches
+from martlet.operators.errors.rates import HOURLY_THRESHOLDS, has_busy_hours, rate_breaches
 from martlet.operators.errors.templates import message_templates
 from martlet.operators.keyed import lookup, spread, union_all
 from martlet.plans import defaults
@@ -43,9 +43,10 @@ def error_log_ingest(
         purge_records(stored, as_of)
 
     def store_alerts() -> None:
+        breaches = rate_breaches(errors, thresholds, has_busy_hours(errors))
         due = (
             notification_alerts(patterns.notified_records(errors)),
-            threshold_alerts(spread(rate_breaches(errors, thresholds), "event_id")),
+            threshold_alerts(spread(breaches, "event_id")),
         )
         alerts = union_all(rows.select(*ALERT_COLUMNS) for rows in due)
         warehouse.table("error_alerts").append_new(alerts, ["alert_id"])
@@ -94,7 +95,8 @@ def error_rate_breaches(
     spark: SparkSession, source_dir: str, *, thresholds: Mapping[str, int] = HOURLY_THRESHOLDS
 ) -> DataFrame:
     """A threshold alert for each error at which a severity's trailing-hour count is too high."""
-    breaches = rate_breaches(_records(spark, source_dir), thresholds)
+    events = source_scan(spark, source_dir, "error_events")
+    breaches = rate_breaches(records.error_records(events), thresholds, has_busy_hours(events))
     return threshold_alerts(breaches).select(
         *breaches.columns, "alert_type", F.col("severity").alias("alert_severity")
     )

@@ -7,7 +7,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Monitors remember every id that they have seen, which the default store would hold on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +40,32 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that adaptive execution will not resize.
+
+    That is the session's setting. A local session without one gets a task per core, not 200.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    chosen = initial or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if not chosen and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` for running monitors, with ``STREAM_SETTINGS`` where it has no others."""
+    session = spark.newSession()
+    own = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: shuffle_tasks(spark), **own}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from martlet.operators.keyed import rising_batches
-from martlet.session import run_together
+from martlet.session import run_together, streaming_session
 from martlet.sources.files import Folder
 from martlet.sources.landed import source_scan, source_stream
 from martlet.sources.scratch import RollingCheckpoint
@@ -15,13 +15,6 @@ from martlet.sources.warehouse import Table, Warehouse
 
 Monitor = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def for_each_batch(
     stream: DataFrame,
@@ -35,8 +28,6 @@ def for_each_batch(
     The batch of a ``stateful`` stream must be read exactly once and to its end, or its state is
     not committed. It is therefore written down first, and ``handle`` may read it as it likes.
     """
-    if stateful:
-        _keep_state_on_disk(stream.sparkSession)
     written = RollingCheckpoint(warehouse.spark)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
@@ -85,29 +76,23 @@ def replay(
     The first column of every source table gives that order. The monitor is started anew for each
     delivery, as a scheduler would, and a replay that was stopped skips what it has delivered.
     """
-    spark = warehouse.spark
+    spark = streaming_session(warehouse.spark)
     log = source_scan(spark, source_dir, name)
     landing = Folder(spark, f"{warehouse.root}/landing/{name}")
-    batches = rising_batches(log, log.columns[0], deliveries)
-    drafts = {
-        f"delivery-{number}": (landing.new_name("draft"), batch)
-        for number, batch in enumerate(batches)
-        if not landing.names(f"delivery-{number}")
-    }
-    run_together(spark, *(partial(b.write.parquet, landing.path(d)) for d, b in drafts.values()))
 
     def catch_up() -> None:
         drain(monitor(source_stream(spark, landing.path("delivery-*"), name), warehouse))
 
-    if len(drafts) < len(batches):
+    def prepare(batch: DataFrame) -> str:
+        draft = landing.new_name("draft")
+        batch.write.parquet(landing.path(draft))
+        return draft
+
+    delivered = len(landing.names("delivery-*"))
+    if delivered:
         catch_up()
-    for delivery, (draft, _) in drafts.items():
-        landing.publish(draft, delivery)
+    pending = rising_batches(log, log.columns[0], deliveries)[delivered:]
+    drafts = run_together(spark, *(partial(prepare, batch) for batch in pending))
+    for number, draft in enumerate(drafts, delivered):
+        landing.publish(draft, f"delivery-{number}")
         catch_up()
-
-
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """Spark's default store holds all state on the heap. A session's own choice is respected."""
-    for key, value in _STATE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.errors import classifier
 from martlet.operators.errors.patterns import pattern_contexts
-from martlet.operators.errors.rates import rate_breaches
+from martlet.operators.errors.rates import has_busy_hours, rate_breaches
 from martlet.operators.errors.records import error_records
 from martlet.operators.errors.templates import message_templates
 from martlet.plans import defaults, errors, errors_sql
@@ -47,7 +47,8 @@ def test_rule_order_and_the_callers_choice(spark):
 
 
 @pytest.mark.parametrize("start", [NOW, datetime(1969, 12, 31, 22, 30)])
-def test_breaches_agree_with_counting_by_hand(spark, start):
+@pytest.mark.parametrize("busy", [False, True])
+def test_breaches_agree_with_counting_by_hand(spark, start, busy):
     rng = random.Random(11)
     offsets = [timedelta(seconds=rng.choice([0, 0.5, 1, 1_799, 3_599.5])) for _ in range(150)]
     times = [start + offset + rng.randrange(3) * HOUR for offset in offsets]
@@ -65,10 +66,16 @@ def test_breaches_agree_with_counting_by_hand(spark, start):
         ]
         if count >= thresholds[severity]
     ]
-    breaches = rate_breaches(error_records(events(spark, rows)), thresholds)
+    breaches = rate_breaches(error_records(events(spark, rows)), thresholds, busy)
     assert tuples(breaches, "event_id", "breached_severity", "hour_count") == expected
 
 
+def test_only_a_burst_makes_an_hour_busy(spark):
+    calm = [{"ts": NOW + number * HOUR} for number in range(40)]
+    assert not has_busy_hours(events(spark, calm * 3), block_rows=2)
+    assert has_busy_hours(events(spark, calm + calm[:1] * 20), block_rows=2)
+
+
 def test_contexts_of_a_hot_pattern_are_ranked_across_tasks(spark):
     rows = [{"context": {"component": f"c{n:02}"}} for n in range(40) for _ in range(1 + n % 3)]
     ranked = pattern_contexts(error_records(events(spark, rows)), block_rows=5)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.operators.prices import forecast
+from martlet.operators.prices.analysis import analyse
 from martlet.plans import defaults, market, market_sql
 from martlet.plans.prices_sql import PRICE_HISTORY_MERGE
 from martlet.sources.landed import source_scan
 from martlet.sources.snapshots import SnapshotStore
 from tests.awkward_tables import NOW
-from tests.helpers import assert_matches_sql, by_key, run_sql, stop_at_commit, tuples
+from tests.helpers import assert_matches_sql, by_key, frame, run_sql, stop_at_commit, tuples
 
 MAY, JUNE, JULY = defaults.SNAPSHOT_RUNS
 
@@ -46,6 +47,20 @@ def test_a_report_on_chosen_symbols_tolerates_gaps(spark, awkward_dir, warehouse
     assert (short.technical_summary.trend, short.advice[0]) == ("bearish", "consider_selling")
 
 
+def test_supplied_indicators_are_analysed_even_if_some_are_missing(spark):
+    schema = """
+        symbol string, bar_date date, close_price double, volume long,
+        ma_5 double, ma_20 double, ma_50 double, rsi double"""
+    bars = [
+        ("S", date(2025, 1, day), 100.0, volume, 3.0, 2.0, 1.0, 25.0)
+        for day, volume in ((1, 100_000), (2, 500_000))
+    ]
+    (symbol,) = analyse(frame(spark, schema, bars)).collect()
+    assert symbol.advice == ["buy_on_dips", "buying_opportunity", "high_volume"]
+    assert symbol.macd_trend == "bearish"
+    assert [alert.alert_kind for alert in symbol.anomalies] == ["rsi_oversold"]
+
+
 def test_saving_a_run_again_replaces_that_run_only(spark, awkward_dir, empty_dir, warehouse):
     before = market.snapshot_export(spark, awkward_dir, warehouse.root)
     after = market.snapshot_export(spark, empty_dir, warehouse.root, runs=[JUNE])

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from martlet.plans import defaults, streams, streams_sql
+from martlet.session import STREAM_SETTINGS
 from martlet.sources.landed import source_stream
 from martlet.streaming import alerts, catalog, errors, prices
 from martlet.streaming.runner import drain
@@ -63,6 +64,15 @@ def test_an_alert_delivered_again_is_neither_sent_nor_rejected_twice(
     assert rejected == {alert["alert_id"] for alert in requests} - queued
 
 
+def test_a_replay_keeps_its_state_on_disk_and_changes_no_setting(spark, awkward_dir, tmp_path):
+    plain = spark.newSession()
+    for key in STREAM_SETTINGS:
+        plain.conf.unset(key)
+    streams.stream_error_patterns(plain, awkward_dir, str(tmp_path), deliveries=1)
+    assert list(tmp_path.glob("checkpoints/*/state/**/*.changelog"))
+    assert not set(STREAM_SETTINGS) & set(plain.conf.getAll)
+
+
 def deliver_overlapping(spark, monitor, source, rows, warehouse, tmp_path):
     """Land unordered rows in two deliveries that share a third of them."""
     landing, third = str(tmp_path / "landing"), len(rows) // 3
