@@ -1,19 +1,30 @@
-"""Every elementary directed cycle of a graph."""
+"""Every elementary directed cycle of a graph.
+
+Nodes are ranked, busiest first. A cycle is sought only from its first-ranked node, through nodes
+that rank after it and can lead back to it. So each cycle is found once, no search strays into
+acyclic parts, and a hub is never crossed by all the paths around it.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martlet.operators.keyed import lookup
 from martlet.operators.lineage.reach import all_paths, reverse
 from martlet.sources.scratch import RollingCheckpoint, checkpoint_table
 
-# By default the search may follow this many paths at once, and more per edge on a cycle.
+# By default the search may follow this many paths at once, and more for each that it starts with.
 _BASE_PATHS = 5_000_000
-_PATHS_PER_EDGE = 1_000
+_PATHS_PER_START = 1_000
 _MAX_HOPS_PER_PASS = 8
 
+# A graph of this many edges is searched sooner than it is trimmed further.
+_SMALL_GRAPH = 5_000
+
+# A ranked name is two numbers of 16 hexadecimal digits and then the name itself.
+_RANK_LENGTH = 32
+
 
 class TooManyCyclesError(RuntimeError):
     """The graph is so tangled that its cycles cannot all be listed."""
@@ -25,72 +36,95 @@ def simple_cycles(links: DataFrame, max_paths: int | None = None) -> DataFrame:
     The number of cycles can be exponential. The result is always complete: a search that outgrows
     ``max_paths`` raises ``TooManyCyclesError``.
     """
-    edges = checkpoint_table(_edges_on_cycles(links))
-    count, fanout = edges.groupBy("source").count().agg(F.sum("count"), F.max("count")).first()
-    budget = max_paths or _BASE_PATHS + _PATHS_PER_EDGE * (count or 0)
-
-    state = RollingCheckpoint(links.sparkSession)
-    paths = edges.where("source < target").selectExpr(
-        "source AS start_node", "array(source) AS visited", "target AS head"
-    )
-    open_paths = count
-    while open_paths:
-        # Take as many hops as stay within the budget even if every path branches fully.
-        for hop in range(_MAX_HOPS_PER_PASS):
-            if hop == 0 or open_paths * fanout ** (hop + 1) <= budget:
-                paths = _advance(paths, edges)
-        paths, open_paths = state.save_and_count(paths, "head != start_node")
-        if open_paths > budget:
-            raise TooManyCyclesError(
-                f"listing all cycles takes more than {budget:,} paths; raise max_paths, "
-                "or break up the most tangled part of the graph"
-            )
-
-    loops = links.where("source = target").selectExpr("array(source) AS visited")
-    return paths.select("visited").unionByName(loops).select(
-        F.array_join("visited", " -> ").alias("cycle_path"),
-        F.get("visited", 0).alias("start_node"),
-        F.size("visited").alias("cycle_length"),
+    moves = _moves(_ranked(_trim(links.where("source != target"))))
+    names = F.transform("visited", lambda ranked: F.substr(ranked, F.lit(_RANK_LENGTH + 1)))
+    loops = links.where("source = target").selectExpr("array(source) AS nodes")
+    cycles = _closed_paths(moves, max_paths).select(names.alias("nodes")).union(loops)
+
+    least, length = F.array_min("nodes"), F.size("nodes")
+    first = F.array_position("nodes", least).cast("int")
+    rotated = F.slice(F.concat("nodes", "nodes"), first, length)
+    return cycles.select(
+        F.array_join(rotated, " -> ").alias("cycle_path"),
+        least.alias("start_node"),
+        length.alias("cycle_length"),
     )
 
 
-def _edges_on_cycles(links: DataFrame) -> DataFrame:
-    """The edges, other than self-loops, from whose target a path leads back to their source."""
-    core = _trim(links.where("source != target"))
-    return core.join(reverse(all_paths(core)), ["source", "target"], "left_semi")
-
-
 def _trim(edges: DataFrame) -> DataFrame:
-    """Peel off edges that nothing leads into or out of, for as long as that halves them."""
+    """Peel off edges that nothing leads into or out of, for as long as that pays."""
     state = RollingCheckpoint(edges.sparkSession)
     size = math.inf
     while True:
-        ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
-        sides = ends.groupBy("node").agg(F.expr("min(leaves) != max(leaves) AS both_sides"))
-        through = sides.where("both_sides").select("node")
+        through = _ends(edges).agg(F.expr("min(leaves) != max(leaves) AS passed")).where("passed")
         for end in ("source", "target"):
-            edges = lookup(edges, through.toDF(end), end, "left_semi")
+            edges = lookup(edges, through.selectExpr(f"node AS {end}"), end, "left_semi")
         before = size
         edges, size = state.save_and_count(edges.select("source", "target"))
-        if size == 0 or size > before / 2:
+        if size <= _SMALL_GRAPH or size > 0.98 * before:
             return edges
 
 
-def _advance(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Follow one more edge; a closed path stays as it is.
+def _ranked(edges: DataFrame) -> DataFrame:
+    """``edges`` under names that sort by rank: by falling degree, then at random."""
+    rank = "format_string('%016x%016x%s', -count(*), xxhash64(node), node) AS ranked"
+    names = _ends(edges).agg(F.expr(rank))
+    for end in ("source", "target"):
+        edges = lookup(edges, names.toDF(end, f"ranked_{end}"), end)
+    return checkpoint_table(edges.selectExpr("ranked_source AS source", "ranked_target AS target"))
+
+
+def _moves(edges: DataFrame) -> DataFrame:
+    """``(origin, source, target)``: the edges that the search from each origin may follow."""
+    leads_back = all_paths(reverse(edges), rising_only=True).where("target > source")
+    closing = edges.selectExpr("target AS origin", "source", "target")
+    onward = leads_back.selectExpr("source AS origin", "target").join(edges, "target")
+    moves = closing.unionByName(onward).where("source >= origin")
+    origins = moves.where("source = origin").select("origin").distinct()
+    return checkpoint_table(lookup(moves, origins, "origin", "left_semi"))
+
+
+def _closed_paths(moves: DataFrame, max_paths: int | None) -> DataFrame:
+    """Extend all paths until each has died or returned to its ``start``."""
+    choices = moves.groupBy("origin", "source").count()
+    open_paths, fanout = choices.selectExpr(
+        "sum(if(source = origin, count, 0))", "max(if(source = origin, 1, count))"
+    ).first()
+    budget = max_paths or _BASE_PATHS + _PATHS_PER_START * (open_paths or 0)
+
+    state = RollingCheckpoint(moves.sparkSession)
+    paths = moves.where("source = origin").selectExpr(
+        "origin AS start", "array(origin) AS visited", "target AS head"
+    )
+    while open_paths:
+        # Take as many hops as stay within the budget even if every path branches fully.
+        for hop in range(_MAX_HOPS_PER_PASS):
+            if hop == 0 or open_paths * fanout ** (hop + 1) <= budget:
+                paths = _advance(paths, moves)
+        paths, open_paths = state.save_and_count(paths, "head != start")
+        if open_paths > budget:
+            raise TooManyCyclesError(
+                f"listing all cycles takes more than {budget:,} paths; raise max_paths, "
+                "or break up the most tangled part of the graph"
+            )
+    return paths
+
 
-    Paths only pass through names greater than their start, so each cycle is found once.
-    """
-    closed = "head = start_node"
+def _advance(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    """Follow one more edge, never to a node visited before; a closed path stays as it is."""
+    onward = moves.where("source != origin")
     return (
-        paths.join(edges, F.expr(f"source = head AND NOT {closed}"), "left")
-        .where(
-            f"{closed} OR target = start_node"
-            " OR (target > start_node AND NOT array_contains(visited, target))"
-        )
+        paths.join(onward, F.expr("origin = start AND source = head"), "left")
+        .where("head = start OR target = start OR NOT array_contains(visited, target)")
         .selectExpr(
-            "start_node",
-            f"if({closed}, visited, array_append(visited, head)) AS visited",
+            "start",
+            "if(head = start, visited, array_append(visited, head)) AS visited",
             "coalesce(target, head) AS head",
         )
     )
+
+
+def _ends(edges: DataFrame) -> GroupedData:
+    """Both ends of all edges, by ``node``; ``leaves`` is true for a source."""
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+    return ends.groupBy("node")

@@ -26,12 +26,14 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.selectExpr("target AS source", "source AS target")
 
 
-def all_paths(links: DataFrame) -> DataFrame:
+def all_paths(links: DataFrame, rising_only: bool = False) -> DataFrame:
     """``(source, target, hops)`` for the shortest path from every node to each other it reaches.
 
     Joining the longest known paths to all known ones doubles the depth, so a chain takes
     logarithmically many passes. Where many paths meet in the same nodes that join would explode,
     so it is sized first, and the search then goes on edge by edge.
+
+    ``rising_only`` allows that search to skip paths through names less than their source.
     """
     state = RollingCheckpoint(links.sparkSession)
     paths, depth = _steps(links), 1
@@ -40,7 +42,7 @@ def all_paths(links: DataFrame) -> DataFrame:
         if not joined:
             return paths
         if joined > _DOUBLING_FANOUT * known:
-            return _breadth_first(links, paths, depth, state)
+            return _breadth_first(links, paths, depth, state, rising_only)
         longer = (
             paths.where(f"hops = {depth}")
             .selectExpr("source", "target AS via")
@@ -112,7 +114,11 @@ def _shortest(paths: DataFrame, more: DataFrame) -> DataFrame:
 
 
 def _breadth_first(
-    links: DataFrame, paths: DataFrame, depth: int, state: RollingCheckpoint
+    links: DataFrame,
+    paths: DataFrame,
+    depth: int,
+    state: RollingCheckpoint,
+    rising_only: bool = False,
 ) -> DataFrame:
     """Complete ``paths``, which holds every wanted shortest path of up to ``depth`` hops.
 
@@ -125,6 +131,8 @@ def _breadth_first(
         found = paths.where(f"hops = {depth}").withColumn("is_new", F.lit(True))
         hops = _FIRST_PASS_HOPS if depth == 1 else _LATER_PASS_HOPS
         for _ in range(hops):
+            if rising_only:
+                found = found.where("target > source")
             found = (
                 found.join(moves, F.expr("target = via AND (is_new OR length = 0)"))
                 .groupBy("source", F.expr("next AS target"))

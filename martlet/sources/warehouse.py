@@ -127,7 +127,7 @@ class Table:
     def superseded(self) -> list[str]:
         """Paths of the data folders that the table no longer uses."""
         live = set(self._manifest().folders)
-        found = [folder for name in self._folder.names("*-*") for folder in self._leaves(name)]
+        found = [f for name in self._folder.names("*-*") for f in self._parts_in(name) or [name]]
         return [self._folder.path(folder) for folder in found if folder not in live]
 
     def release(self) -> None:
@@ -136,7 +136,8 @@ class Table:
         Folders of earlier runs may still have readers and are never deleted here;
         ``superseded`` lists them for the storage's own expiry rules.
         """
-        unused = self._written - set(self._manifest().folders)
+        live = self._manifest().folders
+        unused = self._written - {*live, *(folder.split("/")[0] for folder in live)}
         for folder in unused:
             self._folder.discard(folder)
         self._written -= unused
@@ -162,6 +163,9 @@ class Table:
     ) -> None:
         """Add ``rows`` and drop some parts, or all of them if ``dropped`` is None."""
         base = self._manifest()
+        whole = self._part_of is None
+        if not afresh and any(whole != (_part_name(folder) == "") for folder in base.folders):
+            raise ValueError(f"{self._folder.root} was not created with this part_of")
         kept = [] if dropped is None else [f for f in base.folders if _part_name(f) not in dropped]
         batches = [] if afresh else base.batches + ([] if batch_id is None else [batch_id])
         folders = kept + self._write(rows, compression)
@@ -174,13 +178,11 @@ class Table:
         part = {} if self._part_of is None else {_PART: self._part_of}
         path = self._folder.path(name)
         write_files(rows.withColumns(part), path, self._format, list(part), compression)
-        folders = self._leaves(name)
-        self._written.update(folders)
+        folders = self._parts_in(name) if part else [name]
+        self._written.update([name, *folders])
         return folders
 
-    def _leaves(self, name: str) -> list[str]:
-        if self._part_of is None:
-            return [name]
+    def _parts_in(self, name: str) -> list[str]:
         return [f"{name}/{part}" for part in self._folder.names(f"{name}/{_PART}=*")]
 
     def _manifest(self) -> _Manifest:

@@ -113,6 +113,22 @@ def test_every_cycle_of_a_complete_graph_is_listed_once(spark):
     assert tuples(simple_cycles(links(spark, product("abcde", repeat=2)))) == sorted(expected)
 
 
+@pytest.mark.parametrize("hub", [set(), hourglass(150)], ids=["plain", "with a hub"])
+def test_cycles_agree_with_a_depth_first_search(spark, hub):
+    edges = hub | {(f"{seed}{a}", f"{seed}{b}") for seed in range(12) for a, b in tangle(seed)}
+    edges |= {(end, "hub") for start, end in hub if start == "hub"}
+
+    def cycles_from(path):
+        for target in (target for source, target in edges if source == path[-1]):
+            if target == path[0]:
+                yield " -> ".join(path), path[0], len(path)
+            elif target > path[0] and target not in path:
+                yield from cycles_from([*path, target])
+
+    expected = [cycle for start in dict(edges) for cycle in cycles_from([start])]
+    assert tuples(simple_cycles(links(spark, edges))) == sorted(expected)
+
+
 def test_diamonds_between_two_cycles_are_not_searched(spark):
     layers = [["a"], *([f"m{depth}x", f"m{depth}y"] for depth in range(30)), ["y"]]
     edges = {edge for upper, lower in pairwise(layers) for edge in product(upper, lower)}
@@ -121,6 +137,13 @@ def test_diamonds_between_two_cycles_are_not_searched(spark):
     assert tuples(cycles, "cycle_path") == [("a -> b",), ("y -> z",)]
 
 
+def test_cycles_around_a_hub_take_no_path_per_pair_of_its_neighbours(spark):
+    spokes = [f"n{number}" for number in range(20_000)]
+    edges = {*product(spokes, ["z"]), *product(["z"], spokes)}
+    cycles = simple_cycles(links(spark, edges), max_paths=len(spokes))
+    assert tuples(cycles) == sorted((f"{spoke} -> z", spoke, 2) for spoke in spokes)
+
+
 def test_too_many_cycles_are_an_error_not_a_shorter_list(spark):
     with pytest.raises(TooManyCyclesError, match="max_paths"):
         simple_cycles(links(spark, permutations("abcdefghij", 2)), max_paths=500)

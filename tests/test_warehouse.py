@@ -66,6 +66,14 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, warehouse):
     assert table.read(["a"]).inputFiles() == untouched
 
 
+def test_a_table_in_parts_is_safe_from_a_caller_who_does_not_know_that(spark, warehouse):
+    warehouse.table("t", part_of=F.col("part")).replace(amounts(spark, ("a", 1)))
+    unaware = warehouse.table("t")
+    assert (unaware.read().count(), unaware.superseded()) == (1, [])
+    with pytest.raises(ValueError, match="part_of"):
+        unaware.merge(amounts(spark, ("a", 1)), total)
+
+
 def test_append_new_skips_stored_keys_even_null_ones(spark, warehouse):
     table = warehouse.table("t")
     table.append_new(amounts(spark, ("a", 1), (None, 1)), ["part"])
