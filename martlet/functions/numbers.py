@@ -20,6 +20,11 @@ def denoised(value: Column) -> Column:
     return F.round(value, NOISE_DIGITS)
 
 
+def snapped(value: Column, target: Column) -> Column:
+    """``target`` where ``value`` differs from it in the last few binary digits only."""
+    return F.when(F.abs(value - target) <= F.abs(target) * 1e-14, target).otherwise(value)
+
+
 def percent_change(value: Column, earlier: Column) -> Column:
     """Change from ``earlier`` to ``value`` in percent; null if ``earlier`` is null or zero."""
     return F.try_divide(value - earlier, earlier) * 100

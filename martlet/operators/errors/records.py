@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
 from martlet.functions.times import moment, stamp, to_utc
-from martlet.operators.keyed import latest_per_key
+from martlet.operators.keyed import latest_per_key, once_per
 
 SEVERITIES = ("low", "medium", "high", "critical")
 SERIOUS = ["high", "critical"]
@@ -78,7 +78,7 @@ def error_records(events: DataFrame) -> DataFrame:
         "requests": F.lit(0).cast("long"),
     }
     classified = events.withColumn("_text", F.lower("message")).withColumns(classes).drop("_text")
-    return classified.withColumns(derived).dropDuplicates(["event_id"])
+    return once_per(classified.withColumns(derived), "event_id")
 
 
 def retention_cutoff(as_of: datetime, days: int = RETENTION_DAYS) -> datetime:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from martlet.session import shuffle_tasks
 
+# The column that carries the watermark of a stream that has one.
+EVENT_TIME = "event_time"
+
+
+def once_per(rows: DataFrame, key: str) -> DataFrame:
+    """Drop repeated deliveries. A stream with a watermark forgets the keys that lie behind it."""
+    return rows.dropDuplicates([key, EVENT_TIME] if EVENT_TIME in rows.columns else [key])
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: str | Column, **aggregates: Column

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martlet.functions.numbers import percent_of
 from martlet.operators.keyed import spread
 from martlet.operators.prices.bars import DAILY
-from martlet.operators.prices.staging import MEAN_LENGTHS, bollinger
+from martlet.operators.prices.staging import MEAN_LENGTHS, bollinger, steady_means
 from martlet.operators.series import Series, ewm, ewm_memory
 
 INDICATOR_COLUMNS = """
@@ -99,10 +99,7 @@ def technical_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     windows |= {"_deviation": close_deviation(series), "price_change_5d": returns(series, 5)}
     smoothed = macd(spread(bars, *series.keys), series)
     rolling = alert_indicators(smoothed.withColumns(windows), series)
-    # Adding up equal closes can leave their mean a last digit off, outside a band of no width.
-    deviation = F.col("_deviation")
-    middle = F.when(deviation == 0, F.col("close_price")).otherwise(F.col("ma_20"))
-    banded = rolling.withColumns({"ma_20": middle, **bollinger(middle, deviation)})
+    banded = steady_means(rolling).withColumns(bollinger(F.col("ma_20"), F.col("_deviation")))
     return banded.select(*bars.columns, *INDICATOR_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions import signals
-from martlet.functions.numbers import percent_of
+from martlet.functions.numbers import percent_of, snapped
 from martlet.functions.times import moment
 from martlet.operators.prices.bars import usable_bars
 from martlet.operators.series import BLOCK_ROWS, Series, long_keys, over_series
@@ -52,6 +52,12 @@ def moving_averages(series: Series, lengths: Sequence[int] = MEAN_LENGTHS) -> di
     return {f"ma_{n}": F.avg("close_price").over(series.trailing(n)) for n in lengths}
 
 
+def steady_means(bars: DataFrame) -> DataFrame:
+    """Make the means of equal closes equal to them. A last digit off would read as a trend."""
+    names = [f"ma_{length}" for length in MEAN_LENGTHS]
+    return bars.withColumns({name: snapped(F.col(name), F.col("close_price")) for name in names})
+
+
 def intraday_volatility(series: Series, length: int = 20) -> Column:
     """The sample deviation of the open-to-close returns; null until there are two."""
     return F.stddev_samp("daily_change_percent").over(series.trailing(length))
@@ -87,7 +93,7 @@ def stg_prices(raw: DataFrame, as_of: datetime, block_rows: int = BLOCK_ROWS) ->
 
 
 def _indicators(bars: DataFrame, series: Series) -> DataFrame:
-    close, deviation = F.col("close_price"), F.col("_deviation")
+    close, middle = F.col("close_price"), F.col("ma_20")
     windowed = candle_metrics(bars).withColumns(
         {
             **moving_averages(series),
@@ -97,15 +103,12 @@ def _indicators(bars: DataFrame, series: Series) -> DataFrame:
             "_deviation": F.stddev_samp(close).over(series.trailing(20)),
         }
     )
-    # Adding up equal closes can leave their mean a last digit off, which would read as a trend.
-    middle = F.when(deviation == 0, close).otherwise(F.col("ma_20"))
-    bands = bollinger(middle, deviation)
+    bands = bollinger(middle, F.col("_deviation"))
     position = F.try_divide(close - bands["bb_lower"], bands["bb_upper"] - bands["bb_lower"])
-    return windowed.withColumns(
+    return steady_means(windowed).withColumns(
         {
             **bands,
             **volume_profile(F.col("volume"), F.col("volume_ma_20")),
-            "ma_20": middle,
             "bb_position": F.coalesce(position, F.lit(0.5)),
             "trend_direction": signals.trend_direction(close, middle, F.col("ma_50")),
             "rsi_signal": signals.rsi_signal(F.col("rsi_14")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.times import micros_between
+from martlet.operators.keyed import once_per
 from martlet.operators.prices.bars import is_valid_price
 from martlet.operators.prices.indicators import (
     ALERT_LOOKBACK,
@@ -22,7 +23,7 @@ INTRADAY = Series(("symbol",), ("bucket_start",))
 
 def valid_ticks(raw: DataFrame) -> DataFrame:
     """Each trade with a positive, finite price once. Works on a stream too."""
-    return raw.where(is_valid_price(F.col("price"))).dropDuplicates(["tick_id"])
+    return once_per(raw.where(is_valid_price(F.col("price"))), "tick_id")
 
 
 def trade_macd(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

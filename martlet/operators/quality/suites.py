@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from martlet.functions.labels import first_match
 from martlet.functions.numbers import percent_of
@@ -99,11 +100,12 @@ def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             marker = f"_broken_{position}"
             flagged = lookup(flagged, rule.violations(rows).toDF(rule.column, marker), rule.column)
             broken = F.isnotnull(marker)
-        number = F.col(rule.column) if isinstance(rule, AcceptedRange) else F.lit(None)
+        numeric = isinstance(rows.schema[rule.column].dataType, NumericType)
+        number = F.col(rule.column) if numeric and isinstance(rule, AcceptedRange) else F.lit(None)
         reason = F.struct(
             F.lit(rule.column).alias("column_name"),
             F.lit(rule.name).alias("test"),
-            number.cast("string").try_cast("double").alias("bad_value"),
+            number.cast("double").alias("bad_value"),
         )
         reasons.append(F.when(broken, reason))
     return flagged.select(*rows.columns, F.array_compact(F.array(*reasons)).alias("broken_rules"))

@@ -31,7 +31,8 @@ def error_log_ingest(
 ) -> DataFrame:
     """Classify the log, store its retained records, its patterns and the alerts that are due.
 
-    Run again on a log that has grown, it adds only what is new. Returns one row per event.
+    The source is the whole log. Once that has grown, another run adds the new records and alerts
+    and recounts the patterns. Returns one row per event.
     """
     warehouse = Warehouse(spark, target_dir)
     errors = checkpoint_table(_records(spark, source_dir))

@@ -1,6 +1,6 @@
 """Reading a folder of SQL model files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.sources.files import Folder
@@ -11,15 +11,22 @@ _SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 def read_model_folder(spark: SparkSession, models_dir: str) -> DataFrame:
     """The ``.sql`` files at any depth below ``models_dir``, as ``(file_path, sql_text)``.
 
-    Paths are relative to the folder. Spark's file listing leaves out files of zero bytes, and
-    files and folders whose name starts with a dot or an underscore.
+    Paths are relative to the folder. Like every Spark reader, this one does not see files and
+    folders whose name starts with a dot or an underscore.
     """
     prefix = len(Folder(spark, models_dir).uri_path().rstrip("/")) + 1
-    files = spark.read.text(
+    texts = spark.read.text(
         models_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.sql"
     )
-    absolute = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    escaped = F.substr(absolute, F.lit(prefix + 1))
+    # An empty file is a model too. It gives no row, but it is in Spark's listing.
+    listed = spark.createDataFrame([(uri,) for uri in texts.inputFiles()], "uri string")
+    contents = texts.select(_relative(F.col("_metadata.file_path"), prefix), "value")
+    files = listed.select(_relative(F.col("uri"), prefix)).join(contents, "file_path", "left")
+    return files.fillna("").toDF("file_path", "sql_text")
+
+
+def _relative(uri: Column, prefix: int) -> Column:
+    """The unescaped path of ``uri`` without its first ``prefix`` characters."""
+    escaped = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(prefix + 1))
     # In a path, unlike in a web form, a plus sign is not an escaped space.
-    relative = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return files.select(relative.alias("file_path"), F.col("value").alias("sql_text"))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path")

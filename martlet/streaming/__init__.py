@@ -5,5 +5,6 @@ trigger is the caller's choice. Progress and state are kept in the warehouse, so
 started again goes on where it stopped.
 
 No monitor sets a watermark: a row counts exactly once however late or often it arrives. The price
-is one state entry per id, which is kept in the RocksDB state store.
+is one state entry per id, which is kept in the RocksDB state store. A feed whose lateness has a
+known limit can be passed through ``runner.within_lateness``, so that old ids are forgotten.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from martlet.operators.alerts.routing import Routing, outbox_messages, rejected_alerts
+from martlet.operators.keyed import once_per
 from martlet.session import run_together
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming.runner import for_each_batch
@@ -23,4 +24,4 @@ def watch_alerts(alerts: DataFrame, warehouse: Warehouse, routing: Routing) -> D
             lambda: rejects.append(rejected_alerts(batch), batch_id),
         )
 
-    return for_each_batch(alerts.dropDuplicates(["alert_id"]), warehouse, OUTBOX, handle)
+    return for_each_batch(once_per(alerts, "alert_id"), warehouse, OUTBOX, handle)

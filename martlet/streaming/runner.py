@@ -4,9 +4,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martlet.operators.keyed import rising_batches
+from martlet.functions.times import epoch_micros
+from martlet.operators.keyed import EVENT_TIME, rising_batches
 from martlet.session import run_together, streaming_session
 from martlet.sources.files import Folder
 from martlet.sources.landed import source_scan, source_stream
@@ -16,6 +18,15 @@ from martlet.sources.warehouse import Table, Warehouse
 Monitor = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
+def within_lateness(stream: DataFrame, delay: str) -> DataFrame:
+    """Bound the ids that a monitor remembers, at the price of ignoring very late rows.
+
+    A row is ignored once its ``ts`` lies more than ``delay``, such as "3 days", behind the newest.
+    """
+    event_time = F.timestamp_micros(epoch_micros(F.col("ts")))
+    return stream.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, delay)
+
+
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -168,6 +168,7 @@ def project(tmp_path_factory):
         "items.sql": "{{ ref('orders') }}\njoin {{ ref('lines') }}",
         "marts/sums.sql": "{{ ref('items') }}",
         "marts/fact.sql": "{{ ref('orders') }} -- {{ ref('sums') }}",
+        "marts/empty.sql": "",
         "marts/notes.md": "{{ ref('ignored') }}",
     }
     for name, text in files.items():
@@ -188,7 +189,7 @@ def test_a_scanned_folder_becomes_a_graph_that_answers_questions(spark, project,
     export = "exports/model_lineage_20250701_000000/json"
     names = ("nodes", "edges", "transformations")
     graph = LineageGraph(*(warehouse.table(f"{export}/{name}", "json").read() for name in names))
-    assert [rows.count() for rows in graph.tables().values()] == [7, 7, 5]
+    assert [rows.count() for rows in graph.tables().values()] == [8, 7, 6]
 
     roots = frame(spark, "name string", [("fact",), ("shop.orders",), ("typo",)])
     assert tuples(impact.full_lineage(graph, roots)) == [

@@ -68,6 +68,8 @@ def test_a_price_that_stands_still_shows_no_trend(spark):
     staged = stg_prices(daily(spark, [0.1] * 70), NOW)
     flat = staged.select("trend_direction", "bb_position", "rsi_14", "ma_20").distinct()
     assert tuples(flat) == [("neutral", 0.5, 0.0, 0.1)]
+    flags = fct_price_performance(staged).select("above_ma_20", "above_ma_50", "ma_20_above_ma_50")
+    assert tuples(flags.distinct()) == [(0, 0, 0)]
 
 
 def test_the_fact_needs_one_shuffle_and_one_sort(raw):

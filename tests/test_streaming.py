@@ -1,5 +1,6 @@
 """Monitors end up with the batch result, wherever they are stopped and however rows arrive."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -8,7 +9,8 @@ from martlet.plans import defaults, streams, streams_sql
 from martlet.session import STREAM_SETTINGS
 from martlet.sources.landed import source_stream
 from martlet.streaming import alerts, catalog, errors, prices
-from martlet.streaming.runner import drain
+from martlet.streaming.runner import drain, within_lateness
+from tests.awkward_tables import NOW
 from tests.helpers import assert_matches_sql, by_key, frame, stop_at_commit
 
 
@@ -64,6 +66,22 @@ def test_an_alert_delivered_again_is_neither_sent_nor_rejected_twice(
     assert rejected == {alert["alert_id"] for alert in requests} - queued
 
 
+def test_a_lateness_limit_expires_old_ids_and_still_counts_nothing_twice(
+    spark, warehouse, tmp_path
+):
+    landing = str(tmp_path / "landing")
+    for days in ([0, 1, 9, 10], [0, 2, 8, 9]):
+        events = [{"event_id": n, "ts": NOW + timedelta(days=n), "error_type": "E"} for n in days]
+        frame(spark, "error_events", events).write.mode("append").parquet(landing)
+        stream = within_lateness(source_stream(spark, landing, "error_events"), "3 days")
+        query = errors.watch_patterns(stream, warehouse).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+    assert warehouse.table(errors.PATTERNS).read().first().occurrences == 5
+    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert held["dedupe"] == 3
+
+
 def test_a_replay_keeps_its_state_on_disk_and_changes_no_setting(spark, awkward_dir, tmp_path):
     plain = spark.newSession()
     for key in STREAM_SETTINGS:

@@ -2,6 +2,7 @@ import math
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -104,13 +105,13 @@ def test_a_folder_refuses_to_delete_or_replace_what_it_did_not_make(spark, tmp_p
 
 
 def test_loop_state_lives_in_the_checkpoint_folder_one_copy_at_a_time(spark):
-    root = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(root.iterdir())
-    state, rows = RollingCheckpoint(spark), spark.range(4)
+    state, rows, files = RollingCheckpoint(spark), spark.range(4), []
     for _ in range(3):
         rows, large = state.save_and_count(rows.selectExpr("id + 1 AS id"), "id > 4")
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
     assert (large, rows.count()) == (2, 4)
-    assert len(set(root.iterdir()) - before) == 1
+    assert [file.exists() for file in files] == [False, False, True]
+    assert files[-1].is_relative_to(urlparse(scratch_root(spark)).path)
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
