@@ -64,6 +64,15 @@ def error_records(events: DataFrame) -> DataFrame:
     Everything is derived before repeated deliveries are dropped, so only the columns that a
     consumer selects are shuffled. Works on a stream too.
     """
+    return once_per(_standardised(events), "event_id")
+
+
+def whole_records(events: DataFrame) -> DataFrame:
+    """The same for a consumer of all columns, which is better off deriving after the shuffle."""
+    return _standardised(once_per(events, "event_id"))
+
+
+def _standardised(events: DataFrame) -> DataFrame:
     classes = {
         "severity": F.coalesce("severity", error_severity(F.col("error_type"))),
         "category": F.coalesce("category", error_category(F.col("_text"))),
@@ -78,7 +87,7 @@ def error_records(events: DataFrame) -> DataFrame:
         "requests": F.lit(0).cast("long"),
     }
     classified = events.withColumn("_text", F.lower("message")).withColumns(classes).drop("_text")
-    return once_per(classified.withColumns(derived), "event_id")
+    return classified.withColumns(derived)
 
 
 def retention_cutoff(as_of: datetime, days: int = RETENTION_DAYS) -> datetime:

@@ -35,7 +35,7 @@ def error_log_ingest(
     and recounts the patterns. Returns one row per event.
     """
     warehouse = Warehouse(spark, target_dir)
-    errors = checkpoint_table(_records(spark, source_dir))
+    errors = checkpoint_table(records.whole_records(_events(spark, source_dir)))
     retained = records.is_retained(as_of)
 
     def store_records() -> None:
@@ -96,7 +96,7 @@ def error_rate_breaches(
     spark: SparkSession, source_dir: str, *, thresholds: Mapping[str, int] = HOURLY_THRESHOLDS
 ) -> DataFrame:
     """A threshold alert for each error at which a severity's trailing-hour count is too high."""
-    events = source_scan(spark, source_dir, "error_events")
+    events = _events(spark, source_dir)
     breaches = rate_breaches(records.error_records(events), thresholds, has_busy_hours(events))
     return threshold_alerts(breaches).select(
         *breaches.columns, "alert_type", F.col("severity").alias("alert_severity")
@@ -131,11 +131,11 @@ def error_retention(
 ) -> DataFrame:
     """Store the log, purge what has expired, and report per pattern what is left."""
     warehouse = Warehouse(spark, target_dir)
-    errors, stored = _records(spark, source_dir), record_table(warehouse)
+    events, stored = _events(spark, source_dir), record_table(warehouse)
     _, counts = run_together(
         spark,
-        lambda: stored.append_new(errors, ["event_id"]),
-        lambda: warehouse.table("error_patterns").replace(patterns.pattern_summary(errors)),
+        lambda: stored.append_new(records.whole_records(events), ["event_id"]),
+        lambda: warehouse.table("error_patterns").replace(error_patterns(spark, source_dir)),
     )
     purge_records(stored, as_of, days)
     return records.retention_summary(counts, stored.read())
@@ -146,7 +146,8 @@ def error_resolution_merge(
 ) -> DataFrame:
     """Store the log, apply the resolve requests to it, and return every error's state."""
     warehouse = Warehouse(spark, target_dir)
-    record_table(warehouse).append_new(_records(spark, source_dir), ["event_id"])
+    errors = records.whole_records(_events(spark, source_dir))
+    record_table(warehouse).append_new(errors, ["event_id"])
     resolved = apply_resolutions(warehouse, source_scan(spark, source_dir, "error_resolutions"))
     return resolved.select(
         "event_id",
@@ -187,10 +188,8 @@ def error_category_classifier(
 
     Report ``error_classifier`` holds the held-out accuracy and the path of the saved model.
     """
-    events = source_scan(spark, source_dir, "error_events")
-    events = checkpoint_table(
-        events.select("event_id", "ts", "error_type", "message", "category").distinct()
-    )
+    columns = ("event_id", "ts", "error_type", "message", "category")
+    events = checkpoint_table(_events(spark, source_dir).select(*columns).distinct())
     is_later = F.col("ts") >= moment(classify_from)
     model = classifier.train_classifier(events.where(~is_later))
     classified = classifier.classify(events.where(is_later), model)
@@ -250,5 +249,9 @@ def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return stored.read()
 
 
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return source_scan(spark, source_dir, "error_events")
+
+
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return records.error_records(source_scan(spark, source_dir, "error_events"))
+    return records.error_records(_events(spark, source_dir))

@@ -228,6 +228,13 @@ def test_writes_applied_again_change_neither_graph_nor_rejects(spark, awkward_di
     assert {row[-1] for row in rejects[0]} >= {"source", "target"}
 
 
+def test_the_report_comes_with_hubs_orphans_and_cycles(spark, awkward_dir, warehouse):
+    lineage.lineage_report(spark, awkward_dir, warehouse.root)
+    for part in ("top_connected", "orphans", "cycles"):
+        saved = warehouse.report(f"lineage/20250701_000000/{part}")
+        assert_matches_sql(saved, awkward_dir, getattr(lineage_sql, f"LINEAGE_{part.upper()}"))
+
+
 def test_an_export_keeps_every_field(spark, awkward_dir, warehouse):
     lineage.lineage_export(spark, awkward_dir, warehouse.root)
     graph = LineageGraph.from_writes(source_scan(spark, awkward_dir, "lineage_writes"))
