@@ -1,14 +1,21 @@
 """Jobs of the order mart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.times import moment, run_stamp, to_utc
 from martlet.operators import orders as models
-from martlet.operators.quality.gates import FreshnessCheck, SuiteCheck, VolumeCheck, run_all_checks
+from martlet.operators.quality.gates import (
+    Check,
+    FreshnessCheck,
+    SuiteCheck,
+    VolumeCheck,
+    run_all_checks,
+)
 from martlet.operators.quality.rules import (
     AcceptedRange,
     AcceptedValues,
@@ -103,14 +110,17 @@ def order_mart_tests(
     as_of: datetime = defaults.ORDER_TESTS_AS_OF,
     strict: bool = False,
 ) -> DataFrame:
-    """Run the nine data tests of the order mart, and keep the violations for follow-up."""
+    """Run the nine data tests of the order mart, and keep the violations for follow-up.
+
+    The fact is the published one if the target has it, and else is built from the sources.
+    """
+    warehouse = Warehouse(spark, target_dir)
     orders, lines = _staged(spark, source_dir)
-    fact = checkpoint_table(models.fct_orders_from_lines(orders, lines))
+    stored = warehouse.table("fct_orders")
+    fact = stored.read() if stored.exists() else checkpoint_table(order_fact(spark, source_dir))
     tables = {"stg_orders": orders, "stg_line_items": lines, "fct_orders": fact}
     suites = order_suites(tables, as_of)
-    results = store_test_results(
-        Warehouse(spark, target_dir), "order_test", suites, strict, keep_violations=True
-    )
+    results = store_test_results(warehouse, "order_test", suites, strict, keep_violations=True)
     return results.select(F.col("test").alias("test_name"), "severity", "failures", "status")
 
 
@@ -131,14 +141,24 @@ def order_quality_run(
     target_dir: str | None = None,
     *,
     as_of: datetime = defaults.ORDER_GATE_AS_OF,
+    checks: Sequence[Check] = ORDER_CHECKS,
     fail_on_error: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Gate the order tables on freshness, volume and rules, and save the results as JSON."""
-    orders, lines = _staged(spark, source_dir)
-    tables = {"stg_orders": orders, "fct_orders": models.fct_orders_from_lines(orders, lines)}
-    results = run_all_checks(spark, tables.__getitem__, ORDER_CHECKS, as_of, fail_on_error)
-    saved = Warehouse(spark, target_dir).save_report(results, f"order_quality/{run_stamp(as_of)}")
+    """Gate the order tables on freshness, volume and rules, and save the results as JSON.
+
+    The fact is the published one if the target has it, and else is built from the sources.
+    """
+    warehouse = Warehouse(spark, target_dir)
+    builders = {"stg_orders": order_staging, "fct_orders": order_fact}
+
+    @cache
+    def load(name: str) -> DataFrame:
+        stored = warehouse.table(name)
+        return stored.read() if stored.exists() else builders[name](spark, source_dir)
+
+    results = run_all_checks(spark, load, checks, as_of, fail_on_error)
+    saved = warehouse.save_report(results, f"order_quality/{run_stamp(as_of)}")
     if strict and saved.first().overall_status == "FAIL":
         raise QualityError("the order tables failed their quality gate")
     observed = F.col("observed").cast("long")

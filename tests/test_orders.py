@@ -1,4 +1,5 @@
 import json
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -80,6 +81,20 @@ def test_a_failed_gate_saves_its_results_before_it_raises(spark, sample_dir, war
     assert tuples(saved, "run_ts", "overall_status") == [(datetime(2001, 8, 2, 1, 30), "FAIL")] * 5
 
 
+def test_the_gate_checks_the_published_fact_and_outlives_a_missing_source(
+    spark, sample_dir, warehouse, tmp_path
+):
+    shutil.copy(f"{sample_dir}/orders.parquet", tmp_path)
+
+    def volumes():
+        results = orders.order_quality_run(spark, str(tmp_path), warehouse.root)
+        return tuples(results.where("category = 'volume'"), "check_name", "observed", "status")
+
+    assert volumes() == [("fct_orders", None, "ERROR"), ("stg_orders", 15_000, "PASS")]
+    warehouse.table("fct_orders").replace(orders.order_fact(spark, sample_dir).limit(7))
+    assert volumes() == [("fct_orders", 7, "FAIL"), ("stg_orders", 15_000, "PASS")]
+
+
 def test_the_command_line_exits_with_the_verdict_of_the_gate(
     spark, sample_dir, warehouse, monkeypatch
 ):

@@ -25,7 +25,8 @@ def total(rows):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_every_format_gives_back_exactly_what_was_written(spark, warehouse, file_format):
-    texts = [*TEXTS, '""', '"', "\\N", "\\", "\r", "ends\n", "\t", "\x00", "﻿mark"]
+    # Awkward texts, made up for the test.
+    texts = [*TEXTS, '""', '"', "\\N", "\\", "\r", "ends\n", "\t", "\x00", "\ufeffmark"]
     numbers = [0.1 + 0.2, 5e-324, math.nan, math.inf, None]
     data = [
         (text, n, numbers[n % 5], date(1500, 3, 1), CLOCK_CHANGE, [None, [], texts][n % 3], text)
