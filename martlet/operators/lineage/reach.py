@@ -4,7 +4,7 @@ Each pass of a loop is written to the shared checkpoint folder, so that a lost e
 pass at most. No loop has a depth limit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martlet.operators.keyed import lookup, union_all
@@ -29,7 +29,7 @@ def reverse(links: DataFrame) -> DataFrame:
 def all_paths(links: DataFrame, rising_only: bool = False) -> DataFrame:
     """``(source, target, hops)`` for the shortest path from every node to each other it reaches.
 
-    Joining the longest known paths to all known ones doubles the depth, so a chain takes
+    Joining all known paths to the longest of them doubles the depth, so a chain takes
     logarithmically many passes. Where many paths meet in the same nodes that join would explode,
     so it is sized first, and the search then goes on edge by edge.
 
@@ -38,23 +38,37 @@ def all_paths(links: DataFrame, rising_only: bool = False) -> DataFrame:
     state = RollingCheckpoint(links.sparkSession)
     paths, depth = _steps(links), 1
     while True:
-        joined, known = _doubling_size(paths, depth)
-        if not joined:
+        strides = paths.where(f"hops = {depth}")
+        size = _join_size(paths, strides)
+        if not size.joined:
             return paths
-        if joined > _DOUBLING_FANOUT * known:
+        if size.joined > _DOUBLING_FANOUT * size.rows:
             return _breadth_first(links, paths, depth, state, rising_only)
-        longer = (
-            paths.where(f"hops = {depth}")
-            .selectExpr("source", "target AS via")
-            .join(paths.selectExpr("source AS via", "target", f"hops + {depth} AS hops"), "via")
-        )
-        paths, depth = state.save(_shortest(paths, longer)), 2 * depth
+        paths, depth = state.save(_shortest(paths, _extended(paths, strides))), 2 * depth
 
 
 def paths_from(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows of ``all_paths`` that start in the one-column table ``roots``, and no other work."""
-    first = lookup(_steps(links), roots.toDF("source").distinct(), "source", "left_semi")
-    return _breadth_first(links, first, 1, RollingCheckpoint(links.sparkSession))
+    """The rows of ``all_paths`` that start in the one-column table ``roots``.
+
+    Other nodes' paths are not listed. The depth doubles all the same, with the help of strides:
+    the pairs that a walk of exactly that depth joins. If those multiply, the search goes on edge
+    by edge.
+    """
+    state = RollingCheckpoint(links.sparkSession)
+    strides, depth = _steps(links), 1
+    paths = lookup(strides, roots.toDF("source").distinct(), "source", "left_semi")
+    rows = paths.selectExpr("*", "false AS is_stride").union(strides.selectExpr("*", "true"))
+    edges = None
+    while True:
+        rows, frontier = state.save_and_count(rows, f"hops = {depth} AND NOT is_stride")
+        paths, strides = rows.where("NOT is_stride"), rows.where("is_stride")
+        if not frontier:
+            return paths.drop("is_stride")
+        size = _join_size(rows, strides)
+        edges = edges or size.strides
+        if size.joined > _DOUBLING_FANOUT * (edges + size.rows - size.strides):
+            return _breadth_first(links, paths.drop("is_stride"), depth, state)
+        rows, depth = _shortest(paths, _extended(rows, strides)), 2 * depth
 
 
 def estimate_reach(links: DataFrame) -> DataFrame:
@@ -110,7 +124,24 @@ def _steps(links: DataFrame) -> DataFrame:
 
 def _shortest(paths: DataFrame, more: DataFrame) -> DataFrame:
     both = paths.unionByName(more.where("source != target").select(*paths.columns))
-    return both.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+    return both.groupBy(*paths.drop("hops").columns).agg(F.min("hops").alias("hops"))
+
+
+def _extended(rows: DataFrame, strides: DataFrame) -> DataFrame:
+    """Each of ``rows`` followed by each stride that starts where it ends."""
+    onward = strides.selectExpr("source AS via", "target AS next", "hops AS length")
+    joined = rows.join(onward, F.expr("target = via"))
+    return joined.withColumns({"target": F.col("next"), "hops": F.expr("hops + length")})
+
+
+def _join_size(rows: DataFrame, strides: DataFrame) -> Row:
+    """The numbers of ``rows``, of ``strides``, and of the ``joined`` rows of ``_extended``."""
+    arriving = rows.selectExpr("target AS node", "1D AS rows", "0D AS strides")
+    ends = arriving.union(strides.selectExpr("source", "0D", "1D"))
+    per_node = ends.groupBy("node").sum().toDF("node", "rows", "strides")
+    return per_node.selectExpr(
+        "sum(rows * strides) AS joined", "sum(rows) AS rows", "sum(strides) AS strides"
+    ).first()
 
 
 def _breadth_first(
@@ -142,14 +173,3 @@ def _breadth_first(
         paths, frontier = state.save_and_count(_shortest(paths, found), f"hops = {depth}")
         if not frontier:
             return paths
-
-
-def _doubling_size(paths: DataFrame, depth: int) -> tuple[float | None, int | None]:
-    """The rows that joining the paths of ``depth`` hops to all paths would give; all paths."""
-    ends = paths.selectExpr(
-        f"stack(2, source, 1, 0, target, 0, int(hops = {depth})) AS (node, leaving, arriving)"
-    )
-    per_node = ends.groupBy("node").agg(
-        F.expr("sum(leaving) AS known"), F.expr("double(sum(arriving)) * sum(leaving) AS joined")
-    )
-    return per_node.agg(F.sum("joined"), F.sum("known")).first()
