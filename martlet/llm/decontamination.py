@@ -133,7 +133,7 @@ def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
         .join(F.broadcast(windows), F.xxhash64(candidate) == F.col("hash"))
         .where(F.when(candidate == F.col("expected"), True))
     )
-    hit = F.sequence("start", F.col("start") + F.col("length") - 1)
+    hit = F.sequence("start", F.col("start") + F.size("expected") - 1)
     places = verified.select("key", hit.alias("hit"), "item_ids")
     return places.groupBy("key").agg(_merged("hit"), _merged("item_ids"))
 
