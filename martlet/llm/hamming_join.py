@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.keyed import lookup, union_all
@@ -149,20 +149,27 @@ def _fitting_tasks(rows: DataFrame, budget: int, task_rows: int) -> Iterator[Dat
 
 
 def _branched(rows: DataFrame) -> DataFrame:
-    """Replace each task by the pairs of its halves, parted at the bit that halves it most evenly."""
-    ones = [F.sum(F.getbit("fingerprint", F.lit(bit))) for bit in range(BITS)]
-    imbalances = [
-        F.struct(F.abs(2 * count - F.count("*")).alias("imbalance"), F.lit(bit).alias("bit"))
-        for bit, count in enumerate(ones)
-    ]
-    branches = rows.groupBy("task").agg(F.least(*imbalances)["bit"].alias("branch"))
+    """Replace each task by the pairs of its halves, parted at the bit that halves its sides best.
+
+    A bit that was branched on before is constant on each side, and so is never counted twice.
+    """
+    bits = rows.select("task", "side", "fingerprint", F.explode(F.lit([*range(BITS)])).alias("bit"))
+    surplus = F.sum(2 * F.getbit("fingerprint", "bit").cast("long") - 1)
+    branches = (
+        bits.groupBy("task", "bit", "side")
+        .agg(F.abs(surplus).alias("imbalance"))
+        .groupBy("task", "bit")
+        .agg(F.sum("imbalance").alias("imbalance"))
+        .groupBy("task")
+        .agg(F.min_by("bit", F.struct("imbalance", "bit")).alias("branch"))
+    )
     halves = lookup(rows, checkpoint_table(branches), "task").select(
         "*",
         F.getbit("fingerprint", "branch").cast("int").alias("own"),
         F.explode(F.lit([0, 1])).alias("partner"),
     )
     own, partner = F.col("own"), F.col("partner")
-    parted: Column = (F.col("side") == _BOTH) & (own != partner)
+    parted = (F.col("side") == _BOTH) & (own != partner)
     side = F.when(parted, own + _LEFT).otherwise(F.col("side"))
     child = F.when(side == _RIGHT, 2 * partner + own).otherwise(2 * own + partner)
     return halves.select(
