@@ -2,7 +2,7 @@
 
 Concentration steps (Rousseeuw and Van Driessen, 1999) move an estimate to the half of its group
 that lies nearest to it, which never raises the determinant. They run from two starts, the median
-ball and the classical estimate; the smaller determinant wins and is reweighted once.
+ball and the classical estimate; the smaller determinant wins and is reweighted.
 
 A step needs no sort and no group in one task. Blocks of vectors report their moments per narrow
 shell of distance, Spark adds these up, and the inner shells make the new estimate. The shell in
@@ -53,10 +53,13 @@ def fit_mcd(vectors: DataFrame, dimension: int) -> DataFrame:
     while improving:
         stepped = _step(blocks, estimates, dimension, reweight=False)
         estimates, improving = state.save_and_count(stepped, f"gain > {TOLERANCE}")
-    best = state.save(latest_per_key(estimates, ["group"], F.struct(-F.round("log_det", 9), "start")))
-    final = state.save(_step(blocks, best, dimension, reweight=True))
+    smallest_first = F.struct(-F.round("log_det", 9), "start")
+    estimates = state.save(latest_per_key(estimates, ["group"], smallest_first))
+    # Where many rows are outliers, the first reweighting still starts from too wide an estimate.
+    for _ in range(2):
+        estimates = state.save(_step(blocks, estimates, dimension, reweight=True))
     packed.discard()
-    return final.select("group", "center", "whitening", "log_det")
+    return estimates.select("group", "center", "whitening", "log_det")
 
 
 def squared_distance(vector: Column, center: Column, whitening: Column) -> Column:
