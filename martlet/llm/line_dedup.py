@@ -55,7 +55,9 @@ def _with_removed_lines(docs: DataFrame, window: int) -> DataFrame:
     """``(key, doc, removed)``, where ``removed`` lists line numbers from 0, or is null."""
     if window < 1:
         raise ValueError("a window holds at least one line")
-    windows = docs.select(document_key().alias("key"), F.inline(_windows(F.col("text"), window)))
+    # Selected beside the windows, the key would be computed anew for each of them.
+    keyed = docs.select(document_key().alias("key"), "text")
+    windows = keyed.select("key", F.inline(_windows(F.col("text"), window)))
     place = F.struct("key", "first_line")
     repeated = (
         windows.groupBy("hash", "check")
