@@ -37,13 +37,19 @@ def document_key(*also: str) -> Column:
     )
 
 
-def packed(docs: DataFrame, *also: str) -> DataFrame:
-    """``(key, doc)``: each row as one struct, whose fields cannot clash with any joined column."""
-    return docs.select(document_key(*also).alias("key"), F.struct("*").alias("doc"))
+def joined(docs: DataFrame, verdicts: DataFrame, how: str, *also: str) -> DataFrame:
+    """Join ``docs`` to ``verdicts`` whose ``key`` is their ``document_key(*also)``.
+
+    Each document becomes one struct, ``doc``, whose fields cannot clash with the joined columns.
+    Verdicts grow with the corpus, so they are never broadcast. They are far smaller than their
+    texts, though, so each task hashes its share of them and the texts stream past unsorted.
+    """
+    rows = docs.select(document_key(*also).alias("key"), F.struct("*").alias("doc"))
+    return rows.join(verdicts.hint("shuffle_hash"), "key", how)
 
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The columns that went into ``packed``, with ``columns`` added or put in their place."""
+    """The fields of the struct ``doc`` as columns, with ``columns`` added or put in their place."""
     names = rows.schema["doc"].dataType.names
     own = {n.lower() if n.lower() in columns else n: F.col("doc")[n] for n in names}
     return rows.select(*(value.alias(name) for name, value in (own | columns).items()))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.corpus import (
     document_key,
-    packed,
+    joined,
     unpacked,
     with_current_length,
     without_positions,
@@ -66,7 +66,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` without a hit word, with all their columns."""
     hits = _hits(docs, benchmark, window, broadcast_bytes)
-    return unpacked(packed(docs).join(checkpoint_table(hits.select("key")), "key", "left_anti"))
+    return unpacked(joined(docs, hits.select("key"), "left_anti"))
 
 
 def cut_contaminated_spans(
@@ -79,7 +79,7 @@ def cut_contaminated_spans(
 
     The rest of a text keeps its spelling, and any ``n_chars`` is updated.
     """
-    rows = packed(docs).join(_hits(docs, benchmark, window, broadcast_bytes), "key", "left")
+    rows = joined(docs, _hits(docs, benchmark, window, broadcast_bytes), "left")
     text = F.col("doc.text")
     # With a space in front, piece 0 is whatever precedes the first word.
     pieces = F.split(F.concat(F.lit(" "), text), f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])")

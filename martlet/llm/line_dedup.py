@@ -12,7 +12,6 @@ from martlet.llm.corpus import (
     SPACED_WORD,
     document_key,
     let,
-    packed,
     unpacked,
     with_current_length,
     without_positions,
@@ -70,7 +69,8 @@ def _with_removed_lines(docs: DataFrame, window: int) -> DataFrame:
     )
     covered = later.select("key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     removals = covered.groupBy("key").agg(F.collect_set("line").alias("removed"))
-    return packed(docs).join(checkpoint_table(removals), "key", "left")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    return rows.join(checkpoint_table(removals), "key", "left")
 
 
 def _lines(text: Column) -> Column:

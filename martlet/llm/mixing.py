@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.corpus import document_key, packed, unpacked, word_count
+from martlet.llm.corpus import document_key, joined, unpacked, word_count
 from martlet.operators.keyed import lookup
 from martlet.sources.scratch import checkpoint_table
 
@@ -62,8 +62,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that ``mixing_plan`` describes: a row per copy, numbered from 1 in column ``copy``."""
     plan = _plan(docs, weights, budget, max_copies, priority, seed)
-    taken = checkpoint_table(plan.where("copies > 0").select("key", "copies"))
-    rows = packed(docs, "source").join(taken, "key")
+    rows = joined(docs, plan.where("copies > 0").select("key", "copies"), "inner", "source")
     return unpacked(rows, copy=F.explode(F.sequence(F.lit(1), "copies")))
 
 

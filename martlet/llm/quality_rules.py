@@ -7,7 +7,7 @@ and covariance, which junk cannot bend unless it makes up half of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.corpus import document_key, packed, unpacked
+from martlet.llm.corpus import document_key, joined, unpacked
 from martlet.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from martlet.llm.text_statistics import COUNTS, style_features, text_counts
 from martlet.operators.keyed import lookup
@@ -55,8 +55,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, confidence, min_peers).where("NOT kept").select("key")
-    rows = packed(docs, "lang", "source")
-    return unpacked(rows.join(checkpoint_table(rejected), "key", "left_anti"))
+    return unpacked(joined(docs, rejected, "left_anti", "lang", "source"))
 
 
 def _verdicts(docs: DataFrame, confidence: float, min_peers: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import map_texts
-from martlet.llm.corpus import document_key, packed, unpacked
+from martlet.llm.corpus import document_key, joined, unpacked
 from martlet.llm.hamming_join import BITS, TASK_ROWS, hamming_links
 from martlet.operators.keyed import lookup
 from martlet.operators.lineage.components import component_stars
@@ -60,10 +60,10 @@ def drop_near_duplicates(
     exceptions = checkpoint_table(
         grouped.where("key != first OR rows > 1").selectExpr("key", "key = first AS once")
     )
-    single = packed(docs).join(exceptions, "key", "left_anti")
+    single = joined(docs, exceptions, "left_anti")
     if exceptions.where("once").isEmpty():
         return unpacked(single)
-    repeated = packed(docs).join(exceptions.where("once"), "key", "left_semi")
+    repeated = joined(docs, exceptions.where("once"), "left_semi")
     chosen = repeated.groupBy("key").agg(F.min_by("doc", F.xxhash64(F.to_json("doc"))).alias("doc"))
     return unpacked(single.union(chosen))
 
