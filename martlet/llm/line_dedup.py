@@ -1,7 +1,7 @@
 """Remove passages that the corpus has already shown, by overlapping windows of lines.
 
-Only built-in functions are used. Window hashes are shuffled to find the repeats, and the texts at
-most once, to meet their verdicts. A window that many documents share is reduced before the first
+Only built-in functions are used. Window hashes are shuffled to find the repeats, and the texts
+once, to meet their verdicts. A window that many documents share is reduced before the first
 shuffle and split by adaptive execution in the join.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martlet.llm.corpus import (
     SPACED_WORD,
     document_key,
+    joined,
     let,
     unpacked,
     with_current_length,
@@ -56,7 +57,7 @@ def _with_removed_lines(docs: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window holds at least one line")
     # Selected beside the windows, the key would be computed anew for each of them.
     keyed = docs.select(document_key().alias("key"), "text")
-    windows = keyed.select("key", F.inline(_windows(F.col("text"), window)))
+    windows = checkpoint_table(keyed.select("key", F.inline(_windows(F.col("text"), window))))
     place = F.struct("key", "first_line")
     repeated = (
         windows.groupBy("hash", "check")
@@ -64,13 +65,11 @@ def _with_removed_lines(docs: DataFrame, window: int) -> DataFrame:
         .where("occurrences > 1")
         .drop("occurrences")
     )
-    later = lookup(windows, checkpoint_table(repeated), ["hash", "check"], "inner").where(
-        place != F.col("original")
-    )
+    occurrences = lookup(windows, repeated.hint("merge"), ["hash", "check"], "inner")
+    later = occurrences.where(place != F.col("original"))
     covered = later.select("key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     removals = covered.groupBy("key").agg(F.collect_set("line").alias("removed"))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-    return rows.join(checkpoint_table(removals), "key", "left")
+    return joined(docs, removals, "left")
 
 
 def _lines(text: Column) -> Column:
