@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.operators.keyed import lookup
+
 # A word in the wide sense: anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,7 +47,7 @@ def joined(docs: DataFrame, verdicts: DataFrame, how: str, *also: str) -> DataFr
     texts, though, so each task hashes its share of them and the texts stream past unsorted.
     """
     rows = docs.select(document_key(*also).alias("key"), F.struct("*").alias("doc"))
-    return rows.join(verdicts.hint("shuffle_hash"), "key", how)
+    return lookup(rows, verdicts.hint("shuffle_hash"), "key", how)
 
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
