@@ -58,6 +58,7 @@ def test_search_patterns_fold_ascii_only_and_have_no_escape(spark):
 def test_only_one_whole_json_value_of_the_right_shape_parses(spark):
     # Broken documents, made up for the test.
     bad = [None, "", "null", "[]", '{"a": 1', '{"a": 1} x', '{"a": 1}]', "{},{}", "{'a': 1}"]
+    bad += ['{"a": 1},{}] junk', '{"a": 1},null]']
     cases = [(text, False) for text in bad] + [("{}", True), (' {"a": [1]} ', True)]
     check(spark, lambda text: parse_json(text, "struct<a:string>").isNotNull(), "string", cases)
 
