@@ -1,11 +1,12 @@
 """Families of similar error messages, found without labels.
 
-Numbers are masked first. Then, wherever several messages agree in all words but one, that word
-becomes a slot. Messages meet under a hash of their other words, so no two are ever compared and
-the work is linear in the length of the distinct messages.
+Numbers are masked first. Then three rules take turns until nothing merges. A message that continues
+another joins it, as a tail of any length. Wherever several messages agree in all words but one,
+that word becomes a slot. A message that fits a template with slots joins it. Messages meet under
+hashes of their words, so no two are ever compared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.keyed import lookup
@@ -13,64 +14,136 @@ from martlet.sources.scratch import RollingCheckpoint
 
 NUMBER = "<n>"
 SLOT = "<*>"
+TAIL = "<...>"
 
-# A template keeps at least this many real words, or short messages would all run together.
-_FIXED_WORDS = 2
+# A shorter message, such as "failed to", opens too many unrelated ones to be their stem.
+_STEM_WORDS = 3
 
 
-def message_templates(records: DataFrame, min_variants: int = 4, slots: int = 2) -> DataFrame:
+def message_templates(records: DataFrame, min_variants: int = 4) -> DataFrame:
     """One row per template; every record counts in exactly one.
 
-    A word becomes a slot where it takes at least ``min_variants`` values, up to ``slots`` times
-    per template. ``variants`` counts a template's messages that differ in more than numbers, case
-    and spacing.
+    A word becomes a slot where it takes at least ``min_variants`` values, as long as the template
+    keeps as many real words as it has slots. ``variants`` counts a template's messages that differ
+    in more than numbers, case and spacing.
     """
     masked = F.regexp_replace(F.lower(F.coalesce("message", F.lit(""))), r"\d+", NUMBER)
-    template = F.trim(F.regexp_replace(masked, r"\s+", " "))
+    parted = F.regexp_replace(masked, r"([:;,])(?=\s|$)", " $1")
+    template = F.trim(F.regexp_replace(parted, r"\s+", " "))
     templates = records.groupBy(template.alias("template")).agg(
         F.count("*").alias("occurrences"),
         F.lit(1).cast("long").alias("variants"),
         F.min("ts").alias("first_occurrence"),
         F.max("ts").alias("last_occurrence"),
         F.min("event_id").alias("example_event_id"),
+        F.lit(False).alias("has_tail"),
     )
-    state = RollingCheckpoint(records.sparkSession)
-    for _ in range(slots):
-        templates = _open_slot(state.save(templates), min_variants)
-    return templates.select(F.md5("template").alias("template_id"), "*")
-
-
-def _open_slot(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Make a slot of each template's most varied word, and merge the templates that then agree."""
-    split = templates.withColumns({"id": F.md5("template"), "words": F.split("template", " ")})
-    hashes = F.transform("words", lambda word, position: F.xxhash64(position, word))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
-    fixed_words = F.size(F.array_remove(F.array_remove("words", SLOT), NUMBER))
+    state, before = RollingCheckpoint(records.sparkSession), None
+    templates, count = state.save_and_count(templates)
+    while count != before:
+        opened = state.save(_open_slots(state.save(_join_stems(templates)), min_variants))
+        before = count
+        templates, count = state.save_and_count(_fill_slots(opened))
+
+    closed = F.regexp_replace("template", " ([:;,])(?= |$)", "$1")
+    shown = F.concat_ws(" ", closed, F.when(F.col("has_tail"), TAIL))
+    named = templates.withColumn("template", shown).drop("has_tail")
+    return named.select(F.md5("template").alias("template_id"), "*")
+
+
+def _split(templates: DataFrame) -> DataFrame:
+    """Add an ``id``, the ``words``, their ``hashes``, and the XOR of those for the ``whole``."""
+    words = F.split("template", " ")
+    hashes = F.transform(words, lambda word, position: F.xxhash64(position, word))
+    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+    columns = {"id": F.md5("template"), "words": words, "hashes": hashes}
+    return templates.withColumns(columns).withColumn("whole", whole)
+
+
+def _real_words() -> Column:
+    return F.size(F.filter("words", lambda word: ~word.isin(SLOT, NUMBER, *":;,")))
+
+
+def _join_stems(templates: DataFrame) -> DataFrame:
+    """Cut each template back to the shortest other one that it continues."""
+    split = _split(templates)
+    so_far = Window.partitionBy("id").orderBy("position")
+    openings = split.select("id", F.posexplode("hashes").alias("position", "hash")).select(
+        "id", "position", F.bit_xor("hash").over(so_far).alias("whole")
+    )
+    stems = split.where(_real_words() >= _STEM_WORDS).select("whole")
+    cuts = lookup(openings, stems, "whole", "left_semi").groupBy("id").min("position")
+    length = F.coalesce(F.col("last") + 1, F.size("words"))
+    return _merged(split.join(cuts.toDF("id", "last"), "id", "left"), F.slice("words", 1, length))
+
+
+def _open_slots(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Make a slot of each template's most varied word."""
+    split = _split(templates)
     # XOR takes one word back out of the hash of the whole message.
-    others = F.col("whole").bitwiseXOR(F.xxhash64("position", "word"))
+    others = F.col("whole").bitwiseXOR(F.col("hash"))
     candidates = (
-        split.where(fixed_words > _FIXED_WORDS)
-        .select("id", "words", whole.alias("whole"))
-        .select("id", "whole", F.posexplode("words").alias("position", "word"))
+        split.where(_real_words() >= F.size(_slots()) + 2)
+        .select("id", "whole", F.posexplode("hashes").alias("position", "hash"))
         .select("id", "position", others.alias("others"))
     )
     varied = candidates.groupBy("others", "position").count().where(F.col("count") >= min_variants)
     chosen = (
         lookup(candidates, varied, ["others", "position"], "inner")
         .groupBy("id")
-        .agg(F.max_by("position", F.struct("count", "position")).alias("slot"))
+        .agg(F.array(F.max_by("position", F.struct("count", "position"))).alias("slots"))
     )
-    opened = F.transform(
-        "words", lambda word, position: F.when(position == F.col("slot"), SLOT).otherwise(word)
+    return _merged(split.join(chosen, "id", "left"), _with_slots(F.col("words")))
+
+
+def _fill_slots(templates: DataFrame) -> DataFrame:
+    """Move each template into the most general one that it, or its opening, fits.
+
+    Only the layouts of slots are tried that occur with one of its words as first real word.
+    """
+    split = _split(templates)
+    real_hashes = F.filter("hashes", lambda _, position: F.get("words", position) != SLOT)
+    layouts = split.where(F.array_contains("words", SLOT)).select(
+        real_hashes[0].alias("hash"),
+        F.size("words").alias("length"),
+        _slots().alias("slots"),
+        (_real_words() >= _STEM_WORDS).alias("is_stem"),
+    )
+    tried = split.select("id", F.explode("hashes").alias("hash")).join(layouts.distinct(), "hash")
+    general = _with_slots(F.slice("words", 1, F.col("length")))
+    fitting = (
+        tried.join(split.select("id", "words"), "id")
+        .where("size(words) = length OR (size(words) > length AND is_stem)")
+        .withColumns({"general": general, "general_id": F.md5(F.array_join(general, " "))})
+    )
+    generality = F.struct(F.size("slots"), -F.col("length"), "general_id")
+    chosen = (
+        lookup(fitting, split.selectExpr("id AS general_id"), "general_id", "left_semi")
+        .groupBy("id")
+        .agg(F.max_by("general", generality).alias("general"))
+    )
+    return _merged(split.join(chosen, "id", "left"), F.coalesce("general", "words"))
+
+
+def _slots() -> Column:
+    """The positions of the slots in ``words``."""
+    return F.array_compact(F.transform("words", lambda word, at: F.when(word == SLOT, at)))
+
+
+def _with_slots(words: Column) -> Column:
+    return F.transform(
+        words, lambda word, at: F.when(F.array_contains("slots", at), SLOT).otherwise(word)
     )
-    return (
-        split.join(chosen, "id", "left")
-        .groupBy(F.array_join(opened, " ").alias("template"))
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("variants").alias("variants"),
-            F.min("first_occurrence").alias("first_occurrence"),
-            F.max("last_occurrence").alias("last_occurrence"),
-            F.min("example_event_id").alias("example_event_id"),
-        )
+
+
+def _merged(templates: DataFrame, words: Column) -> DataFrame:
+    """Group the templates by their new ``words``; one that lost any has a tail."""
+    has_tail = F.col("has_tail") | (F.size(words) < F.size("words"))
+    return templates.groupBy(F.array_join(words, " ").alias("template")).agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("variants").alias("variants"),
+        F.min("first_occurrence").alias("first_occurrence"),
+        F.max("last_occurrence").alias("last_occurrence"),
+        F.min("example_event_id").alias("example_event_id"),
+        F.bool_or(has_tail).alias("has_tail"),
     )
