@@ -8,6 +8,7 @@ about symmetric and a price that stands still is no special case.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -25,7 +26,7 @@ LOOKBACKS = (5, 20, 60)
 _FEATURES = [f"movement_{length}" for length in LOOKBACKS]
 
 # A move beyond this is a split or a bad quote, and must not steer the fit.
-_LARGEST_MOVE = 0.5
+LARGEST_MOVE = 0.5
 # Sums arrive in any order, which shows in the last digits of the fitted weights.
 _WEIGHT_DIGITS = 6
 
@@ -34,12 +35,15 @@ _WEIGHT_DIGITS = 6
 class VolatilityModel:
     """Weights per lookback, and ``mean_target``: the constant forecast that the model must beat.
 
-    The defaults, used when there is nothing to learn from, expect the last 20 bars to repeat.
+    With no more training rows than weights there is nothing to learn. The model is then not
+    ``fitted``, and its default weights expect the last 20 bars to repeat.
     """
 
     intercept: float = 0.0
     weights: Sequence[float] = (0.0, 1.1, 0.0)
     mean_target: float = 0.0
+    largest_move: float = LARGEST_MOVE
+    fitted: bool = False
 
     def predict(self) -> Column:
         """The forecast for a row of ``forecast_examples``; finite and never negative."""
@@ -47,21 +51,25 @@ class VolatilityModel:
         return F.greatest(sum(terms, F.lit(self.intercept)), F.lit(0.0)) ** 2
 
 
-def forecast_examples(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def forecast_examples(
+    raw: DataFrame, largest_move: float = LARGEST_MOVE, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Per current bar with enough history: its features, and the volatility that followed.
 
     ``known_on`` is the day on which ``realized_volatility`` became known; null until then.
+    Features, but not that outcome, count a move as ``largest_move`` at most.
     """
     bars = current_bars(raw).select(*BAR_KEY, "close_price")
     long = long_histories(raw, block_rows)
-    measured = over_series(bars, DAILY, _with_features, long, max(LOOKBACKS), HORIZON, block_rows)
+    measure = partial(_with_features, largest_move=largest_move)
+    measured = over_series(bars, DAILY, measure, long, max(LOOKBACKS), HORIZON, block_rows)
     eligible = measured.where("_eligible")
     return eligible.select(*BAR_KEY, *_FEATURES, "known_on", "realized_volatility")
 
 
-def _with_features(bars: DataFrame, series: Series) -> DataFrame:
+def _with_features(bars: DataFrame, series: Series, largest_move: float) -> DataFrame:
     change = F.col("_change")
-    move = F.when(change.isNotNull(), F.least(F.abs(change), F.lit(_LARGEST_MOVE)))
+    move = F.when(change.isNotNull(), F.least(F.abs(change), F.lit(largest_move)))
     measures = {
         name: F.sqrt(F.avg(move).over(series.trailing(length)))
         for name, length in zip(_FEATURES, LOOKBACKS, strict=True)
@@ -76,18 +84,21 @@ def _with_features(bars: DataFrame, series: Series) -> DataFrame:
     return bars.withColumns(steps).withColumns(measures)
 
 
-def train_volatility_model(examples: DataFrame, before: date) -> VolatilityModel:
+def train_volatility_model(
+    examples: DataFrame, before: date, largest_move: float = LARGEST_MOVE
+) -> VolatilityModel:
     """Fit on the examples whose outcome was known ``before`` a day, so that none leaks."""
     target = finite(F.col("realized_volatility"))
     training = examples.where((F.col("known_on") < before) & target.isNotNull())
     count, mean_target = training.agg(F.count("*"), F.avg(target)).first()
     if count <= len(_FEATURES):
-        return VolatilityModel(mean_target=mean_target or 0.0)
-    labelled = training.withColumn("label", F.sqrt(F.least(target, F.lit(_LARGEST_MOVE))))
+        return VolatilityModel(mean_target=mean_target or 0.0, largest_move=largest_move)
+    labelled = training.withColumn("label", F.sqrt(F.least(target, F.lit(largest_move))))
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(labelled)
     fit = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
     weights = tuple(round(float(weight), _WEIGHT_DIGITS) for weight in fit.coefficients.toArray())
-    return VolatilityModel(round(fit.intercept, _WEIGHT_DIGITS), weights, mean_target)
+    intercept = round(fit.intercept, _WEIGHT_DIGITS)
+    return VolatilityModel(intercept, weights, mean_target, largest_move, fitted=True)
 
 
 def forecast_evaluation(forecasts: DataFrame, model: VolatilityModel) -> DataFrame:
@@ -101,5 +112,7 @@ def forecast_evaluation(forecasts: DataFrame, model: VolatilityModel) -> DataFra
             F.lit(model.intercept).alias("intercept"),
             F.lit(list(model.weights)).alias("weights"),
             F.lit(model.mean_target).alias("mean_target"),
+            F.lit(float(model.largest_move)).alias("largest_move"),
+            F.lit(model.fitted).alias("fitted"),
         ).alias("model"),
     )
