@@ -3,13 +3,24 @@
 Where a function takes ``roots``, a one-column table of names, None stands for all nodes.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
 from martlet.operators.keyed import lookup, union_all
 from martlet.operators.lineage.graph import LineageGraph
 from martlet.operators.lineage.reach import all_paths, paths_from, reverse
+from martlet.operators.lineage.reach_totals import Reach
+from martlet.session import run_together
+from martlet.sources.scratch import checkpoint_table
+
+
+def named_roots(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A list of names as a table of ``roots``."""
+    return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("node"))
 
 
 def descendants(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
@@ -38,13 +49,13 @@ def downstream_edges(graph: LineageGraph, roots: DataFrame | None = None) -> Dat
     return edges.toDF("root", "source_name", "target_name", "hops")
 
 
-def subgraphs(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
+def subgraphs(graph: LineageGraph, roots: DataFrame) -> DataFrame:
     """Everything on either side of each root, as ``(root, side, kind, name, target_name, hops)``.
 
     ``kind`` is node or edge; an edge leads from ``name`` to ``target_name``. A root that is no node
     gets a single row of kind ``not_found``.
     """
-    above, below = _both_sides(graph, roots)
+    above, below = ancestors(graph, roots), descendants(graph, roots)
     backward = _onward_edges(above, reverse(graph.links), roots)
     forward = _onward_edges(below, graph.links, roots)
     parts = {
@@ -65,16 +76,53 @@ def full_lineage(graph: LineageGraph, roots: DataFrame | None = None) -> DataFra
 
     Nodes on a cycle through the root lie on both sides and count twice in ``total_nodes``.
     """
-    above, below = _both_sides(graph, roots)
+    above, below = run_together(
+        graph.links.sparkSession,
+        partial(_side_sizes, reverse(graph.links), roots, "upstream"),
+        partial(_side_sizes, graph.links, roots, "downstream"),
+    )
     return (
         _asked(graph, roots)
-        .join(_side_sizes(above, reverse(graph.links), "upstream"), "node", "left")
-        .join(_side_sizes(below, graph.links, "downstream"), "node", "left")
+        .join(above, "node", "left")
+        .join(below, "node", "left")
         .fillna(0)
         .withColumn("total_nodes", F.expr("upstream_nodes + downstream_nodes + int(found)"))
     )
 
 
+def model_impact(graph: LineageGraph, nodes: DataFrame) -> DataFrame:
+    """Add to all ``nodes``, which have ``is_model``, how many feed each and how many it affects."""
+    nodes = checkpoint_table(nodes)
+    weights = nodes.selectExpr("node", "1L affected_nodes", "bigint(is_model) affected_models")
+    above, below = run_together(
+        graph.links.sparkSession,
+        lambda: Reach(reverse(graph.links)).totals(nodes.selectExpr("node", "1L upstream_nodes")),
+        lambda: Reach(graph.links).totals(weights),
+    )
+    counted = nodes.join(above, "node", "left").join(below, "node", "left").fillna(0)
+    return counted.withColumn("impact_level", impact_level(F.col("affected_nodes")))
+
+
+def impact_level(affected: Column) -> Column:
+    """Grade a change by the number of nodes that it affects."""
+    return first_match({"high": affected > 5, "medium": affected > 2}, "low")
+
+
+def surroundings(graph: LineageGraph, roots: DataFrame) -> DataFrame:
+    """``(root, relation, name, hops)``: each root's ancestors, affected nodes and direct readers.
+
+    ``relation`` is ancestor, affected or reader; a root that is no node has one row, not_found.
+    """
+    parts = {
+        "ancestor": ancestors(graph, roots).toDF("root", "name", "hops"),
+        "affected": descendants(graph, roots).toDF("root", "name", "hops"),
+        "reader": affected_transformations(graph, roots).selectExpr("root", "transformation name"),
+        "not_found": _asked(graph, roots).where("NOT found").selectExpr("node AS root"),
+    }
+    listed = union_all(rows.withColumn("relation", F.lit(name)) for name, rows in parts.items())
+    return listed.select("root", "relation", "name", "hops")
+
+
 def affected_nodes(graph: LineageGraph, roots: DataFrame | None = None) -> DataFrame:
     """Each root's descendants, with type, description and owner."""
     details = graph.nodes.selectExpr("name AS node", "node_type", "description", "owner")
@@ -104,7 +152,6 @@ def impact_analysis(roots: DataFrame, nodes: DataFrame, transformations: DataFra
         transformations.select("root", "transformation"),
     ]
     affected = F.count("node")
-    level = first_match({"high": affected > 5, "medium": affected > 2}, "low")
     return (
         union_all(involved)
         .groupBy("root")
@@ -112,7 +159,7 @@ def impact_analysis(roots: DataFrame, nodes: DataFrame, transformations: DataFra
             affected.alias("affected_nodes"),
             F.count_distinct("owner").alias("affected_owners"),
             F.count("transformation").alias("affected_transformations"),
-            level.alias("impact_level"),
+            impact_level(affected).alias("impact_level"),
         )
         .withColumnRenamed("root", "node")
     )
@@ -120,16 +167,10 @@ def impact_analysis(roots: DataFrame, nodes: DataFrame, transformations: DataFra
 
 def exposure(graph: LineageGraph, sources: DataFrame) -> DataFrame:
     """Per node that other nodes among ``sources`` lead to: how many do, and the nearest of them."""
-    nearest = F.min(F.struct("hops", "root"))
-    return (
-        descendants(graph, sources)
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("sources"),
-            nearest["hops"].alias("hops"),
-            nearest["root"].alias("nearest_source"),
-        )
-    )
+    sources = checkpoint_table(sources.toDF("node").distinct())
+    upstream = Reach(reverse(graph.links), among=sources)
+    counts = upstream.totals(sources.selectExpr("node", "1L AS sources"))
+    return counts.join(upstream.nearest().withColumnRenamed("nearest", "nearest_source"), "node")
 
 
 def failure_spread(graph: LineageGraph, failing: DataFrame) -> DataFrame:
@@ -172,14 +213,6 @@ def _asked(graph: LineageGraph, roots: DataFrame | None) -> DataFrame:
     return roots.toDF("node").distinct().join(known, "node", "left").fillna(False)
 
 
-def _both_sides(graph: LineageGraph, roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Ancestors and descendants. For all nodes they are the same pairs, searched only once."""
-    below = descendants(graph, roots)
-    if roots is None:
-        return below.selectExpr("node AS root", "root AS node", "hops"), below
-    return ancestors(graph, roots), below
-
-
 def _onward_edges(reached: DataFrame, links: DataFrame, roots: DataFrame | None) -> DataFrame:
     """``(root, source, target, hops)``: the links out of each root and of what it has reached."""
     own = links
@@ -191,12 +224,13 @@ def _onward_edges(reached: DataFrame, links: DataFrame, roots: DataFrame | None)
     )
 
 
-def _side_sizes(reached: DataFrame, links: DataFrame, side: str) -> DataFrame:
-    """Per node, how many others it reaches, and how many ``links`` start in it or in those."""
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("edges"))
-    return (
-        union_all([lookup(reached, degrees, "node"), degrees.toDF("root", "edges")])
-        .groupBy("root")
-        .agg(F.count("node").alias(f"{side}_nodes"), F.sum("edges").alias(f"{side}_edges"))
-        .withColumnRenamed("root", "node")
-    )
+def _side_sizes(links: DataFrame, roots: DataFrame | None, side: str) -> DataFrame:
+    """Per root, how many others it reaches, and how many ``links`` start in it or in those."""
+    ends = links.selectExpr("stack(2, source, 1L, target, 0L) AS (node, edges)")
+    weights = ends.groupBy("node").agg(F.expr("1L AS nodes"), F.sum("edges").alias("edges"))
+    if roots is None:
+        reached = Reach(links).totals(weights)
+    else:
+        reached = lookup(_reached(links, roots), weights, "node").withColumn("node", F.col("root"))
+    sums = (F.sum(name).alias(f"{side}_{name}") for name in ("nodes", "edges"))
+    return union_all([reached, weights.drop("nodes")]).groupBy("node").agg(*sums)
