@@ -52,6 +52,14 @@ def _add_options(command: argparse.ArgumentParser, job: inspect.Signature) -> No
         },
         "fail_on_error": {"action": "store_true", "help": "a check that cannot run fails the run"},
         "period": {"help": "the trailing period, such as 3mo"},
+        "requests": {
+            "nargs": 2,
+            "action": "append",
+            "metavar": ("PERIOD", "INTERVAL"),
+            "help": "a period and a bar interval, such as 5d 15m; may be repeated",
+        },
+        "snapshot": {"action": "store_true", "help": "also save the bars as CSV"},
+        "max_paths": {"type": int, "help": "how many paths the cycle search may follow"},
         "symbols": {"nargs": "+", "help": "only these symbols"},
         "nodes": {"nargs": "+", "help": "only these nodes"},
         "models_dir": {"help": "a folder of SQL models to read instead of the landed table"},

@@ -12,7 +12,7 @@ from martlet.operators.catalog.writes import Catalog
 from martlet.operators.keyed import lookup, union_all
 from martlet.operators.quality.profiling import LOWEST_QUALITY_LEVEL, QUALITY_LEVELS
 from martlet.operators.quality.rules import AcceptedValues, Relationship
-from martlet.operators.reports import breakdown, paged_documents, report_items, section_total
+from martlet.operators.reports import breakdown, report_items, section_total
 from martlet.sources.scratch import checkpoint_table
 
 CLASSIFICATIONS = ("public", "internal", "confidential", "restricted")
@@ -47,8 +47,8 @@ class CatalogReport:
         summary = report_items(self._figures, {"summary": _summary_figures()})
         return summary.unionByName(self.breakdowns)
 
-    def document(self, as_of: datetime) -> DataFrame:
-        """The report as one document, with advice."""
+    def document(self, as_of: datetime, breakdowns_table: str) -> DataFrame:
+        """The report as one document with advice, which names the table of its ``breakdowns``."""
         figures, quality = _summary_figures(), section_total("mean_quality")
         advice = {
             "The catalog has fewer than 10 assets; register more.": figures["total_assets"] < 10,
@@ -56,14 +56,13 @@ class CatalogReport:
             "Mean quality is below 0.8; improve the weakest assets.": quality < 0.8,
             "Mean quality is below 0.7; monitor quality and alert on it.": quality < 0.7,
         }
-        generated_at = moment(as_of).alias("generated_at")
-        header = self._figures.agg(
-            generated_at,
+        lines = F.count_if(F.col("section") != "mean_quality").alias("rows")
+        return self._figures.agg(
+            moment(as_of).alias("generated_at"),
             F.struct(*(value.alias(name) for name, value in figures.items())).alias("summary"),
             all_matches(advice).alias("advice"),
+            F.struct(F.lit(breakdowns_table).alias("table"), lines).alias("breakdowns"),
         )
-        details = self.breakdowns.select(generated_at, "*")
-        return paged_documents(header, details, "generated_at", "breakdowns")
 
 
 def _summary_figures() -> dict[str, Column]:

@@ -35,7 +35,7 @@ class Search:
         return reduce(and_, conditions, F.lit(True))
 
 
-def search_assets(assets: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
+def search_assets(assets: DataFrame, searches: Mapping[int | str, Search]) -> DataFrame:
     """One row per ``search_id`` and asset that it finds. All searches share one pass."""
     found = all_matches({search_id: search.matches() for search_id, search in searches.items()})
     return assets.select(F.explode(found).alias("search_id"), "*")

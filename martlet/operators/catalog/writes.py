@@ -59,23 +59,21 @@ def upsert_assets(assets: DataFrame) -> DataFrame:
     return latest_per_key(assets, ["id"], F.struct("seq", "metric_count"))
 
 
-def upsert_users(writes: DataFrame) -> DataFrame:
-    """Users, where a write evicts any row with the same id or the same email.
+def user_claims(writes: DataFrame) -> DataFrame:
+    """User writes in their stored form: each lays a ``claim`` to its id and one to its email."""
+    claims = F.array(F.concat(F.lit("id "), "id"), F.concat(F.lit("email "), "email"))
+    return writes.select(F.explode(F.array_compact(claims)).alias("claim"), *USER_COLUMNS)
 
-    A write survives exactly if it is the last for both its id and its email. One that is the last
-    for only one of them is kept as ``evicted``, so that it still shuts out older writes that arrive
-    late or again.
-    """
-    writes = writes.select(*USER_COLUMNS)
-    by_email = latest_per_key(writes.where(F.isnotnull("email")), ["email"], "seq")
-    claims = upsert_by_id(writes).unionByName(by_email)
-    evicted = F.isnotnull("email") & (F.count("*") < 2)
-    return claims.groupBy(*USER_COLUMNS).agg(evicted.alias("evicted"))
+
+def upsert_claims(claims: DataFrame) -> DataFrame:
+    """The last write holds a claim, and so shuts out older writes that arrive late or again."""
+    return latest_per_key(claims, ["claim"], "seq")
 
 
-def live_users(users: DataFrame) -> DataFrame:
-    """The result of ``upsert_users`` without the evicted rows."""
-    return users.where(~F.col("evicted")).drop("evicted")
+def live_users(claims: DataFrame) -> DataFrame:
+    """The writes that still hold all their claims; the others have been evicted."""
+    held = claims.groupBy(*USER_COLUMNS).count()
+    return held.where(F.isnull("email") | (F.col("count") == 2)).drop("count")
 
 
 def metric_rows(updates: DataFrame) -> DataFrame:
@@ -143,7 +141,7 @@ def current_assets(asset_writes: DataFrame) -> DataFrame:
 
 
 def current_users(access_writes: DataFrame) -> DataFrame:
-    """The same rows as ``live_users(upsert_users(...))``, reading only the columns in use."""
+    """The same rows as ``live_users`` of the stored log, reading only the columns in use."""
     writes = accepted(user_writes(access_writes))
     owners = writes.where(F.isnotnull("email")).groupBy("email").agg(F.max("seq").alias("seq"))
     claims = owners.select("seq", F.lit(True).alias("owns_email"))

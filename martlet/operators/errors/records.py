@@ -64,15 +64,21 @@ def error_records(events: DataFrame) -> DataFrame:
     Everything is derived before repeated deliveries are dropped, so only the columns that a
     consumer selects are shuffled. Works on a stream too.
     """
-    return once_per(_standardised(events), "event_id")
+    return once_per(standardised(events), "event_id")
 
 
 def whole_records(events: DataFrame) -> DataFrame:
     """The same for a consumer of all columns, which is better off deriving after the shuffle."""
-    return _standardised(once_per(events, "event_id"))
+    return standardised(once_per(events, "event_id"))
 
 
-def _standardised(events: DataFrame) -> DataFrame:
+def narrow_records(events: DataFrame, *columns: str | Column) -> DataFrame:
+    """``event_id`` and a few ``columns`` of each record. Copies are equal, so nothing is sorted."""
+    return standardised(events).select("event_id", *columns).distinct()
+
+
+def standardised(events: DataFrame) -> DataFrame:
+    """Each row as a standard record, repeated deliveries included."""
     classes = {
         "severity": F.coalesce("severity", error_severity(F.col("error_type"))),
         "category": F.coalesce("category", error_category(F.col("_text"))),
@@ -100,7 +106,7 @@ def is_retained(as_of: datetime, days: int = RETENTION_DAYS) -> Column:
 
 
 def retention_summary(patterns: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per pattern, how many of all its occurrences are still among the ``kept`` records."""
+    """Add to each pattern how many occurrences are ``kept`` and ``purged``, and ``oldest_kept``."""
     counts = kept.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("kept"), F.min("ts").alias("oldest_kept")
     )
@@ -108,7 +114,6 @@ def retention_summary(patterns: DataFrame, kept: DataFrame) -> DataFrame:
         patterns.join(counts, PATTERN_KEY, "left")
         .fillna({"kept": 0})
         .withColumn("purged", F.col("occurrences") - F.col("kept"))
-        .select(*PATTERN_KEY, "occurrences", "kept", "purged", "oldest_kept")
     )
 
 

@@ -10,6 +10,8 @@ from martlet.session import shuffle_tasks
 
 # The column that carries the watermark of a stream that has one.
 EVENT_TIME = "event_time"
+# The sequence number of a derived row, which any write from a log replaces.
+BEFORE_ANY_WRITE = -(2**63)
 
 
 def once_per(rows: DataFrame, key: str) -> DataFrame:
@@ -62,13 +64,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def rising_batches(log: DataFrame, sequence: str, count: int) -> list[DataFrame]:
-    """Cut a log into ``count`` consecutive ranges of its non-null, integer ``sequence`` column."""
+def rising_starts(log: DataFrame, sequence: str, count: int) -> range:
+    """The first values of up to ``count`` equal ranges that cover integer column ``sequence``."""
     if count < 1:
         raise ValueError("a log is cut into at least one batch")
     low, high = log.agg(F.min(sequence), F.max(sequence)).first()
-    if low is None:
-        return [log]
-    width = (high - low) // count + 1
-    starts = range(low, high + 1, width)
-    return [log.where(F.col(sequence).between(s, min(s + width - 1, high))) for s in starts]
+    return range(0) if low is None else range(low, high + 1, (high - low) // count + 1)
+
+
+def rising_batches(log: DataFrame, sequence: str, count: int) -> list[DataFrame]:
+    """Cut a log into ``count`` consecutive ranges of its non-null, integer ``sequence`` column."""
+    batches, rest = [], log
+    for start in () if count == 1 else rising_starts(log, sequence, count)[1:]:
+        batches.append(rest.where(F.col(sequence) < start))
+        rest = log.where(F.col(sequence) >= start)
+    return [*batches, rest]

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
@@ -37,6 +37,11 @@ def upsert_nodes(nodes: DataFrame) -> DataFrame:
     return latest_per_key(nodes, ["name"], "seq", first_seq=F.min("first_seq"))
 
 
+def is_registered() -> Column:
+    """Whether a node was ever written by a log, rather than only found in models."""
+    return F.isnotnull("first_seq")
+
+
 def transformation_writes(writes: DataFrame) -> DataFrame:
     """The named transformation writes in their stored form."""
     return _named(writes, "transformation").select(

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
 from martlet.functions.times import moment
-from martlet.operators.keyed import latest_per_key, lookup, union_all
+from martlet.operators.keyed import BEFORE_ANY_WRITE, latest_per_key, lookup, union_all
 from martlet.operators.lineage.graph import (
     LineageGraph,
     edge_writes,
     node_writes,
     transformation_writes,
+    upsert_edges,
 )
 from martlet.sources.landed import conform
 from martlet.sources.scratch import RollingCheckpoint, checkpoint_table
@@ -58,30 +59,39 @@ def distinct_models(scanned: DataFrame) -> DataFrame:
     return latest_per_key(scanned, ["model_name"], "file_path")
 
 
-def model_graph(models: DataFrame, as_of: datetime) -> LineageGraph:
-    """The graph of ``distinct_models``. A dependency that is no model becomes a source node."""
-    name = F.col("model_name").alias("name")
+def model_graph(scanned: DataFrame, as_of: datetime) -> LineageGraph:
+    """The graph of ``scan_models``. A dependency that is no model becomes a source node.
+
+    Every file adds its edges. Nodes and transformations describe the ``distinct_models``.
+    """
+    models, name = distinct_models(scanned), F.col("model_name").alias("name")
     metadata = F.to_json(F.struct("file_path", "model_type")).alias("metadata")
-    own = models.select(name, F.col("model_type").alias("object_type"), metadata)
-    needed = models.select(F.explode("dependencies").alias("name")).distinct()
-    outside = needed.join(own, "name", "left_anti").withColumn("object_type", F.lit("source"))
-    builds = models.select(
-        name,
-        F.lit("sql_model").alias("object_type"),
-        F.concat(F.lit("Builds model "), "model_name").alias("description"),
-        F.col("dependencies").alias("input_tables"),
-        F.array("model_name").alias("output_tables"),
-        F.col("sql_text").alias("logic"),
-        metadata,
-    )
 
     def as_writes(rows: DataFrame, kind: str) -> DataFrame:
-        header = {"kind": F.lit(kind), "seq": F.lit(0), "written_at": moment(as_of)}
+        header = {"kind": F.lit(kind), "seq": F.lit(BEFORE_ANY_WRITE), "written_at": moment(as_of)}
         return conform(rows.withColumns(header), "lineage_writes")
 
-    steps = as_writes(builds, "transformation")
+    def builds(files: DataFrame) -> DataFrame:
+        steps = files.select(
+            name,
+            F.lit("sql_model").alias("object_type"),
+            F.concat(F.lit("Builds model "), "model_name").alias("description"),
+            F.col("dependencies").alias("input_tables"),
+            F.array("model_name").alias("output_tables"),
+            F.col("sql_text").alias("logic"),
+            metadata,
+        )
+        return as_writes(steps, "transformation")
+
+    own = models.select(name, F.col("model_type").alias("object_type"), metadata)
+    needed = scanned.select(F.explode("dependencies").alias("name")).distinct()
+    outside = needed.join(own, "name", "left_anti").withColumn("object_type", F.lit("source"))
     nodes = node_writes(as_writes(union_all([own, outside]), "node"))
-    return LineageGraph(nodes, edge_writes(steps), transformation_writes(steps))
+    return LineageGraph(
+        nodes.withColumn("first_seq", F.lit(None).cast("long")),
+        upsert_edges(edge_writes(builds(scanned))),
+        transformation_writes(builds(models)),
+    )
 
 
 def build_levels(models: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The order mart: staging, intermediate and fact models, in exact decimal arithmetic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
@@ -71,20 +71,37 @@ def fct_orders_from_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return fct_orders(orders, summary)
 
 
-def merge_late_lines(fact: DataFrame, late: DataFrame) -> DataFrame:
-    """Add ``late``, the fact of lines that arrived afterwards, to the stored ``fact``.
+def batch_fact(orders: DataFrame, lines: DataFrame, batch: str) -> DataFrame:
+    """The fact of one named batch of lines; column ``batches`` remembers what that contributed."""
+    contribution = F.struct(F.lit(batch).alias("batch"), *AMOUNT_COLUMNS)
+    return fct_orders_from_lines(orders, lines).withColumn("batches", F.array(contribution))
 
-    Sums of cents are exact, so this equals a full rebuild. ``merge_action`` tells what happened
-    to each order.
+
+def merge_batch_fact(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The orders of the ``batch_fact`` ``new``, with what other batches gave them in ``stored``.
+
+    A batch that comes again replaces its own contribution. Sums of cents are exact, so the result
+    equals a full rebuild.
     """
-    both = fact.alias("old").join(
-        late.alias("new"), F.col("old.order_key") == F.col("new.order_key"), "full"
+    earlier = stored.select("order_key", F.col("batches").alias("earlier"))
+    others = F.filter("earlier", lambda one: one["batch"] != F.col("batches")[0]["batch"])
+    merged = new.join(earlier, "order_key", "left").withColumn(
+        "batches", F.concat(F.coalesce(others, F.array()), "batches")
     )
-    columns = [F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in ORDER_COLUMNS]
-    for name in AMOUNT_COLUMNS:
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
-        columns.append(F.coalesce(old + new, old, new).cast(fact.schema[name].dataType).alias(name))
-    action = first_match(
-        {"inserted": F.isnull("old.order_key"), "unchanged": F.isnull("new.order_key")}, "updated"
-    )
-    return both.select(*columns, action.alias("merge_action"))
+
+    def total(name: str) -> Column:
+        kind = new.schema[name].dataType
+        return F.aggregate(
+            F.col("batches")[name],
+            F.lit(None).cast(kind),
+            lambda so_far, amount: F.coalesce(so_far + amount, so_far, amount).cast(kind),
+        )
+
+    return merged.withColumns({name: total(name) for name in AMOUNT_COLUMNS}).drop("earlier")
+
+
+def merge_action(seed: str) -> Column:
+    """What later batches did to an order of a fact that began with batch ``seed``."""
+    batches = F.col("batches.batch")
+    actions = {"inserted": ~F.array_contains(batches, seed), "unchanged": F.size(batches) == 1}
+    return first_match(actions, "updated")

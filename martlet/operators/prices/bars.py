@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martlet.functions.labels import all_matches
 from martlet.functions.numbers import finite
 from martlet.functions.times import to_utc
-from martlet.operators.keyed import latest_per_key
+from martlet.operators.keyed import latest_per_key, lookup
 from martlet.operators.series import BLOCK_ROWS, Series, long_keys
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "adjusted_close")
@@ -61,9 +61,15 @@ def long_histories(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> list[str]:
     return long_keys(raw, "symbol", block_rows, at_most=days)
 
 
+def with_versions(bars: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add ``versions``: how many of the rows ``seen`` have the same symbol and day."""
+    counts = seen.groupBy(*BAR_KEY).agg(F.count("*").alias("versions"))
+    return lookup(bars, counts, list(BAR_KEY))
+
+
 def consolidate_history(bars: DataFrame) -> DataFrame:
-    """Keep the bar that landed last for each day, and add up the ``versions`` it stands for."""
-    latest = latest_per_key(bars, BAR_KEY, "load_seq", versions=F.sum("versions"))
+    """Keep the bar that landed last for each day, with the highest count of its ``versions``."""
+    latest = latest_per_key(bars, BAR_KEY, "load_seq", versions=F.max("versions"))
     bookkeeping = ("load_seq", "versions")
     return latest.select(*(c for c in latest.columns if c not in bookkeeping), *bookkeeping)
 

@@ -19,7 +19,7 @@ INTRADAY_INTERVALS = {
     "90m": 90,
     "1d": 1440,
 }
-_MINUTES = INTRADAY_INTERVALS | {"1h": 60}
+MINUTES = INTRADAY_INTERVALS | {"1h": 60}
 
 # Intervals for bars made of daily bars, with the first day of the bucket that holds a day.
 _BUCKET_STARTS = {
@@ -48,10 +48,10 @@ def resample_ticks(
     ticks: DataFrame, intervals: Sequence[str] = tuple(INTRADAY_INTERVALS)
 ) -> DataFrame:
     """Bars at several intervals, all rolled up from the finest bars that they have in common."""
-    _require_intervals(intervals, _MINUTES)
-    finest = tick_bars(ticks, math.gcd(*(_MINUTES[name] for name in intervals)))
+    _require_intervals(intervals, MINUTES)
+    finest = tick_bars(ticks, math.gcd(*(MINUTES[name] for name in intervals)))
     finest = finest.withColumnRenamed("bucket_start", "start")
-    starts = {name: floor_minutes(F.col("start"), _MINUTES[name]) for name in intervals}
+    starts = {name: floor_minutes(F.col("start"), MINUTES[name]) for name in intervals}
     return _by_bucket(finest, starts).agg(
         F.min_by("open_price", "start").alias("open_price"),
         F.max("high_price").alias("high_price"),

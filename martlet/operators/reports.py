@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.text import or_text
-from martlet.operators.keyed import lookup
-
-PAGE_ROWS = 10_000
 
 
 def report_items(rows: DataFrame, sections: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -31,25 +28,3 @@ def breakdown(rows: DataFrame, section: str, column: str) -> DataFrame:
 def section_total(section: str) -> Column:
     """An aggregate over report rows: the sum of the values in ``section``, 0 without any."""
     return F.zeroifnull(F.sum(F.when(F.col("section") == section, F.col("value"))))
-
-
-def paged_documents(
-    headers: DataFrame, details: DataFrame, key: str, name: str, page_rows: int = PAGE_ROWS
-) -> DataFrame:
-    """Nest each key's ``details`` in its header row, as the sorted list ``name``.
-
-    A key gets one document. Only if it has more than ``page_rows`` details are they dealt out
-    over several pages of about that size, so that no document outgrows a task.
-    """
-    detail = F.struct(*(column for column in details.columns if column != key))
-    sizes = details.groupBy(key).agg(F.ceil(F.count("*") / page_rows).alias("pages"))
-    pages = (
-        lookup(details, sizes, key)
-        .groupBy(key, (F.pmod(F.xxhash64(detail), "pages") + 1).alias("page"), "pages")
-        .agg(F.sort_array(F.collect_list(detail)).alias(name))
-    )
-    return (
-        headers.join(pages, key, "left")
-        .fillna(1, ["page", "pages"])
-        .withColumn(name, F.coalesce(name, F.array()))
-    )

@@ -1,6 +1,6 @@
 """What the alert jobs return, bodies and payloads aside, in DuckDB SQL over the landed tables."""
 
-from martlet.plans.errors_sql import ERROR_NOTIFICATIONS
+from martlet.plans.errors_sql import ERROR_NOTIFICATIONS, ERROR_RATE_BREACHES
 from martlet.plans.quality_sql import QUALITY_RUN_ALERTS
 
 _ALERTS = """
@@ -82,6 +82,8 @@ WITH raised AS (
     SELECT 'quality:' || run_id AS alert_id, ts, severity FROM ({QUALITY_RUN_ALERTS})
     UNION ALL SELECT 'task:' || event_id, ts, severity FROM ({TASK_FAILURE_ALERTS})
     UNION ALL SELECT 'error:' || event_id, ts, severity FROM ({ERROR_NOTIFICATIONS})
+    UNION ALL SELECT 'rate:' || event_id || ':' || breached_severity, ts, alert_severity
+    FROM ({ERROR_RATE_BREACHES})
 ),
 routes(severity, channel, recipients) AS (
     SELECT unnest(['low', 'medium', 'high', 'critical']), 'slack', NULL

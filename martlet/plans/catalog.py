@@ -1,58 +1,57 @@
 """Jobs of the data catalog."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.functions.times import run_stamp
 from martlet.operators.catalog import reviews, writes
 from martlet.operators.catalog.search import Search, get_assets, search_assets
 from martlet.plans import defaults
-from martlet.plans.steps import apply_log
 from martlet.session import run_together
 from martlet.sources.exports import EXPORT_FORMATS, export_tables
 from martlet.sources.landed import source_scan
+from martlet.sources.scratch import checkpoint_table
 from martlet.sources.warehouse import Warehouse
+from martlet.stores.catalog import CatalogStore, save_catalog_report
 
 
 def catalog_asset_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Insert or replace assets by id in table ``catalog_assets``."""
-    log = writes.asset_rows(source_scan(spark, source_dir, "asset_writes"))
-    warehouse = Warehouse(spark, target_dir)
-    assets = _apply_named_writes(warehouse, "catalog_assets", log, writes.upsert_assets, batches)
-    return assets.drop(*writes.SCORING_COLUMNS)
+    store = CatalogStore(Warehouse(spark, target_dir))
+    store.write_assets(source_scan(spark, source_dir, "asset_writes"), batches)
+    return store.assets.read().drop(*writes.SCORING_COLUMNS)
 
 
 def catalog_user_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Insert users into table ``catalog_users``, evicting those with the same id or email."""
-    log = writes.user_writes(source_scan(spark, source_dir, "access_writes"))
-    warehouse = Warehouse(spark, target_dir)
-    users = _apply_named_writes(warehouse, "catalog_users", log, writes.upsert_users, batches)
-    return writes.live_users(users)
+    store = CatalogStore(Warehouse(spark, target_dir))
+    store.write_users(source_scan(spark, source_dir, "access_writes"), batches)
+    return writes.live_users(store.users.read())
 
 
 def catalog_grant_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Insert or replace access grants by id in table ``catalog_grants``."""
-    log = writes.grant_writes(source_scan(spark, source_dir, "access_writes"))
-    grants = Warehouse(spark, target_dir).table("catalog_grants")
-    return apply_log(grants, log, writes.upsert_by_id, batches)
+    store = CatalogStore(Warehouse(spark, target_dir))
+    store.write_grants(source_scan(spark, source_dir, "access_writes"), batches)
+    return store.grants.read()
 
 
 def catalog_metric_replace(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Replace each measured asset's rows in table ``catalog_metrics`` by its newest update."""
-    log = writes.metric_rows(source_scan(spark, source_dir, "metric_updates"))
-    metrics = Warehouse(spark, target_dir).table("catalog_metrics")
-    return apply_log(metrics, log, writes.upsert_metrics, batches, "update_seq")
+    store = CatalogStore(Warehouse(spark, target_dir))
+    store.write_metrics(source_scan(spark, source_dir, "metric_updates"), batches)
+    return store.metrics.read()
 
 
 def catalog_asset_scoring(
@@ -63,13 +62,10 @@ def catalog_asset_scoring(
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Bring table ``catalog_assets`` up to date, and score each asset by its newest metrics."""
-    log = writes.asset_rows(source_scan(spark, source_dir, "asset_writes"))
-    metrics = writes.current_metrics(source_scan(spark, source_dir, "metric_updates"))
-    assets = Warehouse(spark, target_dir).table("catalog_assets")
-    assets.merge(writes.accepted(log), writes.upsert_assets)
-    assets.update(writes.asset_scores(metrics), partial(writes.score_assets, as_of=as_of))
-    assets.release()
-    return assets.read().select(
+    store = CatalogStore(Warehouse(spark, target_dir))
+    store.write_assets(source_scan(spark, source_dir, "asset_writes"))
+    store.score(writes.current_metrics(source_scan(spark, source_dir, "metric_updates")), as_of)
+    return store.assets.read().select(
         "id",
         "name",
         "metric_count",
@@ -88,9 +84,41 @@ def catalog_report(
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Save the catalog's totals, breakdowns and advice as JSON, and return the figures."""
-    report = reviews.CatalogReport(_catalog(spark, source_dir))
-    Warehouse(spark, target_dir).save_report(report.document(as_of), f"catalog/{run_stamp(as_of)}")
-    return report.rows()
+    warehouse, name = Warehouse(spark, target_dir), f"catalog/{run_stamp(as_of)}"
+    return save_catalog_report(warehouse, _catalog(spark, source_dir), name, as_of)
+
+
+def catalog_store_run(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    searches: Mapping[str, Search] = defaults.QUALITY_SEARCHES,
+) -> DataFrame:
+    """Bring the stored catalog up to date, and question it before and after scoring.
+
+    Per ``stage``, written or scored, this returns the report's figures and, in a section for each
+    search, the ids and scores of the assets found.
+    """
+    store = CatalogStore(Warehouse(spark, target_dir))
+
+    def answers(stage: str) -> DataFrame:
+        figures = store.report(f"catalog/{run_stamp(as_of)}_{stage}", as_of)
+        found = checkpoint_table(store.search(searches).select("search_id", "id", "quality_score"))
+        return figures.union(found).select(F.lit(stage).alias("stage"), "*")
+
+    access = source_scan(spark, source_dir, "access_writes")
+    run_together(
+        spark,
+        lambda: store.write_assets(source_scan(spark, source_dir, "asset_writes")),
+        lambda: store.write_users(access),
+        lambda: store.write_grants(access),
+    )
+    written = answers("written")
+    store.write_metrics(source_scan(spark, source_dir, "metric_updates"))
+    store.score(store.metrics.read(), as_of)
+    return written.union(answers("scored"))
 
 
 def catalog_export(
@@ -147,19 +175,3 @@ def _catalog(spark: SparkSession, source_dir: str) -> writes.Catalog:
         grants=writes.current_grants(access),
         metrics=writes.current_metrics(source_scan(spark, source_dir, "metric_updates")),
     )
-
-
-def _apply_named_writes(
-    warehouse: Warehouse,
-    name: str,
-    log: DataFrame,
-    upsert: Callable[[DataFrame], DataFrame],
-    batches: int,
-) -> DataFrame:
-    """Merge the writes that have a name into table ``name``; the others go to its rejects."""
-    stored, _ = run_together(
-        warehouse.spark,
-        lambda: apply_log(warehouse.table(name), writes.accepted(log), upsert, batches),
-        lambda: warehouse.table(f"{name}_rejects").append_new(writes.rejected(log), ["seq"]),
-    )
-    return stored

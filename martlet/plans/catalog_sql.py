@@ -146,3 +146,22 @@ SELECT department, classification, count(*) FILTER (live) AS live_grants,
     count(DISTINCT asset_id) FILTER (live) AS live_assets
 FROM joined GROUP BY department, classification
 """
+
+CATALOG_STORE_RUN = f"""
+WITH {CATALOG_TABLES}, report AS ({CATALOG_REPORT}),
+graded AS (
+    SELECT 'written' AS stage, id, quality_level, quality_score FROM assets
+    UNION ALL SELECT 'scored', id, quality_level, quality_score FROM ({CATALOG_ASSET_SCORING})
+)
+SELECT stage, section, item,
+    if(stage = 'written' AND section = 'summary' AND item LIKE 'average%', 0, value) AS value
+FROM (SELECT unnest(['written', 'scored']) AS stage, * FROM report)
+WHERE section != 'assets_by_quality'
+UNION ALL SELECT stage, 'assets_by_quality', coalesce(quality_level, 'null'), count(*)
+FROM graded GROUP BY ALL
+UNION ALL SELECT stage, 'search_poor', id, quality_score FROM graded WHERE quality_level = 'poor'
+UNION ALL SELECT stage, 'search_ledger_excellent', id, quality_score FROM graded
+WHERE quality_level = 'excellent' AND id IN (
+    SELECT id FROM assets
+    WHERE concat_ws(' ', name, description, schema_name, table_name, tags) ILIKE '%ledger%')
+"""

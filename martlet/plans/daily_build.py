@@ -1,4 +1,4 @@
-"""The daily build of the whole warehouse."""
+"""The daily build of the whole warehouse, and its entry in the catalog."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -6,13 +6,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.operators.catalog import registration
 from martlet.operators.keyed import union_all
+from martlet.operators.lineage.models import model_graph
 from martlet.plans import defaults
-from martlet.plans.orders import LAYERS, MODEL_LAYERS, order_suites, publish_order_models
-from martlet.plans.prices import price_suites, publish_price_models
+from martlet.plans.orders import order_suites
+from martlet.plans.prices import price_suites
 from martlet.plans.steps import store_test_results
 from martlet.session import run_together
+from martlet.sources.scratch import checkpoint_table
 from martlet.sources.warehouse import Warehouse
+from martlet.stores.catalog import CatalogStore
+from martlet.stores.lineage import LineageStore
+from martlet.stores.models import LAYERS, MODELS, ORDER_MODELS, PRICE_MODELS, ModelStore
 
 
 def warehouse_daily_build(
@@ -30,21 +36,66 @@ def warehouse_daily_build(
     hold back no model.
     """
     warehouse = Warehouse(spark, target_dir)
-    kinds = {**LAYERS, **(layers or {})}
+    models, kinds = ModelStore(warehouse), {**LAYERS, **(layers or {})}
     order_models, price_models = run_together(
         spark,
-        lambda: publish_order_models(warehouse, source_dir, kinds),
-        lambda: publish_price_models(warehouse, source_dir, as_of, kinds["prices"]),
+        lambda: models.publish(list(ORDER_MODELS), source_dir, as_of, kinds),
+        lambda: models.publish(list(PRICE_MODELS), source_dir, as_of, kinds),
     )
     suites = order_suites(order_models, as_of) | price_suites(spark, source_dir)
     store_test_results(warehouse, "data_test", suites, strict)
     return union_all(
         rows.agg(
             F.lit(name).alias("model"),
-            F.lit(kinds[MODEL_LAYERS[name]]).alias("materialization"),
+            F.lit(kinds[MODELS[name].layer]).alias("materialization"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("key_count"),
         )
         for key, published in (("order_key", order_models), ("symbol", price_models))
         for name, rows in published.items()
     )
+
+
+def warehouse_catalog_update(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Register every published model in the catalog, with its columns, lineage and quality.
+
+    The daily build runs first if a model is missing. Returns the catalog's entry for each column.
+    """
+    warehouse = Warehouse(spark, target_dir)
+    models, catalog = ModelStore(warehouse), CatalogStore(warehouse)
+    if not all(map(models.has, MODELS)):
+        warehouse_daily_build(spark, source_dir, warehouse.root, as_of=as_of)
+    measures = checkpoint_table(
+        union_all(
+            registration.measure_table(name, models.read(name), model.key)
+            for name, model in MODELS.items()
+        )
+    )
+    run_together(
+        spark,
+        lambda: catalog.assets.put(registration.measured_assets(measures, as_of)),
+        lambda: catalog.metrics.put(registration.measured_metrics(measures, as_of)),
+        lambda: LineageStore(warehouse).add_models(model_graph(_declared_models(spark), as_of)),
+    )
+    return registration.column_listing(catalog.read(), list(MODELS))
+
+
+def _declared_models(spark: SparkSession) -> DataFrame:
+    """``MODELS`` in the layout of scanned model files, with their function in place of the SQL."""
+    declared = [
+        F.struct(
+            F.lit(model.build.__module__).alias("file_path"),
+            F.lit(f"{model.build.__name__}({', '.join(model.reads)})").alias("sql_text"),
+            F.lit(name).alias("model_name"),
+            F.lit(model.layer).alias("model_type"),
+            F.lit(list(model.reads)).alias("dependencies"),
+        )
+        for name, model in MODELS.items()
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*declared)))

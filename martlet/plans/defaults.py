@@ -19,6 +19,15 @@ FETCH_CUTOFFS = (datetime(2025, 6, 1), datetime(2025, 6, 24))
 SNAPSHOT_RUNS = (datetime(2025, 5, 1), datetime(2025, 6, 1), datetime(2025, 7, 1))
 ARCHIVE_AS_OF = datetime(2025, 7, 1, 9)
 
+ANALYSIS_REQUESTS = (("5d", "15m"), ("6mo", "1d"), ("2y", "1wk"), ("max", "1mo"))
+
+# Per run of the error ingest: its time, and from when and until when its delivery reaches.
+ERROR_DELIVERIES = (
+    (datetime(2025, 6, 24), datetime(2025, 5, 21), datetime(2025, 6, 24)),
+    (AS_OF, datetime(2025, 6, 20), None),
+    (AS_OF, None, datetime(2025, 6, 5)),
+)
+
 FORECAST_FROM = date(2025, 5, 1)
 CLASSIFY_FROM = datetime(2025, 6, 21)
 
@@ -38,3 +47,7 @@ SAVED_SEARCHES = {
     5: Search("café"),
     6: Search(),
 }
+QUALITY_SEARCHES = {
+    "search_poor": Search(quality_level="poor"),
+    "search_ledger_excellent": Search("ledger", quality_level="excellent"),
+}

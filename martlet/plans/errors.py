@@ -1,24 +1,24 @@
 """Jobs on the error log."""
 
-from collections.abc import Mapping
-from datetime import datetime, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.times import moment, run_stamp
-from martlet.operators.alerts.raising import ALERT_COLUMNS, notification_alerts, threshold_alerts
+from martlet.operators.alerts.raising import notification_alerts, threshold_alerts
 from martlet.operators.errors import classifier, impact, patterns, records
 from martlet.operators.errors.rates import HOURLY_THRESHOLDS, has_busy_hours, rate_breaches
 from martlet.operators.errors.templates import message_templates
-from martlet.operators.keyed import lookup, spread, union_all
+from martlet.operators.keyed import union_all
 from martlet.plans import defaults
-from martlet.session import run_together
 from martlet.sources.files import Folder
 from martlet.sources.landed import source_scan
 from martlet.sources.scratch import checkpoint_table
-from martlet.sources.warehouse import Table, Warehouse
+from martlet.sources.warehouse import Warehouse
+from martlet.stores.errors import ErrorStore
 
 
 def error_log_ingest(
@@ -29,44 +29,45 @@ def error_log_ingest(
     as_of: datetime = defaults.AS_OF,
     thresholds: Mapping[str, int] = HOURLY_THRESHOLDS,
 ) -> DataFrame:
-    """Classify the log, store its retained records, its patterns and the alerts that are due.
+    """Classify a delivery of errors, store its records, count its patterns and raise its alerts.
 
-    The source is the whole log. Once that has grown, another run adds the new records and alerts
-    and recounts the patterns. Returns one row per event.
+    The source may be the whole log or any part of it: events that the target has seen before change
+    nothing. Expired records are purged. Returns one row per event of the source.
     """
-    warehouse = Warehouse(spark, target_dir)
-    errors = checkpoint_table(records.whole_records(_events(spark, source_dir)))
-    retained = records.is_retained(as_of)
-
-    def store_records() -> None:
-        stored = record_table(warehouse)
-        stored.append_new(errors.where(retained), ["event_id"])
-        purge_records(stored, as_of)
-
-    def store_alerts() -> None:
-        breaches = rate_breaches(errors, thresholds, has_busy_hours(errors))
-        due = (
-            notification_alerts(patterns.notified_records(errors)),
-            threshold_alerts(spread(breaches, "event_id")),
-        )
-        alerts = union_all(rows.select(*ALERT_COLUMNS) for rows in due)
-        warehouse.table("error_alerts").append_new(alerts, ["alert_id"])
-
-    run_together(
-        spark,
-        store_records,
-        lambda: warehouse.table("error_patterns").replace(patterns.pattern_summary(errors)),
-        store_alerts,
-    )
-    columns = """
-        event_id error_id ts severity category error_type pattern_key message component operation
-    """.split()
-    return errors.select(*columns, retained.alias("retained"))
+    events = _events(spark, source_dir)
+    ErrorStore(Warehouse(spark, target_dir)).ingest(events, as_of, thresholds=thresholds)
+    columns = "error_id ts severity category error_type pattern_key message component operation"
+    retained = records.is_retained(as_of).alias("retained")
+    return records.narrow_records(events, *columns.split(), retained)
+
+
+def error_incremental_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    runs: Sequence[tuple[datetime, datetime | None, datetime | None]] = defaults.ERROR_DELIVERIES,
+) -> DataFrame:
+    """Ingest time spans of the log as separate deliveries, and return the patterns after each.
+
+    Each of ``runs`` is ``(as_of, start, end)``. Spans may overlap and lie in any order.
+    """
+    store, states = ErrorStore(Warehouse(spark, target_dir)), []
+    columns = "occurrences first_occurrence last_occurrence severity new_events kept notified"
+    for number, (as_of, start, end) in enumerate(runs, 1):
+        delivery = _events(spark, source_dir)
+        delivery = delivery if start is None else delivery.where(F.col("ts") >= moment(start))
+        delivery = delivery if end is None else delivery.where(F.col("ts") < moment(end))
+        store.ingest(delivery, as_of)
+        status = store.status().select(*records.PATTERN_KEY, *columns.split())
+        states.append(checkpoint_table(status).select(F.lit(number).alias("run_number"), "*"))
+    return union_all(states)
 
 
 def error_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Errors grouped by category and type, with count, time span and first severity."""
-    return patterns.pattern_summary(_records(spark, source_dir))
+    columns = ("ts", *records.PATTERN_KEY, "severity")
+    return patterns.pattern_summary(records.narrow_records(_events(spark, source_dir), *columns))
 
 
 def error_top_patterns(spark: SparkSession, source_dir: str, *, count: int = 10) -> DataFrame:
@@ -97,7 +98,8 @@ def error_rate_breaches(
 ) -> DataFrame:
     """A threshold alert for each error at which a severity's trailing-hour count is too high."""
     events = _events(spark, source_dir)
-    breaches = rate_breaches(records.error_records(events), thresholds, has_busy_hours(events))
+    timeline = records.narrow_records(events, "ts", "severity")
+    breaches = rate_breaches(timeline, thresholds, has_busy_hours(events))
     return threshold_alerts(breaches).select(
         *breaches.columns, "alert_type", F.col("severity").alias("alert_severity")
     )
@@ -105,7 +107,7 @@ def error_rate_breaches(
 
 def error_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
     """A system alert for each error that is serious or whose pattern keeps repeating."""
-    alerts = notification_alerts(patterns.notified_records(_records(spark, source_dir)))
+    alerts = notification_alerts(patterns.notified_records(_events(spark, source_dir)))
     return alerts.select(
         "event_id",
         "ts",
@@ -130,25 +132,23 @@ def error_retention(
     days: int = records.RETENTION_DAYS,
 ) -> DataFrame:
     """Store the log, purge what has expired, and report per pattern what is left."""
-    warehouse = Warehouse(spark, target_dir)
-    events, stored = _events(spark, source_dir), record_table(warehouse)
-    _, counts = run_together(
-        spark,
-        lambda: stored.append_new(records.whole_records(events), ["event_id"]),
-        lambda: warehouse.table("error_patterns").replace(error_patterns(spark, source_dir)),
-    )
-    purge_records(stored, as_of, days)
-    return records.retention_summary(counts, stored.read())
+    store = ErrorStore(Warehouse(spark, target_dir))
+    store.ingest(_events(spark, source_dir))
+    store.purge(as_of, days)
+    counts = ("occurrences", "kept", "purged", "oldest_kept")
+    return store.status().select(*records.PATTERN_KEY, *counts)
 
 
 def error_resolution_merge(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Store the log, apply the resolve requests to it, and return every error's state."""
-    warehouse = Warehouse(spark, target_dir)
-    errors = records.whole_records(_events(spark, source_dir))
-    record_table(warehouse).append_new(errors, ["event_id"])
-    resolved = apply_resolutions(warehouse, source_scan(spark, source_dir, "error_resolutions"))
+    """Store the log's new events, apply the resolve requests, and return every record's state.
+
+    Records that an earlier run has purged stay out.
+    """
+    store = ErrorStore(Warehouse(spark, target_dir))
+    store.ingest(_events(spark, source_dir))
+    resolved = store.resolve(source_scan(spark, source_dir, "error_resolutions"))
     return resolved.select(
         "event_id",
         "ts",
@@ -173,7 +173,7 @@ def error_resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def error_message_templates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Families of messages that differ only in numbers and in a word or two."""
+    """Families of messages that differ only in numbers, in some words and in how they go on."""
     return message_templates(_records(spark, source_dir))
 
 
@@ -212,43 +212,6 @@ def load_error_classifier(warehouse: Warehouse) -> PipelineModel | None:
     return PipelineModel.load(path) if path else None
 
 
-def record_table(warehouse: Warehouse) -> Table:
-    """The stored error records, in one part per day."""
-    return warehouse.table("error_records", part_of=F.col("ts").cast("date"))
-
-
-def purge_records(stored: Table, as_of: datetime, days: int = records.RETENTION_DAYS) -> None:
-    """Drop expired records. Only the last day that has any is read; earlier days go unread."""
-    last_expired = records.retention_cutoff(as_of, days) - timedelta(microseconds=1)
-    last_day = last_expired.date().isoformat()
-    expiring = [day for day in stored.parts() if day <= last_day]
-    if expiring:
-        rest_of_day = stored.read([last_day]).where(records.is_retained(as_of, days))
-        stored.replace_parts(expiring, rest_of_day)
-        stored.release()
-
-
-def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Merge resolve requests into the stored records, and return those.
-
-    Requests are logged once each and outcomes are taken from that log, so repeats change nothing.
-    Those for unknown errors also go to table ``error_resolutions_unknown``.
-    """
-    stored, log = record_table(warehouse), warehouse.table("error_resolutions")
-    log.append_new(requests, ["seq"])
-    known = stored.read().select("event_id", "ts")
-    outcomes = records.winning_resolutions(log.read()).join(
-        requests.select("event_id").distinct(), "event_id", "left_semi"
-    )
-    unknown = lookup(requests, known, "event_id", "left_anti")
-    run_together(
-        warehouse.spark,
-        lambda: stored.update(outcomes.join(known, "event_id"), records.resolve_errors),
-        lambda: warehouse.table("error_resolutions_unknown").append_new(unknown, ["seq"]),
-    )
-    return stored.read()
-
-
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_scan(spark, source_dir, "error_events")
 

@@ -127,3 +127,23 @@ SELECT event_id, ts, error_type, resolution, resolved_at, resolved_by AS assigne
     coalesce(n, 0) AS requests, requests > 0 AS is_resolved
 FROM records LEFT JOIN winners USING (event_id)
 """
+
+ERROR_INCREMENTAL_INGEST = f"""
+WITH {ERROR_TABLES},
+runs(run_number, cutoff) AS (VALUES (1, DATE '2025-05-25'), (2, '2025-06-01'), (3, '2025-06-01')),
+delivered AS (
+    SELECT *, CASE WHEN ts < '2025-05-21' THEN 3 WHEN ts < '2025-06-24' THEN 1 ELSE 2 END AS run
+    FROM records
+),
+decided AS (
+    SELECT *, severity IN ('high', 'critical')
+        OR row_number() OVER (PARTITION BY category, error_type ORDER BY run, ts, event_id) > 5
+        AS is_due
+    FROM delivered
+)
+SELECT run_number, category, error_type, count(*) AS occurrences, min(ts) AS first_occurrence,
+    max(ts) AS last_occurrence, first(severity ORDER BY ts, event_id) AS severity,
+    count(*) FILTER (run = run_number) AS new_events, count(*) FILTER (ts >= cutoff) AS kept,
+    count(*) FILTER (run = run_number AND is_due) AS notified
+FROM decided JOIN runs ON run <= run_number GROUP BY run_number, category, error_type
+"""

@@ -1,4 +1,4 @@
-"""Jobs on the lineage graph. Those that take ``nodes`` answer for all nodes unless given some."""
+"""Jobs on the lineage graph. Most that take ``nodes`` answer for all nodes unless given some."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.times import run_stamp
 from martlet.operators.catalog.writes import current_assets
-from martlet.operators.lineage import graph as writes
 from martlet.operators.lineage import impact, models, summary
 from martlet.operators.lineage.components import connected_components
 from martlet.operators.lineage.cycles import simple_cycles
@@ -16,21 +15,22 @@ from martlet.operators.lineage.graph import LineageGraph
 from martlet.operators.lineage.reach import estimate_reach
 from martlet.operators.quality.history import failing_tables
 from martlet.plans import defaults
-from martlet.plans.steps import apply_log
 from martlet.session import run_together
 from martlet.sources.exports import export_tables
 from martlet.sources.landed import source_scan
 from martlet.sources.model_files import read_model_folder
+from martlet.sources.scratch import checkpoint_table
 from martlet.sources.warehouse import Warehouse
+from martlet.stores.lineage import LineageStore
 
 
 def lineage_node_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Insert or replace nodes by name in table ``lineage_nodes``."""
-    log = writes.node_writes(source_scan(spark, source_dir, "lineage_writes"))
-    table = Warehouse(spark, target_dir).table("lineage_nodes")
-    return apply_log(table, log, writes.upsert_nodes, batches).select(
+    store = LineageStore(Warehouse(spark, target_dir))
+    store.write_nodes(source_scan(spark, source_dir, "lineage_writes"), batches)
+    return store.nodes.read().select(
         "name",
         "node_type",
         "schema_name",
@@ -49,22 +49,9 @@ def lineage_edge_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Insert or replace edges and transformations; edges with an unknown end are set aside."""
-    warehouse = Warehouse(spark, target_dir)
-    log = source_scan(spark, source_dir, "lineage_writes")
-    nodes = writes.upsert_nodes(writes.node_writes(log))
-    checked = writes.with_missing_end(writes.edge_writes(log), nodes)
-    edges = warehouse.table("lineage_edges")
-    run_together(
-        spark,
-        lambda: edges.merge(writes.accepted_edges(checked), writes.upsert_edges),
-        lambda: warehouse.table("lineage_transformations").merge(
-            writes.transformation_writes(log), writes.upsert_transformations
-        ),
-        lambda: warehouse.table("lineage_edges_rejects").append_new(
-            checked.where(F.isnotnull("missing_end")), ["seq", *writes.EDGE_KEY]
-        ),
-    )
-    return edges.read().drop("metadata")
+    store = LineageStore(Warehouse(spark, target_dir))
+    store.write_edges(source_scan(spark, source_dir, "lineage_writes"))
+    return store.edges.read().drop("metadata")
 
 
 def lineage_export(
@@ -93,12 +80,34 @@ def lineage_model_scan(
 
     Models come from the files below ``models_dir`` if it is given, else from the landed table.
     """
-    scanned = models.scan_models(_model_files(spark, source_dir, models_dir))
-    graph = models.model_graph(models.distinct_models(scanned), as_of)
+    scanned = checkpoint_table(models.scan_models(_model_files(spark, source_dir, models_dir)))
+    graph = models.model_graph(scanned, as_of)
     export_tables(Warehouse(spark, target_dir), "model_lineage", graph.tables(), ["json"], as_of)
     return scanned.select("file_path", "model_name", "model_type", "dependencies")
 
 
+def scanned_model_lineage(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    models_dir: str | None = None,
+    nodes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store the logged graph and the scanned models as one, and count each node's impact in it.
+
+    For chosen ``nodes`` this lists their ancestors, affected nodes and direct readers instead.
+    """
+    store = LineageStore(Warehouse(spark, target_dir))
+    log = source_scan(spark, source_dir, "lineage_writes")
+    store.write_edges(log)
+    store.write_nodes(log)
+    scanned = checkpoint_table(models.scan_models(_model_files(spark, source_dir, models_dir)))
+    store.add_models(models.model_graph(scanned, as_of))
+    return store.impact() if nodes is None else store.surroundings(nodes)
+
+
 def model_build_levels(
     spark: SparkSession, source_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
@@ -113,8 +122,12 @@ def lineage_report(
     target_dir: str | None = None,
     *,
     as_of: datetime = defaults.AS_OF,
+    max_paths: int | None = None,
 ) -> DataFrame:
-    """Save the graph's figures, hubs, orphans and cycles as JSON, and return the figures."""
+    """Save the graph's figures, hubs, orphans and cycles as JSON, and return the figures.
+
+    ``max_paths`` is the budget of the cycle search, which raises rather than leave a cycle out.
+    """
     warehouse, graph = Warehouse(spark, target_dir), _graph(spark, source_dir)
     folder, links = f"lineage/{run_stamp(as_of)}", graph.links
     figures, *_ = run_together(
@@ -122,7 +135,7 @@ def lineage_report(
         lambda: warehouse.save_report(summary.lineage_summary(graph), f"{folder}/summary"),
         lambda: warehouse.save_report(summary.top_connected(graph), f"{folder}/top_connected"),
         lambda: warehouse.save_report(summary.orphan_nodes(graph), f"{folder}/orphans"),
-        lambda: warehouse.save_report(simple_cycles(links), f"{folder}/cycles"),
+        lambda: warehouse.save_report(simple_cycles(links, max_paths), f"{folder}/cycles"),
     )
     return figures
 
@@ -179,8 +192,14 @@ def lineage_full(
 def lineage_subgraphs(
     spark: SparkSession, source_dir: str, *, nodes: Sequence[str] | None = None
 ) -> DataFrame:
-    """The nodes and edges upstream and downstream of each node, with their distance."""
-    return impact.subgraphs(_graph(spark, source_dir), _roots(spark, nodes))
+    """The nodes and edges upstream and downstream of chosen nodes, with their distance.
+
+    Without ``nodes``, the ten most connected ones are chosen.
+    """
+    graph, roots = _graph(spark, source_dir), _roots(spark, nodes)
+    if roots is None:
+        roots = checkpoint_table(summary.top_connected(graph).select("node"))
+    return impact.subgraphs(graph, roots)
 
 
 def lineage_impact_analysis(
@@ -226,9 +245,7 @@ def _graph(spark: SparkSession, source_dir: str) -> LineageGraph:
 
 
 def _roots(spark: SparkSession, nodes: Sequence[str] | None) -> DataFrame | None:
-    if nodes is None:
-        return None
-    return spark.range(1).select(F.explode(F.lit(list(nodes)).cast("array<string>")).alias("node"))
+    return None if nodes is None else impact.named_roots(spark, nodes)
 
 
 def _model_files(spark: SparkSession, source_dir: str, models_dir: str | None) -> DataFrame:

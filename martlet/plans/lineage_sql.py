@@ -121,14 +121,15 @@ SELECT root, source_name, target_name, hops + 1 AS hops FROM reach JOIN edges ON
 """
 
 LINEAGE_SUBGRAPHS = f"""
-WITH RECURSIVE {_REACH}
-SELECT root, 'downstream' AS side, 'node' AS kind, node AS name, NULL AS target_name, hops
-FROM reach WHERE hops > 0
-UNION ALL SELECT node, 'upstream', 'node', root, NULL, hops FROM reach WHERE hops > 0
-UNION ALL SELECT root, 'downstream', 'edge', source_name, target_name, hops + 1
-FROM reach JOIN edges ON node = source_name
-UNION ALL SELECT node, 'upstream', 'edge', source_name, target_name, hops + 1
-FROM reach JOIN edges ON root = target_name
+WITH RECURSIVE {_REACH}, listed(root, side, kind, name, target_name, hops) AS (
+    SELECT root, 'downstream', 'node', node, NULL, hops FROM reach WHERE hops > 0
+    UNION ALL SELECT node, 'upstream', 'node', root, NULL, hops FROM reach WHERE hops > 0
+    UNION ALL SELECT root, 'downstream', 'edge', source_name, target_name, hops + 1
+    FROM reach JOIN edges ON node = source_name
+    UNION ALL SELECT node, 'upstream', 'edge', source_name, target_name, hops + 1
+    FROM reach JOIN edges ON root = target_name
+)
+SELECT * FROM listed WHERE root IN (SELECT node FROM ({LINEAGE_TOP_CONNECTED}))
 """
 
 LINEAGE_FULL = f"""
@@ -241,3 +242,30 @@ SELECT model_name, (SELECT count(*) FROM parents WHERE child = model_name) AS pa
     model_name IN (SELECT model FROM stuck) AS blocked
 FROM models
 """
+
+SCANNED_MODEL_LINEAGE = f"""
+WITH RECURSIVE {_GRAPH}, {_MODELS},
+links AS MATERIALIZED (
+    SELECT source_name, target_name FROM edges
+    UNION SELECT unnest(dependencies), model_name FROM scanned
+),
+named_by AS (
+    SELECT node, 'registered' AS origin FROM nodes
+    UNION SELECT unnest(list_append(dependencies, model_name)), 'scanned' FROM scanned
+),
+paths(head, tail) AS (
+    SELECT * FROM links UNION SELECT head, target_name FROM paths JOIN links ON tail = source_name
+),
+counted AS (
+    SELECT node, if(count(*) = 2, 'both', min(origin)) AS origin,
+        node IN (SELECT model_name FROM scanned) AS is_model,
+        (SELECT count(*) FROM paths WHERE tail = node AND head != node) AS upstream_nodes,
+        (SELECT count(*) FROM paths WHERE head = node AND tail != node) AS affected_nodes,
+        (SELECT count(*) FROM paths WHERE head = node AND tail != node
+            AND tail IN (SELECT model_name FROM scanned)) AS affected_models
+    FROM named_by GROUP BY node
+)
+SELECT *, CASE WHEN affected_nodes > 5 THEN 'high' WHEN affected_nodes > 2 THEN 'medium'
+    ELSE 'low' END AS impact_level
+FROM counted
+"""

@@ -2,17 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.times import run_stamp
 from martlet.operators.alerts.raising import market_alerts
 from martlet.operators.alerts.routing import Routing, outbox_messages
+from martlet.operators.keyed import union_all
 from martlet.operators.prices import analysis, forecast, indicators, resample, snapshots, ticks
 from martlet.operators.prices.anomalies import DEFAULT_THRESHOLDS, AlertThresholds, detect_anomalies
 from martlet.operators.prices.bars import BAR_KEY, DAILY, bars_scan, current_bars, long_histories
 from martlet.operators.prices.indicators import ALERT_LOOKBACK, MACD_LOOKBACK
+from martlet.operators.prices.intervals import interval_bars
 from martlet.operators.prices.profiles import current_profiles
 from martlet.operators.series import Series, over_series
 from martlet.plans import defaults
@@ -51,16 +54,79 @@ def market_analysis_report(
     as_of: datetime = defaults.AS_OF,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Save a JSON analysis of all symbols or of chosen ones, and return its key figures."""
+    """Save a JSON analysis of all symbols or of chosen ones, and return its key figures.
+
+    A run for chosen symbols leaves the documents of the others as they were.
+    """
     documents = analysis.analysis_report(
         _analysis(spark, source_dir, as_of, symbols), company_profiles(spark, source_dir), as_of
     )
-    saved = Warehouse(spark, target_dir).save_report(documents, _report_name(as_of, "symbols"))
+    warehouse = Warehouse(spark, target_dir)
+    saved = warehouse.save_report(documents, _report_name(as_of, "symbols"), _is_chosen(symbols))
     return saved.selectExpr(
         "symbol", "profile.name AS company_name", "performance.*", "risk.level AS risk_level"
     )
 
 
+def market_interval_analysis(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    requests: Sequence[tuple[str, str]] = defaults.ANALYSIS_REQUESTS,
+    symbols: Sequence[str] | None = None,
+    snapshot: bool = False,
+) -> DataFrame:
+    """Run the complete analysis for each ``(period, interval)`` in ``requests``."""
+    warehouse = Warehouse(spark, target_dir)
+    options = {"as_of": as_of, "symbols": symbols, "snapshot": snapshot}
+    analyses = [
+        partial(analyse_interval, warehouse, source_dir, period, interval, **options)
+        for period, interval in dict.fromkeys(map(tuple, requests))
+    ]
+    return union_all(run_together(spark, *analyses))
+
+
+def analyse_interval(
+    warehouse: Warehouse,
+    source_dir: str,
+    period: str,
+    interval: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    symbols: Sequence[str] | None = None,
+    snapshot: bool = False,
+) -> DataFrame:
+    """Save a JSON analysis per symbol over a trailing period of bars at ``interval``.
+
+    Windows count bars, whatever the interval. Other requests' and symbols' documents stay as they
+    were. With ``snapshot``, the bars and indicators are saved as CSV too. Returns the key figures.
+    """
+    spark, request = warehouse.spark, f"{period}_{interval}"
+    bars = interval_bars(partial(source_scan, spark, source_dir), period, interval, as_of, symbols)
+    measured = indicators.technical_indicators(bars)
+    if snapshot:
+        measured = checkpoint_table(measured)
+        stamped = measured.select(F.lit(run_stamp(as_of)).alias("run_stamp"), "*")
+        SnapshotStore(warehouse, f"stock_data_{request}").save(stamped, [as_of], symbols)
+    profiles = company_profiles(spark, source_dir)
+    documents = analysis.analysis_report(analysis.analyse(measured), profiles, as_of)
+    saved = warehouse.save_report(documents, _report_name(as_of, request), _is_chosen(symbols))
+    figures = saved.select(
+        F.lit(period).alias("period"),
+        F.lit(interval).alias("bar_interval"),
+        "symbol",
+        F.col("profile.name").alias("company_name"),
+        "performance.*",
+        F.col("risk.level").alias("risk_level"),
+        "technical_summary.trend",
+        F.sort_array("anomalies.alert_kind").alias("alerts"),
+        "advice",
+    )
+    return figures.withColumnRenamed("latest_date", "latest_bar").drop("day_change")
+
+
 def market_recommendations(
     spark: SparkSession, source_dir: str, *, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
@@ -115,7 +181,7 @@ def market_monitoring_run(
         saved = warehouse.save_report(documents, _report_name(as_of, "symbols"))
         summary = analysis.overall_summary(saved.select("performance.*", "anomalies"))
         alerts = market_alerts(analysis.latest_anomalies(saved), as_of)
-        outbox = warehouse.table("market_alert_outbox")
+        outbox = warehouse.daily_table("market_alert_outbox")
         run_together(
             spark,
             lambda: warehouse.save_report(summary, _report_name(as_of, "summary")),
@@ -217,14 +283,16 @@ def volatility_forecast(
     target_dir: str | None = None,
     *,
     forecast_from: date = defaults.FORECAST_FROM,
+    largest_move: float = forecast.LARGEST_MOVE,
 ) -> DataFrame:
     """Learn from the bars before ``forecast_from``, and forecast volatility at each later bar.
 
-    The model is saved with its held-out error as report ``volatility_model``.
+    Moves count as ``largest_move`` at most, so that splits and bad quotes do not steer the fit.
+    Report ``volatility_model`` holds the model, whether it was ``fitted``, and its held-out error.
     """
     raw = source_scan(spark, source_dir, "raw_bars")
-    examples = checkpoint_table(forecast.forecast_examples(raw))
-    model = forecast.train_volatility_model(examples, forecast_from)
+    examples = checkpoint_table(forecast.forecast_examples(raw, largest_move))
+    model = forecast.train_volatility_model(examples, forecast_from, largest_move)
     forecasts = examples.where(F.col("bar_date") >= forecast_from).select(
         *BAR_KEY, "realized_volatility", model.predict().alias("predicted_volatility")
     )
@@ -269,5 +337,9 @@ def _saved_runs(
     return store
 
 
+def _is_chosen(symbols: Sequence[str] | None) -> Column | None:
+    return None if symbols is None else F.col("symbol").isin(list(symbols))
+
+
 def _report_name(as_of: datetime, part: str) -> str:
     return f"market/{run_stamp(as_of)}/{part}"

@@ -96,13 +96,17 @@ profiles AS (
 )
 """
 
+_LATEST = f"""
+{INDICATOR_TABLES}, {_PROFILES},
+latest AS (SELECT *, coalesce(100 * price_change, 0) AS change FROM indicators WHERE is_latest)
+"""
+
 _QUARTER = f"""
 {BAR_TABLES},
 series AS (
     SELECT *, bar_date AS "at" FROM bars WHERE bar_date BETWEEN '2025-04-01' AND '2025-06-30'
 ),
-{INDICATOR_TABLES}, {_PROFILES},
-latest AS (SELECT *, coalesce(100 * price_change, 0) AS change FROM indicators WHERE is_latest)
+{_LATEST}
 """
 
 COMPANY_PROFILES = f"WITH {_PROFILES} SELECT * FROM profiles"
@@ -127,9 +131,8 @@ SELECT symbol, alert_kind, "at" AS bar_date, 'data_quality' AS alert_type, sever
 FROM alerts WHERE is_latest
 """
 
-MARKET_ANALYSIS_REPORT = f"""
-WITH {_QUARTER}
-SELECT symbol, name AS company_name, n AS bar_count, bar_date AS latest_date,
+_PERFORMANCE = """
+SELECT symbol, name AS company_name, n AS bar_count, "at" AS latest_date,
     close_price AS current_price, step AS day_change, change AS day_change_percent,
     if(n > 5, 100 * week_change, 0) AS week_change_percent,
     100 * period_change AS month_change_percent, volume, avg_volume, rsi, volatility,
@@ -138,8 +141,7 @@ SELECT symbol, name AS company_name, n AS bar_count, bar_date AS latest_date,
 FROM latest LEFT JOIN profiles USING (symbol)
 """
 
-MARKET_RECOMMENDATIONS = f"""
-WITH {_QUARTER}
+_ADVICE = """
 SELECT symbol, if(ma_5 > ma_20 AND ma_20 > ma_50, 'bullish', 'bearish') AS trend,
     CASE WHEN round(rsi, 9) > 70 THEN 'overbought' WHEN round(rsi, 9) < 30 THEN 'oversold'
         ELSE 'neutral' END AS rsi_signal,
@@ -156,6 +158,9 @@ SELECT symbol, if(ma_5 > ma_20 AND ma_20 > ma_50, 'bullish', 'bearish') AS trend
 FROM latest
 """
 
+MARKET_ANALYSIS_REPORT = f"WITH {_QUARTER} {_PERFORMANCE}"
+MARKET_RECOMMENDATIONS = f"WITH {_QUARTER} {_ADVICE}"
+
 _CHANGE_RANGE = """
     min(change) AS min_change_percent, max(change) AS max_change_percent,
     avg(change) AS avg_change_percent
@@ -259,3 +264,39 @@ SELECT tick_id, symbol, ts, price, ewm_12, ewm_26, macd, macd_signal,
     macd - macd_signal AS macd_histogram
 FROM with_macd
 """
+
+
+def _interval_analysis(period: str, interval: str, series: str) -> str:
+    return f"""
+    WITH {BAR_TABLES}, {TICK_TABLES}, series AS ({series}), {_LATEST},
+    raised AS (
+        SELECT symbol, list(alert_kind ORDER BY alert_kind) AS kinds
+        FROM alerts WHERE is_latest GROUP BY symbol
+    )
+    SELECT '{period}' AS period, '{interval}' AS bar_interval, symbol, company_name, bar_count,
+        latest_date::TIMESTAMP AS latest_bar, current_price, day_change_percent,
+        week_change_percent, month_change_percent, volume, avg_volume, rsi, volatility, risk_level,
+        trend, coalesce(kinds, []) AS alerts, advice
+    FROM ({_PERFORMANCE}) JOIN ({_ADVICE}) USING (symbol) LEFT JOIN raised USING (symbol)
+    """
+
+
+def _calendar_series(unit: str, first_day: str) -> str:
+    return f"""
+    SELECT symbol, date_trunc('{unit}', bar_date) AS "at", sum(volume)::BIGINT AS volume,
+        last(close_price ORDER BY bar_date) AS close_price
+    FROM bars WHERE bar_date BETWEEN '{first_day}' AND '2025-06-30' GROUP BY 1, 2
+    """
+
+
+_QUARTER_HOURS = """
+    SELECT *, bucket_start AS "at" FROM tick_bars
+    WHERE bar_interval = '15m' AND bucket_start::DATE BETWEEN '2025-06-26' AND '2025-06-30'
+"""
+
+MARKET_INTERVAL_ANALYSIS = f"""
+({_interval_analysis("5d", "15m", _QUARTER_HOURS)})
+UNION ALL ({_interval_analysis("6mo", "1d", _calendar_series("day", "2025-01-01"))})
+UNION ALL ({_interval_analysis("2y", "1wk", _calendar_series("week", "2023-07-01"))})
+UNION ALL ({_interval_analysis("max", "1mo", _calendar_series("month", "-infinity"))})
+"""

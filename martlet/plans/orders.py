@@ -31,18 +31,7 @@ from martlet.plans.steps import QualityError, store_test_results
 from martlet.sources.landed import source_scan
 from martlet.sources.scratch import checkpoint_table
 from martlet.sources.warehouse import Warehouse
-
-# How the models of each layer are published.
-LAYERS = {"staging": "view", "intermediate": "table", "marts": "table", "prices": "view"}
-MODEL_LAYERS = {
-    "stg_orders": "staging",
-    "stg_line_items": "staging",
-    "int_order_items": "intermediate",
-    "int_order_items_summary": "intermediate",
-    "fct_orders": "marts",
-    "stg_prices": "prices",
-    "fct_price_performance": "prices",
-}
+from martlet.stores.models import ORDER_MODELS, ModelStore
 
 ORDER_STATUSES = ("P", "O", "F")
 FIRST_ORDER_DAY = date(1990, 1, 1)
@@ -97,7 +86,7 @@ def order_mart_build(
 ) -> DataFrame:
     """Publish the five order models, run their data tests, and return the published fact."""
     warehouse = Warehouse(spark, target_dir)
-    published = publish_order_models(warehouse, source_dir)
+    published = ModelStore(warehouse).publish(list(ORDER_MODELS), source_dir, as_of)
     store_test_results(warehouse, "order_test", order_suites(published, as_of), strict)
     return published["fct_orders"]
 
@@ -116,8 +105,11 @@ def order_mart_tests(
     """
     warehouse = Warehouse(spark, target_dir)
     orders, lines = _staged(spark, source_dir)
-    stored = warehouse.table("fct_orders")
-    fact = stored.read() if stored.exists() else checkpoint_table(order_fact(spark, source_dir))
+    published = ModelStore(warehouse)
+    if published.has("fct_orders"):
+        fact = published.read("fct_orders")
+    else:
+        fact = checkpoint_table(order_fact(spark, source_dir))
     tables = {"stg_orders": orders, "stg_line_items": lines, "fct_orders": fact}
     suites = order_suites(tables, as_of)
     results = store_test_results(warehouse, "order_test", suites, strict, keep_violations=True)
@@ -150,12 +142,12 @@ def order_quality_run(
     The fact is the published one if the target has it, and else is built from the sources.
     """
     warehouse = Warehouse(spark, target_dir)
+    published = ModelStore(warehouse)
     builders = {"stg_orders": order_staging, "fct_orders": order_fact}
 
     @cache
     def load(name: str) -> DataFrame:
-        stored = warehouse.table(name)
-        return stored.read() if stored.exists() else builders[name](spark, source_dir)
+        return published.read(name) if published.has(name) else builders[name](spark, source_dir)
 
     results = run_all_checks(spark, load, checks, as_of, fail_on_error)
     saved = warehouse.save_report(results, f"order_quality/{run_stamp(as_of)}")
@@ -172,42 +164,32 @@ def order_mart_late_line_merge(
     *,
     late_from: datetime = defaults.LATE_LINES_FROM,
 ) -> DataFrame:
-    """Store the fact of the lines shipped before ``late_from``, then merge in the others."""
+    """Store the fact of the lines shipped before ``late_from``, then merge in the others.
+
+    The fact is table ``fct_orders_incremental``. A rerun, stopped or not, takes nothing out of it.
+    """
     orders, lineitem = order_staging(spark, source_dir), source_scan(spark, source_dir, "lineitem")
     is_late = F.col("l_shipdate") >= moment(late_from)
     early = models.stg_line_items(lineitem.where(~is_late | F.isnull("l_shipdate")))
     late = models.stg_line_items(lineitem.where(is_late))
 
     warehouse = Warehouse(spark, target_dir)
-    warehouse.table("fct_orders").replace(models.fct_orders_from_lines(orders, early))
-    return catch_up_fact(warehouse, orders, late, f"shipped from {late_from.isoformat()}")
+    catch_up_fact(warehouse, orders, early, "early")
+    fact = catch_up_fact(warehouse, orders, late, "late")
+    return fact.withColumn("merge_action", models.merge_action("early")).drop("batches")
 
 
 def catch_up_fact(
-    warehouse: Warehouse, orders: DataFrame, late_lines: DataFrame, batch_id: str
+    warehouse: Warehouse, orders: DataFrame, lines: DataFrame, batch: str
 ) -> DataFrame:
-    """Add a batch of staged lines to the published fact, once, and return the fact."""
-    fact = warehouse.table("fct_orders")
-    fact.update(models.fct_orders_from_lines(orders, late_lines), models.merge_late_lines, batch_id)
-    return fact.read()
-
+    """Merge a named batch of staged lines into the incremental fact, and return the fact.
 
-def publish_order_models(
-    warehouse: Warehouse, source_dir: str, layers: Mapping[str, str] = LAYERS
-) -> dict[str, DataFrame]:
-    """Publish each order model from the published form of the models that it reads."""
-    published = {}
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        published[name] = warehouse.materialize(rows, name, layers[MODEL_LAYERS[name]])
-        return published[name]
-
-    orders = publish("stg_orders", order_staging(warehouse.spark, source_dir))
-    lines = publish("stg_line_items", order_line_staging(warehouse.spark, source_dir))
-    items = publish("int_order_items", models.order_items(orders, lines))
-    summary = publish("int_order_items_summary", models.order_items_summary(items))
-    publish("fct_orders", models.fct_orders(orders, summary))
-    return published
+    Only the months of the batch's orders are rewritten; an order's date must not change.
+    """
+    month = F.coalesce(F.trunc("order_date", "month").cast("string"), F.lit("undated"))
+    fact = warehouse.table("fct_orders_incremental", part_of=month, key=["order_key"])
+    fact.update(models.batch_fact(orders, lines, batch), models.merge_batch_fact)
+    return fact.read()
 
 
 def order_suites(tables: Mapping[str, DataFrame], as_of: datetime) -> dict[str, Suite]:

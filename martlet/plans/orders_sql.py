@@ -1,5 +1,7 @@
 """What the order jobs and the daily build return, in DuckDB SQL over the landed tables."""
 
+from martlet.plans.prices_sql import PRICE_PERFORMANCE_FACT, PRICE_STAGING_MODEL
+
 _MODELS = """
 stg_orders AS (
     SELECT o_orderkey AS order_key, o_custkey AS customer_key, o_orderstatus AS status_code,
@@ -151,3 +153,39 @@ UNION ALL SELECT 'fct_orders', 'table', count(*), count(DISTINCT order_key) FROM
 UNION ALL SELECT 'stg_prices', 'view', count(*), count(DISTINCT symbol) FROM prices
 UNION ALL SELECT 'fct_price_performance', 'view', count(*), count(DISTINCT symbol) FROM prices
 """
+
+
+def _null_counts(name: str, rows: str, key: str) -> str:
+    return f"""
+    WITH model AS MATERIALIZED ({rows})
+    SELECT '{name}' AS asset_id, column_name, null_count, (SELECT count(*) FROM model) AS row_count,
+        (SELECT count(DISTINCT ({key})) FROM model) AS key_count
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM model) ON COLUMNS(*)
+        INTO NAME column_name VALUE null_count)
+    """
+
+
+WAREHOUSE_CATALOG_UPDATE = f"""
+WITH counted AS (
+    ({_null_counts("stg_orders", ORDER_STAGING, "order_key")})
+    UNION ALL ({_null_counts("stg_line_items", ORDER_LINE_STAGING, "order_item_key")})
+    UNION ALL ({_null_counts("int_order_items", ORDER_ITEM_DISCOUNTS, "order_item_key")})
+    UNION ALL ({_null_counts("int_order_items_summary", f"WITH {_MODELS} FROM sums", "order_key")})
+    UNION ALL ({_null_counts("fct_orders", ORDER_FACT, "order_key")})
+    UNION ALL ({_null_counts("stg_prices", PRICE_STAGING_MODEL, "symbol, trading_date")})
+    UNION ALL (
+        {_null_counts("fct_price_performance", PRICE_PERFORMANCE_FACT, "symbol, trading_date")})
+),
+measured AS (
+    SELECT * EXCLUDE (key_count),
+        if(row_count = 0, 0, 1 - avg(null_count) OVER (PARTITION BY asset_id) / row_count)
+            AS completeness,
+        if(row_count = 0, 0, key_count / row_count) AS uniqueness
+    FROM counted
+)
+SELECT *, (completeness + uniqueness) / 2 AS quality_score,
+    CASE WHEN round(quality_score, 9) >= 0.95 THEN 'excellent'
+        WHEN round(quality_score, 9) >= 0.85 THEN 'good'
+        WHEN round(quality_score, 9) >= 0.70 THEN 'fair' ELSE 'poor' END AS quality_level
+FROM measured
+"""

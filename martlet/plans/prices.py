@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.times import moment
 from martlet.operators.prices import bars, feed_quality
-from martlet.operators.prices.performance import fct_price_performance, signal_screen
+from martlet.operators.prices.performance import signal_screen
 from martlet.operators.prices.staging import stg_prices
 from martlet.operators.quality.profiling import column_profile
 from martlet.operators.quality.rules import Rule
@@ -18,7 +18,9 @@ from martlet.plans import defaults
 from martlet.plans.steps import store_test_results
 from martlet.session import run_together
 from martlet.sources.landed import source_scan
+from martlet.sources.scratch import RollingCheckpoint
 from martlet.sources.warehouse import Warehouse
+from martlet.stores.models import PRICE_MODELS, ModelStore
 
 
 def price_staging_model(
@@ -30,8 +32,8 @@ def price_staging_model(
     kind: str = "view",
 ) -> DataFrame:
     """Publish ``stg_prices``: every usable bar with candle metrics, indicators and classes."""
-    staged = stg_prices(source_scan(spark, source_dir, "raw_bars"), as_of)
-    return Warehouse(spark, target_dir).materialize(staged, "stg_prices", kind)
+    store = ModelStore(Warehouse(spark, target_dir))
+    return store.publish(["stg_prices"], source_dir, as_of, {"prices": kind})["stg_prices"]
 
 
 def price_performance_fact(
@@ -43,7 +45,8 @@ def price_performance_fact(
     kind: str = "view",
 ) -> DataFrame:
     """Publish ``stg_prices`` and, from it, ``fct_price_performance`` with changes and signals."""
-    published = publish_price_models(Warehouse(spark, target_dir), source_dir, as_of, kind)
+    store = ModelStore(Warehouse(spark, target_dir))
+    published = store.publish(list(PRICE_MODELS), source_dir, as_of, {"prices": kind})
     return published["fct_price_performance"]
 
 
@@ -140,9 +143,9 @@ def price_history_merge(
     *,
     cutoffs: Sequence[datetime] = defaults.FETCH_CUTOFFS,
 ) -> DataFrame:
-    """Merge a delivery of bars into the stored history, in batches cut by fetch time.
+    """Merge the landed bars into the stored history, in batches cut by fetch time.
 
-    A source folder is one delivery: merging it again changes nothing.
+    Rows are known by their ``load_seq``, so a feed that has grown adds just its new rows.
     """
     raw = source_scan(spark, source_dir, "raw_bars")
     warehouse = Warehouse(spark, target_dir)
@@ -150,30 +153,34 @@ def price_history_merge(
     for start, end in pairwise([None, *sorted(cutoffs), None]):
         batch = raw if start is None else raw.where(fetched >= moment(start))
         batch = batch if end is None else batch.where(fetched.isNull() | (fetched < moment(end)))
-        merge_price_batch(warehouse, batch, f"{source_dir} from {start} to {end}")
+        merge_price_batch(warehouse, batch)
     return warehouse.table("price_history").read()
 
 
-def merge_price_batch(warehouse: Warehouse, raw: DataFrame, batch_id: str) -> None:
-    """Upsert landed bars into ``price_history``, once, rewriting only the quarters they touch."""
-    history = warehouse.table("price_history", part_of=F.trunc("bar_date", "quarter"))
-    usable = bars.usable_bars(raw).withColumn("versions", F.lit(1))
-    run_together(
-        warehouse.spark,
-        lambda: history.merge(usable, bars.consolidate_history, batch_id),
-        lambda: warehouse.table("price_history_rejects").append(bars.unusable_bars(raw), batch_id),
-    )
-
+def merge_price_batch(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Upsert landed bars into ``price_history``, rewriting only the quarters that new rows touch.
 
-def publish_price_models(
-    warehouse: Warehouse, source_dir: str, as_of: datetime, kind: str
-) -> dict[str, DataFrame]:
-    """Publish the staging model, then the fact from its published form."""
-    staged = price_staging_model(
-        warehouse.spark, source_dir, warehouse.root, as_of=as_of, kind=kind
+    Table ``price_history_loads`` lists the rows that were merged. It is extended last and the
+    versions are counted from it, so a batch that is run again writes the same history.
+    """
+    quarter = F.trunc("bar_date", "quarter")
+    history = warehouse.table("price_history", part_of=quarter, key=bars.BAR_KEY)
+    loads = warehouse.table("price_history_loads", part_of=quarter)
+
+    def merge() -> None:
+        written = RollingCheckpoint(warehouse.spark)
+        unseen = loads.new_rows(bars.usable_bars(raw), ["load_seq"])
+        new, quarters = written.save_and_list(unseen, quarter.cast("string"))
+        listed = new.select(*bars.BAR_KEY, "load_seq")
+        seen = listed.union(loads.read(quarters)) if loads.exists() else listed
+        history.merge(bars.with_versions(new, seen), bars.consolidate_history)
+        loads.append(listed)
+        written.discard()
+
+    rejects = warehouse.table("price_history_rejects")
+    run_together(
+        warehouse.spark, merge, lambda: rejects.append_new(bars.unusable_bars(raw), ["load_seq"])
     )
-    fact = warehouse.materialize(fct_price_performance(staged), "fct_price_performance", kind)
-    return {"stg_prices": staged, "fct_price_performance": fact}
 
 
 def price_suites(

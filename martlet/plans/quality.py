@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.operators.alerts.raising import quality_alerts
 from martlet.operators.quality import history
 from martlet.plans import defaults
+from martlet.session import run_together
 from martlet.sources.landed import source_scan
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.warehouse import Warehouse, report_table
 
 
 def quality_run_report(
@@ -18,10 +19,18 @@ def quality_run_report(
     *,
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
-    """Save a JSON report per quality run, and return each run's summary as read back."""
-    documents = history.quality_documents(_results(spark, source_dir), as_of)
-    saved = Warehouse(spark, target_dir).save_report(documents, "quality_runs")
-    return saved.select("run_id", "summary.*").distinct()
+    """Save one JSON report per quality run, and return each run's summary as read back.
+
+    Each report names the table of JSON lines that holds its checks.
+    """
+    warehouse, results = Warehouse(spark, target_dir), _results(spark, source_dir)
+    documents = history.quality_documents(results, as_of, report_table("quality_checks"))
+    saved, _ = run_together(
+        spark,
+        lambda: warehouse.save_report(documents, "quality_runs"),
+        lambda: warehouse.save_report(history.check_details(results), "quality_checks"),
+    )
+    return saved.select("run_id", "summary.*")
 
 
 def quality_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that replay a landed table through a streaming monitor and return the table it keeps."""
+"""Jobs that replay a landed table through a streaming monitor and return the table it keeps.
+
+Run again with the same target, a job delivers only the rows that have been added since.
+"""
 
 from functools import partial
 
@@ -8,34 +11,34 @@ from martlet.operators.alerts.routing import Routing
 from martlet.plans import defaults
 from martlet.sources.warehouse import Warehouse
 from martlet.streaming import alerts, catalog, errors, prices
-from martlet.streaming.runner import replay
+from martlet.streaming.runner import Monitor, replay
+
+# The bulk of an error event, which no monitor reads.
+_ERROR_DETAILS = ("stack_trace", "context")
 
 
 def stream_error_patterns(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Keep the error pattern table current from a stream of errors."""
-    warehouse = Warehouse(spark, target_dir)
-    replay(errors.watch_patterns, source_dir, "error_events", warehouse, deliveries)
-    return warehouse.table(errors.PATTERNS).read()
+    warehouse, monitor = Warehouse(spark, target_dir), errors.watch_patterns
+    return _replay_errors(monitor, source_dir, warehouse, errors.PATTERNS, deliveries)
 
 
 def stream_error_notifications(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Decide as each error arrives whether it is serious or repeated enough to notify."""
-    warehouse = Warehouse(spark, target_dir)
-    replay(errors.watch_notifications, source_dir, "error_events", warehouse, deliveries)
-    return warehouse.table(errors.NOTIFICATIONS).read()
+    warehouse, monitor = Warehouse(spark, target_dir), errors.watch_notifications
+    return _replay_errors(monitor, source_dir, warehouse, errors.NOTIFICATIONS, deliveries)
 
 
 def stream_error_rates(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Keep hourly error counts per severity, and flag the hours that reach a threshold."""
-    warehouse = Warehouse(spark, target_dir)
-    replay(errors.watch_rates, source_dir, "error_events", warehouse, deliveries)
-    return warehouse.table(errors.RATES).read()
+    warehouse, monitor = Warehouse(spark, target_dir), errors.watch_rates
+    return _replay_errors(monitor, source_dir, warehouse, errors.RATES, deliveries)
 
 
 def stream_price_alerts(
@@ -43,7 +46,7 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Raise price, volume, RSI and volatility alerts on daily bars as they land."""
     warehouse = Warehouse(spark, target_dir)
-    replay(prices.watch_bars, source_dir, "raw_bars", warehouse, deliveries)
+    replay(prices.watch_bars, source_dir, "raw_bars", warehouse, prices.PRICE_ALERTS, deliveries)
     return warehouse.table(prices.PRICE_ALERTS).read()
 
 
@@ -52,7 +55,7 @@ def stream_tick_bars(
 ) -> DataFrame:
     """Keep five-minute bars from a stream of trades, corrected when late trades arrive."""
     warehouse = Warehouse(spark, target_dir)
-    replay(prices.watch_ticks, source_dir, "price_ticks", warehouse, deliveries)
+    replay(prices.watch_ticks, source_dir, "price_ticks", warehouse, prices.TICK_BARS, deliveries)
     return warehouse.table(prices.TICK_BARS).read()
 
 
@@ -67,7 +70,7 @@ def stream_alert_outbox(
     """Route alerts into the outbox as they arrive, exactly once per alert and channel."""
     warehouse = Warehouse(spark, target_dir)
     monitor = partial(alerts.watch_alerts, routing=routing)
-    replay(monitor, source_dir, "alert_requests", warehouse, deliveries)
+    replay(monitor, source_dir, "alert_requests", warehouse, alerts.OUTBOX, deliveries)
     return warehouse.table(alerts.OUTBOX).read()
 
 
@@ -76,8 +79,15 @@ def stream_catalog_assets(
 ) -> DataFrame:
     """Keep the stored assets current from a stream of writes."""
     warehouse = Warehouse(spark, target_dir)
-    replay(catalog.watch_assets, source_dir, "asset_writes", warehouse, deliveries)
+    replay(catalog.watch_assets, source_dir, "asset_writes", warehouse, catalog.ASSETS, deliveries)
     columns = """
         id seq name schema_name table_name classification owner quality_level quality_score writes
     """.split()
     return warehouse.table(catalog.ASSETS).read().select(*columns)
+
+
+def _replay_errors(
+    monitor: Monitor, source_dir: str, warehouse: Warehouse, name: str, deliveries: int
+) -> DataFrame:
+    replay(monitor, source_dir, "error_events", warehouse, name, deliveries, _ERROR_DETAILS)
+    return warehouse.table(name).read()

@@ -17,9 +17,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def uri_path(self) -> str:
-        """The absolute path as it stands, escaped, in the URIs of Spark's input files."""
-        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().getRawPath()
+    def uri(self) -> str:
+        """The folder's absolute, escaped URI."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
 
     def new_name(self, label: str) -> str:
         """A name that nothing has yet, for a subfolder that the caller is about to write."""
@@ -34,14 +34,13 @@ class Folder:
             raise PermissionError(f"{self.path(name)} was not made by this run")
         self._system.delete(self._at(name), True)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._at(name))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._at(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
@@ -62,11 +61,8 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, never in place of another."""
-        if self.names(name) or not self._system.rename(self._at(draft), self._at(name)):
+        if self.has(name) or not self._system.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path(name)} was written by someone else in the meantime")
 
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._at(pattern)) or []

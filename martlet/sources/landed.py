@@ -76,6 +76,11 @@ def source_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame
     return spark.readStream.schema(source_schema(name)).parquet(landing_dir)
 
 
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table in the layout of source ``name``."""
+    return spark.read.schema(source_schema(name)).parquet()
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` in the layout of source ``name``, with nulls for the columns that they lack."""
     return rows.to(StructType.fromDDL(source_schema(name)))

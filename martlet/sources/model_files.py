@@ -1,32 +1,59 @@
-"""Reading a folder of SQL model files."""
+"""Reading a folder of SQL model files.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own readers gather all paths in one process and hide names that start with a dot or an
+underscore, as many models' do. The folder is therefore walked by tasks, a level at a time.
+"""
+
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.operators.keyed import spread, union_all
 from martlet.sources.files import Folder
+from martlet.sources.scratch import RollingCheckpoint
 
-_SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
+_FILES_AT_ONCE = 100
 
 
 def read_model_folder(spark: SparkSession, models_dir: str) -> DataFrame:
-    """The ``.sql`` files at any depth below ``models_dir``, as ``(file_path, sql_text)``.
+    """All ``.sql`` files at any depth below ``models_dir``, as ``(file_path, sql_text)``.
 
-    Paths are relative to the folder. Like every Spark reader, this one does not see files and
-    folders whose name starts with a dot or an underscore.
+    Paths are relative to the folder, which must lie on a file system that PyArrow opens on the
+    executors. A folder or file that cannot be read is an error.
     """
-    prefix = len(Folder(spark, models_dir).uri_path().rstrip("/")) + 1
-    texts = spark.read.text(
-        models_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.sql"
-    )
-    # An empty file is a model too. It gives no row, but it is in Spark's listing.
-    listed = spark.createDataFrame([(uri,) for uri in texts.inputFiles()], "uri string")
-    contents = texts.select(_relative(F.col("_metadata.file_path"), prefix), "value")
-    files = listed.select(_relative(F.col("uri"), prefix)).join(contents, "file_path", "left")
-    return files.fillna("").toDF("file_path", "sql_text")
-
-
-def _relative(uri: Column, prefix: int) -> Column:
-    """The unescaped path of ``uri`` without its first ``prefix`` characters."""
-    escaped = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(prefix + 1))
-    # In a path, unlike in a web form, a plus sign is not an escaped space.
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    uri = Folder(spark, models_dir).uri().replace("s3a://", "s3://", 1)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            if entries := system.get_file_info(fs.FileSelector(posixpath.join(root, folder))):
+                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+                flags = [entry.type == fs.FileType.Directory for entry in entries]
+                yield pa.record_batch({"file_path": paths, "is_folder": flags})
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+
+        def text(path: str) -> str:
+            with system.open_input_stream(posixpath.join(root, path)) as stream:
+                return stream.read().decode(errors="replace")
+
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_AT_ONCE):
+                paths = batch["file_path"][first : first + _FILES_AT_ONCE].to_pylist()
+                yield pa.record_batch({"file_path": paths, "sql_text": list(map(text, paths))})
+
+    folders, pending, levels = spark.range(1).select(F.lit("").alias("file_path")), 1, []
+    while pending:
+        entries = spread(folders, "file_path").mapInArrow(
+            list_folders, "file_path string, is_folder boolean"
+        )
+        level, pending = RollingCheckpoint(spark).save_and_count(entries, "is_folder")
+        levels.append(level)
+        folders = level.where("is_folder")
+    files = union_all(levels).where("NOT is_folder AND endswith(file_path, '.sql')")
+    return spread(files, "file_path").mapInArrow(read_texts, "file_path string, sql_text string")

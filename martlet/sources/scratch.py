@@ -1,17 +1,25 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of a loop, and tells the optimizer its
-true size, so that Spark broadcasts it only when it really is small.
+true size, so that Spark broadcasts it only when it really is small. A process keeps its tables in a
+subfolder of its own, which it removes when it ends.
 """
 
+import atexit
 import tempfile
+from contextlib import suppress
+from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.session import is_local
 from martlet.sources.files import Folder
 
+_own_folders: dict[str, str] = {}
+_own_folders_lock = Lock()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -28,6 +36,24 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """This process's own folder below ``scratch_root``."""
+    with _own_folders_lock:
+        root = scratch_root(spark)
+        if root not in _own_folders:
+            parent = Folder(spark, root)
+            name = parent.new_name("martlet")
+            atexit.register(_discard_at_exit, parent, name)
+            _own_folders[root] = parent.path(name)
+        return _own_folders[root]
+
+
+def _discard_at_exit(parent: Folder, name: str) -> None:
+    # The JVM may have ended first.
+    with suppress(Py4JError, OSError):
+        parent.discard(name)
+
+
 def checkpoint_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
     return RollingCheckpoint(rows.sparkSession).save(rows)
@@ -38,12 +64,12 @@ class RollingCheckpoint:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = Folder(spark, scratch_root(spark))
+        self._folder = Folder(spark, scratch_folder(spark))
         self._current: str | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them. The state saved before can no longer be read."""
-        name = self._folder.new_name("martlet-step")
+        name = self._folder.new_name("step")
         rows.write.parquet(self._folder.path(name))
         self.discard()
         self._current = name
@@ -55,6 +81,14 @@ class RollingCheckpoint:
         saved = self.save(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
         return saved, seen.get["rows"]
 
+    def save_and_list(self, rows: DataFrame, label: Column | None) -> tuple[DataFrame, set | None]:
+        """Like ``save``, and gather the values of any ``label``. They must be few, as days are."""
+        if label is None:
+            return self.save(rows), None
+        seen = Observation()
+        saved = self.save(rows.observe(seen, F.collect_set(label).alias("labels")))
+        return saved, set(seen.get["labels"])
+
     def discard(self) -> None:
         """Delete the state that was saved last."""
         if self._current:

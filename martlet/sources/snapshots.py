@@ -35,9 +35,14 @@ class SnapshotStore:
         self.bars = warehouse.table(f"snapshots/{data_type}/bars", "csv", run)
         self.manifests = warehouse.table(f"snapshots/{data_type}/manifests", "json", run)
 
-    def save(self, rows: DataFrame, runs: Sequence[datetime]) -> None:
-        """Store ``rows``, which carry their ``run_stamp``, in place of those runs only."""
+    def save(
+        self, rows: DataFrame, runs: Sequence[datetime], symbols: Collection[str] | None = None
+    ) -> None:
+        """Store ``rows``, which carry their ``run_stamp``, in place of those runs and symbols."""
         stamps = [run_stamp(run) for run in runs]
+        if symbols is not None and self.bars.exists():
+            others = self.bars.read(stamps).where(~F.col("symbol").isin(list(symbols)))
+            rows = rows.unionByName(others)
         self.bars.replace_parts(stamps, rows)
         manifests = snapshot_manifest(self.bars.read(stamps), self._data_type)
         self.manifests.replace_parts(stamps, manifests)
@@ -53,10 +58,13 @@ class SnapshotStore:
         return sorted(self.bars.parts(_ARCHIVE_CODEC))
 
     def archive_aged(self, as_of: datetime, days: int = 30) -> None:
-        """Replace by gzip files the runs that are more than ``days`` whole days old."""
+        """Replace by gzip files the runs that are more than ``days`` whole days old.
+
+        Plain files of earlier runs are not deleted but listed for expiry; see ``Table.expire``.
+        """
         youngest = run_stamp(as_of - timedelta(days=days + 1))
         for table in (self.bars, self.manifests):
             aged = [run for run in table.parts() - table.parts(_ARCHIVE_CODEC) if run <= youngest]
             if aged:
                 table.replace_parts(aged, table.read(aged), _ARCHIVE_CODEC)
-                table.release()
+                table.expire()

@@ -7,18 +7,31 @@ time.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlet.session import shuffle_tasks
 from martlet.sources.files import Folder
 from martlet.sources.formats import read_files, require_format, write_files
-from martlet.sources.scratch import scratch_root
+from martlet.sources.scratch import RollingCheckpoint, scratch_folder
 
 _PART = "table_part"
+# A feed's appends are merged whenever a part has this many folders of one generation.
+_FOLD_WIDTH = 16
+
+
+class Batch(NamedTuple):
+    """One of the batches that a ``feed`` delivers in the order of their ``number``."""
+
+    feed: str
+    number: int
 
 
 @dataclass(frozen=True)
@@ -26,15 +39,20 @@ class _Manifest:
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    hash_parts: int | None = None
+    view: dict | None = None
 
 
 class Table:
     """A stored table whose every change is all or nothing.
 
-    ``part_of`` gives each row a short, non-null name such as its day or month. Merges then
-    rewrite only the parts that a batch touches. A change that names a ``batch_id`` is skipped
-    when that batch has been applied before.
+    ``part_of`` gives each row a short, non-null name such as its day or month, and a change
+    rewrites only the parts that it touches. With a ``key``, which must determine the part, only the
+    stored rows that a change matches are shuffled. A table with a key but no ``part_of`` is hashed
+    into as many parts as the session that creates it has shuffle tasks.
+
+    A change that names its ``Batch`` is skipped when that batch has been applied before.
     """
 
     def __init__(
@@ -43,16 +61,23 @@ class Table:
         path: str,
         file_format: str = "parquet",
         part_of: Column | None = None,
+        key: Sequence[str] = (),
     ) -> None:
         require_format(file_format)
         self.spark = spark
         self._format = file_format
-        self._part_of = None if part_of is None else part_of.cast("string")
+        self._key = list(key)
         self._folder = Folder(spark, path)
         self._written: set[str] = set()
+        self._known = _Manifest()
+        self._hash_parts = None
+        if key and part_of is None:
+            self._hash_parts = self._manifest().hash_parts or shuffle_tasks(spark)
+            part_of = F.pmod(F.hash(*key), F.lit(self._hash_parts))
+        self._part_of = None if part_of is None else part_of.cast("string")
 
     def exists(self) -> bool:
-        return self._manifest().version > 0
+        return self._manifest().schema is not None
 
     def parts(self, compression: str = "") -> set[str]:
         """The names of all parts, or of those written with ``compression``."""
@@ -60,121 +85,179 @@ class Table:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its parts. Later changes do not show."""
-        manifest = self._manifest()
-        if manifest.schema is None:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self._folder.root}")
-        folders = [f for f in manifest.folders if parts is None or _part_name(f) in parts]
-        paths = [self._folder.path(folder) for folder in folders]
-        return read_files(self.spark, paths, self._format, StructType.fromJson(manifest.schema))
+        return self._read_folders(self._folders(parts))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start the table afresh with ``rows`` and return it."""
-        self._change(self._gathered(rows), dropped=None, afresh=True)
+        base, schema = self._manifest(), rows.schema.jsonValue()
+        self._commit(base, schema=schema, folders=self._write(self._gathered(rows)))
         return self.read()
 
+    def replace_by_view(self, definition: dict) -> None:
+        """Retire any stored rows, and keep in their place what it takes to compute them."""
+        self._commit(self._manifest(), view=definition)
+
+    def view(self) -> dict | None:
+        """The definition given to ``replace_by_view``, unless rows were stored since."""
+        return self._manifest().view
+
     def replace_parts(
         self, parts: Collection[str], rows: DataFrame, compression: str | None = None
     ) -> None:
         """Drop ``parts`` and add ``rows`` in their place."""
-        self._change(rows, parts, compression=compression)
+        self._change(rows, self._folders(parts), label=compression, compression=compression)
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        if not self.has_batch(batch_id):
-            self._change(self._gathered(rows), (), batch_id)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        if not self.has_batch(batch):
+            self._change(self._gathered(rows), (), batch)
+            if batch is not None:
+                self._fold()
 
-    def append_new(self, rows: DataFrame, keys: list[str]) -> None:
-        """Append the rows whose ``keys`` are not stored yet. Null keys match each other."""
-        if self.exists():
-            stored = self.read(self._touched(rows))
-            same_key = [rows[key].eqNullSafe(stored[key]) for key in keys]
-            rows = rows.join(stored, same_key, "left_anti")
-        self.append(rows)
+    def new_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose ``keys`` are not stored yet. Null keys match each other."""
+        if not self.exists():
+            return rows
+        return _matching(rows, self.read(self._touched(rows)), keys, "left_anti")
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.append(self.new_rows(rows, keys))
 
     def update(
         self,
-        batch: DataFrame,
+        changes: DataFrame,
         apply: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: str | None = None,
+        batch: Batch | None = None,
     ) -> None:
-        """Replace the parts that ``batch`` touches by ``apply(stored, batch)``."""
-        if not self.has_batch(batch_id):
-            parts = self._touched(batch)
-            self._change(self._gathered(apply(self.read(parts), batch)), parts, batch_id)
+        """Replace the stored rows that ``changes`` concern by ``apply(stored, changes)``.
+
+        Those are the rows with the same key or, without one, in the same parts. If there is no
+        table yet, ``changes`` become it. Either way they are computed exactly once.
+        """
+        if not self.exists():
+            self.append(changes, batch)
+        elif not self.has_batch(batch):
+            # Written changes have a known size, so Spark broadcasts them if they are few.
+            written = RollingCheckpoint(self.spark)
+            changes, parts = written.save_and_list(changes, self._part_of)
+            stored = self.read(parts)
+            matched = _matching(stored, changes, self._key, "left_semi") if self._key else stored
+            rows = self._gathered(apply(matched, changes))
+            if self._key:
+                rows = rows.unionByName(_matching(stored, changes, self._key, "left_anti"))
+            self._change(rows, self._folders(parts), batch)
+            written.discard()
+
+    def put(self, rows: DataFrame) -> None:
+        """Insert ``rows``, in place of all stored rows with one of their keys."""
+        self.update(rows, lambda _, new: new)
 
     def merge(
         self,
-        batch: DataFrame,
+        rows: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
-        batch_id: str | None = None,
+        batch: Batch | None = None,
     ) -> None:
-        """Upsert: keep what ``resolve`` makes of the stored rows and ``batch`` together."""
+        """Upsert: ``resolve`` reduces ``rows``, and then those and the stored rows together."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return resolve(stored.unionByName(new, allowMissingColumns=True))
 
-        if self.exists():
-            self.update(batch, combine, batch_id)
-        else:
-            self.append(resolve(batch), batch_id)
+        self.update(resolve(rows), combine, batch)
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files, after many small appends."""
-        self._change(self._gathered(self.read().hint("rebalance")), dropped=None)
+        self._change(self._gathered(self.read().hint("rebalance")), self._folders())
+
+    def next_batch(self, feed: str) -> Batch:
+        """The batch after the last one of ``feed`` that was applied."""
+        return Batch(feed, self._manifest().last_batches.get(feed, -1) + 1)
 
-    def has_batch(self, batch_id: str | None) -> bool:
-        return batch_id is not None and batch_id in self._manifest().batches
+    def has_batch(self, batch: Batch | None) -> bool:
+        return batch is not None and batch < self.next_batch(batch.feed)
 
     def superseded(self) -> list[str]:
         """Paths of the data folders that the table no longer uses."""
-        live = set(self._manifest().folders)
+        live = set(self._folders())
         found = [f for name in self._folder.names("*-*") for f in self._parts_in(name) or [name]]
         return [self._folder.path(folder) for folder in found if folder not in live]
 
     def release(self) -> None:
         """Delete the superseded folders that this object wrote itself.
 
-        Folders of earlier runs may still have readers and are never deleted here;
-        ``superseded`` lists them for the storage's own expiry rules.
+        Folders of earlier runs may still have readers and are never deleted here.
         """
-        live = self._manifest().folders
+        live = self._folders()
         unused = self._written - {*live, *(folder.split("/")[0] for folder in live)}
         for folder in unused:
             self._folder.discard(folder)
         self._written -= unused
 
-    def _touched(self, batch: DataFrame) -> set[str] | None:
+    def expire(self) -> None:
+        """``release``, and list what is still superseded in ``_expired/<version>.txt``.
+
+        The list has a path per line, for the storage's expiry job to remove after a grace period.
+        """
+        self.release()
+        name, paths = f"_expired/{self._manifest().version:012d}.txt", self.superseded()
+        if paths and not self._folder.has(name):
+            self._folder.write_new(name, "".join(f"{path}\n" for path in paths))
+
+    def _folders(self, parts: Collection[str] | None = None) -> list[str]:
+        return [f for f in self._manifest().folders if parts is None or _part_name(f) in parts]
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        paths, schema = map(self._folder.path, folders), StructType.fromJson(self._known.schema)
+        return read_files(self.spark, list(paths), self._format, schema)
+
+    def _touched(self, rows: DataFrame) -> set[str] | None:
+        """The parts that ``rows`` belong to. Spark computes none of their other columns for this."""
         if self._part_of is None:
             return None
-        return {part for (part,) in batch.select(self._part_of).distinct().collect()}
+        return {part for (part,) in rows.select(self._part_of).distinct().collect()}
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each part's rows together, but split a part that is too large for one task."""
+        if self._hash_parts:
+            return rows.repartition(self._hash_parts, *self._key)
         if self._part_of is None:
             return rows
         return rows.withColumn(_PART, self._part_of).hint("rebalance", _PART).drop(_PART)
 
+    def _fold(self, label: str = "data", generation: int = 1) -> None:
+        """Merge folders of like size, so that their number grows with the log of the appends."""
+        alike = [folder for folder in self._folders() if folder.startswith(f"{label}-")]
+        per_part = Counter(map(_part_name, alike))
+        if full := [folder for folder in alike if per_part[_part_name(folder)] >= _FOLD_WIDTH]:
+            rows = self._gathered(self._read_folders(full).hint("rebalance"))
+            self._change(rows, full, label=f"folded{generation}")
+            self._fold(f"folded{generation}", generation + 1)
+
     def _change(
         self,
         rows: DataFrame,
-        dropped: Collection[str] | None,
-        batch_id: str | None = None,
+        dropped: Collection[str],
+        batch: Batch | None = None,
+        label: str | None = None,
         compression: str | None = None,
-        afresh: bool = False,
     ) -> None:
-        """Add ``rows`` and drop some parts, or all of them if ``dropped`` is None."""
-        base = self._manifest()
-        whole = self._part_of is None
-        if not afresh and any(whole != (_part_name(folder) == "") for folder in base.folders):
-            raise ValueError(f"{self._folder.root} was not created with this part_of")
-        kept = [] if dropped is None else [f for f in base.folders if _part_name(f) not in dropped]
-        batches = [] if afresh else base.batches + ([] if batch_id is None else [batch_id])
-        folders = kept + self._write(rows, compression)
-        manifest = _Manifest(base.version + 1, rows.schema.jsonValue(), folders, batches)
-        name = f"_manifests/{manifest.version:012d}.json"
-        self._folder.write_new(name, json.dumps(asdict(manifest)))
-
-    def _write(self, rows: DataFrame, compression: str | None) -> list[str]:
-        name = self._folder.new_name(compression or "data")
+        """Add ``rows`` and drop the folders ``dropped``."""
+        base, whole = self._manifest(), self._part_of is None
+        if any(whole != (_part_name(folder) == "") for folder in base.folders):
+            raise ValueError(f"{self._folder.root} was not created with this part_of or key")
+        kept = sorted(set(base.folders) - set(dropped))
+        self._commit(
+            base,
+            schema=rows.schema.jsonValue(),
+            folders=kept + self._write(rows, label, compression),
+            last_batches=base.last_batches | dict([batch] if batch else []),
+        )
+
+    def _write(
+        self, rows: DataFrame, label: str | None = None, compression: str | None = None
+    ) -> list[str]:
+        name = self._folder.new_name(label or "data")
         part = {} if self._part_of is None else {_PART: self._part_of}
         path = self._folder.path(name)
         write_files(rows.withColumns(part), path, self._format, list(part), compression)
@@ -185,41 +268,72 @@ class Table:
     def _parts_in(self, name: str) -> list[str]:
         return [f"{name}/{part}" for part in self._folder.names(f"{name}/{_PART}=*")]
 
+    def _commit(self, base: _Manifest, **content) -> None:
+        """Write the manifest that follows ``base``, and fail if another writer has done so."""
+        manifest = _Manifest(base.version + 1, hash_parts=self._hash_parts, **content)
+        self._folder.write_new(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+
     def _manifest(self) -> _Manifest:
-        newest = self._folder.last_name("_manifests/*.json")
-        if newest is None:
-            return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"_manifests/{newest}")))
+        """The newest manifest. Versions have no gaps, so a few probes find it without a listing."""
+        version, stride = self._known.version, 1
+        while stride:
+            if self._folder.has(_manifest_name(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if version > self._known.version:
+            self._known = _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
+        return self._known
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:012d}.json"
 
 
 def _part_name(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+
+
 class Warehouse:
-    """The tables below one target folder, or below a new scratch folder if none is given."""
+    """The tables below one target folder, or below a scratch folder that ends with the process."""
 
     def __init__(self, spark: SparkSession, target_dir: str | None = None) -> None:
         self.spark = spark
-        self.root = str(target_dir or f"{scratch_root(spark)}/martlet-warehouse-{uuid4().hex}")
+        self.root = str(target_dir or f"{scratch_folder(spark)}/warehouse-{uuid4().hex}")
 
     def table(
-        self, name: str, file_format: str = "parquet", part_of: Column | None = None
+        self,
+        name: str,
+        file_format: str = "parquet",
+        part_of: Column | None = None,
+        key: Sequence[str] = (),
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", file_format, part_of)
+        return Table(self.spark, f"{self.root}/{name}", file_format, part_of, key)
 
-    def materialize(self, rows: DataFrame, name: str, kind: str = "table") -> DataFrame:
-        """Publish a model as a ``view`` or a rebuilt ``table``; SQL can then read it by name."""
-        if kind not in ("view", "table"):
-            raise ValueError(f"a model is published as 'view' or 'table', not {kind!r}")
-        published = self.table(name).replace(rows) if kind == "table" else rows
-        published.createOrReplaceTempView(name)
-        return published
+    def daily_table(self, name: str, key: Sequence[str] = ()) -> Table:
+        """A table with one part for each day of its column ``ts``."""
+        return self.table(name, part_of=F.col("ts").cast("date"), key=key)
 
-    def save_report(self, rows: DataFrame, name: str) -> DataFrame:
-        """Store one JSON document per row as ``reports/<name>`` and return them as read back."""
-        return self.table(f"reports/{name}", "json").replace(rows)
+    def save_report(self, rows: DataFrame, name: str, replacing: Column | None = None) -> DataFrame:
+        """Store one JSON document per row as ``reports/<name>`` and return them as read back.
+
+        They take the place of all earlier documents, or only of those that meet ``replacing``.
+        """
+        table = self.table(report_table(name), "json")
+        if replacing is None or not table.exists():
+            return table.replace(rows)
+        return table.replace(rows.unionByName(table.read().where(~replacing))).where(replacing)
 
     def report(self, name: str) -> DataFrame:
         """Load the documents that ``save_report`` stored."""
-        return self.table(f"reports/{name}", "json").read()
+        return self.table(report_table(name), "json").read()
+
+
+def report_table(name: str) -> str:
+    """The folder, below the warehouse, of the JSON table that holds report ``name``."""
+    return f"reports/{name}"

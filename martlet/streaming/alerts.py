@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martlet.operators.alerts.routing import Routing, outbox_messages, rejected_alerts
 from martlet.operators.keyed import once_per
 from martlet.session import run_together
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.warehouse import Batch, Warehouse
 from martlet.streaming.runner import for_each_batch
 
 OUTBOX = "live_alert_outbox"
@@ -17,7 +17,7 @@ def watch_alerts(alerts: DataFrame, warehouse: Warehouse, routing: Routing) -> D
     """Append each alert once: to table ``OUTBOX`` per channel or, if invalid, to ``REJECTS``."""
     outbox, rejects = warehouse.table(OUTBOX), warehouse.table(REJECTS)
 
-    def handle(batch: DataFrame, batch_id: str) -> None:
+    def handle(batch: DataFrame, batch_id: Batch) -> None:
         run_together(
             warehouse.spark,
             lambda: outbox.append(outbox_messages(batch, routing), batch_id),

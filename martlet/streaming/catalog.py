@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martlet.operators.catalog.writes import accepted, rejected
 from martlet.operators.keyed import latest_per_key
 from martlet.session import run_together
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.warehouse import Batch, Warehouse
 from martlet.streaming.runner import for_each_batch
 
 ASSETS = "live_catalog_assets"
@@ -16,12 +16,12 @@ REJECTS = "live_catalog_asset_rejects"
 
 def watch_assets(writes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge writes, in any order, into table ``ASSETS``, which also counts them per asset."""
-    assets, rejects = warehouse.table(ASSETS), warehouse.table(REJECTS)
+    assets, rejects = warehouse.table(ASSETS, key=["id"]), warehouse.table(REJECTS)
 
     def upsert(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["id"], "seq", writes=F.sum("writes"))
 
-    def handle(batch: DataFrame, batch_id: str) -> None:
+    def handle(batch: DataFrame, batch_id: Batch) -> None:
         assets.release()
         run_together(
             warehouse.spark,

@@ -11,7 +11,7 @@ from martlet.operators.errors.rates import HOURLY_THRESHOLDS, hourly_windows
 from martlet.operators.errors.records import PATTERN_KEY, error_records
 from martlet.operators.keyed import lookup
 from martlet.operators.series import Series, with_row_number
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.warehouse import Batch, Warehouse
 from martlet.streaming.runner import for_each_batch, keep_current
 
 PATTERNS = "live_error_patterns"
@@ -24,16 +24,16 @@ _ARRIVALS = Series(("pattern_key", "category"), ("event_id",))
 def watch_patterns(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep table ``PATTERNS`` equal to the pattern summary of all events so far."""
     patterns = pattern_summary(error_records(events))
-    return keep_current(patterns, warehouse, PATTERNS, warehouse.table(PATTERNS), PATTERN_KEY)
+    return keep_current(patterns, warehouse, PATTERNS, warehouse.table(PATTERNS, key=PATTERN_KEY))
 
 
 def watch_rates(
     events: DataFrame, warehouse: Warehouse, thresholds: Mapping[str, int] = HOURLY_THRESHOLDS
 ) -> DataStreamWriter:
     """Keep the hourly counts in table ``RATES`` current; a late event corrects its windows."""
-    table = warehouse.table(RATES, part_of=F.trunc("window_start", "week"))
-    windows = hourly_windows(error_records(events), thresholds)
-    return keep_current(windows, warehouse, RATES, table, ["window_start", "severity"])
+    week = F.trunc("window_start", "week")
+    table = warehouse.table(RATES, part_of=week, key=["window_start", "severity"])
+    return keep_current(hourly_windows(error_records(events), thresholds), warehouse, RATES, table)
 
 
 def watch_notifications(
@@ -51,7 +51,7 @@ def watch_notifications(
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("seen").alias("seen"))
 
-    def handle(records: DataFrame, batch_id: str) -> None:
+    def handle(records: DataFrame, batch_id: Batch) -> None:
         numbered = with_row_number(records, _ARRIVALS, "running_count")
         count = F.col("running_count")
         if counts.exists():

@@ -10,7 +10,7 @@ from martlet.operators.prices.bars import BAR_KEY, DAILY, usable_bars
 from martlet.operators.prices.indicators import ALERT_LOOKBACK, alert_indicators
 from martlet.operators.prices.resample import tick_bars
 from martlet.operators.prices.ticks import valid_ticks
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.warehouse import Batch, Warehouse
 from martlet.streaming.runner import for_each_batch, keep_current
 
 PRICE_ALERTS = "live_price_alerts"
@@ -29,7 +29,7 @@ def watch_bars(
     alerts = warehouse.table(PRICE_ALERTS)
     recent = warehouse.table(f"{PRICE_ALERTS}_recent_bars")
 
-    def handle(landed: DataFrame, batch_id: str) -> None:
+    def handle(landed: DataFrame, batch_id: Batch) -> None:
         bars = latest_per_key(landed, BAR_KEY, F.bitwise_not("load_seq"))
         bars = bars.withColumn("is_new", F.lit(True))
         if recent.exists():
@@ -47,9 +47,9 @@ def watch_bars(
 
 def watch_ticks(raw: DataFrame, warehouse: Warehouse, minutes: int = 5) -> DataStreamWriter:
     """Keep the bars in table ``TICK_BARS`` current; a late trade corrects its bar."""
-    table = warehouse.table(TICK_BARS, part_of=F.col("bucket_start").cast("date"))
-    bars = tick_bars(valid_ticks(raw), minutes)
-    return keep_current(bars, warehouse, TICK_BARS, table, ["symbol", "bucket_start"])
+    day = F.col("bucket_start").cast("date")
+    table = warehouse.table(TICK_BARS, part_of=day, key=["symbol", "bucket_start"])
+    return keep_current(tick_bars(valid_ticks(raw), minutes), warehouse, TICK_BARS, table)
 
 
 def _in_date_order(bars: DataFrame) -> DataFrame:

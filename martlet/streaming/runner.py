@@ -1,19 +1,18 @@
 """Exactly-once sinks, and replaying a landed table as a stream."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martlet.functions.times import epoch_micros
-from martlet.operators.keyed import EVENT_TIME, rising_batches
-from martlet.session import run_together, streaming_session
+from martlet.operators.keyed import EVENT_TIME, rising_starts
+from martlet.session import streaming_session
 from martlet.sources.files import Folder
 from martlet.sources.landed import source_scan, source_stream
 from martlet.sources.scratch import RollingCheckpoint
-from martlet.sources.warehouse import Table, Warehouse
+from martlet.sources.warehouse import Batch, Table, Warehouse
 
 Monitor = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -31,7 +30,7 @@ def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Batch], None],
     stateful: bool = True,
 ) -> DataStreamWriter:
     """Pass every micro-batch to ``handle``, with an id that stays the same if it is run again.
@@ -42,7 +41,7 @@ def for_each_batch(
     written = RollingCheckpoint(warehouse.spark)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        handle(written.save(batch) if stateful else batch, f"{name}:{epoch}")
+        handle(written.save(batch) if stateful else batch, Batch(name, epoch))
         written.discard()
 
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
@@ -50,24 +49,20 @@ def for_each_batch(
 
 
 def keep_current(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, table: Table, keys: Sequence[str]
+    aggregate: DataFrame, warehouse: Warehouse, name: str, table: Table
 ) -> DataStreamWriter:
-    """Mirror a streaming aggregate in ``table``, rewriting only the parts whose rows changed.
+    """Mirror a streaming aggregate in ``table``, whose key is that of the aggregate.
 
-    What a batch replaces stays readable until the next one begins.
+    Only the parts whose rows changed are rewritten. What a batch replaces stays readable until the
+    next one begins.
     """
 
-    def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
-
-    def handle(changed: DataFrame, _batch_id: str) -> None:
+    def handle(changed: DataFrame, _batch_id: Batch) -> None:
         table.release()
-        if table.exists():
-            table.update(changed, overwrite)
-        else:
-            table.append(changed)
+        table.put(changed)
 
-    return for_each_batch(aggregate, warehouse, name, handle).outputMode("update")
+    # ``put`` reads its rows once and to their end, so they need not be written down beforehand.
+    return for_each_batch(aggregate, warehouse, name, handle, stateful=False).outputMode("update")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -80,30 +75,44 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    monitor: Monitor, source_dir: str, name: str, warehouse: Warehouse, deliveries: int = 3
+    monitor: Monitor,
+    source_dir: str,
+    source: str,
+    warehouse: Warehouse,
+    name: str,
+    deliveries: int = 3,
+    unused: Sequence[str] = (),
 ) -> None:
-    """Backfill a monitor from the landed table ``name``, in deliveries of rising arrival order.
+    """Feed the monitor ``name`` the rows of a landed table that it has not been given yet.
 
-    The first column of every source table gives that order. The monitor is started anew for each
-    delivery, as a scheduler would, and a replay that was stopped skips what it has delivered.
+    Those are found by their id, the first column of every source, so a table that has grown or was
+    rewritten since the last run loses and doubles nothing, whatever ids the new rows have. They
+    land in ``deliveries`` of rising id, without the ``unused`` columns, and the monitor is started
+    anew for each, as a scheduler would.
     """
     spark = streaming_session(warehouse.spark)
-    log = source_scan(spark, source_dir, name)
     landing = Folder(spark, f"{warehouse.root}/landing/{name}")
+    landed = landing.path("delivery-*")
 
     def catch_up() -> None:
-        drain(monitor(source_stream(spark, landing.path("delivery-*"), name), warehouse))
-
-    def prepare(batch: DataFrame) -> str:
-        draft = landing.new_name("draft")
-        batch.write.parquet(landing.path(draft))
-        return draft
+        drain(monitor(source_stream(spark, landed, source), warehouse))
 
-    delivered = len(landing.names("delivery-*"))
-    if delivered:
+    pending = source_scan(spark, source_dir, source).drop(*unused)
+    row_id = pending.columns[0]
+    if delivered := len(landing.names("delivery-*")):
         catch_up()
-    pending = rising_batches(log, log.columns[0], deliveries)[delivered:]
-    drafts = run_together(spark, *(partial(prepare, batch) for batch in pending))
-    for number, draft in enumerate(drafts, delivered):
-        landing.publish(draft, f"delivery-{number}")
+        known = spark.read.schema(pending.schema).parquet(landed)
+        pending = pending.join(known, row_id, "left_anti")
+
+    draft, starts = landing.new_name("draft"), rising_starts(pending, row_id, deliveries)
+    if starts:
+        turn = sum(((F.col(row_id) >= start).cast("int") for start in starts[1:]), F.lit(0))
+        pending.withColumn("turn", turn).write.partitionBy("turn").parquet(landing.path(draft))
+    elif not delivered:
+        # An empty delivery lets the monitor publish its empty tables.
+        pending.write.parquet(landing.path(f"{draft}/turn=0"))
+    turns = (f"{draft}/turn={turn}" for turn in range(deliveries))
+    for number, folder in enumerate(filter(landing.has, turns), delivered):
+        landing.publish(folder, f"delivery-{number}")
         catch_up()
+    landing.discard(draft)
