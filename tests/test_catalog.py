@@ -2,9 +2,12 @@ import random
 
 import pytest
 
-from martlet.operators.catalog import writes
+from martlet.operators.catalog.search import Search
 from martlet.plans import catalog, catalog_sql
 from martlet.sources.landed import source_scan
+from martlet.sources.warehouse import Warehouse
+from martlet.stores.catalog import CatalogStore
+from tests.awkward_tables import NOW
 from tests.helpers import assert_matches_sql, frame, land, stop_at_commit, tuples
 
 
@@ -24,10 +27,10 @@ def test_users_end_up_as_if_written_one_by_one_whatever_the_batches(spark, wareh
         ] + [write]
 
     rng.shuffle(log)
-    table = warehouse.table("users")
+    store = CatalogStore(warehouse)
     for batch in (log[:40], log[40:80], log[80:], log[:40]):
-        table.merge(writes.user_writes(frame(spark, "access_writes", batch)), writes.upsert_users)
-    assert tuples(writes.live_users(table.read()), "seq") == [(row["seq"],) for row in expected]
+        store.write_users(frame(spark, "access_writes", batch))
+    assert tuples(store.read().users, "seq") == [(row["seq"],) for row in expected]
 
 
 @pytest.mark.parametrize(
@@ -78,10 +81,34 @@ def test_the_report_is_one_document_with_advice(spark, source_dir, warehouse, ad
     figures = catalog.catalog_report(spark, source_dir, warehouse.root).collect()
     (document,) = warehouse.report("catalog/20250701_000000").collect()
     summary = [("summary", *item) for item in document.summary.asDict().items()]
-    assert sorted(map(tuple, summary + document.breakdowns)) == sorted(map(tuple, figures))
+    breakdowns = warehouse.table(document.breakdowns.table, "json").read().collect()
+    assert sorted(map(tuple, summary + breakdowns)) == sorted(map(tuple, figures))
     assert len(document.advice) == advice
 
 
+def test_ten_thousand_classes_still_give_one_document(spark, warehouse, tmp_path):
+    assets = [{"seq": n, "id": str(n), "name": "", "classification": str(n)} for n in range(10_001)]
+    catalog.catalog_report(spark, land(tmp_path, asset_writes=assets), warehouse.root)
+    (document,) = warehouse.report("catalog/20250701_000000").collect()
+    assert (document.summary.total_assets, document.breakdowns.rows) == (10_001, 10_002)
+
+
+def test_a_later_session_searches_the_scored_catalog_without_the_logs(spark, warehouse, tmp_path):
+    assets = [{"seq": n, "id": i, "name": "x", "quality_level": "good"} for n, i in enumerate("ab")]
+    metric = {"update_seq": 1, "asset_id": "a", "metric_name": "m", "measured_at": NOW}
+    logs = land(tmp_path, asset_writes=assets, metric_updates=[metric | {"metric_value": 0.25}])
+    answers = catalog.catalog_store_run(spark, logs, warehouse.root)
+    assert tuples(answers.where("section LIKE 'search%'")) == [("scored", "search_poor", "a", 0.25)]
+    stored = tuples(CatalogStore(warehouse).assets.read())
+    catalog.catalog_store_run(spark, logs, warehouse.root)
+
+    land(tmp_path)
+    later = CatalogStore(Warehouse(spark.newSession(), warehouse.root))
+    assert tuples(later.assets.read()) == stored
+    found = later.search({1: Search(quality_level="poor"), 2: Search("X", quality_level="good")})
+    assert tuples(found, "search_id", "id") == [(1, "a"), (2, "b")]
+
+
 def test_exports_hold_every_column_unchanged(spark, awkward_dir, warehouse):
     catalog.catalog_export(spark, awkward_dir, warehouse.root)
     statements = {

@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from martlet.operators.errors.records import error_records
 from martlet.operators.errors.templates import message_templates
 from martlet.plans import defaults, errors, errors_sql
 from martlet.sources.landed import source_scan
+from martlet.stores.errors import ErrorStore
 from tests.awkward_tables import MICROSECOND, NOW
-from tests.helpers import assert_matches_sql, by_key, frame, run_sql, stop_at_commit, tuples
+from tests.helpers import assert_matches_sql, by_key, frame, land, run_sql, stop_at_commit, tuples
 
 HOUR = timedelta(hours=1)
 
@@ -85,31 +87,69 @@ def test_contexts_of_a_hot_pattern_are_ranked_across_tasks(spark):
     ]
 
 
-def test_ingesting_again_after_a_stop_doubles_nothing(spark, awkward_dir, warehouse):
-    with stop_at_commit("error_patterns"):
-        errors.error_log_ingest(spark, awkward_dir, warehouse.root)
+@pytest.mark.parametrize("stop_at", ["error_ledger", "error_patterns"])
+def test_overlapping_deliveries_and_a_stop_give_the_store_of_their_union(
+    spark, awkward, awkward_dir, warehouse, tmp_path, stop_at
+):
+    log = sorted(awkward["error_events"], key=lambda event: event["ts"])
+    first_half = [event for event in log if event["ts"] < log[len(log) // 2]["ts"]]
+    with stop_at_commit(stop_at):
+        errors.error_log_ingest(spark, land(tmp_path, error_events=first_half), warehouse.root)
     ingested = errors.error_log_ingest(spark, awkward_dir, warehouse.root)
 
-    stored = errors.record_table(warehouse).read()
+    stored = ErrorStore(warehouse).records.read()
     assert tuples(stored, "event_id") == tuples(ingested.where("retained"), "event_id")
     whole = ["event_id", "stack_trace", "context"]
     landed = source_scan(spark, awkward_dir, "error_events")
     assert stored.select(*whole).exceptAll(landed.select(*whole)).isEmpty()
     patterns = warehouse.table("error_patterns").read()
     assert_matches_sql(patterns, awkward_dir, errors_sql.ERROR_PATTERNS)
+    pattern_key = F.concat_ws("_", "category", "error_type")
+    contexts = warehouse.table("error_contexts").read().withColumn("pattern_key", pattern_key)
+    counts = f"SELECT * EXCLUDE (context_rank) FROM ({errors_sql.ERROR_PATTERN_CONTEXTS})"
+    assert_matches_sql(contexts, awkward_dir, counts)
     due = (errors_sql.ERROR_NOTIFICATIONS, errors_sql.ERROR_RATE_BREACHES)
     alerts = by_key(warehouse.table("error_alerts").read(), "alert_id")
     assert len(alerts) == sum(len(run_sql(awkward_dir, statement)[1]) for statement in due)
 
 
+def test_history_outlives_purges_and_purged_records_stay_out(spark, warehouse, tmp_path):
+    def delivery(name, *rows):
+        logged = [{"event_id": n, "ts": NOW - timedelta(age), "error_type": e} for n, age, e in rows]
+        return land(tmp_path / name, error_events=logged)
+
+    first = delivery("first", (1, 40, "Old"), (2, 40, "Both"), (3, 1, "Both"))
+    errors.error_retention(spark, first, warehouse.root, days=60)
+    second = delivery("second", (3, 1, "Both"), (4, 2, "Both"), (5, 50, "Both"))
+    summary = errors.error_retention(spark, second, warehouse.root)
+    counts = tuples(summary, "error_type", "occurrences", "kept", "purged")
+    assert counts == [("Both", 4, 2, 2), ("Old", 1, 0, 1)]
+    (listing,) = Path(warehouse.root, "error_records", "_expired").glob("*.txt")
+    assert [path.rpartition("=")[2] for path in listing.read_text().split()] == ["2025-05-22"]
+
+    resolved = errors.error_resolution_merge(spark, first, warehouse.root)
+    assert tuples(resolved, "event_id") == [(3,), (4,)]
+    status = tuples(ErrorStore(warehouse).status(), "occurrences", "new_events")
+    assert status == [(1, 0), (4, 0)]
+
+
+def test_a_rate_breach_is_seen_across_deliveries_and_midnight(spark, warehouse):
+    log = events(spark, [{"ts": NOW + n * HOUR / 4, "severity": "medium"} for n in (1, 2, -1)])
+    store = ErrorStore(warehouse)
+    for delivery in ("event_id < 2", "event_id = 2"):
+        store.ingest(log.where(delivery), thresholds={"medium": 3})
+    assert tuples(store.alerts.read(), "alert_id") == [("rate:1:medium",)]
+
+
 def test_a_purge_cuts_within_a_day_and_changes_nothing_the_second_time(spark, warehouse):
     cutoff = datetime(2025, 6, 1, 12)
     times = [cutoff - 24 * HOUR, cutoff - MICROSECOND, cutoff, NOW]
-    stored = errors.record_table(warehouse)
+    store = ErrorStore(warehouse)
+    stored = store.records
     stored.append(error_records(events(spark, [{"ts": time} for time in times])))
     newest_files = stored.read(["2025-07-01"]).inputFiles()
     for _ in range(2):
-        errors.purge_records(stored, cutoff + timedelta(days=30))
+        store.purge(cutoff + timedelta(days=30))
         assert tuples(stored.read(), "ts") == [(cutoff,), (NOW,)]
     assert stored.read(["2025-07-01"]).inputFiles() == newest_files
     assert stored.superseded() == []
@@ -118,9 +158,10 @@ def test_a_purge_cuts_within_a_day_and_changes_nothing_the_second_time(spark, wa
 def test_resolutions_may_come_late_and_again(spark, awkward_dir, warehouse):
     records = error_records(source_scan(spark, awkward_dir, "error_events"))
     requests = source_scan(spark, awkward_dir, "error_resolutions")
-    errors.record_table(warehouse).append(records)
-    errors.apply_resolutions(warehouse, requests.where("seq > 300"))
-    resolved = errors.apply_resolutions(warehouse, requests.where("seq < 600"))
+    store = ErrorStore(warehouse)
+    store.records.append(records)
+    store.resolve(requests.where("seq > 300"))
+    resolved = store.resolve(requests.where("seq < 600"))
 
     state = resolved.withColumn("is_resolved", F.col("requests") > 0)
     assert_matches_sql(state, awkward_dir, errors_sql.ERROR_RESOLUTION_MERGE)
@@ -228,6 +269,26 @@ def test_templates_recover_the_families_that_messages_were_made_from(spark):
     }
 
 
+def test_templates_with_many_slots_or_a_tail_are_pure_and_complete(spark):
+    rng = random.Random(3)
+    phrases = {
+        "copy of {} from {} to {} was refused": "copy of <*> from <*> to <*> was refused <...>",
+        "api quota for {} is used up": "api quota for <*> is used up <...>",
+        "api quota for {} is nearly gone": "api quota for <*> is nearly gone <...>",
+    }
+    words, tails = "ab cd ef gh ij".split(), ["", "", "", " after 5 s", ": see the log", ", sorry"]
+    made = [
+        (template, phrase.format(*rng.choices(words, k=3)) + rng.choice(tails))
+        for phrase, template in phrases.items()
+        for _ in range(1_000)
+    ]
+    made += [("<*> crashed", f"{word} crashed") for word in words]
+    made += [("api quota for <*> is used up <...>", "api quota for rare is used up")]
+    records = error_records(events(spark, [{"message": message} for _, message in made]))
+    found = dict(tuples(message_templates(records), "template", "occurrences"))
+    assert found == Counter(template for template, _ in made)
+
+
 def test_every_error_counts_in_exactly_one_template(spark, source_dir):
     templates = by_key(errors.error_message_templates(spark, source_dir), "template_id")
     assert sum(row.occurrences for row in templates.values()) == len(classified(source_dir, "1"))

@@ -1,14 +1,17 @@
 """Every job that has a SQL statement returns what DuckDB makes of that statement."""
 
 import importlib
+import os
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.types import StructType
 
 from martlet import plans
 from martlet.plans.registry import all_jobs
 from tests.helpers import assert_same_rows, run_sql
+from tests.result_schemas import RESULT_SCHEMAS
 
 STATEMENTS = {
     name.lower(): statement
@@ -42,6 +45,8 @@ def outcomes(request, spark):
         for item in request.session.items
         if item.originalname == "test_job_matches_its_statement"
     ]
+    if "TEST_DATA_DIR" not in os.environ:
+        selected = [(job, source) for job, source in selected if source != "sample"]
     folders = {source: request.getfixturevalue(f"{source}_dir") for _, source in selected}
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(job, src): pool.submit(compare, spark, job, folders[src]) for job, src in selected}
@@ -50,16 +55,29 @@ def outcomes(request, spark):
 
 def compare(spark, job, source_dir):
     result = all_jobs()[job](spark, source_dir)
+    assert_declared_types(job, result)
     columns, expected = run_sql(source_dir, STATEMENTS[job])
     assert [c for c in result.columns if c in columns or c not in FREE_TEXT] == columns
     assert_same_rows(result.select(*columns).collect(), expected)
 
 
+def assert_declared_types(job, result):
+    if job in RESULT_SCHEMAS:
+        declared = StructType.fromDDL(RESULT_SCHEMAS[job])
+        assert result.schema.simpleString() == declared.simpleString()
+
+
+@pytest.mark.parametrize("job", sorted(WITHOUT_STATEMENT & set(RESULT_SCHEMAS)))
+def test_estimates_have_their_declared_types(spark, empty_dir, job):
+    assert_declared_types(job, all_jobs()[job](spark, empty_dir))
+
+
 def test_no_job_goes_unchecked():
     assert set(all_jobs()) - set(STATEMENTS) == WITHOUT_STATEMENT
 
 
 @pytest.mark.parametrize("job", sorted(STATEMENTS))
 @pytest.mark.parametrize("source", SOURCES)
-def test_job_matches_its_statement(outcomes, source, job):
+def test_job_matches_its_statement(request, outcomes, source, job):
+    request.getfixturevalue(f"{source}_dir")
     outcomes[job, source].result()

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 from itertools import pairwise, permutations, product
+from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from martlet.operators.lineage import impact
 from martlet.operators.lineage.components import connected_components
@@ -10,9 +12,13 @@ from martlet.operators.lineage.cycles import TooManyCyclesError, simple_cycles
 from martlet.operators.lineage.graph import LineageGraph
 from martlet.operators.lineage.models import build_levels
 from martlet.operators.lineage.reach import all_paths, estimate_reach, paths_from
+from martlet.operators.lineage.reach_totals import Reach
 from martlet.plans import lineage, lineage_sql
 from martlet.sources.landed import source_scan
-from tests.helpers import assert_matches_sql, by_key, frame, run_sql, tuples
+from martlet.sources.scratch import RollingCheckpoint
+from martlet.sources.warehouse import Warehouse
+from martlet.stores.lineage import LineageStore
+from tests.helpers import assert_matches_sql, by_key, frame, land, run_sql, tuples
 
 
 def tangle(seed):
@@ -71,6 +77,43 @@ def test_paths_from_chosen_roots(spark, edges):
     assert tuples(paths_from(links(spark, edges), roots)) == expected
 
 
+@pytest.mark.parametrize(("hub_degree", "step"), [(4, 1), (4, 3), (1, 3)])
+def test_totals_and_the_nearest_do_not_depend_on_what_counts_as_a_hub(spark, hub_degree, step):
+    edges = tangle(4) | tangle(5) | hourglass(9)
+    weight = {node: 3**n for n, node in enumerate(sorted({*sum(edges, ())})[::step][-39:])}
+    weights = frame(spark, "node string, weight long", list(weight.items()))
+    reach = Reach(links(spark, edges), weights.select("node") if step > 1 else None, hub_degree)
+
+    totals, nearest = Counter(), {}
+    for source, target, hops in distances(edges):
+        totals[source] += weight.get(target, 0)
+        if step == 1 or target in weight:
+            nearest[source] = min(nearest.get(source, (hops, target)), (hops, target))
+    assert dict(tuples(reach.totals(weights).where("weight != 0"))) == +totals
+    assert {row[0]: row[1:] for row in tuples(reach.nearest())} == nearest
+
+
+def test_a_large_hub_is_counted_exactly_without_listing_its_pairs(spark, monkeypatch):
+    width, save, written = 20_000, RollingCheckpoint.save, []
+
+    def counting(state, rows):
+        saved = save(state, rows)
+        written.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(RollingCheckpoint, "save", counting)
+    edges = [edge for n in range(width) for edge in pairwise([f"s{n}", f"a{n}", "hub", f"b{n}"])]
+    nodes = frame(spark, "name string", [(name,) for name in {e[i] for e in edges for i in (0, 1)}])
+    graph = LineageGraph(nodes, links(spark, edges).toDF("source_name", "target_name"), None)
+
+    sizes = by_key(impact.full_lineage(graph), "node")
+    assert sizes["a7"][2:] == (1, 1, width + 1, width + 1, width + 3)
+    assert sizes["b7"][2:] == (2 * width + 1, 2 * width + 1, 0, 0, 2 * width + 2)
+    exposed = by_key(impact.exposure(graph, nodes.where("name LIKE 's%'")), "node")
+    assert (exposed["a7"][1:], exposed["b7"][1:]) == ((1, 1, "s7"), (width, 3, "s0"))
+    assert max(written) <= 3 * len(edges)
+
+
 def test_components(spark, edges):
     least = {node: node for edge in edges for node in edge} | {"alone": "alone"}
     for node, other, _ in distances(edges | {edge[::-1] for edge in edges}):
@@ -207,6 +250,42 @@ def test_a_scanned_folder_becomes_a_graph_that_answers_questions(spark, project,
     }
 
 
+def test_no_model_file_is_hidden_and_a_missing_folder_is_an_error(spark, tmp_path):
+    names = [".drafts/c.sql", "_legacy/b.sql", "a.sql", "staging/_base.sql"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("select 1")
+    scanned = lineage.lineage_model_scan(spark, "unused", models_dir=str(tmp_path))
+    assert sorted(by_key(scanned, "file_path")) == names
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        lineage.lineage_model_scan(spark, "unused", models_dir=str(tmp_path / "missing"))
+
+
+def test_a_later_session_traces_scanned_models_in_the_stored_graph(
+    spark, project, warehouse, tmp_path
+):
+    log = [{"kind": "node", "name": name, "owner": "bi"} for name in ("fact", "dashboard")]
+    log += [{"kind": "edge", "source_name": s, "target_name": "dashboard"} for s in ("fact", "sums")]
+    logs = land(tmp_path, lineage_writes=[write | {"seq": n} for n, write in enumerate(log)])
+    tables = []
+    for _ in range(2):
+        lineage.scanned_model_lineage(spark, logs, warehouse.root, models_dir=project, nodes=[])
+        tables.append(list(map(tuples, LineageStore(warehouse).graph().tables().values())))
+    assert tables[0] == tables[1] and len(tables[0][1]) == 8
+
+    later = LineageStore(Warehouse(spark.newSession(), warehouse.root))
+    counted = by_key(later.impact(), "node")
+    assert counted["fact"][1:] == ("both", True, 6, 1, 0, "low")
+    assert counted["shop.lines"][1:] == ("scanned", False, 0, 5, 4, "medium")
+    assert tuples(later.surroundings(["lines", "typo"]).where("hops IS NULL OR hops < 3")) == [
+        ("lines", "affected", "items", 1),
+        ("lines", "affected", "sums", 2),
+        ("lines", "ancestor", "shop.lines", 1),
+        ("lines", "reader", "items", None),
+        ("typo", "not_found", None, None),
+    ]
+
+
 def test_impact_of_chosen_nodes_is_stored_in_detail(spark, awkward_dir, warehouse):
     chosen = ["n1", "n3"]
     counts = lineage.lineage_impact_analysis(spark, awkward_dir, warehouse.root, nodes=chosen)
@@ -235,6 +314,12 @@ def test_the_report_comes_with_hubs_orphans_and_cycles(spark, awkward_dir, wareh
         assert_matches_sql(saved, awkward_dir, getattr(lineage_sql, f"LINEAGE_{part.upper()}"))
 
 
+def test_the_report_passes_its_budget_to_the_cycle_search(spark, empty_dir):
+    with mock.patch.object(lineage, "simple_cycles", wraps=simple_cycles) as search:
+        lineage.lineage_report(spark, empty_dir, max_paths=7)
+    assert search.call_args.args[1] == 7
+
+
 def test_an_export_keeps_every_field(spark, awkward_dir, warehouse):
     lineage.lineage_export(spark, awkward_dir, warehouse.root)
     graph = LineageGraph.from_writes(source_scan(spark, awkward_dir, "lineage_writes"))

@@ -1,6 +1,7 @@
 import math
 import statistics
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from martlet.plans.prices_sql import PRICE_HISTORY_MERGE
 from martlet.sources.landed import source_scan
 from martlet.sources.snapshots import SnapshotStore
 from tests.awkward_tables import NOW
-from tests.helpers import assert_matches_sql, by_key, frame, run_sql, stop_at_commit, tuples
+from tests.helpers import assert_matches_sql, by_key, frame, land, run_sql, stop_at_commit, tuples
 
 MAY, JUNE, JULY = defaults.SNAPSHOT_RUNS
 
@@ -47,6 +48,36 @@ def test_a_report_on_chosen_symbols_tolerates_gaps(spark, awkward_dir, warehouse
     assert (short.technical_summary.trend, short.advice[0]) == ("bearish", "consider_selling")
 
 
+def test_a_report_on_chosen_symbols_keeps_the_others(spark, awkward_dir, warehouse):
+    everything = tuples(market.market_analysis_report(spark, awkward_dir, warehouse.root), "symbol")
+    chosen = market.market_analysis_report(spark, awkward_dir, warehouse.root, symbols=["AAA.X"])
+    assert tuples(chosen, "symbol") == [("AAA.X",)]
+    assert tuples(warehouse.report("market/20250701_000000/symbols"), "symbol") == everything
+
+
+def test_an_hourly_analysis_counts_hours_and_keeps_other_requests(spark, warehouse, tmp_path):
+    start = datetime(2025, 6, 30, 9)
+    trades = [("A", 0, 10.0), ("A", 59, 20.0), ("A", 60, 23.0), ("A", -600, 1.0), ("B", 5, 7.0)]
+    ticks = [
+        {"tick_id": n, "symbol": symbol, "ts": start + timedelta(minutes=minute), "price": price}
+        for n, (symbol, minute, price) in enumerate(trades)
+    ]
+    feed = land(tmp_path, price_ticks=ticks)
+    market.analyse_interval(warehouse, feed, "1d", "1h", snapshot=True)
+    market.analyse_interval(warehouse, feed, "5d", "1m", symbols=["B"])
+    again = market.analyse_interval(warehouse, feed, "1d", "1h", symbols=["A"], snapshot=True)
+    (row,) = again.collect()
+
+    assert (row.bar_count, row.latest_bar) == (2, datetime(2025, 6, 30, 10))
+    assert (row.day_change_percent, row.alerts) == (pytest.approx(15), ["price_change"])
+    assert tuples(warehouse.report("market/20250701_000000/1d_1h"), "symbol") == [("A",), ("B",)]
+    manifests = SnapshotStore(warehouse, "stock_data_1d_1h").manifests.read()
+    assert tuples(manifests, "symbol", "records_count") == [("A", 2), ("B", 1)]
+    for request in (("1d", "7m"), ("2wk", "1d")):
+        with pytest.raises(ValueError, match="unknown"):
+            market.market_interval_analysis(spark, feed, requests=[request])
+
+
 def test_supplied_indicators_are_analysed_even_if_some_are_missing(spark):
     schema = """
         symbol string, bar_date date, close_price double, volume long,
@@ -83,6 +114,8 @@ def test_archiving_swaps_aged_files_for_gzip_and_survives_a_stop(spark, awkward_
     aged = store.read([MAY]).inputFiles() + store.manifests.read(["20250501_000000"]).inputFiles()
     assert {name.split(".", 1)[1].split(".", 1)[1] for name in aged} == {"csv.gz", "json.gz"}
     assert sorted(store.read([JUNE, JULY]).inputFiles()) == young_files
+    (listing,) = Path(warehouse.root, "snapshots/stock_data/bars/_expired").glob("*.txt")
+    assert listing.read_text().split() == store.bars.superseded() != []
     history = market.snapshot_reload(spark, awkward_dir, warehouse.root, runs=[])
     assert_matches_sql(history, awkward_dir, market_sql.SNAPSHOT_RELOAD)
 
@@ -111,7 +144,7 @@ def test_the_saved_model_beats_a_constant_forecast_on_held_out_bars(
     source = str(data_dir / size)
     forecasts = market.volatility_forecast(spark, source, warehouse.root)
     report = warehouse.report("volatility_model").first()
-    assert report.held_out_rows > 1_000
+    assert report.held_out_rows > 1_000 and report.model.fitted
     assert report.model_error < 0.8 * report.constant_error
 
     examples = forecast.forecast_examples(source_scan(spark, source, "raw_bars"))
@@ -132,3 +165,9 @@ def test_neither_training_nor_features_see_later_bars(spark, awkward_dir):
     assert tuples(whole.where(F.col("bar_date") < cutoff).select(*scores)) == tuples(
         past.select(*scores)
     )
+
+
+def test_the_report_tells_when_there_was_nothing_to_fit(spark, empty_dir, warehouse):
+    market.volatility_forecast(spark, empty_dir, warehouse.root, largest_move=2)
+    model = market.load_volatility_model(warehouse)
+    assert (model.fitted, model.largest_move) == (False, 2)

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from martlet.__main__ import main
 from martlet.operators.quality.rules import NotNull
 from martlet.plans import orders, orders_sql
-from martlet.plans.daily_build import warehouse_daily_build
+from martlet.plans.daily_build import warehouse_catalog_update, warehouse_daily_build
 from martlet.plans.steps import QualityError, store_test_results
+from martlet.sources.warehouse import Warehouse
+from martlet.stores.catalog import CatalogStore
+from martlet.stores.lineage import LineageStore
+from martlet.stores.models import MODELS, PRICE_MODELS, ModelStore
+from tests.awkward_tables import NOW
 from tests.helpers import assert_matches_sql, by_key, frame, physical_plan, stop_at_commit, tuples
 
 
@@ -67,13 +72,53 @@ def test_a_warning_does_not_fail_a_strict_run(spark, warehouse):
 def test_a_late_batch_counts_once_and_a_later_one_on_top(spark, awkward_dir, warehouse):
     staged = orders.order_staging(spark, awkward_dir)
     lines = orders.order_line_staging(spark, awkward_dir)
-    warehouse.table("fct_orders").replace(orders.order_fact(spark, awkward_dir).limit(0))
     halves = {"low": lines.where("part_key < 200"), "high": lines.where("part_key >= 200")}
     for name in ("low", "low", "high", "low"):
         fact = orders.catch_up_fact(warehouse, staged, halves[name], name)
     assert_matches_sql(fact, awkward_dir, orders_sql.ORDER_FACT)
 
 
+def test_a_stopped_rerun_of_the_late_merge_leaves_the_complete_fact(spark, awkward_dir, warehouse):
+    orders.order_mart_late_line_merge(spark, awkward_dir, warehouse.root)
+    with stop_at_commit("fct_orders_incremental", committed=True):
+        orders.order_mart_late_line_merge(spark, awkward_dir, warehouse.root)
+    fact = warehouse.table("fct_orders_incremental").read()
+    assert_matches_sql(fact, awkward_dir, orders_sql.ORDER_FACT)
+    assert not warehouse.table("fct_orders").exists()
+
+
+def test_a_view_retires_the_table_before_it_and_a_new_session_reads_every_model(
+    spark, awkward_dir, empty_dir, warehouse
+):
+    ModelStore(warehouse).publish(list(PRICE_MODELS), empty_dir, NOW, {"prices": "table"})
+    sizes = warehouse_daily_build(spark, awkward_dir, warehouse.root)
+    assert not warehouse.table("fct_price_performance").exists()
+
+    later = spark.newSession()
+    names = ModelStore(Warehouse(later, warehouse.root)).attach()
+    counts = sorted((name, later.table(name).count()) for name in names)
+    assert counts == tuples(sizes, "model", "row_count")
+    with pytest.raises(ValueError, match="view"):
+        warehouse_daily_build(spark, awkward_dir, layers={"marts": "ephemeral"})
+
+
+def test_registering_the_models_again_doubles_nothing_and_spares_other_entries(
+    spark, awkward_dir, warehouse
+):
+    catalog, lineage = CatalogStore(warehouse), LineageStore(warehouse)
+    catalog.write_assets(frame(spark, "asset_writes", [{"seq": 1, "id": "own", "name": "own"}]))
+    lineage.write_nodes(frame(spark, "lineage_writes", [{"seq": 1, "kind": "node", "name": "own"}]))
+    for _ in range(2):
+        warehouse_catalog_update(spark, awkward_dir, warehouse.root)
+
+    assert set(by_key(catalog.assets.read(), "id")) == {"own", *MODELS}
+    assert catalog.metrics.read().count() == 2 * len(MODELS)
+    sources = {"own", "orders", "lineitem", "raw_bars"}
+    assert set(by_key(lineage.nodes.read(), "name")) == {*sources, *MODELS}
+    reads = sorted((read, name) for name, model in MODELS.items() for read in model.reads)
+    assert tuples(lineage.edges.read(), "source_name", "target_name") == reads
+
+
 def test_a_failed_gate_saves_its_results_before_it_raises(spark, sample_dir, warehouse):
     with pytest.raises(QualityError):
         orders.order_quality_run(spark, sample_dir, warehouse.root, strict=True)

@@ -15,7 +15,7 @@ from martlet.plans import market_sql, prices, prices_sql
 from martlet.plans.steps import QualityError
 from martlet.sources.landed import source_scan
 from tests.awkward_tables import NOW
-from tests.helpers import assert_matches_sql, frame, physical_plan, stop_at_commit, tuples
+from tests.helpers import assert_matches_sql, frame, land, physical_plan, stop_at_commit, tuples
 
 
 def daily(spark, closes, volumes=None):
@@ -158,13 +158,20 @@ def test_declared_rules_decide_whether_the_feed_passes(spark, sample_dir):
 
 def test_history_ignores_the_order_of_batches_and_their_repeats(raw, awkward_dir, warehouse):
     batches = {name: raw.where(f"load_seq % 2 = {name}") for name in ("1", "0")}
-    prices.merge_price_batch(warehouse, batches["1"], "1")
-    with stop_at_commit("price_history"):
-        prices.merge_price_batch(warehouse, batches["0"], "0")
+    prices.merge_price_batch(warehouse, batches["1"])
+    with stop_at_commit("price_history", committed=True):
+        prices.merge_price_batch(warehouse, batches["0"])
     for name in ("0", "1"):
-        prices.merge_price_batch(warehouse, batches[name], name)
+        prices.merge_price_batch(warehouse, batches[name])
 
     history = warehouse.table("price_history").read()
     assert_matches_sql(history, awkward_dir, prices_sql.PRICE_HISTORY_MERGE)
     merged = sum(versions for (versions,) in tuples(history, "versions"))
     assert merged + warehouse.table("price_history_rejects").read().count() == raw.count()
+
+
+def test_a_standing_feed_that_grows_adds_its_new_bars(spark, awkward, warehouse, tmp_path):
+    for rows in (awkward["raw_bars"][::2], awkward["raw_bars"]):
+        feed = land(tmp_path / "feed", raw_bars=rows)
+        history = prices.price_history_merge(spark, feed, warehouse.root, cutoffs=[])
+        assert_matches_sql(history, feed, prices_sql.PRICE_HISTORY_MERGE)

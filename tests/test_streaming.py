@@ -1,17 +1,19 @@
 """Monitors end up with the batch result, wherever they are stopped and however rows arrive."""
 
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
+from operator import itemgetter
 
 import pytest
 
 from martlet.plans import defaults, streams, streams_sql
 from martlet.session import STREAM_SETTINGS
-from martlet.sources.landed import source_stream
+from martlet.sources.landed import source_schema, source_stream
 from martlet.streaming import alerts, catalog, errors, prices
 from martlet.streaming.runner import drain, within_lateness
 from tests.awkward_tables import NOW
-from tests.helpers import assert_matches_sql, by_key, frame, stop_at_commit
+from tests.helpers import assert_matches_sql, by_key, frame, land, stop_at_commit
 
 
 @pytest.mark.parametrize(
@@ -37,6 +39,33 @@ def test_a_monitor_stopped_within_a_batch_resumes_exactly(
     assert_matches_sql(run(), awkward_dir, getattr(streams_sql, job.upper()))
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "table", "stop"),
+    [
+        ("stream_error_patterns", "error_events", errors.PATTERNS, False),
+        ("stream_error_rates", "error_events", errors.RATES, True),
+        ("stream_error_notifications", "error_events", errors.NOTIFICATIONS, True),
+        ("stream_price_alerts", "raw_bars", prices.PRICE_ALERTS, False),
+        ("stream_tick_bars", "price_ticks", prices.TICK_BARS, False),
+        ("stream_alert_outbox", "alert_requests", alerts.OUTBOX, False),
+        ("stream_catalog_assets", "asset_writes", catalog.ASSETS, True),
+    ],
+)
+def test_a_source_that_grows_between_runs_gives_the_result_of_a_fresh_run(
+    spark, awkward, warehouse, tmp_path, job, source, table, stop
+):
+    row_id = source_schema(source).split()[0]
+    rows = sorted(awkward[source], key=itemgetter(row_id))
+    # Two monitors decide by the order of arrival. The others also get late rows with low ids.
+    in_order = table in (errors.NOTIFICATIONS, prices.PRICE_ALERTS)
+    feed = land(tmp_path / "feed", **{source: rows[: len(rows) // 2] if in_order else rows[1:-9:2]})
+    run = partial(getattr(streams, job), spark, feed, warehouse.root, deliveries=2)
+    with stop_at_commit(table, committed=True) if stop else nullcontext():
+        run()
+    land(tmp_path / "feed", **{source: rows})
+    assert_matches_sql(run(), feed, getattr(streams_sql, job.upper()))
+
+
 @pytest.mark.parametrize(
     ("monitor", "source", "table", "statement"),
     [
@@ -89,6 +118,7 @@ def test_a_replay_keeps_its_state_on_disk_and_changes_no_setting(spark, awkward_
     streams.stream_error_patterns(plain, awkward_dir, str(tmp_path), deliveries=1)
     assert list(tmp_path.glob("checkpoints/*/state/**/*.changelog"))
     assert not set(STREAM_SETTINGS) & set(plain.conf.getAll)
+    assert "stack_trace" not in spark.read.parquet(f"{tmp_path}/landing/*/delivery-0").columns
 
 
 def deliver_overlapping(spark, monitor, source, rows, warehouse, tmp_path):

@@ -1,4 +1,6 @@
 import math
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from martlet.sources.files import Folder
 from martlet.sources.landed import source_scan
 from martlet.sources.scratch import RollingCheckpoint, scratch_root
+from martlet.sources.warehouse import Batch, Table
 from tests.awkward_tables import CLOCK_CHANGE, TEXTS
-from tests.helpers import assert_same_rows, frame, stop_at_commit, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, settings, stop_at_commit, tuples
 
 
 def amounts(spark, *rows):
@@ -48,15 +51,41 @@ def test_a_failed_write_leaves_the_previous_table(spark, warehouse):
 
 
 def test_a_batch_is_applied_once_until_the_table_starts_afresh(spark, warehouse):
-    batch = amounts(spark, ("a", 1))
-    for batch_id in ("first", "second", "first"):
-        warehouse.table("t").merge(batch, total, batch_id)
+    rows, first = amounts(spark, ("a", 1)), Batch("feed", 0)
+    for batch in (first, Batch("feed", 1), first, Batch("other feed", 0)):
+        warehouse.table("t").merge(rows, total, batch)
     table = warehouse.table("t")
-    assert tuples(table.read()) == [("a", 2)]
+    assert tuples(table.read()) == [("a", 3)]
     table.compact()
-    assert table.has_batch("first")
-    table.replace(batch)
-    assert not table.has_batch("first")
+    assert table.has_batch(first)
+    table.replace(rows)
+    assert not table.has_batch(first)
+
+
+def test_the_manifest_stays_small_and_is_found_without_a_listing(spark, warehouse):
+    table = warehouse.table("t")
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("feed", number))
+    manifests = sorted(Path(warehouse.root, "t", "_manifests").glob("*.json"))
+    sizes = [manifest.stat().st_size for manifest in manifests]
+    assert max(sizes[100:]) < 2 * max(sizes[:20])
+    with mock.patch.object(Folder, "names", side_effect=AssertionError):
+        assert tuples(warehouse.table("t").read()) == [(number,) for number in range(200)]
+
+
+def test_a_one_row_upsert_rewrites_one_part_and_shuffles_only_its_match(spark, warehouse):
+    warehouse.table("t", key=["part"]).merge(amounts(spark, *((str(n), 1) for n in range(99))), total)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        table = warehouse.table("t", key=["part"])
+        before = {part: set(table.read([part]).inputFiles()) for part in table.parts()}
+        with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+            table.merge(amounts(spark, ("7", 1), ("7", 1)), total)
+
+    assert tuples(table.read()) == sorted((str(n), 3 if n == 7 else 1) for n in range(99))
+    changed = [part for part in before if set(table.read([part]).inputFiles()) != before[part]]
+    assert (len(before), len(changed)) == (8, 1)
+    unmatched_rows = physical_plan(write.call_args.args[1]).partition("LeftAnti")[2]
+    assert "FileScan" in unmatched_rows and "hashpartitioning" not in unmatched_rows
 
 
 def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, warehouse):
@@ -115,6 +144,21 @@ def test_loop_state_lives_in_the_checkpoint_folder_one_copy_at_a_time(spark):
     assert files[-1].is_relative_to(urlparse(scratch_root(spark)).path)
 
 
+def test_a_process_removes_its_own_scratch_tables_and_no_others(tmp_path):
+    (tmp_path / "theirs").mkdir()
+    script = f"""
+from martlet.session import build_session
+from martlet.sources.scratch import checkpoint_table
+spark = build_session("exit", "local[1]", {{"spark.checkpoint.dir": "{tmp_path}"}})
+print(*checkpoint_table(spark.range(3)).inputFiles())
+spark.stop()
+"""
+    top = Path(__file__).parents[1]
+    run = subprocess.run([sys.executable, "-c", script], cwd=top, capture_output=True, text=True)
+    assert str(tmp_path) in run.stdout
+    assert not list(tmp_path.rglob("*.parquet")) and (tmp_path / "theirs").exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -128,7 +172,5 @@ def test_unknown_names_are_refused(spark, warehouse):
         source_scan(spark, "anywhere", "invoices")
     with pytest.raises(ValueError, match="unsupported format"):
         warehouse.table("t", "xml")
-    with pytest.raises(ValueError, match="view"):
-        warehouse.materialize(spark.range(1), "t", "ephemeral")
     with pytest.raises(FileNotFoundError):
         warehouse.table("t").read()
