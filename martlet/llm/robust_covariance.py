@@ -168,7 +168,8 @@ def _estimate(shells: pd.DataFrame, dimension: int, reweight: bool) -> pd.DataFr
         "start": before["start"],
         "center": center,
         "whitening": np.linalg.inv(factor).tolist(),
-        "log_det": log_det,
+        # Steps are held to their best so far, so that rounding cannot make them go in circles.
+        "log_det": log_det if reweight else min(log_det, before["log_det"]),
         "gain": before["log_det"] - log_det,
     }
     return pd.DataFrame([estimate])
