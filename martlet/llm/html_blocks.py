@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -39,6 +40,11 @@ FURNITURE_WORDS = set(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe""".split()
 )
+# Classes and ids that commonly name the article's container.
+CONTENT_NAMES = set(
+    """article article-body article-content content entry entry-content main main-content post
+    post-body post-content story story-body""".split()
+)
 # A class that starts with one of these words describes the layout or topic, as "has-sidebar" does.
 DESCRIPTIVE_WORDS = {"category", "has", "no", "tag", "with"}
 
@@ -53,8 +59,9 @@ class _Zone(IntEnum):
     FORM = 1
     HEADER = 2
     PAGE = 3
-    MAIN = 4
-    ARTICLE = 5
+    NAMED = 4
+    MAIN = 5
+    ARTICLE = 6
 
 
 class _Element(NamedTuple):
@@ -65,16 +72,25 @@ class _Element(NamedTuple):
     block_depth: int
 
 
+class Block(NamedTuple):
+    """The ``text`` directly in an element ``tag``, which is nested ``depth`` elements deep."""
+
+    tag: str
+    depth: int
+    text: str
+
+
 class Page(NamedTuple):
-    """``(tag, text)`` of each block, and whether they come from an element marked as the article."""
+    """A page's blocks, and whether they come from an element that is marked as the article."""
 
-    blocks: list[tuple[str, str]]
+    blocks: list[Block]
     marked: bool
 
 
 def read_page(html: str) -> Page:
     """The candidate blocks of a page: those of its articles, else its main element, else its body.
 
+    An element with one of ``CONTENT_NAMES`` counts as the main one if it holds half of the text.
     References are decoded, and white space in a block becomes single spaces. End tags may be
     missing or stray. Outside articles, a block that is nearly all links counts as a menu.
     """
@@ -84,18 +100,21 @@ def read_page(html: str) -> Page:
     reader.close()
     reader.end_block()
     surest = reader.surest_zone
-    blocks = [
-        (tag, text)
-        for zone, tag, text in reader.blocks
-        if zone == surest or (zone == _Zone.MAIN and tag == "h1")
-    ]
+    if surest == _Zone.NAMED:
+        surplus = sum(len(b.text) if zone == surest else -len(b.text) for zone, b in reader.blocks)
+        surest = surest if surplus >= 0 else _Zone.PAGE
+    blocks = [block for zone, block in reader.blocks if zone >= surest]
+    if blocks and all(block.tag != "h1" for block in blocks):
+        # The title often stands just outside the marked element.
+        before = takewhile(lambda found: found[0] < surest, reader.blocks)
+        blocks[:0] = [block for _, block in list(before)[-1:] if block.tag == "h1"]
     return Page(blocks, surest > _Zone.PAGE)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[_Zone, str, str]] = []
+        self.blocks: list[tuple[_Zone, Block]] = []
         self.surest_zone = _Zone.PAGE
         self._stack = [_Element("", _Zone.PAGE, _Zone.PAGE, 0)]
         self._open: Counter[str] = Counter()
@@ -140,7 +159,7 @@ class _BlockReader(HTMLParser):
         text = " ".join(words)
         linked = self._link_chars > 0.8 * (len(text) - len(words) + 1)
         if text and (self._zone == _Zone.ARTICLE or tag == "h1" or not linked):
-            self.blocks.append((self._zone, tag, text))
+            self.blocks.append((self._zone, Block(tag, self._stack[-1].block_depth, text)))
         self._pieces, self._zone, self._link_chars = [], _Zone.PAGE, 0
 
     def _block_tag(self) -> str:
@@ -155,7 +174,8 @@ class _BlockReader(HTMLParser):
 
 
 def _zone_of(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Zone:
-    role, words = attributes.get("role"), _name_words(tag, attributes)
+    role, names = attributes.get("role"), _names(tag, attributes)
+    words = [word for name in names if DESCRIPTIVE_WORDS.isdisjoint(name[:1]) for word in name]
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or _is_hidden(attributes):
         return _Zone.FURNITURE
     if tag == "main" or role == "main":
@@ -170,18 +190,18 @@ def _zone_of(tag: str, attributes: dict[str, str | None], parent: _Element) -> _
         return parent.heading_zone
     if tag == "header" or "header" in words:
         return _Zone.HEADER if parent.heading_zone > _Zone.PAGE else _Zone.FURNITURE
-    return parent.zone
+    is_named = not CONTENT_NAMES.isdisjoint(map("-".join, names))
+    return _Zone.NAMED if is_named and parent.zone in (_Zone.FORM, _Zone.PAGE) else parent.zone
 
 
-def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
-    """The words of the classes and the id. A heading's id is its text, and so says nothing."""
+def _names(tag: str, attributes: dict[str, str | None]) -> list[list[str]]:
+    """The words of each class and of the id. A heading's id is its text, and so says nothing."""
     if not attributes or tag in ("html", "body"):
         return []
     names = (attributes.get("class") or "").split()
     if tag not in HEADINGS:
         names.append(attributes.get("id") or "")
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return [word for own in split if DESCRIPTIVE_WORDS.isdisjoint(own[:1]) for word in own]
+    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

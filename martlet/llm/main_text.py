@@ -8,6 +8,9 @@ A host is dealt at random into shards of bounded size, each with its own suffix
 is frequent by nature, so every shard sees it. Only the blocks are shuffled, once.
 """
 
+from itertools import compress, takewhile
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,15 +33,23 @@ _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _ARROW_CONTENT = pa.struct({"stream": pa.string(), "marked": pa.bool_()})
 
 
+class _Remnant(NamedTuple):
+    """What the template leaves of a block, and how many of those ``words`` no other page has."""
+
+    layout: str
+    words: list[str]
+    unique: int
+
+
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 8, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """``(page_id, url, text)`` per row of ``pages``, whose ``html`` is read whole.
 
-    Tokens are the words and each block's tag; a repeat has at least ``min_tokens``. The host's
-    template is cut wherever it stands. Rarer repeats may be quotations, and are cut only as whole
-    blocks before and after the page's own text, and only if its markup marks no article. Copies of
-    a page count as one page, and a marked article is never cut down to nothing.
+    Tokens are the words and a mark for each block; a repeat has at least ``min_tokens``. The host's
+    template is cut wherever it stands. Rarer repeats may be quotations. They are cut only where the
+    markup marks no article, as whole blocks before and after the page's own text that are not laid
+    out like it. Copies of a page count once, and a marked article is never cut down to nothing.
 
     Blocks are joined by an empty line. Null html gives an empty text. Pages without a host share
     no boilerplate. Repeated rows and null ids get a result each; other columns are ignored.
@@ -70,9 +81,11 @@ def extract_main_text(
 
 
 def _token_streams(htmls: pa.Array) -> pa.Array:
-    """A line per block: its tag in angle brackets, then its words."""
-    pages = map(read_page, htmls.to_pylist())
-    streams = [("\n".join(f"<{tag}> {text}" for tag, text in p.blocks), p.marked) for p in pages]
+    """A line per block: its layout, as in ``<p:3>`` for a paragraph at depth 3, then its words."""
+    streams = [
+        ("\n".join(f"<{tag}:{depth}> {text}" for tag, depth, text in page.blocks), page.marked)
+        for page in map(read_page, htmls.to_pylist())
+    ]
     return pa.array(streams, _ARROW_CONTENT)
 
 
@@ -101,22 +114,34 @@ def _own_text(
     stream: str, marked: bool, repeated: np.ndarray, template: np.ndarray, min_tokens: int
 ) -> str:
     """One page's text, given which of its tokens are ``repeated`` and which are ``template``."""
-    blocks = [line.partition(" ")[2] for line in stream.split("\n")]
+    layouts, blocks = zip(*(line.split(" ", 1) for line in stream.split("\n")))
     if not (template if marked else repeated).any():
         return "\n\n".join(blocks)
 
-    kept, own_words, end = [], [], 0
-    for words in map(str.split, blocks):
+    kept, end = [], 0
+    for layout, words in zip(layouts, map(str.split, blocks)):
         start, end = end + 1, end + 1 + len(words)
         stays = ~_cut_words(template[start:end], min_tokens)
         if stays.any():
-            kept.append([word for word, flag in zip(words, stays) if flag])
-            own_words.append(np.count_nonzero(stays & ~repeated[start:end]))
+            unique = np.count_nonzero(stays & ~repeated[start:end])
+            kept.append(_Remnant(layout, list(compress(words, stays)), unique))
+    if marked and not kept:
+        return "\n\n".join(blocks)
+    return "\n\n".join(" ".join(block.words) for block in (kept if marked else _trimmed(kept)))
+
+
+def _trimmed(blocks: list[_Remnant]) -> list[_Remnant]:
+    """The stretch of mostly unique blocks, and the blocks next to it that are laid out like them."""
+    own = [index for index, block in enumerate(blocks) if 2 * block.unique > len(block.words)]
+    if not own or sum(b.unique for b in blocks) < OWN_SHARE * sum(len(b.words) for b in blocks):
+        return blocks
+    layouts = {blocks[index].layout for index in own}
+
+    def belongs(block: _Remnant) -> bool:
+        return block.layout in layouts or block.layout.startswith("<h1:")
 
-    own_blocks = [index for index, words in enumerate(kept) if 2 * own_words[index] > len(words)]
-    if not marked and own_blocks and sum(own_words) >= OWN_SHARE * sum(map(len, kept)):
-        kept = kept[own_blocks[0] : own_blocks[-1] + 1]
-    return "\n\n".join(map(" ".join, kept) if kept or not marked else blocks)
+    before = list(takewhile(belongs, reversed(blocks[: own[0]])))
+    return [*before[::-1], *blocks[own[0] : own[-1]], *takewhile(belongs, blocks[own[-1] :])]
 
 
 def _cut_words(template: np.ndarray, min_tokens: int) -> np.ndarray:

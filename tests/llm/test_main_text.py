@@ -62,12 +62,14 @@ def test_the_suffix_array_finds_what_a_plain_search_finds(streams, length):
         ("<ul><li><a>Home</a><li><a>About us</a></ul><p>see <a>this</a>", ["see this"]),
         ('<p>a<span hidden>h</span><span style="display: none">h</span>b</i></div>', ["ab"]),
         ("<![weird[x]]><table><tr><td>a<td>b</table>", ["a", "b"]),
+        ('x<h1>t</h1><div class="postBody"><p>long enough</div>y', ["t", "long enough"]),
+        ('<div class="content">x</div><p>far more text', ["x", "far more text"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_is_read_into_blocks_without_furniture(page, texts):
-    assert [text for _, text in read_page(page).blocks] == texts
+    assert [block.text for block in read_page(page).blocks] == texts
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 22, 30_000])
@@ -89,6 +91,12 @@ def test_a_template_is_cut_from_inside_articles_but_a_quotation_stays(spark):
     assert extracted(spark, pages) == list(map("\n\n".join, articles))
 
 
+def test_a_shared_opening_paragraph_stays_also_where_no_article_is_marked(spark):
+    articles = [[SHARE] * (seed < 3) + paragraphs(seed) for seed in range(4)]
+    pages = [("a.example", unmarked_page(blocks)) for blocks in articles]
+    assert extracted(spark, pages) == list(map("\n\n".join, articles))
+
+
 def test_copies_and_near_copies_keep_their_text(spark):
     original = paragraphs(99)
     edited = [original[0], f"{original[1]} Updated.", original[2]]
