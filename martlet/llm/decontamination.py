@@ -93,11 +93,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: i
     if window < 1:
         raise ValueError("a window holds at least one word")
     windows = checkpoint_table(_benchmark_windows(benchmark, window))
-    strings = F.concat("expected", "item_ids")
-    row_bytes = F.octet_length(F.array_join(strings, "")) + 16 * F.size(strings) + 96
-    shortest, total_bytes = windows.agg(F.min(F.size("expected")), F.sum(row_bytes)).first()
-
-    blocks = math.ceil((total_bytes or 1) / broadcast_bytes)
+    shortest = windows.agg(F.min(F.size("expected"))).first()[0]
+    blocks = _block_count(windows, broadcast_bytes)
     in_block = [windows.where(F.pmod("hash", F.lit(blocks)) == block) for block in range(blocks)]
     found = union_all(checkpoint_table(_scan(docs, own, shortest or window)) for own in in_block)
     return found.groupBy("key").agg(_merged("hit"), _merged("item_ids"))
@@ -114,6 +111,23 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _block_count(windows: DataFrame, broadcast_bytes: int) -> int:
+    """Into how many blocks to hash ``windows`` so that the largest, as measured, fits the bound."""
+    strings = F.concat("expected", "item_ids")
+    row_bytes = F.octet_length(F.array_join(strings, "")) + 16 * F.size(strings) + 96
+    blocks = 1
+    while True:
+        sizes = windows.groupBy(F.pmod("hash", F.lit(blocks))).agg(
+            F.sum(row_bytes).alias("block"), F.max(row_bytes).alias("row")
+        )
+        block, row = sizes.agg(F.max("block"), F.max("row")).fillna(0).first()
+        if block <= broadcast_bytes:
+            return blocks
+        if row > broadcast_bytes:
+            raise ValueError(f"broadcast_bytes must hold the largest window, of {row} bytes")
+        blocks = math.ceil(1.1 * blocks * block / broadcast_bytes)
+
+
 def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
     """Match all documents against ``windows``, which are small enough to broadcast.
 

@@ -83,6 +83,8 @@ def test_spans_or_documents_are_removed(spark):
     assert cut.dtypes == kept.dtypes == docs.dtypes
     assert_clashing_columns_survive(kept)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+    with pytest.raises(ValueError, match="broadcast_bytes"):
+        drop_contaminated(docs, benchmark, broadcast_bytes=100)
 
 
 def test_the_report_matches_a_plain_search(spark, sample_dir):
