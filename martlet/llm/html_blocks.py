@@ -49,6 +49,7 @@ CONTENT_NAMES = set(
 DESCRIPTIVE_WORDS = {"category", "has", "no", "tag", "with"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -95,8 +96,8 @@ def read_page(html: str) -> Page:
     missing or stray. Outside articles, a block that is nearly all links counts as a menu.
     """
     reader = _BlockReader()
-    # Browsers take a marked section for a comment; the standard parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on two things that browsers take for a comment and for U+FFFD.
+    reader.feed(_HUGE_REFERENCE.sub("&#65533", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     surest = reader.surest_zone

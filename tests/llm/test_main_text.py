@@ -64,9 +64,10 @@ def test_the_suffix_array_finds_what_a_plain_search_finds(streams, length):
         ("<![weird[x]]><table><tr><td>a<td>b</table>", ["a", "b"]),
         ('x<h1>t</h1><div class="postBody"><p>long enough</div>y', ["t", "long enough"]),
         ('<div class="content">x</div><p>far more text', ["x", "far more text"]),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup_is_read_into_blocks_without_furniture(page, texts):
     assert [block.text for block in read_page(page).blocks] == texts
