@@ -45,9 +45,8 @@ def contamination(
     ``item_ids`` are distinct and sorted as strings; an item with a null id hits but is not listed.
     Repeated rows and rows with null ids get a result each. Other columns are ignored.
     """
-    sizes = docs.select(
-        document_key().alias("key"), word_count(F.col("text"), f"[^{_SEPARATORS}]+").alias("n_words")
-    )
+    n_words = word_count(F.col("text"), f"[^{_SEPARATORS}]+")
+    sizes = docs.select(document_key().alias("key"), n_words.alias("n_words"))
     hit = F.coalesce("hit", F.array())
     return sizes.join(_hits(docs, benchmark, window, broadcast_bytes), "key", "left").select(
         "key.doc_id",
@@ -141,10 +140,11 @@ def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
     positions = docs.select(document_key().alias("key"), _words().alias("words")).select(
         "*", _starts(shortest)
     )
-    candidate = _window(F.col("length"))
+    opening, candidate = _window(F.lit(shortest)), _window(F.col("length"))
     verified = (
-        positions.join(F.broadcast(openings), F.xxhash64(_window(F.lit(shortest))) == F.col("opening"))
+        positions.join(F.broadcast(openings), F.xxhash64(opening) == F.col("opening"))
         .join(F.broadcast(windows), F.xxhash64(candidate) == F.col("hash"))
+        # A bare equality would become a second join key, and every probe would copy its words.
         .where(F.when(candidate == F.col("expected"), True))
     )
     hit = F.sequence("start", F.col("start") + F.size("expected") - 1)
@@ -178,6 +178,7 @@ def _ranges(positions: Column) -> Column:
     def edges(step: int) -> Column:
         return F.filter(positions, lambda at, i: ~F.get(positions, i + step).eqNullSafe(at + step))
 
-    return F.zip_with(
-        edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"))
-    )
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+    return F.zip_with(edges(-1), edges(1), span)

@@ -40,7 +40,9 @@ class LanguageProfiles:
     seed: int
 
 
-def fit_language_profiles(docs: DataFrame, dimension: int = 2048, seed: int = 0) -> LanguageProfiles:
+def fit_language_profiles(
+    docs: DataFrame, dimension: int = 2048, seed: int = 0
+) -> LanguageProfiles:
     """Learn a profile for each ``lang`` from all of its ``text``.
 
     Rows with a null language or without letters teach nothing; repeated rows count each time.
@@ -51,14 +53,14 @@ def fit_language_profiles(docs: DataFrame, dimension: int = 2048, seed: int = 0)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = batch["lang"].unique()
-            owner, grams = dense_ids(batch["lang"]), batch["gram"].to_numpy()
-            sums = _bundles(owner, grams, batch["count"].to_numpy(), len(languages), dimension, seed)
+            languages, owner = batch["lang"].unique(), dense_ids(batch["lang"])
+            grams, tallies = batch["gram"].to_numpy(), batch["count"].to_numpy()
+            sums = _bundles(owner, grams, tallies, len(languages), dimension, seed)
             language, axis = np.indices(sums.shape).reshape(2, -1)
             columns = languages.take(language), axis, sums.astype(np.float64).ravel()
             yield pa.record_batch(list(columns), ["lang", "axis", "value"])
 
-    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), readable("text"))
+    labelled = docs.select(F.col("lang").cast("string"), readable("text")).dropna()
     counts = labelled.mapInArrow(_count_grams, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     parts = totals.mapInArrow(bundle, "lang string, axis long, value double")

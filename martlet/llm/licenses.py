@@ -32,7 +32,8 @@ NOTICE_WORDS = 20
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _SCAN = """
     n_words long,
-    licenses array<struct<label: string, template: long, start: long, end: long, coverage: double>>"""
+    licenses array<struct<label: string, template: long, start: long, end: long, coverage: double>>
+"""
 _ARROW_FINDING = pa.struct(
     {
         "label": pa.string(),
@@ -57,8 +58,8 @@ def scan_licenses(
     """Add or replace ``n_words`` and ``licenses``, the findings in order of their place.
 
     A finding has the ``label``, the ``template``'s index under that label, the words ``start`` to
-    ``end`` (from 0, exclusive) and the ``coverage`` of the template. Where notices of several labels
-    fit one passage, the one with the most words in it wins; names are always reported.
+    ``end`` (from 0, exclusive) and the ``coverage`` of the template. Where several notices fit
+    one passage, the one with the most words in it wins; names are always reported.
 
     A null or empty text has no words and no findings. Rows are independent, so repeated rows and
     null ids need no rule.

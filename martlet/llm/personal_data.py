@@ -41,7 +41,7 @@ _ARROW_SPAN = pa.struct(
 
 
 class Span(NamedTuple):
-    """An identifier at code points ``start`` to ``end`` (exclusive); ``value`` is its plain form."""
+    """An identifier at code points ``start`` to ``end`` (exclusive), and its plain ``value``."""
 
     kind: str
     start: int

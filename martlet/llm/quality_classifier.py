@@ -85,7 +85,7 @@ def fit_quality_model(
 
 
 def _scales(rows: DataFrame) -> np.ndarray | None:
-    """The variance of each feature in the unlabelled rows; none if either kind of row is missing."""
+    """The variance of each feature in the unlabelled rows; none without rows of both kinds."""
     values = rows.select("positive", F.posexplode("features").alias("axis", "value"))
     spreads = values.groupBy("positive", "axis").agg(F.var_pop("value")).collect()
     if len({positive for positive, _, _ in spreads}) < 2:

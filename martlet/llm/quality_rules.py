@@ -38,9 +38,9 @@ def assess_quality(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its text counts, ``base_failed, peers, distance, kept``.
 
-    A text fails the base rules if it has under ``MIN_WORDS`` words, as null and empty ones do, or if
-    more than ``MAX_REPEAT_PERCENT`` of them are repeats. It then has no peers and no distance. Any
-    other is kept if its Mahalanobis distance lies within the ``confidence`` ellipsoid.
+    A text fails the base rules if it has under ``MIN_WORDS`` words, as null and empty ones do, or
+    if more than ``MAX_REPEAT_PERCENT`` of them are repeats. It then has no peers and no distance.
+    Any other is kept if its Mahalanobis distance lies within the ``confidence`` ellipsoid.
 
     Where a language and source have fewer than ``min_peers`` distinct documents, the peers are the
     whole language, or failing that the whole corpus. A null language or source is a value like any
@@ -65,9 +65,9 @@ def _verdicts(docs: DataFrame, confidence: float, min_peers: int) -> DataFrame:
         text_counts().alias("counts"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    features = [value / LEAST_SPREAD[name] for name, value in style_features().items()]
+    vector = F.array(*(value / LEAST_SPREAD[name] for name, value in style_features().items()))
     measured = checkpoint_table(counted.select("key", "origin", "counts.*")).withColumns(
-        {"base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive, "vector": F.array(*features)}
+        {"base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive, "vector": vector}
     )
     styles = _usual_styles(measured.where("NOT base_failed").select("origin", "vector"), min_peers)
 

@@ -33,7 +33,7 @@ class SuffixAutomaton:
                 state = self._link[state]
 
     def matching_statistics(self, tokens: Iterable[Hashable]) -> Iterator[tuple[int, int]]:
-        """Per token, the length and state of the longest substring of a sequence that ends there."""
+        """Per token, the length and state of the longest known substring that ends there."""
         state = length = 0
         for token in tokens:
             while state and token not in self._next[state]:
@@ -71,7 +71,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, token: Hashable) -> int:
-        """The state whose longest string is that of ``state`` plus ``token``, split off if need be."""
+        """The state whose longest string is that of ``state`` plus ``token``; a clone if need be."""
         target, longest = self._next[state][token], self._longest[state] + 1
         if self._longest[target] == longest:
             return target

@@ -1,6 +1,6 @@
-import hashlib
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def test_the_report_matches_a_plain_search(spark, sample_dir):
     texts = [(doc["doc_id"], doc["text"]) for doc in landed_rows(sample_dir, "documents")]
     items = [(item["item_id"], item["text"]) for item in landed_rows(sample_dir, "benchmark")]
     expected = [
-        (n, words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (n, words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for n, words, hit, ids in plain_search(texts, items, 10)
     ]
     assert tuples(benchmark_decontamination(spark, sample_dir).drop("hit_spans")) == expected

@@ -25,7 +25,7 @@ STRINGS = st.text("abc", max_size=12)
 def test_the_automaton_finds_what_a_plain_search_finds(sequences, stream, min_length):
     automaton = SuffixAutomaton(sequences)
     longest = [
-        max(n for n in range(end + 1) if not n or any(stream[end - n : end] in s for s in sequences))
+        max(n for n in range(end + 1) if stream[end - n : end] in " ".join(sequences))
         for end in range(1, len(stream) + 1)
     ]
     assert [length for length, _ in automaton.matching_statistics(stream)] == longest

@@ -16,6 +16,7 @@ from tests.helpers import by_key, frame, tuples
 from tests.llm.corpus_helpers import landed_rows, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
+STREAMS = st.lists(st.integers(0, 1), max_size=12)
 MENU, NOTICE, SHARE = prose(901, 12), prose(902, 30), prose(903, 10)
 
 
@@ -35,7 +36,7 @@ def extracted(spark, pages, **options):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 1), max_size=12), min_size=1, max_size=5), st.integers(1, 9))
+@given(st.lists(STREAMS, min_size=1, max_size=5), st.integers(1, 9))
 def test_the_suffix_array_finds_what_a_plain_search_finds(streams, length):
     closed = [[*stream, -1 - number] for number, stream in enumerate(streams)]
     owner = np.repeat(np.arange(len(closed)), [len(stream) for stream in closed])

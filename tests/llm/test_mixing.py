@@ -38,7 +38,8 @@ def assert_meets_targets(plan, tolerance):
         taken[row.source] += row.size * row.copies
     targets = plain_targets(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         rate = row.target / row.source_size if row.size else 0
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 3
     assert dict(taken) == pytest.approx(targets, rel=tolerance)
@@ -46,7 +47,8 @@ def assert_meets_targets(plan, tolerance):
 
 def test_the_sample_is_mixed_to_its_targets(spark, sample_dir):
     plan = source_mixing(spark, sample_dir).collect()
-    sizes = [(d["doc_id"], len(spaced_words(d["text"]))) for d in landed_rows(sample_dir, "documents")]
+    docs = landed_rows(sample_dir, "documents")
+    sizes = [(doc["doc_id"], len(spaced_words(doc["text"]))) for doc in docs]
     assert sorted((row.doc_id, row.size) for row in plan) == sorted(sizes)
     assert all(row.taken == row.size * row.copies for row in plan)
     assert_meets_targets(plan, 0.02)
@@ -56,14 +58,18 @@ def test_small_sources_are_capped_and_any_layout_gives_the_same_mix(spark):
     counts = {"a": 900, "B": 3, "é": 80, "😀": 150, "￿": 200, "": 40, None: 60}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, "w " * (5 + n * 7 % 90), "en", source) for n, source in enumerate(sources)]
-    rows += [(None, "w " * 300_000, "en", "a"), (-1, None, "en", "blank"), (-2, " ", "en", "B")]
-    docs = documents(spark, rows[:-3] + rows[-2:] + [rows[0]] * 3)
+    rows += [(None, "w w", "en", "a"), (-1, None, "en", "blank"), (-2, " ", "en", "B")]
+    docs = documents(spark, rows + [rows[0]] * 3)
     plan = mixing_plan(docs, (1, 2, 3))
     assert_meets_targets(plan.collect(), 0.01)
     assert plan.count() == docs.count()
     assert tuples(mixing_plan(docs.repartition(5), (1, 2, 3))) == tuples(plan)
     assert tuples(mixing_plan(docs, (1, 2, 3), seed=1)) != tuples(plan)
-    assert tuples(mixing_plan(documents(spark, rows[-3:-2]), [1]), "size", "copies") == [(300_000, 1)]
+
+
+def test_a_very_long_text_counts_with_all_its_words(spark):
+    plan = mixing_plan(documents(spark, [(1, "w " * 300_000)]), [1])
+    assert tuples(plan, "size", "copies") == [(300_000, 1)]
 
 
 def test_the_sample_has_its_fixed_size_and_the_smallest_pareto_ranks(spark):
@@ -72,8 +78,8 @@ def test_the_sample_has_its_fixed_size_and_the_smallest_pareto_ranks(spark):
     plan = mixing_plan(docs, {"web": 1}, budget=1.4, priority=priority)
     drawn = {row.doc_id for row in plan.where("copies = 2").collect()}
 
-    ranks = {}
-    for doc_id, noise in docs.select("doc_id", F.xxhash64(F.lit(0), document_key("source"))).collect():
+    ranks, draws = {}, docs.select("doc_id", F.xxhash64(F.lit(0), document_key("source")))
+    for doc_id, noise in draws.collect():
         uniform, inclusion = noise % 2**64 / 2**64, 0.2 * (1 + doc_id % 3)
         ranks[doc_id] = uniform / (1 - uniform) / (inclusion / (1 - inclusion))
     assert drawn == set(sorted(ranks, key=ranks.get)[:2400])

@@ -95,7 +95,9 @@ def test_rows_of_nothing_but_nulls_get_a_result_each(spark, tmp_path, job):
     assert one == other
 
 
-@pytest.mark.parametrize("job", [jobs.source_mixing, jobs.line_dedup, jobs.benchmark_decontamination])
+@pytest.mark.parametrize(
+    "job", [jobs.source_mixing, jobs.line_dedup, jobs.benchmark_decontamination]
+)
 def test_the_built_in_operators_start_no_python_worker(spark, sample_dir, job):
     plans, write = [], DataFrameWriter.parquet
 

@@ -70,7 +70,7 @@ def test_held_out_and_negative_labels_change_no_score(spark, tmp_path):
 
     def scores(name, labels):
         source_dir = land_corpus(tmp_path / name, documents=docs, labels=labels)
-        return {row.doc_id: row.score for row in quality_classification(spark, source_dir).collect()}
+        return dict(quality_classification(spark, source_dir).select("doc_id", "score").collect())
 
     plain = scores("plain", trusted)
     assert scores("noisy", trusted + noise) == pytest.approx(plain)

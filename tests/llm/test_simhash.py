@@ -46,8 +46,8 @@ def crowded_values(seed, count, free_bits):
     """Unsigned values that stray from a few centres in some of ``free_bits``."""
     draw = random.Random(seed)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
-    flips = (sum(1 << bit for bit in draw.sample(free_bits, draw.randrange(7))) for _ in range(count))
-    return sorted({draw.choice(centres) ^ flip for flip in flips})
+    flips = (draw.sample(free_bits, draw.randrange(7)) for _ in range(count))
+    return sorted({draw.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips})
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -74,7 +74,8 @@ def test_the_trie_join_finds_each_close_pair_once(budget, monkeypatch):
 
     assert found(whole, whole) == [(a, b) for a, b in close if a < b]
     lefts = set(values[::2])
-    assert found(whole[::2], whole[1::2]) == [p for p in close if p[0] in lefts and p[1] not in lefts]
+    across = [(a, b) for a, b in close if a in lefts and b not in lefts]
+    assert found(whole[::2], whole[1::2]) == across
 
 
 @pytest.mark.parametrize(("budget", "task_rows"), [(2, 10_000), (3, 10_000), (2, 90)])
