@@ -38,7 +38,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, a row per copy, until the sources have their target weights."""
+    """Leave out or repeat documents, a row per copy, until the sources have their weights."""
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
