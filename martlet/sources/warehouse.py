@@ -212,7 +212,7 @@ class Table:
         return read_files(self.spark, list(paths), self._format, schema)
 
     def _touched(self, rows: DataFrame) -> set[str] | None:
-        """The parts that ``rows`` belong to. Spark computes none of their other columns for this."""
+        """The parts that ``rows`` belong to. None of their other columns is computed for this."""
         if self._part_of is None:
             return None
         return {part for (part,) in rows.select(self._part_of).distinct().collect()}

@@ -105,7 +105,7 @@ class ErrorStore:
         return self.records.read()
 
     def status(self) -> DataFrame:
-        """Each pattern with its ``kept`` records, and the last delivery's new and notified events."""
+        """Each pattern with its ``kept`` records, and its figures of the last delivery."""
         is_last = F.col("delivery") == self._last_delivery().number
         latest = {n: F.when(is_last, F.col(n)).otherwise(0) for n in ("new_events", "notified")}
         current = self.patterns.read().withColumns(latest)

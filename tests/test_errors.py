@@ -115,8 +115,8 @@ def test_overlapping_deliveries_and_a_stop_give_the_store_of_their_union(
 
 def test_history_outlives_purges_and_purged_records_stay_out(spark, warehouse, tmp_path):
     def delivery(name, *rows):
-        logged = [{"event_id": n, "ts": NOW - timedelta(age), "error_type": e} for n, age, e in rows]
-        return land(tmp_path / name, error_events=logged)
+        log = [{"event_id": n, "ts": NOW - timedelta(age), "error_type": e} for n, age, e in rows]
+        return land(tmp_path / name, error_events=log)
 
     first = delivery("first", (1, 40, "Old"), (2, 40, "Both"), (3, 1, "Both"))
     errors.error_retention(spark, first, warehouse.root, days=60)

@@ -264,8 +264,8 @@ def test_no_model_file_is_hidden_and_a_missing_folder_is_an_error(spark, tmp_pat
 def test_a_later_session_traces_scanned_models_in_the_stored_graph(
     spark, project, warehouse, tmp_path
 ):
-    log = [{"kind": "node", "name": name, "owner": "bi"} for name in ("fact", "dashboard")]
-    log += [{"kind": "edge", "source_name": s, "target_name": "dashboard"} for s in ("fact", "sums")]
+    log = [{"kind": "node", "name": name, "owner": "bi"} for name in ("fact", "chart")]
+    log += [{"kind": "edge", "source_name": s, "target_name": "chart"} for s in ("fact", "sums")]
     logs = land(tmp_path, lineage_writes=[write | {"seq": n} for n, write in enumerate(log)])
     tables = []
     for _ in range(2):

@@ -74,7 +74,8 @@ def test_the_manifest_stays_small_and_is_found_without_a_listing(spark, warehous
 
 
 def test_a_one_row_upsert_rewrites_one_part_and_shuffles_only_its_match(spark, warehouse):
-    warehouse.table("t", key=["part"]).merge(amounts(spark, *((str(n), 1) for n in range(99))), total)
+    ones = amounts(spark, *((str(n), 1) for n in range(99)))
+    warehouse.table("t", key=["part"]).merge(ones, total)
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         table = warehouse.table("t", key=["part"])
         before = {part: set(table.read([part]).inputFiles()) for part in table.parts()}

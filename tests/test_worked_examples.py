@@ -46,7 +46,8 @@ def checks(*rows):
 
 def graph(*edges):
     nodes = [{"kind": "node", "name": n, "schema_name": "s", "table_name": n} for n in "abcde"]
-    return numbered(nodes + [{"kind": "edge", "source_name": s, "target_name": t} for s, t in edges])
+    links = [{"kind": "edge", "source_name": s, "target_name": t} for s, t in edges]
+    return numbered(nodes + links)
 
 
 def test_company_profiles(expect):
@@ -136,7 +137,7 @@ def test_task_failures_and_the_monitors_outbox(expect):
     failure = (0, NOW, "pipeline_failure", "high", "d", "t", "full")
     expect(alerts.task_failure_alerts, [failure], error_events=events + events[:1])
 
-    serious = ["task:0", *(f"error:{n}" for n in range(5)), *(f"rate:{n}:critical" for n in range(5))]
+    serious = ["task:0", *(name for n in range(5) for name in (f"error:{n}", f"rate:{n}:critical"))]
     rows = [(alert, to) for alert in serious for to in ("email", "slack", "teams", "pagerduty")]
     rows += [("quality:1", "slack"), ("quality:1", "teams")]
     passed = checks((1, 1, "volume", "t", "PASS", None))
