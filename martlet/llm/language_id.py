@@ -22,7 +22,7 @@ from martlet.llm.batches import dense_ids, map_texts, readable, text_slices
 from martlet.llm.corpus import unpacked
 
 UNDETERMINED = "und"
-# The profiles go to the driver and into every task, so their number needs a bound.
+# The profiles are collected and sent with every task, so their number needs a bound.
 MAX_LANGUAGES = 2000
 
 # Three code points of 21 bits make one integer.
