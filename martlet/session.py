@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few months of daily parts are listed faster in place than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording Python call sites triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

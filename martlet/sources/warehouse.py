@@ -230,6 +230,7 @@ class Table:
         alike = [folder for folder in self._folders() if folder.startswith(f"{label}-")]
         per_part = Counter(map(_part_name, alike))
         if full := [folder for folder in alike if per_part[_part_name(folder)] >= _FOLD_WIDTH]:
+            self.release()
             rows = self._gathered(self._read_folders(full).hint("rebalance"))
             self._change(rows, full, label=f"folded{generation}")
             self._fold(f"folded{generation}", generation + 1)
