@@ -22,8 +22,8 @@ from martlet.sources.scratch import checkpoint_table
 Weights = Mapping[str | None, float] | Sequence[float]
 
 CLASSES_PER_DOUBLING = 4
-# Bands per unit of log rank. The fullest band holds about a thousandth of its class.
-RANK_BANDS = 256
+# Bands per unit of log rank, in each round. The last band holds 1/4096 of its class or less.
+RANK_BANDS = (8, 1024)
 _ALMOST_ONE = 1 - 1e-15
 
 
@@ -204,20 +204,22 @@ def _ranked(units: DataFrame, seed: int) -> DataFrame:
 
 def _last_drawn(ranked: DataFrame) -> DataFrame:
     """Per stratum that draws any, the ``(rank, key)`` that completes its sample."""
-    banded = ranked.where("sample_size > 0").select(
-        "stratum", "sample_size", "rank", "key", F.floor(F.log("rank") * RANK_BANDS).alias("band")
-    )
-    bands = banded.groupBy("stratum", "sample_size", "band").agg(F.count("*").alias("units"))
-    ahead = F.sum("units").over(Window.partitionBy("stratum").orderBy("band")) - F.col("units")
-    cut_bands = (
-        bands.withColumn("missing", F.col("sample_size") - ahead)
-        .where("missing BETWEEN 1 AND units")
-        .select("stratum", "band", "missing")
+    contenders = ranked.where("sample_size > 0").select(
+        "stratum", "rank", "key", F.col("sample_size").alias("missing")
     )
+    for bands in RANK_BANDS:
+        contenders = checkpoint_table(_in_deciding_band(contenders, bands))
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("rank", "key"))
-    return (
-        banded.join(cut_bands, ["stratum", "band"])
-        .withColumn("place", place)
-        .where("place = missing")
-        .select("stratum", F.struct("rank", "key").alias("last_drawn"))
+    last = contenders.withColumn("place", place).where("place = missing")
+    return last.select("stratum", F.struct("rank", "key").alias("last_drawn"))
+
+
+def _in_deciding_band(contenders: DataFrame, bands: int) -> DataFrame:
+    """Those in the band of ranks that completes the sample, and how many of them are ``missing``."""
+    banded = contenders.withColumn("band", F.floor(F.log("rank") * bands))
+    counts = banded.groupBy("stratum", "missing", "band").agg(F.count("*").alias("units"))
+    ahead = F.sum("units").over(Window.partitionBy("stratum").orderBy("band")) - F.col("units")
+    deciding = counts.withColumn("missing", F.col("missing") - ahead).where(
+        "missing BETWEEN 1 AND units"
     )
+    return banded.drop("missing").join(deciding.drop("units"), ["stratum", "band"])
