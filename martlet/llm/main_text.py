@@ -4,8 +4,8 @@ Pages are read into blocks, without what their markup declares to be furniture.
 a host's distinct pages are then concatenated, a suffix array finds the long substrings that several
 pages share, and boilerplate is cut so that each page's own runs remain.
 
-A host is dealt at random into shards of bounded size, each with its own suffix array. Boilerplate
-is frequent by nature, so every shard sees it. Only the blocks are shuffled, once.
+A large host is dealt at random into shards of bounded pages and bytes, each with its own suffix
+array. Boilerplate is frequent by nature, so every shard sees it. Only the blocks are shuffled.
 """
 
 from itertools import compress, takewhile
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.llm.batches import ROW_BYTES, dense_ids, map_texts, runs, split_words, widened
+from martlet.llm.batches import dense_ids, map_texts, runs, split_words, widened
 from martlet.llm.html_blocks import read_page
 from martlet.llm.suffix_array import owners_sharing
 from martlet.operators.keyed import lookup
@@ -42,7 +42,7 @@ class _Remnant(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 8, shard_bytes: int = 4 << 20
+    pages: DataFrame, min_tokens: int = 8, shard_pages: int = 256, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """``(page_id, url, text)`` per row of ``pages``, whose ``html`` is read whole.
 
@@ -58,8 +58,8 @@ def extract_main_text(
         raise ValueError("a repeat has at least two tokens")
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     sited = pages.select("page_id", "url", "html", host.alias("host"))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + ROW_BYTES
-    hosts = sited.groupBy("host").agg(F.ceil(F.sum(size) / shard_bytes).alias("shards"))
+    shards = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    hosts = sited.groupBy("host").agg(F.ceil(shards).alias("shards"))
     read = sited.select(
         "page_id",
         "url",
@@ -76,8 +76,8 @@ def extract_main_text(
         return own.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = StructType(sited.schema.fields[:2]).add("text", "string")
-    shards = dealt.select("page_id", "url", "host", shard, "content.*").groupBy("host", "shard")
-    return shards.applyInArrow(extract, schema)
+    sharded = dealt.select("page_id", "url", "host", shard, "content.*")
+    return sharded.groupBy("host", "shard").applyInArrow(extract, schema)
 
 
 def _token_streams(htmls: pa.Array) -> pa.Array:
