@@ -131,7 +131,7 @@ def _own_text(
 
 
 def _trimmed(blocks: list[_Remnant]) -> list[_Remnant]:
-    """The stretch of mostly unique blocks, and the blocks next to it that are laid out like them."""
+    """The stretch of mostly unique blocks, and its neighbours that are laid out like them."""
     own = [index for index, block in enumerate(blocks) if 2 * block.unique > len(block.words)]
     if not own or sum(b.unique for b in blocks) < OWN_SHARE * sum(len(b.words) for b in blocks):
         return blocks
@@ -145,7 +145,7 @@ def _trimmed(blocks: list[_Remnant]) -> list[_Remnant]:
 
 
 def _cut_words(template: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Which words of a block go: all if it is template but for short gaps, else the long repeats."""
+    """Which words of a block go: all if it is template but for short gaps, else long repeats."""
     gap_starts, gap_ends = runs(~template)
     if template.mean() > 0.5 and (gap_ends - gap_starts < min_tokens).all():
         return np.ones_like(template)

@@ -22,7 +22,7 @@ from martlet.sources.scratch import checkpoint_table
 Weights = Mapping[str | None, float] | Sequence[float]
 
 CLASSES_PER_DOUBLING = 4
-# Bands per unit of log rank, in each round. The last band holds 1/4096 of its class or less.
+# Bands per unit of log rank, coarse and then fine. The last band holds 1/4096 of its class or less.
 RANK_BANDS = (8, 1024)
 _ALMOST_ONE = 1 - 1e-15
 
@@ -37,8 +37,8 @@ def mixing_plan(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id, source, size, source_size, target, copies``, sizes in words.
 
-    ``weights`` maps sources to weights (others get 0), or is a sequence that is dealt out, again and
-    again, to the sources in code point order. A null source is a source of its own, the last.
+    ``weights`` maps sources to weights (others get 0), or is a sequence that is dealt out, again
+    and again, to the sources in code point order. A null source is a source of its own, the last.
     ``budget`` is the mix's size as a multiple of the corpus. No document is taken more than
     ``max_copies`` times; what a source cannot supply is shared among the others by weight. Within a
     length class, the chance of the extra copy is proportional to ``priority``, by default the size;
@@ -60,7 +60,7 @@ def mix_sources(
     priority: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix that ``mixing_plan`` describes: a row per copy, numbered from 1 in column ``copy``."""
+    """The mix that ``mixing_plan`` describes: a whole row per ``copy``, numbered from 1."""
     plan = _plan(docs, weights, budget, max_copies, priority, seed)
     rows = joined(docs, plan.where("copies > 0").select("key", "copies"), "inner", "source")
     return unpacked(rows, copy=F.explode(F.sequence(F.lit(1), "copies")))
@@ -111,7 +111,7 @@ def _units(docs: DataFrame, priority: Column | None) -> DataFrame:
 
 
 def _sources(units: DataFrame) -> DataFrame:
-    """Per source, its size and its length classes, longest first. There are a few hundred at most."""
+    """Per source, its size and its length classes (a few hundred at most), longest first."""
     classes = units.groupBy("stratum.source", "stratum.length_class").agg(
         F.count("*").alias("units"),
         F.sum("words").alias("words"),
@@ -125,7 +125,9 @@ def _sources(units: DataFrame) -> DataFrame:
     )
 
 
-def _with_targets(sources: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
+def _with_targets(
+    sources: DataFrame, weights: Weights, budget: float, max_copies: int
+) -> DataFrame:
     """Fill the sources to one level of words per unit of weight, each up to its limit.
 
     Taking the first sources to run dry as full gives a lower bound on that level, and the right
@@ -142,9 +144,10 @@ def _with_targets(sources: DataFrame, weights: Weights, budget: float, max_copie
 
     open_words = F.sum("source_size").over(everyone) * float(budget) - before(limit)
     open_weight = F.sum(weight).over(everyone) - before(weight)
-    bounded = weighted.withColumn("level", F.when(weight > 0, F.try_divide(open_words, open_weight)))
-    level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
-    return bounded.withColumn("target", F.least(limit.cast("double"), weight * level))
+    bound = F.when(weight > 0, F.try_divide(open_words, open_weight))
+    level = F.coalesce(F.max("bound").over(everyone), F.lit(0.0))
+    target = F.least(limit.cast("double"), weight * level)
+    return weighted.withColumn("bound", bound).withColumn("target", target)
 
 
 def _weight(weights: Weights) -> Column:
@@ -170,9 +173,9 @@ def _strata(sources: DataFrame) -> DataFrame:
         share = so_far["owed"] * own["words"] / F.greatest(so_far["unvisited"], F.lit(1))
         wanted = F.round(share / F.greatest(own["words_per_draw"], F.lit(1))).cast("long")
         size = F.greatest(F.lit(0), F.least(wanted, own["units"]))
-        expected = F.when(size == own["units"], own["words"]).otherwise(size * own["words_per_draw"])
+        drawn = F.when(size == own["units"], own["words"]).otherwise(size * own["words_per_draw"])
         return state(
-            so_far["owed"] - expected,
+            so_far["owed"] - drawn,
             so_far["unvisited"] - own["words"],
             F.array_append(so_far["sizes"], size),
         )
@@ -215,7 +218,7 @@ def _last_drawn(ranked: DataFrame) -> DataFrame:
 
 
 def _in_deciding_band(contenders: DataFrame, bands: int) -> DataFrame:
-    """Those in the band of ranks that completes the sample, and how many of them are ``missing``."""
+    """Those in the band of ranks that completes the sample, and how many are ``missing``."""
     banded = contenders.withColumn("band", F.floor(F.log("rank") * bands))
     counts = banded.groupBy("stratum", "missing", "band").agg(F.count("*").alias("units"))
     ahead = F.sum("units").over(Window.partitionBy("stratum").orderBy("band")) - F.col("units")
