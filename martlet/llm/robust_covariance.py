@@ -26,7 +26,7 @@ from martlet.sources.scratch import RollingCheckpoint, checkpoint_table
 BLOCK_ROWS = 4096
 SHELLS_PER_DOUBLING = 16
 REWEIGHT_QUANTILE = 0.975
-# The steps end when no group's log determinant falls by more than this.
+# An estimate has settled when a step lowers its log determinant by no more than this.
 TOLERANCE = 0.01
 
 _ESTIMATE = """
@@ -49,10 +49,14 @@ def fit_mcd(vectors: DataFrame, dimension: int) -> DataFrame:
     )
     blocks = packed.save(_blocks(distinct, groups.select("group", "rows")))
 
-    estimates, improving = _starts(groups, dimension), True
-    while improving:
-        stepped = _step(blocks, estimates, dimension, reweight=False)
-        estimates, improving = state.save_and_count(stepped, f"gain > {TOLERANCE}")
+    improves = f"gain > {TOLERANCE}"
+    stepped = _step(blocks, _starts(groups, dimension), dimension, reweight=False)
+    while True:
+        estimates, improving = state.save_and_count(stepped, improves)
+        if not improving:
+            break
+        settled = estimates.where(f"NOT {improves}")
+        stepped = _step(blocks, estimates.where(improves), dimension, reweight=False).union(settled)
     smallest_first = F.struct(-F.round("log_det", 9), "start")
     estimates = state.save(latest_per_key(estimates, ["group"], smallest_first))
     # Where many rows are outliers, the first reweighting still starts from too wide an estimate.
