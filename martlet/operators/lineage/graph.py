@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
-from martlet.operators.keyed import latest_per_key, lookup
+from martlet.operators.keyed import latest_per_key, lookup, spread, union_all
 from martlet.sources.scratch import checkpoint_table
 
 EDGE_KEY = ["source_name", "target_name"]
 
+_INPUTS_PER_SLICE = 100
+
 
 def node_writes(writes: DataFrame) -> DataFrame:
     """The named node writes in their stored form. A rewrite resets both times."""
@@ -63,23 +65,36 @@ def upsert_transformations(transformations: DataFrame) -> DataFrame:
 
 
 def edge_writes(writes: DataFrame) -> DataFrame:
-    """Every edge that is written directly, or by a transformation from an input to an output."""
-    direct = F.col("kind") == "edge"
-
-    def ends(name: str, tables: str):
-        listed = F.when(direct, F.array(name)).otherwise(F.array_distinct(tables))
-        return F.explode(listed).alias(name)
-
-    implied_logic = F.concat(F.lit("Transformation: "), "name")
-    return writes.where(F.col("kind").isin("edge", "transformation")).select(
-        ends("source_name", "input_tables"),
-        ends("target_name", "output_tables"),
-        F.when(direct, F.col("object_type")).otherwise("transforms").alias("relationship_type"),
-        F.when(direct, F.col("logic")).otherwise(implied_logic).alias("transformation_logic"),
-        F.col("written_at").alias("created_at"),
+    """Every edge that is written directly, or by a transformation from an input to an output.
+
+    Transformations are dealt out in slices of their inputs, so that the pairs of a very wide one
+    are made by many tasks.
+    """
+    created_at = F.col("written_at").alias("created_at")
+    direct = writes.where(F.col("kind") == "edge").select(
+        *EDGE_KEY,
+        F.col("object_type").alias("relationship_type"),
+        F.col("logic").alias("transformation_logic"),
+        created_at,
+        "seq",
+        "metadata",
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("inputs"), F.lit(1)), F.lit(_INPUTS_PER_SLICE))
+    slices = (
+        writes.where(F.col("kind") == "transformation")
+        .withColumn("inputs", F.array_distinct("input_tables"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("inputs", F.slice("inputs", "start", _INPUTS_PER_SLICE))
+    )
+    implied = spread(slices, "seq", "name", "start").select(
+        F.explode("inputs").alias("source_name"),
+        F.explode(F.array_distinct("output_tables")).alias("target_name"),
+        F.lit("transforms").alias("relationship_type"),
+        F.concat(F.lit("Transformation: "), "name").alias("transformation_logic"),
+        created_at,
         "seq",
-        F.when(direct, F.col("metadata")).alias("metadata"),
     )
+    return union_all([direct, implied])
 
 
 def with_missing_end(edges: DataFrame, nodes: DataFrame) -> DataFrame:

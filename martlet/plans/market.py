@@ -1,6 +1,6 @@
 """Jobs of the market monitor."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from martlet.functions.times import run_stamp
 from martlet.operators.alerts.raising import market_alerts
 from martlet.operators.alerts.routing import Routing, outbox_messages
-from martlet.operators.keyed import union_all
+from martlet.operators.keyed import spread, union_all
 from martlet.operators.prices import analysis, forecast, indicators, resample, snapshots, ticks
 from martlet.operators.prices.anomalies import DEFAULT_THRESHOLDS, AlertThresholds, detect_anomalies
-from martlet.operators.prices.bars import BAR_KEY, DAILY, bars_scan, current_bars, long_histories
-from martlet.operators.prices.indicators import ALERT_LOOKBACK, MACD_LOOKBACK
+from martlet.operators.prices.bars import BAR_KEY, bars_scan, current_bars
 from martlet.operators.prices.intervals import interval_bars
 from martlet.operators.prices.profiles import current_profiles
-from martlet.operators.series import Series, over_series
 from martlet.plans import defaults
 from martlet.session import run_together
 from martlet.sources.landed import source_scan
@@ -30,14 +28,14 @@ PERIOD = "3mo"
 
 def technical_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monitor's fifteen indicators on every bar of every symbol's whole history."""
-    return _over_history(spark, source_dir, indicators.technical_indicators, MACD_LOOKBACK)
+    return indicators.technical_indicators(_histories(spark, source_dir))
 
 
 def market_anomaly_backfill(
     spark: SparkSession, source_dir: str, *, thresholds: AlertThresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The alerts that each bar in history would have raised."""
-    measured = _over_history(spark, source_dir, indicators.alert_indicators, ALERT_LOOKBACK)
+    measured = indicators.alert_indicators(_histories(spark, source_dir))
     return detect_anomalies(measured, BAR_KEY, thresholds)
 
 
@@ -310,15 +308,9 @@ def _all_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_bars(source_scan(spark, source_dir, "raw_bars"))
 
 
-def _over_history(
-    spark: SparkSession,
-    source_dir: str,
-    compute: Callable[[DataFrame, Series], DataFrame],
-    lookback: int,
-) -> DataFrame:
-    raw = source_scan(spark, source_dir, "raw_bars")
-    bars = current_bars(raw).select(*BAR_KEY, "close_price", "volume")
-    return over_series(bars, DAILY, compute, long_histories(raw), lookback)
+def _histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each symbol's current closes and volumes, in one task; the calendar bounds their number."""
+    return spread(_all_bars(spark, source_dir).select(*BAR_KEY, "close_price", "volume"), "symbol")
 
 
 def _analysis(

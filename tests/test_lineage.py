@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from martlet.operators.lineage import impact
 from martlet.operators.lineage.components import connected_components
 from martlet.operators.lineage.cycles import TooManyCyclesError, simple_cycles
-from martlet.operators.lineage.graph import LineageGraph
+from martlet.operators.lineage.graph import LineageGraph, edge_writes
 from martlet.operators.lineage.models import build_levels
 from martlet.operators.lineage.reach import all_paths, estimate_reach, paths_from
 from martlet.operators.lineage.reach_totals import Reach
@@ -295,6 +295,14 @@ def test_impact_of_chosen_nodes_is_stored_in_detail(spark, awkward_dir, warehous
     assert stored.count() == sum(row.affected_nodes for row in counts.collect()) > 0
 
 
+def test_a_wide_transformation_gives_all_its_pairs_from_several_tasks(spark):
+    inputs, outputs = [f"in{n}" for n in range(950)], ["x", "y", "z"]
+    write = {"kind": "transformation", "input_tables": inputs * 2, "output_tables": outputs}
+    pairs = edge_writes(frame(spark, "lineage_writes", [write]))
+    assert tuples(pairs, "source_name", "target_name") == sorted(product(inputs, outputs))
+    assert pairs.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
 def test_writes_applied_again_change_neither_graph_nor_rejects(spark, awkward_dir, warehouse):
     rejects = []
     for _ in range(2):
