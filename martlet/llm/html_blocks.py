@@ -94,8 +94,20 @@ def read_page(html: str) -> Page:
     An element with one of ``CONTENT_NAMES`` counts as the main one if it holds half of the text.
     References are decoded, and white space in a block becomes single spaces. End tags may be
     missing or stray. Outside articles, a block that is nearly all links counts as a menu.
+
+    If nothing is left, a wrapper such as "sidebar-layout" may have been taken for furniture. An
+    article that has a title is then accepted whatever the elements around it are called.
     """
-    reader = _BlockReader()
+    page = _read(html, trust_outer_names=True)
+    if not page.blocks:
+        wrapped = _read(html, trust_outer_names=False)
+        if wrapped.marked and any(block.tag == "h1" for block in wrapped.blocks):
+            return wrapped
+    return page
+
+
+def _read(html: str, trust_outer_names: bool) -> Page:
+    reader = _BlockReader(trust_outer_names)
     # The standard parser raises on two things that browsers take for a comment and for U+FFFD.
     reader.feed(_HUGE_REFERENCE.sub("&#65533", html.replace("<![", "<! [")))
     reader.close()
@@ -113,8 +125,9 @@ def read_page(html: str) -> Page:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, trust_outer_names: bool) -> None:
         super().__init__()
+        self._trust_outer_names = trust_outer_names
         self.blocks: list[tuple[_Zone, Block]] = []
         self.surest_zone = _Zone.PAGE
         self._stack = [_Element("", _Zone.PAGE, _Zone.PAGE, 0)]
@@ -132,8 +145,9 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
         if tag in VOID_TAGS:
             return
-        parent = self._stack[-1]
-        zone = _zone_of(tag, dict(attrs), parent)
+        parent, attributes = self._stack[-1], dict(attrs)
+        is_trusted = self._trust_outer_names or tag == "article" or self._open["article"]
+        zone = _zone_of(tag, attributes, _names(tag, attributes) if is_trusted else [], parent)
         self.surest_zone = max(self.surest_zone, zone)
         heading_zone = parent.heading_zone if zone == _Zone.HEADER else zone
         depth = len(self._stack) if tag in BLOCK_TAGS else parent.block_depth
@@ -174,8 +188,10 @@ class _BlockReader(HTMLParser):
             self._open[left] -= 1
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Zone:
-    role, names = attributes.get("role"), _names(tag, attributes)
+def _zone_of(
+    tag: str, attributes: dict[str, str | None], names: list[list[str]], parent: _Element
+) -> _Zone:
+    role = attributes.get("role")
     words = [word for name in names if DESCRIPTIVE_WORDS.isdisjoint(name[:1]) for word in name]
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or _is_hidden(attributes):
         return _Zone.FURNITURE

@@ -71,7 +71,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, token: Hashable) -> int:
-        """The state whose longest string is that of ``state`` plus ``token``; a clone if need be."""
+        """The state, cloned if need be, whose longest string is that of ``state`` + ``token``."""
         target, longest = self._next[state][token], self._longest[state] + 1
         if self._longest[target] == longest:
             return target

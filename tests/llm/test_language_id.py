@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     assert profiles.languages == ("cyrillic", "han", "latin", "tied")
 
     late_turn = sample("latin", 2, 500) + " " + sample("han", 3, 200_000)
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀 ́"), (4, late_turn), *[(None, "Katomi")] * 2]
+    rows = [(1, None), (2, ""), (3, "12 + 3 😀 \u0301"), (4, late_turn), *[(None, "Katomi")] * 2]
     found = identify_language(with_clashing_columns(documents(spark, rows)), profiles)
     assert tuples(found.selectExpr("doc_id", "lang_pred", "lang_score > 0")) == [
         *[(None, "latin", True)] * 2,

@@ -85,7 +85,7 @@ def test_odd_rows_and_own_templates(spark):
 def test_the_report_counts_every_place_of_a_base_phrase(spark, sample_dir, tmp_path):
     texts = [doc["text"] for doc in landed_rows(sample_dir, "documents")] + [
         None,
-        "cc by cc-BY_nc cc by nc cc by ncé",
+        "cc by cc-BY_nc cc by nc\u00a0cc by ncé",
         "under the MIT License under the Apache License, Version 2.0; Apache License version 20",
         TEMPLATES["apache-2"][1],
         "of the to " * 200_000 + "cc by nc",

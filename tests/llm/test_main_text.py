@@ -66,9 +66,11 @@ def test_the_suffix_array_finds_what_a_plain_search_finds(streams, length):
         ('x<h1>t</h1><div class="postBody"><p>long enough</div>y', ["t", "long enough"]),
         ('<div class="content">x</div><p>far more text', ["x", "far more text"]),
         (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
+        ('<div class="sidebar-layout"><article><h1>t</h1>a<p class="ad">x</article>y', ["t", "a"]),
+        ('<div class="comments"><article>only a comment</article></div>', []),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(15),
+    ids=range(17),
 )
 def test_markup_is_read_into_blocks_without_furniture(page, texts):
     assert [block.text for block in read_page(page).blocks] == texts

@@ -55,7 +55,7 @@ def test_the_sample_is_mixed_to_its_targets(spark, sample_dir):
 
 
 def test_small_sources_are_capped_and_any_layout_gives_the_same_mix(spark):
-    counts = {"a": 900, "B": 3, "é": 80, "😀": 150, "￿": 200, "": 40, None: 60}
+    counts = {"a": 900, "B": 3, "é": 80, "😀": 150, "\uffff": 200, "": 40, None: 60}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, "w " * (5 + n * 7 % 90), "en", source) for n, source in enumerate(sources)]
     rows += [(None, "w w", "en", "a"), (-1, None, "en", "blank"), (-2, " ", "en", "B")]

@@ -23,7 +23,7 @@ from tests.llm.corpus_helpers import (
 
 FRAGMENTS = [
     *"ab1209.@-+ ()_\n",
-    *"4111111111111111 10.0.0.1 256 +4930123456 x@y.org é 😀 о ​ ４ ﬁ".split(" "),
+    *"4111111111111111 10.0.0.1 256 +4930123456 x@y.org é 😀 о \u200b ４ ﬁ".split(" "),
     *[" at ", " dot ", "[at]", "(dot)", "one ", "two", "plus ", "com", "FÜNF "],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
@@ -79,7 +79,7 @@ def test_every_normalised_character_maps_back_into_the_source_in_order(text):
         ("jane dot doe at example dot com", "email", "jane.doe@example.com"),
         ("jane @ example.com", "email", "jane@example.com"),
         ("jаnе＠ехаmple.org", "email", "jane@example.org"),
-        ("ﬁona​@​example.org", "email", "fiona@example.org"),
+        ("ﬁona\u200b@\u200bexample.org", "email", "fiona@example.org"),
         ("one nine two dot zero dot two dot four four", "ip", "192.0.2.44"),
         ("192[.]0[.]2[.]44", "ip", "192.0.2.44"),
         ("４１１１ 1111 one one one one ١١١١", "card", "4111 1111 1111 1111"),
@@ -88,7 +88,7 @@ def test_every_normalised_character_maps_back_into_the_source_in_order(text):
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(disguised, kind, value):
-    text = f"😀 ﬁrst­, write: {disguised} – thanks"
+    text = f"😀 ﬁrst\u00ad, write: {disguised} – thanks"
     found = [(s.kind, text[s.start : s.end], s.value) for s in spans_of(text) if s.disguised]
     assert found == [(kind, disguised, value)]
 

@@ -39,7 +39,7 @@ def table_row(seed):
 
 def test_counts_match_a_plain_count(spark):
     draw = random.Random(1)
-    pieces = ["a", "b", "é😀", "#", " ", " ", "\n", "\r\n", "\x0b", " ", "\x1c", "a b a\n"]
+    pieces = ["a", "b", "é😀", "#", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "\x1c", "a b a\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(1500)]
     texts += [None, "", "a b", "c a b c", "a a a a", prose(2, 200_000)]
     rows = documents(spark, list(enumerate(texts))).select("doc_id", text_counts().alias("counts"))

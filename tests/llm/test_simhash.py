@@ -51,7 +51,7 @@ def crowded_values(seed, count, free_bits):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abAÉé \t\n\x1c 😀", max_size=30))
+@given(st.text("abAÉé \t\n\x1c\u00a0😀", max_size=30))
 def test_fingerprints_match_a_bit_by_bit_vote(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
