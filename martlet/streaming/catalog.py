@@ -29,4 +29,4 @@ def watch_assets(writes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             lambda: rejects.append(rejected(batch), batch_id),
         )
 
-    return for_each_batch(writes, warehouse, ASSETS, handle, stateful=False)
+    return for_each_batch(writes, warehouse, ASSETS, handle, write_first=False)

@@ -42,7 +42,7 @@ def watch_bars(
         recent.release()
 
     stream = usable_bars(raw).select(*BAR_KEY, "load_seq", "close_price", "volume")
-    return for_each_batch(stream, warehouse, PRICE_ALERTS, handle, stateful=False)
+    return for_each_batch(stream, warehouse, PRICE_ALERTS, handle, write_first=False)
 
 
 def watch_ticks(raw: DataFrame, warehouse: Warehouse, minutes: int = 5) -> DataStreamWriter:

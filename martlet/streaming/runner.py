@@ -31,17 +31,17 @@ def for_each_batch(
     warehouse: Warehouse,
     name: str,
     handle: Callable[[DataFrame, Batch], None],
-    stateful: bool = True,
+    write_first: bool = True,
 ) -> DataStreamWriter:
     """Pass every micro-batch to ``handle``, with an id that stays the same if it is run again.
 
-    The batch of a ``stateful`` stream must be read exactly once and to its end, or its state is
-    not committed. It is therefore written down first, and ``handle`` may read it as it likes.
+    The batch of a stateful stream must be read exactly once and to its end, or its state is not
+    committed. With ``write_first`` it is written down, and ``handle`` may read it as it likes.
     """
     written = RollingCheckpoint(warehouse.spark)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        handle(written.save(batch) if stateful else batch, Batch(name, epoch))
+        handle(written.save(batch) if write_first else batch, Batch(name, epoch))
         written.discard()
 
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
@@ -62,7 +62,8 @@ def keep_current(
         table.put(changed)
 
     # ``put`` reads its rows once and to their end, so they need not be written down beforehand.
-    return for_each_batch(aggregate, warehouse, name, handle, stateful=False).outputMode("update")
+    writer = for_each_batch(aggregate, warehouse, name, handle, write_first=False)
+    return writer.outputMode("update")
 
 
 def drain(writer: DataStreamWriter) -> None:
