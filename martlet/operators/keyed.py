@@ -12,6 +12,8 @@ from martlet.session import shuffle_tasks
 EVENT_TIME = "event_time"
 # The sequence number of a derived row, which any write from a log replaces.
 BEFORE_ANY_WRITE = -(2**63)
+# A salted key has up to this many parts, one for each bit of a long.
+SALTS = 64
 
 
 def once_per(rows: DataFrame, key: str) -> DataFrame:
@@ -44,6 +46,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def salted(rows: DataFrame, *by: str) -> DataFrame:
+    """Add ``salt``, a hash of the columns ``by`` that tell the rows of one key apart."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(SALTS)).cast("int"))
+
+
+def salts_in_use() -> Column:
+    """Aggregate a key's ``salted`` rows into ``salts``, with a bit set for each of their salts."""
+    return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Like ``lookup``, for ``salted`` rows and a ``table`` that holds their ``salts_in_use``.
+
+    A hot key is split ``SALTS`` ways whatever the session's settings, and adaptive execution can
+    split those parts further. A table row is copied only for the salts in use, so a key with one
+    row costs no copy.
+    """
+    copies = table.withColumn("salt", F.explode(F.lit([*range(SALTS)])))
+    needed = copies.where(F.getbit("salts", "salt") == 1).drop("salts")
+    return lookup(rows, needed, [*on, "salt"], how).drop("salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all shuffle tasks, ahead of work that costs much per row.
 
