@@ -2,7 +2,7 @@
 
 Only built-in functions are used. Window hashes are shuffled to find the repeats, and the texts
 once, to meet their verdicts. A window that many documents share is reduced before the first
-shuffle and split by adaptive execution in the join.
+shuffle and salted in the join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from martlet.llm.corpus import (
     with_current_length,
     without_positions,
 )
-from martlet.operators.keyed import lookup
+from martlet.operators.keyed import salted, salted_lookup, salts_in_use
 from martlet.sources.scratch import checkpoint_table
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -57,15 +57,16 @@ def _with_removed_lines(docs: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window holds at least one line")
     # Selected beside the windows, the key would be computed anew for each of them.
     keyed = docs.select(document_key().alias("key"), "text")
-    windows = checkpoint_table(keyed.select("key", F.inline(_windows(F.col("text"), window))))
+    hashed = checkpoint_table(keyed.select("key", F.inline(_windows(F.col("text"), window))))
+    windows = salted(hashed, "key", "first_line")
     place = F.struct("key", "first_line")
     repeated = (
         windows.groupBy("hash", "check")
-        .agg(F.min(place).alias("original"), F.count("*").alias("occurrences"))
+        .agg(F.min(place).alias("original"), F.count("*").alias("occurrences"), salts_in_use())
         .where("occurrences > 1")
         .drop("occurrences")
     )
-    occurrences = lookup(windows, repeated.hint("merge"), ["hash", "check"], "inner")
+    occurrences = salted_lookup(windows, repeated.hint("merge"), ["hash", "check"], "inner")
     later = occurrences.where(place != F.col("original"))
     covered = later.select("key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     removals = covered.groupBy("key").agg(F.collect_set("line").alias("removed"))

@@ -63,3 +63,10 @@ def test_odd_rows_and_emptied_documents(spark):
     assert_clashing_columns_survive(kept)
     reported = report(dedup_lines(docs.withColumn("n_lines", docs.text)).where("doc_id IN (2, 3)"))
     assert reported == [(2, "", 0, 4, 3), (3, None, None, 0, 0)]
+
+
+def test_a_passage_in_a_third_of_the_documents_stays_once(spark):
+    texts = [(n, f"own {n}\n" + ("a\nb\nc" if n % 3 == 0 else f"{n}\nb\nc")) for n in range(3000)]
+    cut = report(dedup_lines(documents(spark, texts)))
+    assert cut == list(plain_dedup(texts))
+    assert [row[0] for row in cut if "a\nb\nc" in row[1]] == [0]
