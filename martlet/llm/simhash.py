@@ -1,7 +1,8 @@
 """Group near-duplicate documents by SimHash fingerprints (Charikar, 2002).
 
 Texts are read once. Copies collapse into one fingerprint before the search, so a large group of
-them costs no more than one document. Links and components stay in tables.
+them costs no more than one document. Links and components stay in tables, and the joins that hand
+a group's verdict back to its members are salted.
 """
 
 from itertools import islice, repeat
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from martlet.llm.batches import map_texts
 from martlet.llm.corpus import document_key, joined, unpacked
 from martlet.llm.hamming_join import BITS, TASK_ROWS, hamming_links
-from martlet.operators.keyed import lookup
+from martlet.operators.keyed import salted, salted_lookup, salts_in_use
 from martlet.operators.lineage.components import component_stars
 from martlet.sources.scratch import checkpoint_table
 
@@ -40,7 +41,8 @@ def simhash_groups(
     ignored.
     """
     prints = _fingerprints(docs, shingle_words)
-    grouped = lookup(prints, _first_of_group(prints, max_distance, task_rows), "fingerprint")
+    firsts = _first_of_group(prints, max_distance, task_rows)
+    grouped = salted_lookup(prints, firsts, ["fingerprint"])
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -55,8 +57,9 @@ def drop_near_duplicates(
     That is the row with the smallest id, null last; a hash decides between rows that share it.
     """
     prints = _fingerprints(docs, shingle_words)
-    counted = prints.groupBy("key", "fingerprint").agg(F.count("*").alias("rows"))
-    grouped = lookup(counted, _first_of_group(prints, max_distance, task_rows), "fingerprint")
+    firsts = _first_of_group(prints, max_distance, task_rows)
+    counted = prints.groupBy("key", "fingerprint", "salt").agg(F.count("*").alias("rows"))
+    grouped = salted_lookup(counted, firsts, ["fingerprint"])
     exceptions = checkpoint_table(
         grouped.where("key != first OR rows > 1").selectExpr("key", "key = first AS once")
     )
@@ -93,18 +96,21 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         return pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
 
     columns = document_key().alias("key"), map_texts(compute, "long").alias("fingerprint")
-    return checkpoint_table(docs.select(*columns))
+    return salted(checkpoint_table(docs.select(*columns)), "key")
 
 
 def _first_of_group(prints: DataFrame, max_distance: int, task_rows: int) -> DataFrame:
-    """``(fingerprint, first)``: the least document key in each distinct fingerprint's component."""
-    distinct = checkpoint_table(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    """``(fingerprint, salts, first)``: the least document key in each fingerprint's component."""
+    distinct = checkpoint_table(
+        prints.groupBy("fingerprint").agg(F.min("key").alias("first"), salts_in_use())
+    )
     links = checkpoint_table(hamming_links(distinct.select("fingerprint"), max_distance, task_rows))
     stars = component_stars(links).toDF("fingerprint", "component")
     centres = stars.select(F.col("component").alias("fingerprint"), "component").distinct()
-    members = checkpoint_table(stars.union(centres).join(distinct, "fingerprint"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(members, leaders, "component").select("fingerprint", "leader")
+    linked = stars.union(centres).join(distinct.drop("salts"), "fingerprint")
+    members = salted(checkpoint_table(linked), "fingerprint")
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"), salts_in_use())
+    led = salted_lookup(members, leaders, ["component"]).select("fingerprint", "leader")
     return distinct.join(led, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first").alias("first")
+        "fingerprint", "salts", F.coalesce("leader", "first").alias("first")
     )

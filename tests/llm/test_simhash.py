@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from martlet.llm import hamming_join
 from martlet.llm.hamming_join import close_pairs, hamming_links
 from martlet.llm.jobs import simhash_dedup
-from martlet.llm.simhash import drop_near_duplicates, fingerprint
+from martlet.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
 from tests.helpers import frame, tuples
 from tests.llm.corpus_helpers import (
     ascii_lower,
@@ -115,6 +115,13 @@ def test_the_report_matches_a_comparison_of_all_pairs(spark, tmp_path):
     assert tuples(simhash_dedup(spark, source_dir)) == expected
 
 
+def test_every_copy_in_a_large_group_gets_its_component(spark):
+    rows = [(n, prose(0 if n % 3 == 0 else n, 30)) for n in range(3000)]
+    groups = simhash_groups(documents(spark, rows))
+    expected = [(n, 0 if n % 3 == 0 else n) for n in range(3000)]
+    assert tuples(groups, "doc_id", "component_id") == expected
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = prose(1, 5000), prose(2), prose(3)
     rows = [(5, one), (2, f"{one} more"), (None, one), (7, two), (7, two, "de"), (7, two.upper())]
