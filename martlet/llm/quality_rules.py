@@ -90,7 +90,7 @@ def _usual_styles(vectors: DataFrame, min_peers: int) -> DataFrame:
         .groupBy("origin")
         .agg(F.max_by("group", "level").alias("group"))
     )
-    needed = lookup(members, checkpoint_table(choices.select("group").distinct()), "group", "inner")
+    needed = members.join(choices.select("group"), "group", "left_semi")
     estimates = fit_mcd(needed, len(LEAST_SPREAD))
     return checkpoint_table(lookup(choices, estimates.drop("log_det"), "group"))
 

@@ -13,7 +13,9 @@ Scale each coordinate by the least spread that it should be credited with.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,12 +30,23 @@ SHELLS_PER_DOUBLING = 16
 REWEIGHT_QUANTILE = 0.975
 # An estimate has settled when a step lowers its log determinant by no more than this.
 TOLERANCE = 0.01
+# Estimates are broadcast if they measure at most this, and joined by a shuffle otherwise.
+BROADCAST_BYTES = 16 << 20
+# One task adds up the moments of this many blocks. Larger groups are first added up by shell.
+BLOCKS_PER_TASK = 1024
 
 _ESTIMATE = """
     group string, start string, center array<double>, whitening array<array<double>>,
     log_det double, gain double"""
 
 
+class _Sizes(NamedTuple):
+    """The measures that choose the plan of a step. The estimates do not depend on them."""
+
+    most_blocks: int
+    estimate_bytes: int
+
+
 def fit_mcd(vectors: DataFrame, dimension: int) -> DataFrame:
     """``(group, center, whitening, log_det)`` for each ``group`` of the ``vector`` column.
 
@@ -48,20 +61,21 @@ def fit_mcd(vectors: DataFrame, dimension: int) -> DataFrame:
         distinct.groupBy("group").agg(F.count("*").alias("rows"), F.array(*medians).alias("center"))
     )
     blocks = packed.save(_blocks(distinct, groups.select("group", "rows")))
+    step = partial(_step, blocks, dimension, _sizes(groups, dimension))
 
     improves = f"gain > {TOLERANCE}"
-    stepped = _step(blocks, _starts(groups, dimension), dimension, reweight=False)
+    stepped = step(_starts(groups, dimension), reweight=False)
     while True:
         estimates, improving = state.save_and_count(stepped, improves)
         if not improving:
             break
         settled = estimates.where(f"NOT {improves}")
-        stepped = _step(blocks, estimates.where(improves), dimension, reweight=False).union(settled)
+        stepped = step(estimates.where(improves), reweight=False).union(settled)
     smallest_first = F.struct(-F.round("log_det", 9), "start")
     estimates = state.save(latest_per_key(estimates, ["group"], smallest_first))
     # Where many rows are outliers, the first reweighting still starts from too wide an estimate.
     for _ in range(2):
-        estimates = state.save(_step(blocks, estimates, dimension, reweight=True))
+        estimates = state.save(step(estimates, reweight=True))
     packed.discard()
     return estimates.select("group", "center", "whitening", "log_det")
 
@@ -100,6 +114,12 @@ def _blocks(vectors: DataFrame, sizes: DataFrame) -> DataFrame:
     return dealt.agg(F.flatten(F.collect_list("vector")).alias("vectors")).drop("block")
 
 
+def _sizes(groups: DataFrame, dimension: int) -> _Sizes:
+    most_blocks = F.ceil(F.max("rows") / BLOCK_ROWS)
+    per_start = F.octet_length("group") + 8 * (dimension + 4) ** 2
+    return _Sizes(*groups.agg(most_blocks, F.sum(2 * per_start)).fillna(0).first())
+
+
 def _starts(groups: DataFrame, dimension: int) -> DataFrame:
     """Under a whitening of zero all rows tie, so the first step gives the classical estimate."""
     whitenings = {"median ball": np.eye(dimension), "classical": np.zeros((dimension, dimension))}
@@ -111,15 +131,22 @@ def _starts(groups: DataFrame, dimension: int) -> DataFrame:
     return groups.select("group", "center", F.inline(F.array(*starts)), unbeaten)
 
 
-def _step(blocks: DataFrame, estimates: DataFrame, dimension: int, reweight: bool) -> DataFrame:
+def _step(
+    blocks: DataFrame, dimension: int, sizes: _Sizes, estimates: DataFrame, reweight: bool
+) -> DataFrame:
     """Estimate anew from the nearest half, or with ``reweight`` from all plausible rows."""
 
     def estimate(shells: pd.DataFrame) -> pd.DataFrame:
         return _estimate(shells.sort_values("shell"), dimension, reweight)
 
+    if sizes.estimate_bytes <= BROADCAST_BYTES:
+        estimates = F.broadcast(estimates)
     moments = lookup(blocks, estimates, "group", "inner").mapInPandas(
         _shell_moments, "group string, start string, log_det double, shell int, sums array<double>"
     )
+    if sizes.most_blocks <= BLOCKS_PER_TASK:
+        # This one shuffle serves both groupings below.
+        moments = moments.repartition("group", "start")
     slots = range((dimension + 1) * (dimension + 2) // 2)
     sums = F.expr(f"array({', '.join(f'sum(get(sums, {slot}))' for slot in slots)})")
     shells = moments.groupBy("group", "start", "log_det", "shell").agg(sums.alias("sums"))

@@ -68,6 +68,22 @@ def test_a_third_of_outliers_does_not_bend_the_estimate(spark, monkeypatch):
     assert estimates.where("group = 'mixed'").select(distance).first()[0] == pytest.approx(expected)
 
 
+def test_the_plan_for_large_groups_gives_the_same_estimates(spark, monkeypatch):
+    points = np.random.default_rng(3).standard_t(3, (600, 2)).tolist()
+    rows = [("ab"[n % 2], point) for n, point in enumerate(points)]
+    vectors = frame(spark, "group string, vector array<double>", rows)
+
+    def fitted():
+        estimates = sorted(fit_mcd(vectors, 2).collect())
+        return np.array([[row.center, *row.whitening] for row in estimates])
+
+    direct = fitted()
+    monkeypatch.setattr(robust_covariance, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(robust_covariance, "BLOCKS_PER_TASK", 0)
+    assert direct.shape == (2, 3, 2)
+    assert fitted() == pytest.approx(direct)
+
+
 def test_chi_square_quantiles_are_near_the_tabled_ones():
     assert chi_square_quantile(0.975, 2) == pytest.approx(7.378, rel=0.01)
     assert chi_square_quantile(0.999, 9) == pytest.approx(27.877, rel=0.01)
