@@ -142,3 +142,17 @@ def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame
         (F.col("n_hit") > 0).alias("contaminated"),
         F.to_json("hit_spans").alias("hit_spans"),
     )
+
+
+JOBS = (
+    personal_data_scan,
+    main_text_extraction,
+    quality_classification,
+    license_scan,
+    quality_rules,
+    source_mixing,
+    line_dedup,
+    language_identification,
+    simhash_dedup,
+    benchmark_decontamination,
+)

@@ -17,19 +17,6 @@ from tests.llm.corpus_helpers import (
     with_clashing_columns,
 )
 
-JOBS = [
-    jobs.personal_data_scan,
-    jobs.main_text_extraction,
-    jobs.quality_classification,
-    jobs.license_scan,
-    jobs.quality_rules,
-    jobs.source_mixing,
-    jobs.line_dedup,
-    jobs.language_identification,
-    jobs.simhash_dedup,
-    jobs.benchmark_decontamination,
-]
-
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     footer, question = "\n".join(prose(n, 20) for n in (901, 902, 903)), prose(904, 14)
@@ -77,12 +64,12 @@ def test_the_whole_run_gives_a_mix_of_distinct_clean_documents(spark, sample_dir
     assert mix.join(leaked, "doc_id").isEmpty()
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, land_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", jobs.JOBS, ids=lambda job: job.__name__)
 def test_rows_of_nothing_but_nulls_get_a_result_each(spark, tmp_path, job):
     source_dir = land_corpus(
         tmp_path,
