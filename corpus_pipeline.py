@@ -7,6 +7,7 @@ the operator that it calls. An empty table passes through as an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.llm.command_line import run_single
 from martlet.llm.corpus import read_table
 from martlet.llm.decontamination import drop_contaminated
 from martlet.llm.jobs import SOURCE_WEIGHTS
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_single("corpus_pipeline", run)
