@@ -4,20 +4,26 @@ Pages are read into blocks, without what their markup declares to be furniture.
 a host's distinct pages are then concatenated, a suffix array finds the long substrings that several
 pages share, and boilerplate is cut so that each page's own runs remain.
 
-A large host is dealt at random into shards of bounded pages and bytes, each with its own suffix
-array. Boilerplate is frequent by nature, so every shard sees it. Only the blocks are shuffled.
+To bound memory, a large host is dealt into shards, each with its own suffix array. Every shard
+reports a hash of each of its suffix intervals with the number of pages in it. These numbers are
+added up over the host before anything is cut, so the texts do not depend on the shards.
 """
 
+from collections.abc import Callable
 from itertools import compress, takewhile
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from martlet.llm.batches import dense_ids, map_texts, runs, split_words, widened
+from martlet.llm.host_counts import PACKED, Counts, host_totals, packed, unpacked
 from martlet.llm.html_blocks import read_page
 from martlet.llm.suffix_array import owners_sharing
 from martlet.operators.keyed import lookup
@@ -31,6 +37,27 @@ OWN_SHARE = 0.2
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _ARROW_CONTENT = pa.struct({"stream": pa.string(), "marked": pa.bool_()})
+# The hash under which a host's distinct pages are counted, as if each held it once.
+_EVERY_PAGE = 0
+
+
+class _Content(NamedTuple):
+    """What is read of a page. Pages of one host with equal content are copies."""
+
+    stream: str
+    marked: bool
+
+    def digest(self) -> int:
+        return _digest(f"{self.marked} {self.stream}")
+
+
+class _Windows(NamedTuple):
+    """The ``tokens`` of some pages, and the ``starts`` and ``hashes`` of windows within a page."""
+
+    tokens: np.ndarray
+    owner: np.ndarray
+    starts: np.ndarray
+    hashes: np.ndarray
 
 
 class _Remnant(NamedTuple):
@@ -67,17 +94,45 @@ def extract_main_text(
         F.xxhash64("page_id", "url", "html").alias("draw"),
         map_texts(_token_streams, "stream string, marked boolean", "html").alias("content"),
     )
-    shard = F.pmod("draw", F.coalesce("shards", F.lit(1))).alias("shard")
-    dealt = lookup(read, checkpoint_table(hosts.where("shards > 1")), "host")
+    sized = lookup(read, checkpoint_table(hosts.where("shards > 1")), "host").fillna({"shards": 1})
+    shard = F.pmod("draw", "shards").alias("shard")
+    dealt = sized.select("page_id", "url", "host", shard, "shards", "content.*")
+
+    def count_windows(own: pa.Table, originals: pa.Table) -> pa.Table:
+        counted = set(originals["digest"].to_pylist())
+        return packed(own, _window_counts(_site_pages(own), counted, min_tokens))
 
-    def extract(own: pa.Table) -> pa.Table:
-        streams, marked = own["stream"].to_pylist(), own["marked"].to_pylist()
-        texts = _main_texts(streams, marked, min_tokens, bool(own["host"][0].as_py()))
+    def extract(own: pa.Table, totals: pa.Table) -> pa.Table:
+        texts = _main_texts(_contents(own), unpacked(totals), min_tokens)
         return own.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    windows = host_totals(_per_shard(dealt, _originals(dealt), count_windows, PACKED))
     schema = StructType(sited.schema.fields[:2]).add("text", "string")
-    sharded = dealt.select("page_id", "url", "host", shard, "content.*")
-    return sharded.groupBy("host", "shard").applyInArrow(extract, schema)
+    return _per_shard(dealt, windows, extract, schema)
+
+
+def _per_shard(
+    dealt: DataFrame,
+    told: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """``compute`` each shard with its rows of ``told``. All passes share one shuffle of pages."""
+    # New aliases keep Spark from mistaking the columns of one side for those of the other.
+    sides = [rows.toDF(*rows.columns).groupBy("host", "shard") for rows in (dealt, told)]
+    return sides[0].cogroup(sides[1]).applyInArrow(compute, schema)
+
+
+def _originals(dealt: DataFrame) -> DataFrame:
+    """``(host, digest, shard)``: for each distinct page, the one shard that counts it."""
+
+    def digests(own: pa.Table) -> pa.Table:
+        found = pa.array([page.digest() for page in _site_pages(own)], pa.int64())
+        return own.select(["host", "shard"])[: len(found)].append_column("digest", found)
+
+    schema = "host string, shard long, digest long"
+    held = dealt.groupBy("host", "shard").applyInArrow(digests, schema)
+    return held.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
 
 
 def _token_streams(htmls: pa.Array) -> pa.Array:
@@ -89,25 +144,71 @@ def _token_streams(htmls: pa.Array) -> pa.Array:
     return pa.array(streams, _ARROW_CONTENT)
 
 
-def _main_texts(
-    streams: list[str], marked: list[bool], min_tokens: int, one_site: bool
-) -> list[str]:
-    pages = [page for page in dict.fromkeys(zip(streams, marked)) if page[0]]
+def _contents(shard: pa.Table) -> list[_Content]:
+    return list(map(_Content, shard["stream"].to_pylist(), shard["marked"].to_pylist()))
+
+
+def _distinct(contents: list[_Content]) -> list[_Content]:
+    return [page for page in dict.fromkeys(contents) if page.stream]
+
+
+def _site_pages(shard: pa.Table) -> list[_Content]:
+    """The distinct pages to learn from. Those without a host belong to no site."""
+    return _distinct(_contents(shard)) if shard["host"][0].as_py() else []
+
+
+def _digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _windows(pages: list[_Content], length: int) -> _Windows:
+    """Equal windows of ``length`` tokens get the same hash in every shard."""
     # No word holds a no-break space, so each page ends in a token that no other has.
-    closed = [f"{stream} \xa0{number}" for number, (stream, _) in enumerate(pages)]
-    tokens, owner = split_words(pa.array(closed, pa.large_string()))
-    sharing = np.ones(len(tokens), np.int64)
-    if one_site and len(pages) > 1:
-        sharing = owners_sharing(dense_ids(tokens), owner, min_tokens)
+    closed = [f"{page.stream} \xa0{number}" for number, page in enumerate(pages)]
+    words, owner = split_words(pa.array(closed, pa.large_string()))
+    encoded = pc.dictionary_encode(words.cast(pa.large_binary()))
+    tokens = encoded.indices.to_numpy()
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+    per_token = pd.util.hash_array(spellings, categorize=False)[tokens]
+
+    hashes = np.zeros(max(len(tokens) - length, 0), np.uint64)
+    for shift in range(length):
+        hashes = pd.util.hash_array(hashes ^ per_token[shift : shift + len(hashes)])
+    starts = np.flatnonzero(owner[: len(hashes)] == owner[length:])
+    return _Windows(tokens, owner, starts, hashes[starts].view(np.int64))
+
+
+def _window_counts(pages: list[_Content], counted: set[int], length: int) -> Counts:
+    """For each window of ``pages``, how many of those with a ``counted`` digest hold it.
+
+    The windows of the others are listed too, so that the shard is told their totals.
+    """
+    is_counted = np.array([page.digest() in counted for page in pages], bool)
+    tokens, owner, starts, hashes = _windows(pages, length)
+    sharing, counts = np.zeros(len(tokens), np.int64), is_counted[owner]
+    if counts.any():
+        sharing[counts] = owners_sharing(dense_ids(tokens[counts]), owner[counts], length)
+    distinct, ids = np.unique(np.append(hashes, _EVERY_PAGE), return_inverse=True)
+    holders = np.zeros(len(distinct), np.int64)
+    np.maximum.at(holders, ids, np.append(sharing[starts], is_counted.sum()))
+    return Counts(distinct, holders)
+
+
+def _main_texts(contents: list[_Content], totals: Counts, min_tokens: int) -> list[str]:
+    pages = _distinct(contents)
+    _, owner, starts, hashes = _windows(pages, min_tokens)
+    sharing = np.zeros(len(owner), np.int64)
+    sharing[starts] = totals.of(hashes)
+    (host_pages,) = totals.of([_EVERY_PAGE])
     repeated = widened(sharing > 1, min_tokens)
-    template = widened(sharing >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(pages)), min_tokens)
+    template = widened(sharing >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * host_pages), min_tokens)
 
     bounds = np.searchsorted(owner, np.arange(len(pages) + 1))
     texts = {
         page: _own_text(*page, repeated[start : end - 1], template[start : end - 1], min_tokens)
         for page, start, end in zip(pages, bounds, bounds[1:])
     }
-    return [texts.get(page, "") for page in zip(streams, marked)]
+    return [texts.get(page, "") for page in contents]
 
 
 def _own_text(

@@ -85,6 +85,23 @@ def test_boilerplate_that_no_markup_reveals_is_learned_per_host(spark, shard_byt
     assert extracted(spark, pages, shard_bytes=shard_bytes) == list(map("\n\n".join, expected))
 
 
+@pytest.mark.parametrize("shard_pages", [256, 7, 1])
+def test_a_rare_repeat_is_cut_at_every_shard_size(spark, shard_pages):
+    articles = [paragraphs(seed) for seed in range(40)]
+    footers = [f"<div>{NOTICE}</div>"] * 2 + [""] * 38
+    pages = [
+        ("a.example", f"<div><p>{'<p>'.join(blocks)}</div>{footer}")
+        for blocks, footer in zip(articles, footers)
+    ]
+    assert extracted(spark, pages, shard_pages=shard_pages) == list(map("\n\n".join, articles))
+
+
+def test_pages_that_fill_a_shard_each_share_a_template_and_their_copies_count_once(spark):
+    articles = [*map(paragraphs, range(5)), *[paragraphs(0)] * 30]
+    pages = [("a.example", f"<article><p>{SHARE} {'<p>'.join(blocks)}") for blocks in articles]
+    assert extracted(spark, pages, shard_bytes=500) == list(map("\n\n".join, articles))
+
+
 def test_a_template_is_cut_from_inside_articles_but_a_quotation_stays(spark):
     quotation = prose(77, 60)
     articles = [paragraphs(seed) + [quotation] * (seed < 4) for seed in range(12)]
