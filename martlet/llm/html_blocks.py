@@ -74,7 +74,10 @@ class _Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The ``text`` directly in an element ``tag``, which is nested ``depth`` elements deep."""
+    """The ``text`` directly in an element ``tag``, which is nested ``depth`` elements deep.
+
+    Within a block quote, the ``tag`` of all but headings is ``blockquote``.
+    """
 
     tag: str
     depth: int
@@ -171,6 +174,8 @@ class _BlockReader(HTMLParser):
         if not self._pieces:
             return
         words, tag = "".join(self._pieces).split(), self._block_tag()
+        if self._open["blockquote"] and tag not in HEADINGS:
+            tag = "blockquote"
         text = " ".join(words)
         linked = self._link_chars > 0.8 * (len(text) - len(words) + 1)
         if text and (self._zone == _Zone.ARTICLE or tag == "h1" or not linked):

@@ -10,7 +10,7 @@ added up over the host before anything is cut, so the texts do not depend on the
 """
 
 from collections.abc import Callable
-from itertools import compress, takewhile
+from itertools import compress, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from martlet.llm.batches import dense_ids, map_texts, runs, split_words, widened
 from martlet.llm.host_counts import PACKED, Counts, host_totals, packed, unpacked
-from martlet.llm.html_blocks import read_page
+from martlet.llm.html_blocks import HEADINGS, read_page
 from martlet.llm.suffix_array import owners_sharing
 from martlet.operators.keyed import lookup
 from martlet.sources.scratch import checkpoint_table
@@ -32,6 +32,9 @@ from martlet.sources.scratch import checkpoint_table
 # A repeat on this many distinct pages, and this share of them, is the host's template.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.8
+# A block at the edge of TEMPLATE_PAGES texts is the notice of a section. If it is laid out like
+# those texts it may be a quotation, and must also be at the edge of this share of the host's pages.
+SECTION_SHARE = 0.2
 # A page with less than this share of words of its own is a copy, not an article in a template.
 OWN_SHARE = 0.2
 
@@ -50,6 +53,9 @@ class _Content(NamedTuple):
     def digest(self) -> int:
         return _digest(f"{self.marked} {self.stream}")
 
+    def whole_text(self) -> str:
+        return "\n\n".join(line.partition(" ")[2] for line in self.stream.split("\n"))
+
 
 class _Windows(NamedTuple):
     """The ``tokens`` of some pages, and the ``starts`` and ``hashes`` of windows within a page."""
@@ -67,6 +73,12 @@ class _Remnant(NamedTuple):
     words: list[str]
     unique: int
 
+    def tag(self) -> str:
+        return self.layout[1:].partition(":")[0]
+
+    def digest(self) -> int:
+        return _digest(" ".join([self.layout, *self.words]))
+
 
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 8, shard_pages: int = 256, shard_bytes: int = 4 << 20
@@ -76,7 +88,9 @@ def extract_main_text(
     Tokens are the words and a mark for each block; a repeat has at least ``min_tokens``. The host's
     template is cut wherever it stands. Rarer repeats may be quotations. They are cut only where the
     markup marks no article, as whole blocks before and after the page's own text that are not laid
-    out like it. Copies of a page count once, and a marked article is never cut down to nothing.
+    out like it. A whole block that many pages hold in one layout at the edge of their own text is a
+    section's notice, and is cut from marked articles too, unless it is a title or a block quote.
+    Copies of a page count once, and a marked article is never cut down to nothing.
 
     Blocks are joined by an empty line. Null html gives an empty text. Pages without a host share
     no boilerplate. Repeated rows and null ids get a result each; other columns are ignored.
@@ -102,13 +116,17 @@ def extract_main_text(
         counted = set(originals["digest"].to_pylist())
         return packed(own, _window_counts(_site_pages(own), counted, min_tokens))
 
+    def count_edges(own: pa.Table, totals: pa.Table) -> pa.Table:
+        return packed(own, _edge_counts(_site_pages(own), unpacked(totals), min_tokens))
+
     def extract(own: pa.Table, totals: pa.Table) -> pa.Table:
         texts = _main_texts(_contents(own), unpacked(totals), min_tokens)
         return own.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     windows = host_totals(_per_shard(dealt, _originals(dealt), count_windows, PACKED))
+    edges = host_totals(_per_shard(dealt, windows, count_edges, PACKED))
     schema = StructType(sited.schema.fields[:2]).add("text", "string")
-    return _per_shard(dealt, windows, extract, schema)
+    return _per_shard(dealt, windows.union(edges), extract, schema)
 
 
 def _per_shard(
@@ -194,8 +212,37 @@ def _window_counts(pages: list[_Content], counted: set[int], length: int) -> Cou
     return Counts(distinct, holders)
 
 
+def _edge_counts(pages: list[_Content], totals: Counts, min_tokens: int) -> Counts:
+    """For each block at the edge of a page's own text, how many of ``pages`` hold it there."""
+    held = [
+        digest
+        for blocks in _remnants(pages, totals, min_tokens).values()
+        for digest in set(_edges(blocks, min_tokens).values())
+    ]
+    return Counts(*np.unique(np.array(held, np.int64), return_counts=True))
+
+
 def _main_texts(contents: list[_Content], totals: Counts, min_tokens: int) -> list[str]:
-    pages = _distinct(contents)
+    remnants = _remnants(_distinct(contents), totals, min_tokens)
+    edges = {page: _edges(blocks, min_tokens) for page, blocks in remnants.items()}
+    digests = [digest for found in edges.values() for digest in found.values()]
+    holders = dict(zip(digests, totals.of(digests)))
+    (host_pages,) = totals.of([_EVERY_PAGE])
+
+    texts = {}
+    for page, blocks in remnants.items():
+        held = {index: holders[digest] for index, digest in edges[page].items()}
+        kept = _without_notices(blocks, held, host_pages)
+        if kept or not page.marked:
+            kept = kept if page.marked else _trimmed(kept)
+            texts[page] = "\n\n".join(" ".join(block.words) for block in kept)
+    return [texts[page] if page in texts else page.whole_text() for page in contents]
+
+
+def _remnants(
+    pages: list[_Content], totals: Counts, min_tokens: int
+) -> dict[_Content, list[_Remnant]]:
+    """What the host's template leaves of each of ``pages`` that holds any repeat."""
     _, owner, starts, hashes = _windows(pages, min_tokens)
     sharing = np.zeros(len(owner), np.int64)
     sharing[starts] = totals.of(hashes)
@@ -204,37 +251,68 @@ def _main_texts(contents: list[_Content], totals: Counts, min_tokens: int) -> li
     template = widened(sharing >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * host_pages), min_tokens)
 
     bounds = np.searchsorted(owner, np.arange(len(pages) + 1))
-    texts = {
-        page: _own_text(*page, repeated[start : end - 1], template[start : end - 1], min_tokens)
-        for page, start, end in zip(pages, bounds, bounds[1:])
+    spans = (slice(start, end - 1) for start, end in pairwise(bounds))
+    return {
+        page: _without_template(page, repeated[span], template[span], min_tokens)
+        for page, span in zip(pages, spans)
+        if repeated[span].any()
     }
-    return [texts.get(page, "") for page in contents]
-
 
-def _own_text(
-    stream: str, marked: bool, repeated: np.ndarray, template: np.ndarray, min_tokens: int
-) -> str:
-    """One page's text, given which of its tokens are ``repeated`` and which are ``template``."""
-    layouts, blocks = zip(*(line.split(" ", 1) for line in stream.split("\n")))
-    if not (template if marked else repeated).any():
-        return "\n\n".join(blocks)
 
+def _without_template(
+    page: _Content, repeated: np.ndarray, template: np.ndarray, min_tokens: int
+) -> list[_Remnant]:
+    """One page's blocks, given which of its tokens are ``repeated`` and which are ``template``."""
     kept, end = [], 0
-    for layout, words in zip(layouts, map(str.split, blocks)):
+    for layout, *words in map(str.split, page.stream.split("\n")):
         start, end = end + 1, end + 1 + len(words)
         stays = ~_cut_words(template[start:end], min_tokens)
         if stays.any():
             unique = np.count_nonzero(stays & ~repeated[start:end])
             kept.append(_Remnant(layout, list(compress(words, stays)), unique))
-    if marked and not kept:
-        return "\n\n".join(blocks)
-    return "\n\n".join(" ".join(block.words) for block in (kept if marked else _trimmed(kept)))
+    return kept
+
+
+def _own_blocks(blocks: list[_Remnant]) -> list[int]:
+    """Where the mostly unique blocks are. A near copy of another page has none."""
+    if sum(b.unique for b in blocks) < OWN_SHARE * sum(len(b.words) for b in blocks):
+        return []
+    return [index for index, block in enumerate(blocks) if 2 * block.unique > len(block.words)]
+
+
+def _edges(blocks: list[_Remnant], min_tokens: int) -> dict[int, int]:
+    """By position, the digests of the wholly repeated blocks before and after the own text.
+
+    Headings and short lines such as dates do not bound that text: a notice may follow the title.
+    """
+    own = _own_blocks(blocks)
+    body = [n for n in own if blocks[n].unique >= min_tokens and blocks[n].tag() not in HEADINGS]
+    body = body or own
+    outside = [*range(body[0]), *range(body[-1] + 1, len(blocks))] if body else []
+
+    def may_be_notice(block: _Remnant) -> bool:
+        is_repeat = not block.unique and len(block.words) >= min_tokens
+        return is_repeat and block.tag() not in ("h1", "blockquote")
+
+    return {index: blocks[index].digest() for index in outside if may_be_notice(blocks[index])}
+
+
+def _without_notices(
+    blocks: list[_Remnant], holders: dict[int, int], host_pages: int
+) -> list[_Remnant]:
+    """``holders`` tells, by position, how many pages hold a block at the edge of their own text."""
+    layouts = {blocks[index].layout for index in _own_blocks(blocks)}
+
+    def many(block: _Remnant) -> float:
+        return max(TEMPLATE_PAGES, SECTION_SHARE * host_pages if block.layout in layouts else 0)
+
+    return [block for index, block in enumerate(blocks) if holders.get(index, 0) < many(block)]
 
 
 def _trimmed(blocks: list[_Remnant]) -> list[_Remnant]:
     """The stretch of mostly unique blocks, and its neighbours that are laid out like them."""
-    own = [index for index, block in enumerate(blocks) if 2 * block.unique > len(block.words)]
-    if not own or sum(b.unique for b in blocks) < OWN_SHARE * sum(len(b.words) for b in blocks):
+    own = _own_blocks(blocks)
+    if not own:
         return blocks
     layouts = {blocks[index].layout for index in own}
 

@@ -112,6 +112,23 @@ def test_a_template_is_cut_from_inside_articles_but_a_quotation_stays(spark):
     assert extracted(spark, pages) == list(map("\n\n".join, articles))
 
 
+@pytest.mark.parametrize("shard_pages", [256, 3])
+def test_each_section_loses_its_notice_and_shared_quotations_stay(spark, shard_pages):
+    inner, closing, quoted, small_print = (prose(seed, 20) for seed in range(910, 914))
+    sections = [("", f"<p>{NOTICE}")] * 22 + [(f"<p>{SHARE}", "")] * 13
+    sections += [("", f"<div>{small_print}</div>")] * 5
+    pages, expected = [], []
+    for seed, (above, below) in enumerate(sections):
+        first, *rest = paragraphs(seed)
+        body = [first, inner, *rest] if seed % 2 else [first, *rest]
+        body += [inner] * (seed == 2) + [closing] * (seed % 8 == 0)
+        quotes = [quoted] * (seed % 4 == 1)
+        text = "<p>".join(body) + "".join(f"<blockquote><p>{q}</blockquote>" for q in quotes)
+        pages.append(("a.example", f"<article><h1>Title{seed}</h1>{above}<p>{text}{below}"))
+        expected.append("\n\n".join([f"Title{seed}", *body, *quotes]))
+    assert extracted(spark, pages, shard_pages=shard_pages) == expected
+
+
 def test_a_shared_opening_paragraph_stays_also_where_no_article_is_marked(spark):
     articles = [[SHARE] * (seed < 3) + paragraphs(seed) for seed in range(4)]
     pages = [("a.example", unmarked_page(blocks)) for blocks in articles]
