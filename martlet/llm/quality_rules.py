@@ -23,14 +23,18 @@ MIN_PEERS = 50
 LEAST_SPREAD = {
     "word_length": 0.05,
     "short_words": 0.05,
-    "repeat_words": 0.25,
-    "dup_lines": 0.25,
+    "repeat_words": 0.10,
+    "dup_lines": 0.10,
     "symbols": 0.04,
     "capitals": 0.06,
     "digits": 0.10,
     "stops": 0.04,
     "exclamations": 0.05,
 }
+# One repeated line or phrase is a large share of a short text, so up to these lengths repetition
+# has a wider floor. It falls with the root of the length, as sampling error does, to the one above.
+SHORT_TEXT = {"repeat_words": ("n_words", 100), "dup_lines": ("n_lines", 4)}
+SHORT_TEXT_SPREAD = 0.25
 
 
 def assess_quality(
@@ -40,7 +44,8 @@ def assess_quality(
 
     A text fails the base rules if it has under ``MIN_WORDS`` words, as null and empty ones do, or
     if more than ``MAX_REPEAT_PERCENT`` of them are repeats. It then has no peers and no distance.
-    Any other is kept if its Mahalanobis distance lies within the ``confidence`` ellipsoid.
+    Any other is kept if its Mahalanobis distance lies within the ``confidence`` ellipsoid. The
+    longer a text is, the smaller the share of repeated lines and words that passes for chance.
 
     Where a language and source have fewer than ``min_peers`` distinct documents, the peers are the
     whole language, or failing that the whole corpus. A null language or source is a value like any
@@ -72,7 +77,7 @@ def _verdicts(docs: DataFrame, confidence: float, min_peers: int) -> DataFrame:
     styles = _usual_styles(measured.where("NOT base_failed").select("origin", "vector"), min_peers)
 
     passed = ~F.col("base_failed")
-    squared = squared_distance(F.col("vector"), F.col("center"), F.col("whitening"))
+    squared = squared_distance(F.col("vector"), F.col("center"), F.col("whitening"), _floors())
     judged = lookup(measured, styles, "origin").withColumns(
         {"peers": F.when(passed, F.col("group")), "distance": F.when(passed, F.sqrt(squared))}
     )
@@ -80,6 +85,17 @@ def _verdicts(docs: DataFrame, confidence: float, min_peers: int) -> DataFrame:
     return judged.withColumn("kept", passed & (F.col("distance") <= limit))
 
 
+def _floors() -> dict[int, Column]:
+    """By coordinate, the floor for a text of this length, in units of ``LEAST_SPREAD``."""
+
+    def floor(name: str, length: str, short: int) -> Column:
+        spread = SHORT_TEXT_SPREAD * F.sqrt(short / F.greatest(length, F.lit(short)))
+        return F.greatest(spread / LEAST_SPREAD[name], F.lit(1.0))
+
+    names = list(style_features())
+    return {names.index(name): floor(name, *measure) for name, measure in SHORT_TEXT.items()}
+
+
 def _usual_styles(vectors: DataFrame, min_peers: int) -> DataFrame:
     """``(origin, group, center, whitening)``: the estimate that judges each language and source."""
     members = vectors.select("*", F.posexplode(_groups(F.col("origin"))).alias("level", "group"))

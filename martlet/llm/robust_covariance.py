@@ -12,7 +12,7 @@ The identity is added to each covariance, as in the regularised estimator of Bou
 Scale each coordinate by the least spread that it should be credited with.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from statistics import NormalDist
 from typing import NamedTuple
@@ -80,16 +80,38 @@ def fit_mcd(vectors: DataFrame, dimension: int) -> DataFrame:
     return estimates.select("group", "center", "whitening", "log_det")
 
 
-def squared_distance(vector: Column, center: Column, whitening: Column) -> Column:
-    """The squared Mahalanobis distance of ``vector`` from an estimate of ``fit_mcd``."""
+def squared_distance(
+    vector: Column, center: Column, whitening: Column, floors: Mapping[int, Column] | None = None
+) -> Column:
+    """The squared Mahalanobis distance of ``vector`` from an estimate of ``fit_mcd``.
+
+    ``floors`` give some coordinates a positive least spread of this row's own, in place of the 1
+    that the estimate credits them with. The scatter of the group stays as it is.
+    """
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def along(axis: Column) -> Column:
+    def along(axis: Column, side: int | None) -> Column:
+        if side is not None:
+            return axis[side]
         return total(F.transform(axis, lambda weight, i: weight * (vector[i] - center[i])))
 
-    return total(F.transform(whitening, lambda axis: F.pow(along(axis), 2)))
+    def product(left: int | None, right: int | None, changed: list[int]) -> Column:
+        """Of two unit vectors under the inverse covariance; None stands for the row's deviation."""
+
+        def times(factor: Callable[[int | None], Column]) -> Column:
+            return F.pow(factor(left), 2) if left == right else factor(left) * factor(right)
+
+        if not changed:
+            return total(F.transform(whitening, lambda axis: times(partial(along, axis))))
+        # Changing one variance updates the inverse by the Sherman-Morrison formula.
+        *others, last = changed
+        drop = 1 - F.pow(floors[last], 2)
+        gain = drop / (1 - drop * product(last, last, others))
+        return product(left, right, others) + gain * times(lambda side: product(side, last, others))
+
+    return product(None, None, list(floors or ()))
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:

@@ -84,6 +84,18 @@ def test_the_plan_for_large_groups_gives_the_same_estimates(spark, monkeypatch):
     assert fitted() == pytest.approx(direct)
 
 
+def test_a_rows_own_floors_take_the_place_of_those_in_the_covariance(spark):
+    draw = np.random.default_rng(5)
+    vector, center, factor = draw.normal(size=3), draw.normal(size=3), draw.normal(size=(3, 3))
+    scatter = factor @ factor.T
+    whitening = np.linalg.inv(np.linalg.cholesky(scatter + np.eye(3)))
+    columns = (F.lit(values.tolist()) for values in (vector, center, whitening))
+    distance = squared_distance(*columns, {0: F.lit(0.4), 2: F.lit(2.5)})
+    inverse = np.linalg.inv(scatter + np.diag([0.4, 1, 2.5]) ** 2)
+    expected = (vector - center) @ inverse @ (vector - center)
+    assert spark.range(1).select(distance).first()[0] == pytest.approx(expected)
+
+
 def test_chi_square_quantiles_are_near_the_tabled_ones():
     assert chi_square_quantile(0.975, 2) == pytest.approx(7.378, rel=0.01)
     assert chi_square_quantile(0.999, 9) == pytest.approx(27.877, rel=0.01)
@@ -119,6 +131,21 @@ def test_documents_are_judged_among_their_peers(spark, mixed_sources):
     assert [peers[n] for n in (300, 302, 304, 305)] == ['["en","web"]', '["en"]', "[]", None]
 
 
+def test_repetition_alone_rejects_a_long_text_but_not_a_short_one(spark):
+    lines = [prose(500 + n, 60) for n in range(20)]
+    texts = {
+        "mostly duplicate lines": "\n".join(f"{line}\nthere\nthere\nthere" for line in lines),
+        "many repeated words": " ".join([prose(600, 1080), *[prose(601, 456)] * 2]),
+        "short with a duplicate line": "\n".join([prose(602, 12), lines[0], prose(602, 12)]),
+        "long with a duplicate line": "\n".join([prose(602, 12), *lines, prose(602, 12)]),
+    }
+    rows = list(enumerate([*texts.values(), *map(prose, range(100))]))
+    verdicts = by_key(assess_quality(documents(spark, rows)), "doc_id")
+    assert not any(row.base_failed for row in verdicts.values())
+    rejected = [name for number, name in enumerate(texts) if not verdicts[number].kept]
+    assert rejected == ["mostly duplicate lines", "many repeated words"]
+
+
 def test_the_filter_keeps_whole_rows(spark, mixed_sources):
     docs = with_clashing_columns(documents(spark, [row for row, _ in mixed_sources]))
     kept = drop_low_quality(docs)
