@@ -129,7 +129,7 @@ WITH RECURSIVE {_REACH}, listed(root, side, kind, name, target_name, hops) AS (
     UNION ALL SELECT node, 'upstream', 'edge', source_name, target_name, hops + 1
     FROM reach JOIN edges ON root = target_name
 )
-SELECT * FROM listed WHERE root IN (SELECT node FROM ({LINEAGE_TOP_CONNECTED}))
+SELECT * FROM listed
 """
 
 LINEAGE_FULL = f"""

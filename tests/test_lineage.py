@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import pairwise, permutations, product
 from unittest import mock
 
@@ -315,6 +316,20 @@ def test_writes_applied_again_change_neither_graph_nor_rejects(spark, awkward_di
     assert {row[-1] for row in rejects[0]} >= {"source", "target"}
 
 
+def test_the_subgraph_of_every_node_is_listed(spark, tmp_path):
+    edges = chain(13)
+    writes = [{"kind": "node", "name": f"c{n}", "object_type": "mart"} for n in range(13)]
+    writes += [
+        {"kind": "edge", "source_name": source, "target_name": target, "object_type": "feeds"}
+        for source, target in edges
+    ]
+    rows = [{"seq": n, "written_at": datetime(2025, 6, 1), **row} for n, row in enumerate(writes)]
+    listed = lineage.lineage_subgraphs(spark, land(tmp_path, lineage_writes=rows))
+    assert Counter(tuples(listed, "root", "kind")) == {
+        (f"c{n}", kind): 12 for n in range(13) for kind in ("node", "edge")
+    }
+
+
 def test_the_report_comes_with_hubs_orphans_and_cycles(spark, awkward_dir, warehouse):
     lineage.lineage_report(spark, awkward_dir, warehouse.root)
     for part in ("top_connected", "orphans", "cycles"):
