@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of the tables, published or scratch, that the block writes."""
+    plans, writer = [], DataFrameWriter.__init__
+
+    def recording(self: DataFrameWriter, rows: DataFrame) -> None:
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        writer(self, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
+def shuffles_of(column: str, plans: Sequence[str]) -> int:
+    """How many shuffles in ``written_plans`` carry ``column``."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "\n".join(plans)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
