@@ -1,5 +1,6 @@
 """Standard error records: classification, retention and resolution."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.labels import first_match
 from martlet.functions.times import moment, stamp, to_utc
-from martlet.operators.keyed import latest_per_key, once_per
+from martlet.operators.keyed import latest_per_key, once_per, sieve
 
 SEVERITIES = ("low", "medium", "high", "critical")
 SERIOUS = ["high", "critical"]
@@ -67,9 +68,25 @@ def error_records(events: DataFrame) -> DataFrame:
     return once_per(standardised(events), "event_id")
 
 
-def whole_records(events: DataFrame) -> DataFrame:
-    """The same for a consumer of all columns, which is better off deriving after the shuffle."""
-    return standardised(once_per(events, "event_id"))
+def repeated_ids(events: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Each ``event_id`` that ``events`` and ``seen`` hold twice or more, and if it ``is_seen``."""
+    ids = events.selectExpr("event_id", "false AS is_seen")
+    ids = ids if seen is None else ids.union(seen.selectExpr("event_id", "true"))
+    counts = ids.groupBy("event_id").agg(F.expr("count(*) AS n"), F.expr("any(is_seen) AS is_seen"))
+    return counts.where("n > 1").drop("n")
+
+
+def whole_records(
+    events: DataFrame, repeats: DataFrame, arranged: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The records, with all their columns, of the events that were not seen before.
+
+    Only events that may be among the ``repeated_ids`` are shuffled to drop copies. Columns are
+    derived once the events are ``arranged``, which for most of them is the only shuffle.
+    """
+    doubtful, single = sieve(events, repeats, ["event_id"])
+    unseen = doubtful.join(repeats.where("is_seen"), "event_id", "left_anti")
+    return standardised(arranged(single.unionByName(once_per(unseen, "event_id"))))
 
 
 def narrow_records(events: DataFrame, *columns: str | Column) -> DataFrame:

@@ -14,6 +14,8 @@ EVENT_TIME = "event_time"
 BEFORE_ANY_WRITE = -(2**63)
 # A salted key has up to this many parts, one for each bit of a long.
 SALTS = 64
+# A sieve has at most this many longs, however many keys it holds.
+SIEVE_WORDS = 1 << 20
 
 
 def once_per(rows: DataFrame, key: str) -> DataFrame:
@@ -46,6 +48,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def sieve(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, unshuffled, into those whose ``keys`` may be ``listed`` and all the others.
+
+    Only the former need an exact join. What is broadcast is a bitmap of the listed keys' hashes,
+    of bounded size; the fuller it is, the more rows it holds back in vain.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    place = {"_word": F.pmod(hashed, F.lit(words)), "_bit": F.shiftrightunsigned(hashed, 58)}
+    bits = F.expr("bit_or(shiftleft(1L, int(_bit))) AS _bits")
+    bitmap = listed.withColumns(place).groupBy("_word").agg(bits)
+    probed = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    is_held = F.expr("getbit(_bits, int(_bit)) <=> 1")
+    return probed.where(is_held).select(*rows.columns), probed.where(~is_held).select(*rows.columns)
+
+
 def salted(rows: DataFrame, *by: str) -> DataFrame:
     """Add ``salt``, a hash of the columns ``by`` that tell the rows of one key apart."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(SALTS)).cast("int"))

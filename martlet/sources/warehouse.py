@@ -93,6 +93,10 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self._folder.root}")
         return self._read_folders(self._folders(parts))
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the parts that ``rows`` belong to."""
+        return self.read(self._touched(rows))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start the table afresh with ``rows`` and return it."""
         base, schema = self._manifest(), rows.schema.jsonValue()
@@ -123,7 +127,7 @@ class Table:
         """The ``rows`` whose ``keys`` are not stored yet. Null keys match each other."""
         if not self.exists():
             return rows
-        return _matching(rows, self.read(self._touched(rows)), keys, "left_anti")
+        return _matching(rows, self.read_beside(rows), keys, "left_anti")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.append(self.new_rows(rows, keys))
@@ -143,6 +147,19 @@ class Table:
             if batch is not None:
                 self._fold()
 
+    def append_new_gathered(self, rows: DataFrame, keys: Sequence[str], parts: set[str]) -> None:
+        """``append_gathered`` the ``new_rows``, all of which lie in ``parts``.
+
+        Only the rows of parts that are stored already are compared, and so shuffled.
+        """
+        if shared := parts & self.parts():
+            is_shared = self._part_of.isin(sorted(shared))
+            # Keys pack so well that the size of their files would pass millions for a broadcast.
+            stored = self.read(shared).hint("merge")
+            new = _matching(rows.where(is_shared), stored, keys, "left_anti")
+            rows = rows.where(~is_shared).unionByName(self.gathered(new))
+        self.append_gathered(rows)
+
     def update(
         self,
         changes: DataFrame,

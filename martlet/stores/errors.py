@@ -13,7 +13,7 @@ from martlet.operators.errors.records import PATTERN_KEY, RETENTION_DAYS
 from martlet.operators.keyed import lookup, union_all
 from martlet.session import run_together
 from martlet.sources.scratch import RollingCheckpoint
-from martlet.sources.warehouse import Batch, Warehouse
+from martlet.sources.warehouse import LOG_COMPRESSION, Batch, Warehouse
 
 _FEED = "deliveries"
 
@@ -46,29 +46,38 @@ class ErrorStore:
         the delivery final. Counts follow from the ledger, so a later run can make up for a stop.
         """
         self._catch_up()
-        batch, written = self.ledger.next_batch(_FEED), RollingCheckpoint(self._warehouse.spark)
-        entries = self._entries(self.ledger.new_rows(delivery, ["event_id"]), batch)
-        new, new_days = written.save_and_list(entries, F.col("ts").cast("date").cast("string"))
+        spark, batch = self._warehouse.spark, self.ledger.next_batch(_FEED)
+        staged, firsts = RollingCheckpoint(spark, LOG_COMPRESSION), RollingCheckpoint(spark)
+        seen = self.ledger.read_beside(delivery) if self.ledger.exists() else None
+        repeats = staged.save(records.repeated_ids(delivery, seen))
+        unseen = records.whole_records(delivery, repeats, self.records.gathered)
+        # Staged day by day, so that records, notifications and ledger need no shuffle of their own.
+        whole, new_days = staged.save_and_list(unseen, F.col("ts").cast("date").cast("string"))
 
-        whole = records.whole_records(delivery.join(new.select("event_id", "reason"), "event_id"))
+        earlier = self.patterns.read() if self.patterns.exists() else None
+        quiet = firsts.save(patterns.quiet_events(whole, earlier=earlier))
+        decided = patterns.with_notify_reason(whole, quiet)
+        new = self._entries(decided, batch)
         kept = whole if as_of is None else whole.where(records.is_retained(as_of, days))
 
         def raise_alerts() -> None:
+            around = _with_neighbours(new_days)
             due = (
-                notification_alerts(whole.where(F.isnotnull("reason"))),
-                threshold_alerts(self._breaches(new, new_days, thresholds)),
+                notification_alerts(decided.where(F.isnotnull("reason"))),
+                threshold_alerts(self.alerts.gathered(self._breaches(new, around, thresholds))),
             )
             alerts = union_all(rows.select(*ALERT_COLUMNS) for rows in due)
-            self.alerts.append_new(alerts, ["alert_id"])
+            self.alerts.append_new_gathered(alerts, ["alert_id"], around)
 
         run_together(
-            self._warehouse.spark,
-            lambda: self.records.append_new(kept.drop("reason"), ["event_id"]),
+            spark,
+            lambda: self.records.append_new_gathered(kept, ["event_id"], new_days),
             raise_alerts,
         )
-        self.ledger.append(new, batch)
+        self.ledger.append_gathered(new, batch)
         self._count(new, batch)
-        written.discard()
+        staged.discard()
+        firsts.discard()
         if as_of is not None:
             self.purge(as_of, days)
 
@@ -111,18 +120,14 @@ class ErrorStore:
         current = self.patterns.read().withColumns(latest)
         return records.retention_summary(current, self.records.read())
 
-    def _entries(self, unseen: DataFrame, batch: Batch) -> DataFrame:
-        """The ledger rows of new events; ``reason`` tells why one is notified, if it is."""
-        columns = ("ts", *PATTERN_KEY, "severity", patterns.context_key())
-        earlier = self.patterns.read() if self.patterns.exists() else None
-        quiet = patterns.quiet_events(unseen, earlier=earlier)
-        decided = patterns.with_notify_reason(records.narrow_records(unseen, *columns), quiet)
-        return decided.withColumn("delivery", F.lit(batch.number))
+    def _entries(self, decided: DataFrame, batch: Batch) -> DataFrame:
+        """The ledger rows of new records; ``reason`` tells why one is notified, if it is."""
+        columns = ("event_id", "ts", *PATTERN_KEY, "severity", patterns.context_key(), "reason")
+        return decided.select(*columns, F.lit(batch.number).alias("delivery"))
 
     def _breaches(self, new: DataFrame, days: set[str], thresholds: Mapping[str, int]) -> DataFrame:
-        """Rate breaches around the new events, whose hours may reach into the neighbouring days."""
-        around = {str(date.fromisoformat(day) + timedelta(n)) for day in days for n in (-1, 0, 1)}
-        events = new.unionByName(self.ledger.read(around)) if self.ledger.exists() else new
+        """Rate breaches among the new events and the earlier ones of ``days``."""
+        events = new.unionByName(self.ledger.read(days)) if self.ledger.exists() else new
         return rate_breaches(events, thresholds, has_busy_hours(events))
 
     def _count(self, entries: DataFrame, batch: Batch) -> None:
@@ -142,3 +147,8 @@ class ErrorStore:
         last = self._last_delivery()
         if not (self.patterns.has_batch(last) and self.contexts.has_batch(last)):
             self._count(self.ledger.read().where(F.col("delivery") == last.number), last)
+
+
+def _with_neighbours(days: set[str]) -> set[str]:
+    """The hours around an event may reach into the day before or after."""
+    return {str(date.fromisoformat(day) + timedelta(n)) for day in days for n in (-1, 0, 1)}

@@ -15,7 +15,17 @@ from martlet.plans import defaults, errors, errors_sql
 from martlet.sources.landed import source_scan
 from martlet.stores.errors import ErrorStore
 from tests.awkward_tables import MICROSECOND, NOW
-from tests.helpers import assert_matches_sql, by_key, frame, land, run_sql, stop_at_commit, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    by_key,
+    frame,
+    land,
+    run_sql,
+    shuffles_of,
+    stop_at_commit,
+    tuples,
+    written_plans,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -292,3 +302,14 @@ def test_templates_with_many_slots_or_a_tail_are_pure_and_complete(spark):
 def test_every_error_counts_in_exactly_one_template(spark, source_dir):
     templates = by_key(errors.error_message_templates(spark, source_dir), "template_id")
     assert sum(row.occurrences for row in templates.values()) == len(classified(source_dir, "1"))
+
+
+def test_an_ingest_shuffles_neither_finished_records_nor_alerts(spark, warehouse):
+    rows = [{"event_id": n % 6, "error_type": "MemoryError", "stack_trace": "s"} for n in range(8)]
+    store = ErrorStore(warehouse)
+    with written_plans() as plans:
+        store.ingest(events(spark, rows))
+    assert tuples(store.records.read(), "event_id", "stack_trace") == [(n, "s") for n in range(6)]
+    assert len(by_key(store.alerts.read(), "alert_id")) == 12
+    shuffles = [shuffles_of(name, plans) for name in ("stack_trace", "error_id", "alert_id")]
+    assert shuffles == [1, 0, 0]

@@ -1,8 +1,9 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from martlet.operators.keyed import salted, salted_lookup, salts_in_use
+from martlet.operators.keyed import salted, salted_lookup, salts_in_use, sieve
 from tests.helpers import settings
 
 ROWS = 30_000
@@ -25,3 +26,12 @@ def test_a_salted_lookup_splits_a_hot_key_without_adaptive_execution(spark):
     expected = {n: ROWS // 3 if n % 3 == 0 else 1 for n in range(ROWS)} | {1: None}
     assert sorted((row.id, row.size) for row in found) == sorted(expected.items())
     assert max(Counter(row.task for row in found).values()) < ROWS / 12
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 1_000), (1 << 20, 110)])
+def test_a_sieve_holds_back_every_listed_key_however_full_it_is(spark, words, most):
+    rows = spark.range(1_000).selectExpr("id", "nullif(id, 0) AS key")
+    listed = rows.where("id % 10 = 0").selectExpr("int(key) AS key")
+    held, passed = ([row.id for row in s.collect()] for s in sieve(rows, listed, ["key"], words))
+    assert sorted(held + passed) == list(range(1_000))
+    assert set(held) >= set(range(0, 1_000, 10)) and len(held) <= most
