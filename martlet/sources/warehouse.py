@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlet.operators.keyed import sieve
 from martlet.session import shuffle_tasks
 from martlet.sources.files import Folder
 from martlet.sources.formats import read_files, require_format, unsorted_writes, write_files
@@ -25,6 +26,8 @@ from martlet.sources.scratch import RollingCheckpoint, scratch_folder
 _PART = "table_part"
 # A feed's appends are merged whenever a part has this many folders of one generation.
 _FOLD_WIDTH = 16
+# From this many changes on, an update no longer counts on Spark to broadcast their keys.
+_MANY_CHANGES = 10_000
 # Logs and messages repeat much of their text, which this packs far better than Spark's default.
 LOG_COMPRESSION = "zstd"
 
@@ -177,11 +180,7 @@ class Table:
             # Written changes have a known size, so Spark broadcasts them if they are few.
             written = RollingCheckpoint(self.spark)
             changes, parts = written.save_and_list(changes, self._part_of)
-            stored = self.read(parts)
-            matched = _matching(stored, changes, self._key, "left_semi") if self._key else stored
-            rows = self.gathered(apply(matched, changes))
-            if self._key:
-                rows = rows.unionByName(_matching(stored, changes, self._key, "left_anti"))
+            rows = self._updated(self.read(parts), changes, apply)
             self._change(rows, self._folders(parts), batch)
             written.discard()
 
@@ -253,6 +252,28 @@ class Table:
             return None
         return {part for (part,) in rows.select(self._part_of).distinct().collect()}
 
+    def _updated(
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """What takes the place of ``stored``. Rows without a change go from file to file."""
+        if not self._key:
+            return self.gathered(apply(stored, changes))
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return apply(_matching(rows, changes, self._key, "left_semi"), changes)
+
+        def unchanged(rows: DataFrame) -> DataFrame:
+            return _matching(rows, changes, self._key, "left_anti")
+
+        if changes.count() < _MANY_CHANGES:
+            return self.gathered(changed(stored)).unionByName(unchanged(stored))
+        doubtful, others = sieve(stored, changes, self._key)
+        shuffled = changed(doubtful).unionByName(unchanged(doubtful))
+        return unsorted_writes(self.gathered(shuffled).unionByName(others))
+
     def _fold(self, label: str = "data", generation: int = 1) -> None:
         """Merge folders of like size, so that their number grows with the log of the appends."""
         alike = [folder for folder in self._folders() if folder.startswith(f"{label}-")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlet.sources.files import Folder
 from martlet.sources.landed import source_scan
 from martlet.sources.scratch import RollingCheckpoint, scratch_root
-from martlet.sources.warehouse import Batch, Table
+from martlet.sources.warehouse import Batch, Table, _matching
 from tests.awkward_tables import CLOCK_CHANGE, TEXTS
 from tests.helpers import assert_same_rows, frame, physical_plan, settings, stop_at_commit, tuples
 
@@ -175,3 +175,21 @@ def test_unknown_names_are_refused(spark, warehouse):
         warehouse.table("t", "xml")
     with pytest.raises(FileNotFoundError):
         warehouse.table("t").read()
+
+
+def test_a_large_update_leaves_the_other_rows_out_of_its_joins(spark, warehouse):
+    def rows(step, amount):
+        numbers = spark.range(0, 100_000, step)
+        return numbers.selectExpr("nullif(id, 0) AS id", "id % 3 AS part", f"{amount} AS amount")
+
+    def counting(stored, *others):
+        joined.append(stored.count())
+        return _matching(stored, *others)
+
+    table, joined = warehouse.table("amounts", part_of=F.col("part"), key=["id"]), []
+    table.append(rows(1, 0))
+    with mock.patch("martlet.sources.warehouse._matching", counting):
+        table.put(rows(10, 1))
+    expected = [(n or None, n % 3, int(n % 10 == 0)) for n in range(100_000)]
+    assert tuples(table.read()) == expected
+    assert max(joined) < 11_000
