@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martlet.functions.times import moment, run_stamp
 from martlet.operators.alerts.raising import notification_alerts, threshold_alerts
 from martlet.operators.errors import classifier, impact, patterns, records
-from martlet.operators.errors.rates import HOURLY_THRESHOLDS, has_busy_hours, rate_breaches
+from martlet.operators.errors.rates import HOURLY_THRESHOLDS, busy_hours, rate_breaches
 from martlet.operators.errors.templates import message_templates
 from martlet.operators.keyed import union_all
 from martlet.plans import defaults
@@ -99,7 +99,7 @@ def error_rate_breaches(
     """A threshold alert for each error at which a severity's trailing-hour count is too high."""
     events = _events(spark, source_dir)
     timeline = records.narrow_records(events, "ts", "severity")
-    breaches = rate_breaches(timeline, thresholds, has_busy_hours(events))
+    breaches = rate_breaches(timeline, thresholds, busy_hours(events))
     return threshold_alerts(breaches).select(
         *breaches.columns, "alert_type", F.col("severity").alias("alert_severity")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.alerts.raising import ALERT_COLUMNS, notification_alerts, threshold_alerts
 from martlet.operators.errors import patterns, records
-from martlet.operators.errors.rates import HOURLY_THRESHOLDS, has_busy_hours, rate_breaches
+from martlet.operators.errors.rates import HOURLY_THRESHOLDS, busy_hours, rate_breaches
 from martlet.operators.errors.records import PATTERN_KEY, RETENTION_DAYS
 from martlet.operators.keyed import lookup, union_all
 from martlet.session import run_together
@@ -128,7 +128,7 @@ class ErrorStore:
     def _breaches(self, new: DataFrame, days: set[str], thresholds: Mapping[str, int]) -> DataFrame:
         """Rate breaches among the new events and the earlier ones of ``days``."""
         events = new.unionByName(self.ledger.read(days)) if self.ledger.exists() else new
-        return rate_breaches(events, thresholds, has_busy_hours(events))
+        return rate_breaches(events, thresholds, busy_hours(events))
 
     def _count(self, entries: DataFrame, batch: Batch) -> None:
         per_pattern = patterns.pattern_tallies(entries)

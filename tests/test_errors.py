@@ -2,13 +2,14 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from martlet.operators.errors import classifier
+from martlet.operators.errors import classifier, rates
 from martlet.operators.errors.patterns import pattern_contexts
-from martlet.operators.errors.rates import has_busy_hours, rate_breaches
+from martlet.operators.errors.rates import busy_hours, has_busy_hours, rate_breaches
 from martlet.operators.errors.records import error_records
 from martlet.operators.errors.templates import message_templates
 from martlet.plans import defaults, errors, errors_sql
@@ -313,3 +314,14 @@ def test_an_ingest_shuffles_neither_finished_records_nor_alerts(spark, warehouse
     assert len(by_key(store.alerts.read(), "alert_id")) == 12
     shuffles = [shuffles_of(name, plans) for name in ("stack_trace", "error_id", "alert_id")]
     assert shuffles == [1, 0, 0]
+
+
+def test_only_a_burst_and_the_hour_after_it_are_divided(spark):
+    times = [NOW + n * HOUR / 3 for n in range(-30, 30)] + [NOW + n * HOUR / 50 for n in range(40)]
+    records = events(spark, [{"ts": ts, "severity": "high"} for ts in times])
+    busy = busy_hours(records, block_rows=10)
+    with mock.patch.object(rates, "_balance_per_instant", wraps=rates._balance_per_instant) as spy:
+        breaches = rate_breaches(records, {"high": 1}, busy)
+    counts = [sum(ts - HOUR < other <= ts for other in times) for ts in times]
+    assert tuples(breaches, "event_id", "hour_count") == list(enumerate(counts))
+    assert spy.call_args.args[0].select("hour").distinct().count() == 2
