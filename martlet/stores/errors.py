@@ -12,6 +12,7 @@ from martlet.operators.errors.rates import HOURLY_THRESHOLDS, busy_hours, rate_b
 from martlet.operators.errors.records import PATTERN_KEY, RETENTION_DAYS
 from martlet.operators.keyed import lookup, union_all
 from martlet.session import run_together
+from martlet.sources.formats import unsorted_writes
 from martlet.sources.scratch import RollingCheckpoint
 from martlet.sources.warehouse import LOG_COMPRESSION, Batch, Warehouse
 
@@ -90,7 +91,7 @@ class ErrorStore:
         last_day = last_expired.date().isoformat()
         if expiring := [day for day in self.records.parts() if day <= last_day]:
             rest_of_day = self.records.read([last_day]).where(records.is_retained(as_of, days))
-            self.records.replace_parts(expiring, rest_of_day)
+            self.records.replace_parts(expiring, unsorted_writes(rest_of_day))
             self.records.expire()
 
     def resolve(self, requests: DataFrame) -> DataFrame:

@@ -325,3 +325,13 @@ def test_only_a_burst_and_the_hour_after_it_are_divided(spark):
     counts = [sum(ts - HOUR < other <= ts for other in times) for ts in times]
     assert tuples(breaches, "event_id", "hour_count") == list(enumerate(counts))
     assert spy.call_args.args[0].select("hour").distinct().count() == 2
+
+
+def test_storing_and_purging_shuffle_a_stack_trace_once(spark, tmp_path):
+    times = [NOW - timedelta(days=30, hours=hours) for hours in (-3, -2, -1, 30)]
+    log = [{"event_id": n, "ts": ts, "error_type": "OddError"} for n, ts in enumerate(times)]
+    source_dir = land(tmp_path, error_events=log * 2)
+    with written_plans() as plans:
+        status = errors.error_retention(spark, source_dir, as_of=NOW + 2 * HOUR)
+    assert tuples(status, "kept", "purged", "oldest_kept") == [(2, 2, times[1])]
+    assert [shuffles_of(name, plans) for name in ("stack_trace", "alert_id")] == [1, 0]
