@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martlet.functions.labels import first_match
 from martlet.operators.keyed import lookup, union_all
 from martlet.operators.lineage.graph import LineageGraph
-from martlet.operators.lineage.reach import all_paths, paths_from, reverse
+from martlet.operators.lineage.reach import all_paths, numbered, paths_from, reverse
 from martlet.operators.lineage.reach_totals import Reach
 from martlet.session import run_together
 from martlet.sources.scratch import checkpoint_table
@@ -92,14 +92,17 @@ def full_lineage(graph: LineageGraph, roots: DataFrame | None = None) -> DataFra
 
 def model_impact(graph: LineageGraph, nodes: DataFrame) -> DataFrame:
     """Add to all ``nodes``, which have ``is_model``, how many feed each and how many it affects."""
-    nodes = checkpoint_table(nodes)
-    weights = nodes.selectExpr("node", "1L affected_nodes", "bigint(is_model) affected_models")
+    numbers, links = numbered(graph.links, nodes.select("node"))
+    nodes = checkpoint_table(nodes.join(numbers, "node", "left"))
+    known = nodes.selectExpr("number AS node", "is_model")
+    weights = known.selectExpr("node", "1L affected_nodes", "bigint(is_model) affected_models")
     above, below = run_together(
-        graph.links.sparkSession,
-        lambda: Reach(reverse(graph.links)).totals(nodes.selectExpr("node", "1L upstream_nodes")),
-        lambda: Reach(graph.links).totals(weights),
+        links.sparkSession,
+        lambda: Reach(reverse(links)).totals(known.selectExpr("node", "1L upstream_nodes")),
+        lambda: Reach(links).totals(weights),
     )
-    counted = nodes.join(above, "node", "left").join(below, "node", "left").fillna(0)
+    counts = above.join(below, "node", "full").withColumnRenamed("node", "number")
+    counted = nodes.join(counts, "number", "left").drop("number").fillna(0)
     return counted.withColumn("impact_level", impact_level(F.col("affected_nodes")))
 
 

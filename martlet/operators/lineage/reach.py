@@ -17,6 +17,8 @@ _LATER_PASS_HOPS = 10
 
 # Paths are joined to paths only while that yields at most this many rows per known path.
 _DOUBLING_FANOUT = 8
+# Finished sources are looked for when less than this share of the paths has the full depth.
+_FEW_STRIDES = 0.05
 
 # Sketches count exactly up to 2**11 nodes, and beyond that with a standard error of 2.2%.
 _SKETCH_BITS = 11
@@ -26,24 +28,46 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.selectExpr("target AS source", "source AS target")
 
 
+def numbered(links: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, number)`` for ``names`` and the ends of ``links``, and the links between numbers.
+
+    Paths far outnumber links, and a pair of numbers is much smaller than a pair of names.
+    """
+    ends = links.select(F.explode(F.array("source", "target")).alias("node"))
+    distinct = ends.union(names).distinct()
+    numbers = checkpoint_table(distinct.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("source", "target"):
+        links = links.join(numbers.toDF(end, "number"), end)
+        links = links.drop(end).withColumnRenamed("number", end)
+    return numbers, checkpoint_table(links.select("source", "target"))
+
+
 def all_paths(links: DataFrame, rising_only: bool = False) -> DataFrame:
     """``(source, target, hops)`` for the shortest path from every node to each other it reaches.
 
     Joining all known paths to the longest of them doubles the depth, so a chain takes
     logarithmically many passes. Where many paths meet in the same nodes that join would explode,
-    so it is sized first, and the search then goes on edge by edge.
+    so it is sized first, and the search then goes on edge by edge. A source without a path of the
+    full depth has found all its paths; once most paths are such, they sit out the later passes.
 
     ``rising_only`` allows that search to skip paths through names less than their source.
     """
     state = RollingCheckpoint(links.sparkSession)
-    paths, depth = _steps(links), 1
+    paths, depth, finished = _steps(links), 1, []
     while True:
         strides = paths.where(f"hops = {depth}")
         size = _join_size(paths, strides)
         if not size.joined:
-            return paths
+            return union_all([*finished, paths])
         if size.joined > _DOUBLING_FANOUT * size.rows:
-            return _breadth_first(links, paths, depth, state, rising_only)
+            return union_all([*finished, _breadth_first(links, paths, depth, state, rising_only)])
+        if size.strides < _FEW_STRIDES * size.rows:
+            searching = checkpoint_table(strides.select("source").distinct())
+            unfinished = paths.join(searching, "source", "left_semi")
+            if 2 * unfinished.count() < size.rows:
+                finished.append(checkpoint_table(paths.join(searching, "source", "left_anti")))
+                paths = state.save(unfinished)
+                strides = paths.where(f"hops = {depth}")
         paths, depth = state.save(_shortest(paths, _extended(paths, strides))), 2 * depth
 
 
@@ -138,7 +162,7 @@ def _join_size(rows: DataFrame, strides: DataFrame) -> Row:
     """The numbers of ``rows``, of ``strides``, and of the ``joined`` rows of ``_extended``."""
     arriving = rows.selectExpr("target AS node", "1D AS rows", "0D AS strides")
     ends = arriving.union(strides.selectExpr("source", "0D", "1D"))
-    per_node = ends.groupBy("node").sum().toDF("node", "rows", "strides")
+    per_node = ends.groupBy("node").sum("rows", "strides").toDF("node", "rows", "strides")
     return per_node.selectExpr(
         "sum(rows * strides) AS joined", "sum(rows) AS rows", "sum(strides) AS strides"
     ).first()

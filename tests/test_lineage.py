@@ -351,3 +351,19 @@ def test_an_export_keeps_every_field(spark, awkward_dir, warehouse):
         assert tuples(loaded) == tuples(rows)
     with pytest.raises(ValueError, match="unsupported format"):
         lineage.lineage_export(spark, awkward_dir, file_format="graphml")
+
+
+def test_short_paths_sit_out_the_passes_that_a_long_chain_needs(spark, monkeypatch):
+    save, written = RollingCheckpoint.save, []
+
+    def counting(state, rows):
+        saved = save(state, rows)
+        written.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(RollingCheckpoint, "save", counting)
+    short = {(f"a{n}", f"b{n}") for n in range(5_000)}
+    chain = set(pairwise(f"c{n}" for n in range(20)))
+    expected = [*distances(chain), *((*edge, 1) for edge in short)]
+    assert tuples(all_paths(links(spark, short | chain))) == sorted(expected)
+    assert sum(count >= len(short) for count in written) <= 2
