@@ -46,17 +46,10 @@ class ValueRule(Rule):
     Values are counted first, so a very common one costs no more than a rare one.
     """
 
-    @abstractmethod
-    def offending(self, counts: DataFrame) -> DataFrame:
-        """The rows of ``counts`` whose ``bad_value`` really is bad."""
-
     def failures(self) -> Column:
         """How many failures a violation stands for."""
         return F.lit(1)
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        return self.offending(_value_counts(rows.select(self.column)))
-
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class ColumnExists(RowRule):
@@ -110,8 +103,8 @@ class Unique(ValueRule):
 
     name: str = "unique"
 
-    def offending(self, counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("row_count") > 1)
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return _value_counts(rows.select(self.column)).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,10 +115,11 @@ class AcceptedValues(ValueRule):
     _: KW_ONLY
     name: str = "accepted_values"
 
-    def offending(self, counts: DataFrame) -> DataFrame:
+    def violations(self, rows: DataFrame) -> DataFrame:
+        column = rows.select(self.column)
         if isinstance(self.values, DataFrame):
-            return _absent_from(counts, self.values)
-        return counts.where(~F.col("bad_value").isin(list(self.values)))
+            return _absent_from(column, self.values)
+        return _value_counts(column).where(~F.col("bad_value").isin(list(self.values)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -137,8 +131,8 @@ class Relationship(ValueRule):
     _: KW_ONLY
     name: str = "relationship"
 
-    def offending(self, counts: DataFrame) -> DataFrame:
-        return _absent_from(counts, self.parent.select(self.field))
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return _absent_from(rows.select(self.column), self.parent.select(self.field))
 
     def failures(self) -> Column:
         return F.col("row_count")
@@ -150,7 +144,14 @@ def _value_counts(column: DataFrame) -> DataFrame:
     return values.groupBy("bad_value").agg(F.count("*").alias("row_count"))
 
 
-def _absent_from(counts: DataFrame, known: DataFrame) -> DataFrame:
-    # Not an anti join: Spark may move that below the count, and shuffle a hot value whole.
-    matches = _value_counts(known).toDF("bad_value", "known")
-    return counts.join(matches, "bad_value", "left").where(F.isnull("known")).drop("known")
+def _absent_from(column: DataFrame, known: DataFrame) -> DataFrame:
+    """The counts of the values of ``column`` that are not ``known``.
+
+    One aggregation over both holds each value once, where a join would count and sort either side.
+    """
+    own = column.toDF("bad_value").withColumn("is_known", F.lit(False))
+    both = own.union(known.select("*", F.lit(True))).where(F.isnotnull("bad_value"))
+    counts = both.groupBy("bad_value").agg(
+        F.count_if(~F.col("is_known")).alias("row_count"), F.bool_or("is_known").alias("is_known")
+    )
+    return counts.where("NOT is_known").drop("is_known")

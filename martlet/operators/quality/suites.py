@@ -49,8 +49,10 @@ def _measures(table: str, rows: DataFrame, rules: Sequence[Rule]) -> Iterator[Da
             filled = F.count(rule.column)
             failing = F.count_if(rule.broken()) if isinstance(rule, RowRule) else F.lit(0)
             if isinstance(rule, ValueRule):
-                counts = _named(("failing_rows", "failures"), F.col("row_count"), rule.failures())
-                yield rule.violations(rows).select(*labels, *counts)
+                # Added up rule by rule, or Spark has one task hold the values of all the rules.
+                sums = (F.sum("row_count"), F.sum(rule.failures()))
+                counts = _named(("failing_rows", "failures"), *sums)
+                yield rule.violations(rows).agg(*labels, *counts)
         tested = total if isinstance(rule, NotNull) else filled
         counts = _named(_COUNTS, total, total - filled, tested, failing, failing)
         summaries.append(F.struct(*labels, *counts))

@@ -1,4 +1,5 @@
 import json
+import re
 import shutil
 from datetime import datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from martlet.__main__ import main
 from martlet.operators.quality.rules import NotNull
 from martlet.plans import orders, orders_sql
+from martlet.plans.registry import all_jobs
 from martlet.plans.daily_build import warehouse_catalog_update, warehouse_daily_build
 from martlet.plans.steps import QualityError, store_test_results
 from martlet.sources.warehouse import Warehouse
@@ -16,7 +18,16 @@ from martlet.stores.catalog import CatalogStore
 from martlet.stores.lineage import LineageStore
 from martlet.stores.models import MODELS, PRICE_MODELS, ModelStore
 from tests.awkward_tables import NOW
-from tests.helpers import assert_matches_sql, by_key, frame, physical_plan, stop_at_commit, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    by_key,
+    frame,
+    land,
+    physical_plan,
+    stop_at_commit,
+    tuples,
+    written_plans,
+)
 
 
 def test_fact_totals_are_exact_to_the_cent(spark, data_dir):
@@ -148,3 +159,18 @@ def test_the_command_line_exits_with_the_verdict_of_the_gate(
     assert main(command) == 1
     assert main([*command, "--as-of", "2001-08-01T12:00"]) == 0
     assert warehouse.table("results/order_quality_run").read().count() == 5
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "order_mart_build",
+    ],
+)
+def test_each_value_rule_is_added_up_by_itself_and_without_a_join(spark, tmp_path, job):
+    source_dir = land(tmp_path, orders=[{"o_orderkey": 1}], lineitem=[{"l_orderkey": 1}])
+    with written_plans() as plans:
+        all_jobs()[job](spark, source_dir)
+    plan = next(plan for plan in plans if "orders_key_unique" in plan)
+    assert len(re.findall(r"Keys: \[\]\nFunctions .*partial_sum\(row_count", plan)) >= 5
+    assert "Join" not in plan
