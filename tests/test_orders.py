@@ -166,6 +166,7 @@ def test_the_command_line_exits_with_the_verdict_of_the_gate(
     [
         "order_mart_build",
         "order_mart_tests",
+        "warehouse_catalog_update",
     ],
 )
 def test_each_value_rule_is_added_up_by_itself_and_without_a_join(spark, tmp_path, job):
