@@ -36,6 +36,15 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, name: str =
     return F.arrow_udf(in_slices, returns)(readable(name))
 
 
+def compressed(data: bytes) -> bytes:
+    """``data`` packed for a shuffle, whose own fast codec saves little on prose or hashes."""
+    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd", asbytes=True)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, in order, and the row that each one is from."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -2,6 +2,11 @@
 
 Hashes travel packed, in a row per shard and bucket. A larger host has more buckets, and a hash
 comes once from each shard however many pages hold it, so no task sees a whole host.
+
+Most hashes are held by one page only. To spare them the journey, shards first exchange marks, the
+leading bits of their hashes, which sorted and compressed take under three bytes each. A hash then
+travels only if another shard has its mark or its own shard counts it twice. No repeat is lost:
+equal hashes have equal marks.
 """
 
 from typing import NamedTuple
@@ -11,10 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from martlet.llm.batches import compressed, decompressed
+
 # A bucket gets about as many hashes as this many shards hold. The totals do not depend on it.
 SHARDS_PER_BUCKET = 4
 
 PACKED = "host string, shard long, bucket long, hashes array<long>, counts array<long>"
+MARKS = "host string, shard long, bucket long, marks binary"
+
+# In a bucket of half a million hashes, about 3% share a mark by chance. That changes no total.
+_MARK_BITS = 24
 
 
 class Counts(NamedTuple):
@@ -29,13 +40,43 @@ class Counts(NamedTuple):
         return np.append(self.counts, 0)[found.fill_null(-1).to_numpy()]
 
 
+def mark_rows(shard: pa.Table, hashes: np.ndarray) -> pa.Table:
+    """The ``MARKS`` rows of a ``shard``, which has the columns ``host, shard, shards``."""
+    marks = np.sort(_marks(shard, hashes))
+    marks = marks[np.diff(marks, prepend=-1) > 0]
+    starts = np.flatnonzero(np.diff(marks >> _MARK_BITS, prepend=-1))
+    keys = _bucket_keys(shard, marks[starts] >> _MARK_BITS)
+    return _with_marks(keys, np.split(marks, starts)[1:])
+
+
+def shared_marks(rows: DataFrame) -> DataFrame:
+    """``MARKS`` rows with only the marks that another shard of their host has too."""
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        held = _listed_marks(bucket)
+        marks = np.concatenate(held)
+        ordered = np.sort(marks)
+        is_shared = _among(marks, ordered[1:][ordered[1:] == ordered[:-1]])
+        flags = np.split(is_shared, np.cumsum([len(own) for own in held]))
+        keys = bucket.select(["host", "shard", "bucket"])
+        return _with_marks(keys, [own[shared] for own, shared in zip(held, flags)])
+
+    return rows.groupBy("host", "bucket").applyInArrow(compare, MARKS)
+
+
+def possible_repeats(shard: pa.Table, own: Counts, shared: pa.Table) -> Counts:
+    """The ``own`` counts of a ``shard``, less the hashes that its ``shared_marks`` prove unique."""
+    marks = np.concatenate([np.empty(0, np.int64), *_listed_marks(shared)])
+    kept = (own.counts > 1) | _among(_marks(shard, own.hashes), marks)
+    return Counts(own.hashes[kept], own.counts[kept])
+
+
 def packed(shard: pa.Table, own: Counts) -> pa.Table:
     """The ``PACKED`` rows of a ``shard``, which has the columns ``host, shard, shards``."""
-    bucket = own.hashes % -(-shard["shards"][0].as_py() // SHARDS_PER_BUCKET)
+    bucket = _buckets(shard, own.hashes)
     order = np.argsort(bucket)
     buckets, sizes = np.unique(bucket, return_counts=True)
-    keys = shard.select(["host", "shard"]).take(np.zeros_like(buckets))
-    keys = keys.append_column("bucket", pa.array(buckets))
+    keys = _bucket_keys(shard, buckets)
     return _with_lists(keys, sizes, Counts(own.hashes[order], own.counts[order]))
 
 
@@ -59,6 +100,42 @@ def host_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("host", "bucket").applyInArrow(add_up, PACKED)
 
 
+def _buckets(shard: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    return hashes % -(-shard["shards"][0].as_py() // SHARDS_PER_BUCKET)
+
+
+def _bucket_keys(shard: pa.Table, buckets: np.ndarray) -> pa.Table:
+    keys = shard.select(["host", "shard"]).take(np.zeros_like(buckets))
+    return keys.append_column("bucket", pa.array(buckets))
+
+
+def _marks(shard: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    """Each hash's bucket, followed by its leading bits."""
+    leading = (hashes >> (64 - _MARK_BITS)) & ((1 << _MARK_BITS) - 1)
+    return _buckets(shard, hashes) << _MARK_BITS | leading
+
+
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
+def _with_marks(keys: pa.Table, marks: list[np.ndarray]) -> pa.Table:
+    """Store each row's rising marks as gaps, byte place by byte place: the high ones are zeros."""
+    gaps = (np.diff(own % (1 << _MARK_BITS), prepend=0).astype("<u4") for own in marks)
+    codes = [compressed(own.view(np.uint8).reshape(-1, 4).T.tobytes()) for own in gaps]
+    return keys.append_column("marks", pa.array(codes, pa.binary()))
+
+
+def _listed_marks(rows: pa.Table) -> list[np.ndarray]:
+    """Each row's marks, as ``_with_marks`` stored them."""
+
+    def decoded(bucket: int, code: bytes) -> np.ndarray:
+        gaps = np.frombuffer(decompressed(code), np.uint8).reshape(4, -1).T.tobytes()
+        return bucket << _MARK_BITS | np.cumsum(np.frombuffer(gaps, "<u4"), dtype=np.int64)
+
+    return list(map(decoded, rows["bucket"].to_pylist(), rows["marks"].to_pylist()))
+
+
 def _with_lists(keys: pa.Table, sizes: np.ndarray, values: Counts) -> pa.Table:
     offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
     for name, column in values._asdict().items():

@@ -5,8 +5,8 @@ a host's distinct pages are then concatenated, a suffix array finds the long sub
 pages share, and boilerplate is cut so that each page's own runs remain.
 
 To bound memory, a large host is dealt into shards, each with its own suffix array. Every shard
-reports a hash of each of its suffix intervals with the number of pages in it. These numbers are
-added up over the host before anything is cut, so the texts do not depend on the shards.
+counts the pages in each of its suffix intervals. These numbers are added up over the host, by a
+hash of the interval, before anything is cut, so the texts do not depend on the shards.
 """
 
 from collections.abc import Callable
@@ -22,11 +22,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from martlet.llm.batches import dense_ids, map_texts, runs, split_words, widened
-from martlet.llm.host_counts import PACKED, Counts, host_totals, packed, unpacked
+from martlet.llm.batches import (
+    compressed,
+    decompressed,
+    dense_ids,
+    map_texts,
+    runs,
+    split_words,
+    widened,
+)
+from martlet.llm.host_counts import (
+    MARKS,
+    PACKED,
+    Counts,
+    host_totals,
+    mark_rows,
+    packed,
+    possible_repeats,
+    shared_marks,
+    unpacked,
+)
 from martlet.llm.html_blocks import HEADINGS, read_page
 from martlet.llm.suffix_array import owners_sharing
-from martlet.operators.keyed import lookup
+from martlet.operators.keyed import lookup, union_all
 from martlet.sources.scratch import checkpoint_table
 
 # A repeat on this many distinct pages, and this share of them, is the host's template.
@@ -39,7 +57,7 @@ SECTION_SHARE = 0.2
 OWN_SHARE = 0.2
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_ARROW_CONTENT = pa.struct({"stream": pa.string(), "marked": pa.bool_()})
+_ARROW_CONTENT = pa.struct({"stream": pa.binary(), "marked": pa.bool_()})
 # The hash under which a host's distinct pages are counted, as if each held it once.
 _EVERY_PAGE = 0
 
@@ -106,15 +124,20 @@ def extract_main_text(
         "url",
         "host",
         F.xxhash64("page_id", "url", "html").alias("draw"),
-        map_texts(_token_streams, "stream string, marked boolean", "html").alias("content"),
+        map_texts(_token_streams, "stream binary, marked boolean", "html").alias("content"),
     )
     sized = lookup(read, checkpoint_table(hosts.where("shards > 1")), "host").fillna({"shards": 1})
     shard = F.pmod("draw", "shards").alias("shard")
     dealt = sized.select("page_id", "url", "host", shard, "shards", "content.*")
 
-    def count_windows(own: pa.Table, originals: pa.Table) -> pa.Table:
-        counted = set(originals["digest"].to_pylist())
-        return packed(own, _window_counts(_site_pages(own), counted, min_tokens))
+    def mark_windows(own: pa.Table) -> pa.Table:
+        pages = _site_pages(own) if own["shards"][0].as_py() > 1 else []
+        return mark_rows(own, np.append(_windows(pages, min_tokens).hashes, _EVERY_PAGE))
+
+    def count_windows(own: pa.Table, told: pa.Table) -> pa.Table:
+        counted = set(told["digest"].drop_null().to_pylist())
+        counts = _window_counts(_site_pages(own), counted, min_tokens)
+        return packed(own, possible_repeats(own, counts, told.filter(pc.is_valid(told["marks"]))))
 
     def count_edges(own: pa.Table, totals: pa.Table) -> pa.Table:
         return packed(own, _edge_counts(_site_pages(own), unpacked(totals), min_tokens))
@@ -123,7 +146,9 @@ def extract_main_text(
         texts = _main_texts(_contents(own), unpacked(totals), min_tokens)
         return own.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    windows = host_totals(_per_shard(dealt, _originals(dealt), count_windows, PACKED))
+    marks = shared_marks(dealt.groupBy("host", "shard").applyInArrow(mark_windows, MARKS))
+    told = union_all([_originals(dealt), marks])
+    windows = host_totals(_per_shard(dealt, told, count_windows, PACKED))
     edges = host_totals(_per_shard(dealt, windows, count_edges, PACKED))
     schema = StructType(sited.schema.fields[:2]).add("text", "string")
     return _per_shard(dealt, windows.union(edges), extract, schema)
@@ -159,11 +184,13 @@ def _token_streams(htmls: pa.Array) -> pa.Array:
         ("\n".join(f"<{tag}:{depth}> {text}" for tag, depth, text in page.blocks), page.marked)
         for page in map(read_page, htmls.to_pylist())
     ]
-    return pa.array(streams, _ARROW_CONTENT)
+    contents = [(compressed(stream.encode()), marked) for stream, marked in streams]
+    return pa.array(contents, _ARROW_CONTENT)
 
 
 def _contents(shard: pa.Table) -> list[_Content]:
-    return list(map(_Content, shard["stream"].to_pylist(), shard["marked"].to_pylist()))
+    streams = (decompressed(stream).decode() for stream in shard["stream"].to_pylist())
+    return list(map(_Content, streams, shard["marked"].to_pylist()))
 
 
 def _distinct(contents: list[_Content]) -> list[_Content]:
@@ -325,6 +352,8 @@ def _trimmed(blocks: list[_Remnant]) -> list[_Remnant]:
 
 def _cut_words(template: np.ndarray, min_tokens: int) -> np.ndarray:
     """Which words of a block go: all if it is template but for short gaps, else long repeats."""
+    if not template.any():
+        return template
     gap_starts, gap_ends = runs(~template)
     if template.mean() > 0.5 and (gap_ends - gap_starts < min_tokens).all():
         return np.ones_like(template)

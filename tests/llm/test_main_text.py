@@ -2,12 +2,14 @@
 
 import html
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martlet.llm import main_text
 from martlet.llm.html_blocks import read_page
 from martlet.llm.jobs import main_text_extraction
 from martlet.llm.main_text import extract_main_text
@@ -160,3 +162,19 @@ def test_the_sample_pages_give_their_whole_articles(spark, sample_dir):
         text = "\n\n".join(filter(None, blocks))
         assert report.pop(page["page_id"])[1:] == (page["url"], text, len(text))
     assert not report
+
+
+def test_only_windows_that_may_repeat_are_added_up_over_the_host(spark):
+    # The pages are made up for the test: 200 words of their own, then the same 12 on each.
+    notice = " ".join(f"notice{n}" for n in range(12))
+    articles = [" ".join(f"p{page}w{n}" for n in range(200)) for page in range(12)]
+    rows = [
+        (n, f"https://a.example/{n}", f"<p>{article}</p><p>{notice}</p>")
+        for n, article in enumerate(articles)
+    ]
+    pages = frame(spark, "page_id long, url string, html string", rows)
+    with mock.patch.object(main_text, "host_totals", wraps=main_text.host_totals) as totals:
+        texts = extract_main_text(pages, shard_pages=2)
+    assert tuples(texts, "page_id", "text") == list(enumerate(articles))
+    sent = totals.call_args_list[0].args[0].collect()
+    assert sum(len(row.hashes) for row in sent) < 100
