@@ -28,11 +28,13 @@ from martlet.operators.quality.rules import (
 from martlet.operators.quality.suites import Suite, expectation_suite
 from martlet.plans import defaults
 from martlet.plans.steps import QualityError, store_test_results
-from martlet.sources.landed import source_scan
+from martlet.session import in_session
+from martlet.sources.landed import session_for, source_scan
 from martlet.sources.scratch import checkpoint_table
 from martlet.sources.warehouse import Warehouse
 from martlet.stores.models import ORDER_MODELS, ModelStore
 
+ORDER_SOURCES = ("orders", "lineitem")
 ORDER_STATUSES = ("P", "O", "F")
 FIRST_ORDER_DAY = date(1990, 1, 1)
 
@@ -85,10 +87,10 @@ def order_mart_build(
     strict: bool = False,
 ) -> DataFrame:
     """Publish the five order models, run their data tests, and return the published fact."""
-    warehouse = Warehouse(spark, target_dir)
-    published = ModelStore(warehouse).publish(list(ORDER_MODELS), source_dir, as_of)
+    warehouse = Warehouse(session_for(spark, source_dir, ORDER_SOURCES), target_dir)
+    published = ModelStore(warehouse, spark).publish(list(ORDER_MODELS), source_dir, as_of)
     store_test_results(warehouse, "order_test", order_suites(published, as_of), strict)
-    return published["fct_orders"]
+    return in_session(spark, published["fct_orders"])
 
 
 def order_mart_tests(
@@ -103,28 +105,31 @@ def order_mart_tests(
 
     The fact is the published one if the target has it, and else is built from the sources.
     """
-    warehouse = Warehouse(spark, target_dir)
-    orders, lines = _staged(spark, source_dir)
+    sized = session_for(spark, source_dir, ORDER_SOURCES)
+    warehouse = Warehouse(sized, target_dir)
+    orders, lines = _staged(sized, source_dir)
     published = ModelStore(warehouse)
     if published.has("fct_orders"):
         fact = published.read("fct_orders")
     else:
-        fact = checkpoint_table(order_fact(spark, source_dir))
+        fact = checkpoint_table(order_fact(sized, source_dir))
     tables = {"stg_orders": orders, "stg_line_items": lines, "fct_orders": fact}
     suites = order_suites(tables, as_of)
     results = store_test_results(warehouse, "order_test", suites, strict, keep_violations=True)
-    return results.select(F.col("test").alias("test_name"), "severity", "failures", "status")
+    report = results.select(F.col("test").alias("test_name"), "severity", "failures", "status")
+    return in_session(spark, report)
 
 
 def order_expectation_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the whole fact and all staged lines, with statistics per rule."""
-    orders, lines = _staged(spark, source_dir)
-    return expectation_suite(
+    orders, lines = _staged(session_for(spark, source_dir, ORDER_SOURCES), source_dir)
+    results = expectation_suite(
         {
             "fct_orders": (models.fct_orders_from_lines(orders, lines), FACT_EXPECTATIONS),
             "stg_line_items": (lines, key_rules("order_item_key")),
         }
     )
+    return in_session(spark, checkpoint_table(results))
 
 
 def order_quality_run(
@@ -141,20 +146,22 @@ def order_quality_run(
 
     The fact is the published one if the target has it, and else is built from the sources.
     """
-    warehouse = Warehouse(spark, target_dir)
+    sized = session_for(spark, source_dir, ORDER_SOURCES)
+    warehouse = Warehouse(sized, target_dir)
     published = ModelStore(warehouse)
     builders = {"stg_orders": order_staging, "fct_orders": order_fact}
 
     @cache
     def load(name: str) -> DataFrame:
-        return published.read(name) if published.has(name) else builders[name](spark, source_dir)
+        return published.read(name) if published.has(name) else builders[name](sized, source_dir)
 
-    results = run_all_checks(spark, load, checks, as_of, fail_on_error)
+    results = run_all_checks(sized, load, checks, as_of, fail_on_error)
     saved = warehouse.save_report(results, f"order_quality/{run_stamp(as_of)}")
     if strict and saved.first().overall_status == "FAIL":
         raise QualityError("the order tables failed their quality gate")
     observed = F.col("observed").cast("long")
-    return saved.select("category", "check_name", observed, "status", "overall_status")
+    report = saved.select("category", "check_name", observed, "status", "overall_status")
+    return in_session(spark, report)
 
 
 def order_mart_late_line_merge(
@@ -168,14 +175,15 @@ def order_mart_late_line_merge(
 
     The fact is table ``fct_orders_incremental``. A rerun, stopped or not, takes nothing out of it.
     """
-    orders, lineitem = order_staging(spark, source_dir), source_scan(spark, source_dir, "lineitem")
+    sized = session_for(spark, source_dir, ORDER_SOURCES)
+    orders, lineitem = order_staging(sized, source_dir), source_scan(sized, source_dir, "lineitem")
     is_late = F.col("l_shipdate") >= moment(late_from)
     early = models.stg_line_items(lineitem.where(~is_late | F.isnull("l_shipdate")))
     late = models.stg_line_items(lineitem.where(is_late))
 
-    warehouse = Warehouse(spark, target_dir)
+    warehouse = Warehouse(sized, target_dir)
     catch_up_fact(warehouse, orders, early, "early")
-    fact = catch_up_fact(warehouse, orders, late, "late")
+    fact = in_session(spark, catch_up_fact(warehouse, orders, late, "late"))
     return fact.withColumn("merge_action", models.merge_action("early")).drop("batches")
 
 

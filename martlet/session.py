@@ -1,13 +1,21 @@
 """Spark session set-up and concurrent submission of independent actions."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Spark sizes tasks by packed bytes, and narrow rows take some twenty times that in a hash table.
+TASK_BYTES = 16 << 20
 
 # Monitors remember every id that they have seen, which the default store would hold on the heap.
 STREAM_SETTINGS = {
@@ -52,7 +60,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
     That is the session's setting. A local session without one gets a task per core, not 200.
     """
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(INITIAL_PARTITIONS, None)
     chosen = initial or spark.conf.get(SHUFFLE_PARTITIONS, None)
     if not chosen and is_local(spark):
         return spark.sparkContext.defaultParallelism
@@ -73,6 +81,35 @@ def session_copy(spark: SparkSession, defaults: Mapping[str, str | int]) -> Spar
     return session
 
 
+def sized_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A clone of ``spark`` in which more input makes more tasks, not larger ones.
+
+    Scans are cut, and small shuffle tasks merged, at ``TASK_BYTES``, and a shuffle starts with a
+    task for each such cut of ``input_bytes``. Finer settings of ``spark`` stay.
+    """
+    # Unlike a new session, a clone keeps the caller's functions, views and storage options.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key in (SCAN_BYTES, MERGED_BYTES):
+        session.conf.set(key, min(as_bytes(spark.conf.get(key)), TASK_BYTES))
+    cuts = math.ceil(input_bytes / as_bytes(session.conf.get(SCAN_BYTES)))
+    for key in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS):
+        session.conf.set(key, max(shuffle_tasks(spark), cuts))
+    return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` of any session of the same application, as a DataFrame of ``spark``."""
+    if rows.sparkSession is spark:
+        return rows
+    name = f"martlet_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -42,6 +42,11 @@ class Folder:
         matches = self._system.globStatus(self._at(pattern)) or []
         return [status.getPath().getName() for status in matches]
 
+    def size(self, pattern: str) -> int:
+        """The bytes in the files and folders that match a glob."""
+        matches = self._system.globStatus(self._at(pattern)) or []
+        return sum(self._system.getContentSummary(found.getPath()).getLength() for found in matches)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from martlet.session import session_copy
+from martlet.session import in_session, session_copy
 
 # Spark's own time format stops at milliseconds.
 _ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -65,12 +65,7 @@ def unsorted_writes(rows: DataFrame) -> DataFrame:
     that in a task that meets too many partitions. The caller's session is left as it is.
     """
     settings = {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES}
-    session, name = session_copy(rows.sparkSession, settings), f"martlet_{uuid4().hex}"
-    rows.createGlobalTempView(name)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        session.catalog.dropGlobalTempView(name)
+    return in_session(session_copy(rows.sparkSession, settings), rows)
 
 
 def read_files(

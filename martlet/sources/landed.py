@@ -1,8 +1,13 @@
 """The landed source tables: their logical names and declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martlet.session import sized_session
+from martlet.sources.files import Folder
+
 SCHEMAS = {
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
@@ -71,6 +76,12 @@ def source_scan(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(source_schema(name)).parquet(f"{source_dir}/{name}.parquet")
 
 
+def session_for(spark: SparkSession, source_dir: str, names: Sequence[str]) -> SparkSession:
+    """A ``sized_session`` for work on the sources ``names``. A missing one counts as empty."""
+    folder = Folder(spark, source_dir)
+    return sized_session(spark, sum(folder.size(f"{name}.parquet") for name in names))
+
+
 def source_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Follow the Parquet files of source ``name`` as they land in ``landing_dir``."""
     return spark.readStream.schema(source_schema(name)).parquet(landing_dir)

@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators import orders
 from martlet.operators.prices.performance import fct_price_performance
 from martlet.operators.prices.staging import stg_prices
+from martlet.session import in_session
 from martlet.sources.landed import source_scan
 from martlet.sources.warehouse import Warehouse
 
@@ -50,10 +51,14 @@ LAYERS = {"staging": "view", "intermediate": "table", "marts": "table", "prices"
 
 
 class ModelStore:
-    """A table stores its rows, a view only where they come from. Either retires the other."""
+    """A table stores its rows, a view only where they come from. Either retires the other.
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    Models get their SQL names in ``sql_session``, which by default is that of the warehouse.
+    """
+
+    def __init__(self, warehouse: Warehouse, sql_session: SparkSession | None = None) -> None:
         self._warehouse = warehouse
+        self._sql_session = sql_session or warehouse.spark
 
     def publish(
         self,
@@ -64,7 +69,7 @@ class ModelStore:
     ) -> dict[str, DataFrame]:
         """Build ``names`` in turn, each from the published form of the models that it reads.
 
-        This session's SQL can then read them by name.
+        SQL can then read them by name.
         """
         if not set(layers.values()) <= {"view", "table"}:
             raise ValueError(f"a model is published as 'view' or 'table', not as in {layers}")
@@ -76,7 +81,7 @@ class ModelStore:
                 rows = table.replace(rows)
             else:
                 table.replace_by_view({"source_dir": str(source_dir), "as_of": as_of.isoformat()})
-            rows.createOrReplaceTempView(name)
+            in_session(self._sql_session, rows).createOrReplaceTempView(name)
             published[name] = rows
         return published
 
@@ -92,10 +97,10 @@ class ModelStore:
         return self._build(name, view["source_dir"], datetime.fromisoformat(view["as_of"]), {})
 
     def attach(self) -> dict[str, DataFrame]:
-        """All published models, which this session's SQL can then read by name."""
+        """All published models, which SQL can then read by name."""
         published = {name: self.read(name) for name in MODELS if self.has(name)}
         for name, rows in published.items():
-            rows.createOrReplaceTempView(name)
+            in_session(self._sql_session, rows).createOrReplaceTempView(name)
         return published
 
     def _build(

@@ -24,6 +24,7 @@ from tests.helpers import (
     frame,
     land,
     physical_plan,
+    settings,
     stop_at_commit,
     tuples,
     written_plans,
@@ -177,3 +178,32 @@ def test_each_value_rule_is_added_up_by_itself_and_without_a_join(spark, tmp_pat
     plan = next(plan for plan in plans if "orders_key_unique" in plan)
     assert len(re.findall(r"Keys: \[\]\nFunctions .*partial_sum\(row_count", plan)) >= 5
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "order_expectation_suite",
+        "order_mart_build",
+        "order_mart_late_line_merge",
+        "order_mart_tests",
+        "order_quality_run",
+    ],
+)
+def test_keys_are_shuffled_to_as_many_tasks_as_the_size_of_the_sources_takes(spark, tmp_path, job):
+    keys, task_bytes = range(20_000), 16_384
+    source_dir = land(
+        tmp_path,
+        orders=[{"o_orderkey": key} for key in keys],
+        lineitem=[{"l_orderkey": key} for key in keys],
+    )
+    size = sum((tmp_path / f"{name}.parquet").stat().st_size for name in ("orders", "lineitem"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
+        with written_plans() as plans:
+            result = all_jobs()[job](spark, source_dir)
+
+    shuffle = r"hashpartitioning\((?:order_key|order_item_key|bad_value)#\w+, (\d+)\)"
+    tasks = re.findall(shuffle, "\n".join([*plans, physical_plan(result)]))
+    assert min(map(int, tasks)) >= size / task_bytes
+    assert size / task_bytes > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert result.sparkSession is spark
