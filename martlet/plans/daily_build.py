@@ -10,16 +10,19 @@ from martlet.operators.catalog import registration
 from martlet.operators.keyed import union_all
 from martlet.operators.lineage.models import model_graph
 from martlet.plans import defaults
-from martlet.plans.orders import order_suites
+from martlet.plans.orders import ORDER_SOURCES, order_suites
 from martlet.plans.prices import price_suites
 from martlet.plans.steps import store_test_results
-from martlet.session import run_together
+from martlet.session import in_session, run_together
+from martlet.sources.landed import session_for
 from martlet.sources.scratch import checkpoint_table
 from martlet.sources.warehouse import Warehouse
 from martlet.stores.catalog import CatalogStore
 from martlet.stores.lineage import LineageStore
 from martlet.stores.models import LAYERS, MODELS, ORDER_MODELS, PRICE_MODELS, ModelStore
 
+SOURCES = (*ORDER_SOURCES, "raw_bars", "company_info")
+
 
 def warehouse_daily_build(
     spark: SparkSession,
@@ -35,16 +38,16 @@ def warehouse_daily_build(
     ``layers`` overrides, per layer, whether models become a ``view`` or a ``table``. Failed tests
     hold back no model.
     """
-    warehouse = Warehouse(spark, target_dir)
-    models, kinds = ModelStore(warehouse), {**LAYERS, **(layers or {})}
+    warehouse = Warehouse(session_for(spark, source_dir, SOURCES), target_dir)
+    models, kinds = ModelStore(warehouse, spark), {**LAYERS, **(layers or {})}
     order_models, price_models = run_together(
-        spark,
+        warehouse.spark,
         lambda: models.publish(list(ORDER_MODELS), source_dir, as_of, kinds),
         lambda: models.publish(list(PRICE_MODELS), source_dir, as_of, kinds),
     )
-    suites = order_suites(order_models, as_of) | price_suites(spark, source_dir)
+    suites = order_suites(order_models, as_of) | price_suites(warehouse.spark, source_dir)
     store_test_results(warehouse, "data_test", suites, strict)
-    return union_all(
+    sizes = union_all(
         rows.agg(
             F.lit(name).alias("model"),
             F.lit(kinds[MODELS[name].layer]).alias("materialization"),
@@ -54,6 +57,7 @@ def warehouse_daily_build(
         for key, published in (("order_key", order_models), ("symbol", price_models))
         for name, rows in published.items()
     )
+    return in_session(spark, checkpoint_table(sizes))
 
 
 def warehouse_catalog_update(
