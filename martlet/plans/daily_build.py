@@ -39,14 +39,8 @@ def warehouse_daily_build(
     hold back no model.
     """
     warehouse = Warehouse(session_for(spark, source_dir, SOURCES), target_dir)
-    models, kinds = ModelStore(warehouse, spark), {**LAYERS, **(layers or {})}
-    order_models, price_models = run_together(
-        warehouse.spark,
-        lambda: models.publish(list(ORDER_MODELS), source_dir, as_of, kinds),
-        lambda: models.publish(list(PRICE_MODELS), source_dir, as_of, kinds),
-    )
-    suites = order_suites(order_models, as_of) | price_suites(warehouse.spark, source_dir)
-    store_test_results(warehouse, "data_test", suites, strict)
+    kinds = {**LAYERS, **(layers or {})}
+    order_models, price_models = _build_and_test(spark, warehouse, source_dir, as_of, kinds, strict)
     sizes = union_all(
         rows.agg(
             F.lit(name).alias("model"),
@@ -72,9 +66,11 @@ def warehouse_catalog_update(
     The daily build runs first if a model is missing. Returns the catalog's entry for each column.
     """
     warehouse = Warehouse(spark, target_dir)
-    models, catalog = ModelStore(warehouse), CatalogStore(warehouse)
+    # Only the models grow with the sources; the catalog gets as many parts as the caller set.
+    sized = Warehouse(session_for(spark, source_dir, SOURCES), warehouse.root)
+    models, catalog = ModelStore(sized), CatalogStore(warehouse)
     if not all(map(models.has, MODELS)):
-        warehouse_daily_build(spark, source_dir, warehouse.root, as_of=as_of)
+        _build_and_test(spark, sized, source_dir, as_of, LAYERS, strict=False)
     measures = checkpoint_table(
         union_all(
             registration.measure_table(name, models.read(name), model.key)
@@ -90,6 +86,26 @@ def warehouse_catalog_update(
     return registration.column_listing(catalog.read(), list(MODELS))
 
 
+def _build_and_test(
+    sql_session: SparkSession,
+    warehouse: Warehouse,
+    source_dir: str,
+    as_of: datetime,
+    layers: Mapping[str, str],
+    strict: bool,
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Publish the order and the price models, store their test results, and return the models."""
+    models = ModelStore(warehouse, sql_session)
+    order_models, price_models = run_together(
+        warehouse.spark,
+        lambda: models.publish(list(ORDER_MODELS), source_dir, as_of, layers),
+        lambda: models.publish(list(PRICE_MODELS), source_dir, as_of, layers),
+    )
+    suites = order_suites(order_models, as_of) | price_suites(warehouse.spark, source_dir)
+    store_test_results(warehouse, "data_test", suites, strict)
+    return order_models, price_models
+
+
 def _declared_models(spark: SparkSession) -> DataFrame:
     """``MODELS`` in the layout of scanned model files, with their function in place of the SQL."""
     declared = [

@@ -188,6 +188,7 @@ def test_each_value_rule_is_added_up_by_itself_and_without_a_join(spark, tmp_pat
         "order_mart_late_line_merge",
         "order_mart_tests",
         "order_quality_run",
+        "warehouse_catalog_update",
         "warehouse_daily_build",
     ],
 )
@@ -210,7 +211,7 @@ def test_keys_are_shuffled_to_as_many_tasks_as_the_size_of_the_sources_takes(spa
     assert result.sparkSession is spark
 
 
-@pytest.mark.parametrize("job", [warehouse_daily_build])
+@pytest.mark.parametrize("job", [warehouse_catalog_update, warehouse_daily_build])
 def test_the_callers_sql_can_read_every_model_that_a_job_built(spark, empty_dir, job):
     caller = spark.newSession()
     job(caller, empty_dir)
