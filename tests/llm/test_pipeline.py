@@ -88,9 +88,9 @@ def test_rows_of_nothing_but_nulls_get_a_result_each(spark, tmp_path, job):
 def test_the_built_in_operators_start_no_python_worker(spark, sample_dir, job):
     plans, write = [], DataFrameWriter.parquet
 
-    def recording(writer, path):
+    def recording(writer, path, **options):
         plans.append(physical_plan(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", recording):
         plans.append(physical_plan(job(spark, sample_dir)))
